@@ -1,0 +1,54 @@
+"""Small numpy helpers for the steps that work on Arrow batches of lists inside a task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """All entries of a list column in one array, and the length of each list; null counts as empty."""
+    entries = pc.list_flatten(lists)
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
+    return entries.combine_chunks() if isinstance(entries, pa.ChunkedArray) else entries, lengths
+
+
+def offsets(lengths: np.ndarray) -> np.ndarray:
+    """Where each list starts in the flattened entries, followed by their total number."""
+    return np.concatenate(([0], np.cumsum(lengths)))
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each flattened entry, the number of the list that it belongs to."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def as_lists(entries: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flattened`."""
+    return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), pa.array(entries))
+
+
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a list column."""
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of ``range(start, start + length)`` over all pairs."""
+    bounds = offsets(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def slices(costs: np.ndarray, budget: float) -> Iterator[slice]:
+    """Cut a sequence into consecutive pieces of about ``budget`` total cost, to bound memory."""
+    if len(costs):
+        cuts = (np.flatnonzero(np.diff(np.cumsum(costs) // budget)) + 1).tolist()
+        yield from map(slice, [0, *cuts], [*cuts, len(costs)])
+
+
+def best_per_group(groups: np.ndarray, scores: np.ndarray, tie_break: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of each group's ``k`` best entries, by group and then by score to six decimals."""
+    order = np.lexsort((tie_break, -np.round(scores, 6), groups))
+    place = np.arange(len(order)) - offsets(np.bincount(groups))[groups[order]]
+    return order[place < k]
