@@ -24,11 +24,12 @@ ALL_HANDLERS = ("model", "inlink", "section", "crumbs", "url", "expand")
 
 
 def named_handlers(
-    names: Sequence[str], config: DataFrame, weights: DataFrame, *, reuse_terms: bool = False
+    names: Sequence[str], config: DataFrame, weights: DataFrame | None = None, *, reuse_terms: bool = False
 ) -> dict[str, Handler]:
     """The built-in handlers in the given order. ``stored`` proposes what a document already has.
 
-    With ``reuse_terms`` the section model reads the documents' ``terms`` instead of their text.
+    ``model`` needs the section model's ``weights``. With ``reuse_terms`` it reads the documents' ``terms``
+    instead of their text.
     """
 
     def by_model(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.functions.lists import last_per_key
-from contentrec.functions.times import DAY
+from contentrec.functions.times import DAY, days_between
 from contentrec.operators.skew import rank_within
 from contentrec.sources.config import dictionary_lines
 
@@ -125,12 +125,17 @@ def sparse_line(value: str = "feature_value") -> Column:
     return F.concat_ws(" ", F.col("label").cast("string"), pairs)
 
 
-def rolling_split(samples: DataFrame, day: date, days: int = TRAINING_DAYS) -> DataFrame:
-    """The samples of the ``days`` up to ``day``, once per ``run_mode``, with their ``data_split``.
+def training_days(last_day: date) -> list[date]:
+    """The days that one run of the model works on."""
+    return days_between(last_day - (TRAINING_DAYS - 1) * DAY, last_day)
+
+
+def rolling_split(samples: DataFrame, day: date) -> DataFrame:
+    """The samples of the training days up to ``day``, once per ``run_mode``, with their ``data_split``.
 
     Mode ``measure`` holds out the last day as ``test``; ``production`` trains on all of them.
     """
-    window = samples.where(F.col("dt").between(day - (days - 1) * DAY, day))
+    window = samples.where(F.col("dt").isin(training_days(day)))
     modes = window.withColumn("run_mode", F.explode(F.lit(["measure", "production"])))
     is_held_out = (F.col("run_mode") == "measure") & (F.col("dt") == day)
     return modes.withColumn("data_split", F.when(is_held_out, "test").otherwise("train"))

@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentrec.functions.times import DAY, days_between
 from contentrec.models.clicks import MAX_DEPTH, STEP_SIZE, TREE_COUNT, ClickModel
 from contentrec.operators.auc import exact_auc
 from contentrec.operators.checks import require
-from contentrec.operators.features import TRAINING_DAYS, encode, is_positive
+from contentrec.operators.features import encode, is_positive, training_days
 from contentrec.operators.skew import rank_within
 from contentrec.plans.training import build_training_days, read_dictionary, read_training_days, samples_from_logs
 from contentrec.session import side_by_side
@@ -21,10 +20,6 @@ from contentrec.sources.versions import Version, publish, published, publishing
 _log = logging.getLogger(__name__)
 
 
-def _days_up_to(day: date) -> list[date]:
-    return days_between(day - (TRAINING_DAYS - 1) * DAY, day)
-
-
 def _thinned(spark: SparkSession, training: str, days: Sequence[date]) -> DataFrame:
     return read_training_days(spark, training, "encoded", days).where("kept").select("dt", "label", "features")
 
@@ -57,7 +52,7 @@ def measure_click_model(
     step_size: float = STEP_SIZE,
 ) -> Version:
     """Train on the two days before ``day`` and publish the ``auc`` on them and on ``day`` after every tree."""
-    samples = _thinned(spark, training, _days_up_to(day)).withColumns(
+    samples = _thinned(spark, training, training_days(day)).withColumns(
         {"data_split": F.when(F.col("dt") == day, "test").otherwise("train"), "is_positive": is_positive()}
     )
     model = ClickModel.fit(samples.where(F.col("dt") < day), tree_count, max_depth, step_size)
@@ -82,7 +77,7 @@ def train_click_model(
     Publishes the ``model``, its ``dictionary`` and the ``importance`` of those days' features together,
     and only if the saved model loads and scores like the fitted one.
     """
-    days, dictionary = _days_up_to(day), read_dictionary(spark, training)
+    days, dictionary = training_days(day), read_dictionary(spark, training)
     samples = _thinned(spark, training, days)
     model = ClickModel.fit(samples, tree_count, max_depth, step_size)
 
@@ -104,13 +99,13 @@ def logs_to_click_model(
 
     Publishes ``model`` and ``dictionary``, the ``scores`` of all the day's impressions, and their ``auc``.
     """
-    *training_days, _ = _days_up_to(day)
+    *earlier_days, _ = training_days(day)
     _, test_samples = side_by_side(
         spark,
-        lambda: build_training_days(spark, dumps, sessions, config, training, training_days[0], training_days[-1]),
+        lambda: build_training_days(spark, dumps, sessions, config, training, earlier_days[0], earlier_days[-1]),
         lambda: materialize(samples_from_logs(spark, dumps, sessions, [day])),
     )
-    samples, dictionary = _thinned(spark, training, training_days), read_dictionary(spark, training)
+    samples, dictionary = _thinned(spark, training, earlier_days), read_dictionary(spark, training)
     with publishing(spark, output) as version:
         model = _save_checked(version, ClickModel.fit(samples), samples, dictionary)
         scores = version.write("scores", model.score(encode(test_samples, dictionary, skip_unknown=True)).drop("features"))

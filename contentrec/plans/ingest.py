@@ -6,11 +6,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentrec.models.linear import read_weights
 from contentrec.operators.categories import ALL_HANDLERS, INGEST_HANDLERS, apply_handlers, named_handlers
 from contentrec.operators.documents import map_keys, only_changed, recent_documents, to_documents, winning_updates
 from contentrec.operators.rules import attach_source
 from contentrec.operators.terms import with_terms
-from contentrec.models.linear import read_weights
 from contentrec.session import side_by_side
 from contentrec.sources import files
 from contentrec.sources.config import audit_rules, read_config, stop_words
@@ -66,14 +66,11 @@ def load_rules(spark: SparkSession, config: str, output: str) -> Version:
 
 
 def decode_records(spark: SparkSession, crawl: str, output: str) -> Version:
-    """Decode a crawl: publish its distinct usable ``records``, and the others as ``quarantine``."""
-    decoded = decode_crawl(CRAWL.read_to_parse(spark, crawl).distinct())
+    """Decode a crawl: publish its distinct ``records``, and the unusable ones as ``quarantine``."""
+    decoded = decode_crawl(CRAWL.read_to_parse(spark, crawl).distinct()).drop("paragraphs")
+    decoded = decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
     with publishing(spark, output) as version:
-        side_by_side(
-            spark,
-            lambda: version.write("records", accepted(decoded).drop("payload", "paragraphs")),
-            lambda: write_quarantine(version, decoded),
-        )
+        write_quarantine(version, version.write("records", decoded))
     return version
 
 
