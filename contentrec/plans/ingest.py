@@ -36,10 +36,12 @@ class Enricher:
         """Add the ``terms`` that are stored with a document."""
         return with_terms(documents, self._stop_words)
 
-    def enrich(self, documents: DataFrame) -> DataFrame:
-        """Add source and categories to written documents that have their terms."""
-        categorised = apply_handlers(documents, self._handlers).drop("gathered")
-        return attach_source(categorised, self._config).drop("matched_by")
+    def enrich(self, pages: DataFrame) -> DataFrame:
+        """Add source and categories to written pages, one per URL, that have their terms."""
+        # Several URLs may share a store key, so the handlers must tell the pages apart by URL.
+        by_url = pages.withColumns({"store_key": F.col("doc_id"), "doc_id": F.col("url")})
+        categorised = apply_handlers(by_url, self._handlers).withColumn("doc_id", F.col("store_key"))
+        return attach_source(categorised, self._config).drop("store_key", "gathered", "matched_by")
 
 
 def write_quarantine(version: Version, decoded: DataFrame) -> None:
@@ -55,6 +57,12 @@ def _usable_records(spark: SparkSession, crawl: str) -> DataFrame:
     return accepted(decode_crawl(CRAWL.read_to_parse(spark, crawl)))
 
 
+def create_store(spark: SparkSession, documents: str, known_urls: str, store: str, ledger: str) -> None:
+    """Start a store and a ledger from existing Parquet tables, which are neither copied nor changed."""
+    document_store(spark, store).start_from(documents)
+    url_ledger(spark, ledger).start_from(known_urls)
+
+
 def load_rules(spark: SparkSession, config: str, output: str) -> Version:
     """Check the rule files: publish the ``rules`` in force, and the ``ignored`` lines with the reason."""
     with publishing(spark, output) as version:

@@ -36,7 +36,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _is_close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return one == other
 
 
