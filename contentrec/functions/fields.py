@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
 # Spark's casts also accept padding, "NaN", "1d" and hexadecimal, so the form is checked first.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def strip(text: Column | str) -> Column:
@@ -22,14 +22,14 @@ def tab_fields(line: Column | str) -> Column:
     return F.split(strip(line), "\t")
 
 
-def after_last_colon(item: Column) -> Column:
-    """The value of a ``name:value`` item whose name may hold colons itself."""
-    return F.substring_index(item, ":", -1)
+def named_numbers(text: Column, separator: str, before: str = "", behind: str = "") -> tuple[Column, Column]:
+    """The names, and the numbers as written, of the well-formed ``name:number`` items of a list.
 
-
-def before_last_colon(item: Column) -> Column:
-    """The name of a ``name:value`` item; empty if there is no colon."""
-    return F.left(item, F.length(item) - F.length(after_last_colon(item)) - 1)
+    A name may hold colons itself. ``before`` and ``behind`` are patterns for what else an item holds.
+    """
+    inside = f"[^{separator}]"
+    item = F.lit(f"(?<!{inside}){before}({inside}+):({_DECIMAL}){behind}(?!{inside})")
+    return F.regexp_extract_all(text, item, 1), F.regexp_extract_all(text, item, 2)
 
 
 def is_finite(number: Column | str) -> Column:
@@ -39,10 +39,10 @@ def is_finite(number: Column | str) -> Column:
 
 def to_integer(text: Column) -> Column:
     """The whole number that the text spells, or null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
 
 
 def to_decimal(text: Column) -> Column:
     """The finite decimal number that the text spells, sign and exponent allowed, or null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z") & is_finite(number), number)

@@ -12,13 +12,13 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SPACED_WORD = r"[\p{L}\p{M}\p{N}&&[^一-鿿]]++"
 
 # The lookahead captures a word, a Han pair or a lone Han character. A word is then consumed whole
-# but a pair only by half, so that consecutive pairs overlap.
-_TOKEN = rf"(?=({_SPACED_WORD}|{_HAN}{_HAN}|(?<!{_HAN}){_HAN}))(?:{_HAN}|\1)"
+# but a pair only by half, so that consecutive pairs overlap. Skipping the next space saves a failed match.
+_TOKEN = rf"(?=({_SPACED_WORD}|{_HAN}{_HAN}|(?<!{_HAN}){_HAN}))(?:{_HAN}|\1) ?"
 
 # Latin sentence ends, line feed, the Devanagari danda and the full-width marks of Han text.
 _SENTENCE_ENDS = r".!?\n।。！？"
 
-# The second branch passes over a tail without '>' in one step instead of rescanning it at each '<'.
+# The second branch captures a tail without '>' in one step, to be put back, instead of rescanning it at each '<'.
 _HTML_TAG = r"<[^>]++>|(<[^>]*+\z)"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.lists import or_empty
+from contentrec.functions.predictions import PREDICTIONS
 from contentrec.operators.batches import as_lists, flattened, offsets, owners, ranges, slices
 from contentrec.sources import schemas
 from contentrec.sources.tables import read_table
@@ -24,7 +25,6 @@ MAX_SHIPPED_WEIGHTS = 5_000_000
 MAX_LABELS = 1_000_000
 
 _NUMBERS_PER_STEP = 1_000_000
-_PREDICTIONS = "array<struct<class_label: string, score: double>>"
 
 
 def read_weights(spark: SparkSession, location: str, model_name: str) -> DataFrame:
@@ -108,7 +108,7 @@ class LinearModel:
     def _score_in_place(self, k: int) -> Column:
         shipped, labels = self._shipped, self._labels
 
-        @F.arrow_udf(_PREDICTIONS)
+        @F.arrow_udf(PREDICTIONS)
         def best_labels(term_lists: pa.Array) -> pa.Array:
             vocabulary, matrix = shipped.value
             terms, lengths = flattened(term_lists)
@@ -121,7 +121,7 @@ class LinearModel:
     def _score_margins(self, column: str, k: int) -> Column:
         labels = self._labels
 
-        @F.arrow_udf(_PREDICTIONS)
+        @F.arrow_udf(PREDICTIONS)
         def best_labels(margin_lists: pa.Array) -> pa.Array:
             entries, lengths = flattened(margin_lists)
             label = pc.index_in(entries.field("class_label"), labels.value).to_numpy()

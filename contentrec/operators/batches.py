@@ -50,5 +50,17 @@ def slices(costs: np.ndarray, budget: float) -> Iterator[slice]:
 def best_per_group(groups: np.ndarray, scores: np.ndarray, tie_break: np.ndarray, k: int) -> np.ndarray:
     """The indexes of each group's ``k`` best entries, by group and then by score to six decimals."""
     order = np.lexsort((tie_break, -np.round(scores, 6), groups))
-    place = np.arange(len(order)) - offsets(np.bincount(groups))[groups[order]]
-    return order[place < k]
+    ordered = groups[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+
+
+def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the lowest number that the given edges connect it to."""
+    root = np.arange(size)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return root

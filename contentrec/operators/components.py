@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contentrec.operators.batches import lowest_connected
 from contentrec.operators.skew import join_salted
 from contentrec.sources.scratch import materialize
 
@@ -21,18 +22,6 @@ EDGES_PER_SHARE = 2_000_000
 MAX_PASSES = 100
 
 
-def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``size`` numbered nodes, the lowest number that the given edges connect it to."""
-    root = np.arange(size)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
-    return root
-
-
 def _shares(batches: Iterator[pa.RecordBatch], edges_per_share: int) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

@@ -19,28 +19,30 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     A window would sort a whole list in one task. Here the rows are range-partitioned by key and order
     together, so a long list spans many partitions; each ranks its own stretch, and only the lengths of
-    the stretches are added up. ``order`` must break all ties. Without keys the ranking is global.
+    the stretches are added up. Keys must not be null, and ``order`` must break all ties. Without keys
+    the ranking is global.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Range boundaries are sampled, so the positions are written down before they are used twice.
     placed = materialize(
         ordered.withColumns({"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
-    ).withColumn("list", F.struct(*keys) if keys else F.lit(0))
+    )
 
-    whole_list = Window.partitionBy("list")
+    whole_list = Window.partitionBy(*keys)
     rows_before = F.sum("length").over(whole_list.orderBy("part")) - F.col("length")
     stretches = (
-        placed.groupBy("list", "part")
+        placed.groupBy(*keys, "part")
         .agg(F.min("position").alias("start"), F.count("*").alias("length"))
         .select(
-            "list",
+            *keys,
             "part",
             (rows_before - F.col("start") + 1).alias("shift"),
             F.sum("length").over(whole_list).alias("list_size"),
         )
     )
     rank = F.col("position") + F.col("shift")
-    return placed.join(stretches, ["list", "part"]).select(*rows.columns, rank.alias("list_rank"), "list_size")
+    # Every row has its stretch. An outer join only keeps Spark from ever broadcasting the rows.
+    return placed.join(stretches, [*keys, "part"], "left").select(*rows.columns, rank.alias("list_rank"), "list_size")
 
 
 def top_within(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -61,7 +63,7 @@ def join_salted(
     salt_by: str,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, whose column ``size`` counts the key's rows.
+    """Left-join rows to a table with one row per key, whose column ``size`` counts the key's rows.
 
     The rows of a hot key are dealt out by ``salt_by`` over as many tasks as its size calls for.
     """
@@ -71,4 +73,4 @@ def join_salted(
         "salt", F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))
     )
     salted_totals = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_totals, [*keys, "salt"]).drop("salts", "salt")
+    return salted_rows.join(salted_totals, [*keys, "salt"], "left").drop("salts", "salt")

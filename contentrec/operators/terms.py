@@ -1,16 +1,22 @@
 """Per-document language processing and the term indexes built from it."""
 
+import math
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.functions import text
-from contentrec.functions.lists import unpack
+from contentrec.functions.lists import joined, unpack
 from contentrec.operators.skew import join_salted, rank_within
+from contentrec.sources.scratch import materialize
 
 POSTINGS_PER_BLOCK = 1_000
 
+# Up to this many terms, some 100 MB, the vocabulary is broadcast. A larger one is joined with salts.
+MAX_BROADCAST_TERMS = 1_000_000
+
 
 def with_terms(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add the ``terms`` of title and body, in text order."""
@@ -50,10 +56,42 @@ def inverse_document_frequency(counts: DataFrame, document_count: int) -> DataFr
     return frequencies.withColumn("idf", F.log((document_count + 1) / (F.col("df") + 1)))
 
 
-def forward_index(counts: DataFrame, idf: DataFrame) -> DataFrame:
-    """The counts with ``weight = tf * idf`` and the columns of ``idf``; terms it lacks are dropped."""
-    weighted = join_salted(counts, idf, ["term"], size="df", salt_by="doc_id")
-    return weighted.withColumn("weight", F.col("tf") * F.col("idf"))
+@dataclass(frozen=True)
+class TermIndex:
+    """The written term counts of a set of documents, and its vocabulary ``(term, df, idf, term_id)``."""
+
+    counts: DataFrame
+    vocabulary: DataFrame
+    document_count: int
+    can_broadcast: bool
+
+    @classmethod
+    def build(
+        cls, documents: DataFrame, stop_words: Collection[str], max_broadcast_terms: int = MAX_BROADCAST_TERMS
+    ) -> "TermIndex":
+        """Tokenise the documents once and count their terms."""
+        counts, document_count = materialize(term_counts(documents, stop_words)), documents.count()
+        idf = inverse_document_frequency(counts, document_count)
+        vocabulary = materialize(idf.withColumn("term_id", F.monotonically_increasing_id()))
+        return cls(counts, vocabulary, document_count, vocabulary.where("df > 1").count() <= max_broadcast_terms)
+
+    def weigh(self, counts: DataFrame) -> DataFrame:
+        """Any term counts with ``weight = tf * idf``, ``df`` and ``term_id``; all null for an unknown term."""
+        known = join_salted(counts, self.vocabulary, ["term"], size="df", salt_by="doc_id")
+        return known.withColumn("weight", F.col("tf") * F.col("idf"))
+
+    def weighted(self) -> DataFrame:
+        """The same for the index's own counts, where a term of a single document may lack its id."""
+        if not self.can_broadcast:
+            return self.weigh(self.counts)
+        # Most terms occur in one document only. Their frequency needs no looking up.
+        known = self.counts.join(F.broadcast(self.vocabulary.where("df > 1")), "term", "left")
+        known = known.fillna({"df": 1, "idf": math.log((self.document_count + 1) / 2)})
+        return known.withColumn("weight", F.col("tf") * F.col("idf"))
+
+    def forward(self) -> DataFrame:
+        """The forward index, ``(doc_id, term, tf, weight)``."""
+        return self.weighted().select("doc_id", "term", "tf", "weight")
 
 
 def document_weights(documents: DataFrame, forward: DataFrame) -> DataFrame:
@@ -65,9 +103,10 @@ def document_weights(documents: DataFrame, forward: DataFrame) -> DataFrame:
 
 
 def inverted_index(counts: DataFrame, block_size: int = POSTINGS_PER_BLOCK) -> DataFrame:
-    """``(term, block_no, df, postings)``: each term's ``(doc_id, tf)`` in id order, in bounded blocks."""
+    """``(term, block_no, df, postings)``: each term's ``doc_id:tf`` entries in id order, in bounded blocks."""
     ranked = rank_within(counts.select("term", "doc_id", "tf"), ["term"], ["doc_id"])
     block_no = F.floor((F.col("list_rank") - 1) / block_size)
+    entries = F.sort_array(F.collect_list(F.struct("list_rank", F.concat_ws(":", "doc_id", "tf").alias("text"))))
     return ranked.groupBy("term", block_no.alias("block_no"), F.col("list_size").alias("df")).agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings")
+        joined(entries["text"], " ").alias("postings")
     )

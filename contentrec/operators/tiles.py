@@ -5,20 +5,49 @@ large cell is cut into blocks, and each pair of a query block and a target block
 Candidate pairs exist only inside that task: Spark shuffles vectors going in and matches coming out.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentrec.operators.batches import best_per_group
 from contentrec.operators.skew import top_within
+from contentrec.session import task_count
 
+# Cosines are compared at this many decimals, so tasks keep what falls short of a bar by the margin.
 COSINE_DECIMALS = 6
+ROUNDING_MARGIN = 2 * 10.0**-COSINE_DECIMALS
 
-# Given a tile's queries and targets, the row numbers of the matches on each side and their cosines.
-Matcher = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+class Matches(NamedTuple):
+    """Pairs within a tile: the row numbers on each side, and their cosines."""
+
+    query: np.ndarray
+    target: np.ndarray
+    cosine: np.ndarray
+
+    @classmethod
+    def from_matrix(cls, rows: np.ndarray, cosines: np.ndarray, bars: np.ndarray, k: int | None) -> "Matches":
+        """From the cosines of some queries with all targets, each query's ``k`` best above its bar."""
+        if k is not None and k < cosines.shape[1]:
+            bars = np.maximum(bars, np.partition(cosines, -k, axis=1)[:, -k] - ROUNDING_MARGIN)
+        place, target = np.divmod(np.flatnonzero(cosines > bars[:, None]), cosines.shape[1])
+        return cls(rows[place], target, cosines[place, target]).best(k)
+
+    def select(self, which: np.ndarray) -> "Matches":
+        """The pairs that a mask or a list of indexes picks."""
+        return self._make(column[which] for column in self)
+
+    def best(self, k: int | None) -> "Matches":
+        """Each query's ``k`` best pairs, or all of them."""
+        return self if k is None else self.select(best_per_group(self.query, self.cosine, self.target, k))
+
+
+Matcher = Callable[[pa.Table, pa.Table], Iterator[Matches]]
 
 
 def match_in_tiles(
@@ -37,7 +66,7 @@ def match_in_tiles(
         F.ceil(F.sum(F.when(~is_query, F.col("size"))) / block_size).alias("target_blocks"),
     )
 
-    def blocks(is_own_side, count: str):
+    def blocks(is_own_side: Column, count: str) -> Column:
         own_block = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
@@ -51,19 +80,19 @@ def match_in_tiles(
         placed = placed.where(F.col("query_block") <= F.col("target_block"))
 
     # Tiles cost far more time than bytes, so they are dealt out in turn instead of being coalesced.
-    spark = queries.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(queries.sparkSession)
     tile = F.col("query_block") * F.col("target_blocks") + F.col("target_block")
     task = F.pmod(F.col("cell") + tile, tasks).cast("int")
     tiles = placed.select(*sides.columns, tile.alias("tile"), task.alias("task")).repartitionById(tasks, "task")
 
-    def match_tile(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
+    def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("id")
         left, right = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
-        nothing = np.empty(0, np.int64)
-        query, target, cosine = matcher(left, right) if len(left) and len(right) else (nothing, nothing, [])
-        columns = [left["id"].take(query), right["id"].take(target), pa.array(cosine, pa.float64())]
-        return pa.table(columns, names=["id", "other_id", "cosine"])
+        if len(left) and len(right):
+            ids, other_ids = left["id"].combine_chunks(), right["id"].combine_chunks()
+            for query, target, cosine in matcher(left, right):
+                if len(cosine):
+                    yield pa.record_batch({"id": ids.take(query), "other_id": other_ids.take(target), "cosine": cosine})
 
     id_type = queries.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, other_id {id_type}, cosine double"

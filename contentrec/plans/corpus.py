@@ -9,7 +9,7 @@ from contentrec.functions.lists import joined
 from contentrec.models.embeddings import DIMENSIONS, EmbeddingModel
 from contentrec.models.topics import TOPIC_COUNT, dominant_topic, topic_mixtures
 from contentrec.operators import keywords, terms
-from contentrec.operators.term_similarity import TermIndex
+from contentrec.operators.terms import TermIndex
 from contentrec.sources.config import hot_lists, read_config, stop_words
 from contentrec.sources.keyed import read_documents
 from contentrec.sources.scratch import materialize

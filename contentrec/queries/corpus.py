@@ -41,9 +41,7 @@ def forward_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every term's documents in id order, cut into blocks of a thousand."""
-    index = corpus.build_inverted_index(spark, *text_job_locations(spark, sf_dir, "inverted")).read("inverted")
-    entries = F.transform("postings", lambda posting: F.concat_ws(":", posting["doc_id"], posting["tf"]))
-    return index.withColumn("postings", joined(entries, " "))
+    return corpus.build_inverted_index(spark, *text_job_locations(spark, sf_dir, "inverted")).read("inverted")
 
 
 def document_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
 from contentrec.operators import related as lists
-from contentrec.operators.term_similarity import STORY_THRESHOLD, SimilarDocuments, TermIndex
+from contentrec.operators import term_similarity
+from contentrec.operators.terms import TermIndex
 from contentrec.operators.vector_similarity import nearest_by_vector
 from contentrec.plans import related
 from contentrec.queries.corpus import text_job_locations
@@ -67,7 +68,8 @@ def merge_side_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of stored documents whose TF-IDF cosine is above 0.8."""
     data = Snapshot(spark, sf_dir)
-    return SimilarDocuments.find(TermIndex.build(data.texts(), data.stop_words()).vectors(), STORY_THRESHOLD).pairs()
+    index = TermIndex.build(data.texts(), data.stop_words())
+    return term_similarity.similar_pairs(term_similarity.TermVectors.of_index(index))
 
 
 def story_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def parse_partner_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def strip_html(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every web page's text with its tags deleted, as the partner tagger sees HTML."""
-    pages = Snapshot(spark, sf_dir).read("pages", schemas.PAGES)
+    pages = spread(Snapshot(spark, sf_dir).read("pages", schemas.PAGES), "page_id")
     return pages.select("page_id", text.strip_html("html").alias("plain_text"))
 
 

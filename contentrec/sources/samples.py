@@ -1,14 +1,16 @@
 """Training sample lines: ``request id <tab> label <tab> name:value <tab> ...``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentrec.functions.fields import after_last_colon, before_last_colon, strip, tab_fields, to_decimal
-from contentrec.functions.lists import after, let, or_empty, unpack
+from contentrec.functions.fields import is_finite, named_numbers, strip
+from contentrec.functions.lists import or_empty, unpack
 from contentrec.sources import files, schemas
 from contentrec.sources.feeds import accepted
 from contentrec.sources.tables import read_table, spread
 
+_PADDING = r"[ \n\r\f\x0B]*+"
+
 
 def read_sample_lines(spark: SparkSession, location: str) -> DataFrame:
     """Sample lines from a Parquet table, or from text files in ``dt=yyyy-MM-dd`` folders."""
@@ -18,37 +20,34 @@ def read_sample_lines(spark: SparkSession, location: str) -> DataFrame:
     return lines.select(F.monotonically_increasing_id().alias("sample_id"), "dt", lines.value.alias("raw_line"))
 
 
-def _line(fields: Column) -> Column:
-    def cut(item: Column) -> Column:
-        return F.struct(before_last_colon(item).alias("name"), after_last_colon(item).alias("text"))
-
-    def feature(item: Column) -> Column:
-        return F.struct(
-            item["name"].alias("feature_name"),
-            to_decimal(item["text"]).alias("feature_value"),
-            item["text"].alias("value_text"),
-        )
-
-    features = F.transform(F.transform(F.transform(after(fields, 2), strip), cut), feature)
-    return F.struct(fields[0].alias("request_id"), F.get(fields, 1).alias("label"), features.alias("features"))
-
-
 def parse_samples(lines: DataFrame) -> DataFrame:
     """Sample lines with their ``request_id``, ``label`` and ``features``, or a ``reject_reason``.
 
     A feature is ``(feature_name, feature_value, value_text)``; the text lets the encoder pass a value
     on exactly as it was written. One broken feature rejects the whole line.
     """
-    is_broken = F.exists("features", lambda item: (item["feature_name"] == "") | item["feature_value"].isNull())
-    reason = F.when(F.isnull("label"), "too_few_fields").when(is_broken, "bad_feature")
-    parsed = lines.select("*", unpack(let(tab_fields("raw_line"), _line))).withColumn("reject_reason", reason)
-    is_valid = F.isnull("reject_reason")
-    return parsed.withColumns(
-        {
-            "request_id": F.when(is_valid, F.col("request_id")),
-            "label": F.when(is_valid, F.col("label")),
-            "features": or_empty(F.when(is_valid, F.col("features"))),
-        }
+    request_id, label, items = (F.get("fields", at) for at in range(3))
+    names, texts = named_numbers(items, r"\t", _PADDING, _PADDING)
+    cut = F.struct(
+        request_id.alias("request_id"),
+        label.alias("label"),
+        names.alias("feature_name"),
+        texts.alias("value_text"),
+        F.array_size(F.split(items, "\t")).alias("item_count"),
+    )
+    parsed = (
+        lines.withColumn("fields", F.split(strip("raw_line"), "\t", 3))
+        .select(*lines.columns, unpack(cut))
+        .select("*", unpack(F.struct(F.col("value_text").cast("array<double>").alias("feature_value"))))
+    )
+    is_whole = F.array_size("feature_name") == F.col("item_count")
+    is_whole &= is_finite(F.array_min("feature_value")) & is_finite(F.array_max("feature_value"))
+    reason = F.when(F.isnull("label"), "too_few_fields").when(~is_whole, "bad_feature")
+    return parsed.select(
+        *lines.columns,
+        reason.alias("reject_reason"),
+        *(F.when(reason.isNull(), F.col(name)).alias(name) for name in ("request_id", "label")),
+        or_empty(F.when(reason.isNull(), F.arrays_zip("feature_name", "feature_value", "value_text"))).alias("features"),
     )
 
 

@@ -30,3 +30,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The smallest shared tables, and hand-built ones in which nearly every row is odd."""
     return {"shared": data_folder("sf0.001"), "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"))}
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession):
+    """Plans as for large data: nothing is broadcast or coalesced, and a task gets many Arrow batches."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -77,3 +77,9 @@ def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
 def payload(**fields) -> str:
     """A crawl payload."""
     return base64.b64encode(json.dumps(fields).encode()).decode()
+
+
+def crawl_record(record_id: int, url: str, time: datetime, title: str) -> dict:
+    """A crawl record that was fetched and arrived at the given time."""
+    content = payload(global_id=url, title=title, paragraphs=["text"])
+    return {"record_id": record_id, "url": url, "fetched_at": time, "arrived_at": time, "payload": content}

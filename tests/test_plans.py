@@ -1,0 +1,60 @@
+"""Properties of physical plans that decide whether a step still works on a large store."""
+
+import pytest
+
+from contentrec.functions.times import DAY
+from contentrec.operators import documents, impressions, terms
+from contentrec.queries import categories
+from contentrec.queries.snapshot import AS_OF, LAST_DAY, Snapshot
+from contentrec.sources import schemas
+from contentrec.sources.feeds import accepted, decode_crawl
+from contentrec.sources.samples import parse_samples
+
+
+@pytest.fixture
+def data(spark, folders):
+    return Snapshot(spark, folders["shared"])
+
+
+@pytest.fixture
+def plan(capsys):
+    def explain(result, mode="simple") -> str:
+        result.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_time_and_key_ranges_reach_the_scan(data, plan):
+    assert "GreaterThan(updated_at" in plan(documents.recent_documents(data.documents(), AS_OF, DAY), "formatted")
+    assert "LessThan(doc_id,240131)" in plan(documents.documents_in_key_range(data.documents(), LAST_DAY), "formatted")
+
+
+def test_one_day_of_impressions_reads_few_days_and_shuffles_once(data, plan):
+    logs = data.read("feature_dumps", schemas.FEATURE_DUMPS), data.read("session_logs", schemas.SESSION_LOGS)
+    labelled = impressions.label_impressions(*logs, [LAST_DAY])
+    details = plan(labelled, "formatted")
+    assert "GreaterThanOrEqual(dt,2024-01-28)" in details and "EqualTo(dt,2024-01-30)" in details
+    assert "feature_value" not in details
+    assert plan(labelled).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [categories.attach_source, categories.category_by_section, categories.category_by_url],
+)
+def test_rule_matching_neither_shuffles_documents_nor_reads_their_text(data, plan, query):
+    lines = plan(query(data.spark, data.folder)).splitlines()
+    assert not [line for line in lines if "body#" in line or "NestedLoop" in line or "Cartesian" in line]
+    assert not [line for line in lines if "SortMergeJoin" in line or "hashpartitioning(doc_id" in line]
+
+
+def test_filtering_parsed_rows_does_not_parse_them_again(data, plan):
+    assert plan(accepted(decode_crawl(data.read("crawl_records", schemas.CRAWL_RECORDS)))).count("from_json") == 1
+    valid = accepted(parse_samples(data.read("sample_lines", schemas.SAMPLE_LINES)))
+    assert plan(valid).count("regexp_extract_all") == 2
+
+
+def test_term_counts_tokenise_once_and_need_no_shuffle(data, plan):
+    counting = plan(terms.term_counts(data.documents(), ["the"]))
+    assert counting.count("regexp_extract_all") == 1 and "Exchange" not in counting
