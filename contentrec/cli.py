@@ -40,6 +40,7 @@ JOBS = (
     tagging.train_section_classifiers,
     tagging.train_category_model,
     tagging.train_tag_model,
+    corpus.annotate_documents,
     corpus.build_idf,
     corpus.build_forward_index,
     corpus.build_inverted_index,
@@ -52,6 +53,7 @@ JOBS = (
     corpus.load_hot_lists,
     corpus.find_hot_topics,
     related.build_related_lists,
+    related.build_search_index,
     related.relate_fresh_documents,
     related.relate_by_topics,
     related.relate_by_embedding,

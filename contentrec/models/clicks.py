@@ -5,11 +5,13 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentrec.functions.lists import unpack
 from contentrec.operators.features import is_positive
 from contentrec.sources import files
 from contentrec.sources.scratch import shared_folder
@@ -27,9 +29,8 @@ def _with_vector(encoded: DataFrame, feature_ids: list[int]) -> DataFrame:
     values = F.map_from_arrays("features.feature_id", "features.feature_value")
     ids = F.from_json(F.lit(json.dumps(feature_ids or [None])), "array<bigint>")
     dense = F.transform(ids, lambda feature_id: F.coalesce(F.try_element_at("values", feature_id), F.lit(0.0)))
-    return encoded.select("*", F.explode(F.array(values)).alias("values")).select(
-        *encoded.columns, array_to_vector(dense).alias("vector")
-    )
+    mapped = encoded.select("*", unpack(F.struct(values.alias("values"))))
+    return mapped.select(*encoded.columns, array_to_vector(dense).alias("vector"))
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ class ClickModel:
             raise ValueError(f"more than {MAX_COLUMNS} features are frequent enough to split on")
         feature_ids = sorted(row.feature_id for row in usable)
 
+        # Boosting cuts its growing lineage with checkpoints, for which the folder must be known.
         shared_folder(encoded.sparkSession)
         learner = GBTClassifier(
             featuresCol="vector",
@@ -87,8 +89,9 @@ class ClickModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """``(feature_id, importance)``: each column's share of the gain of all splits."""
-        shares = zip(self.feature_ids, self.trees.featureImportances.toArray().tolist())
-        return spark.createDataFrame(list(shares), "feature_id bigint, importance double")
+        shares = self.trees.featureImportances.toArray()[: len(self.feature_ids)]
+        table = pa.table({"feature_id": self.feature_ids, "importance": shares})
+        return spark.createDataFrame(table, "feature_id bigint, importance double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, their columns' feature ids, and a dump for people to read."""

@@ -40,9 +40,8 @@ def _inputs() -> Column:
 
 def margins(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, class_label, margin)`` wherever a label has a bias or a weight for one of the ``terms``."""
-    by_term = weights.groupBy("term").agg(F.collect_list(F.struct("class_label", "weight")).alias("weights"))
-    matched = documents.select(key, F.explode(_inputs()).alias("term")).join(by_term, "term")
-    return matched.select(key, F.inline("weights")).groupBy(key, "class_label").agg(F.sum("weight").alias("margin"))
+    matched = documents.select(key, F.explode(_inputs()).alias("term")).join(weights, "term")
+    return matched.groupBy(key, "class_label").agg(F.sum("weight").alias("margin"))
 
 
 def positive_margins(documents: DataFrame, weights: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def check_freshness(updates: DataFrame, limits: DataFrame, as_of: datetime) -> D
     age = F.unix_micros(instant(as_of)) - F.unix_micros("last_update")
     is_stale = age > F.col("limit_minutes").cast("bigint") * 60_000_000
     status = F.when(F.isnull("last_update"), "missing").when(is_stale, "stale").otherwise("ok")
-    return limits.join(last, "dataset", "left").select("dataset", "last_update", "limit_minutes", status.alias("status"))
+    watched = limits.join(last, "dataset", "left")
+    return watched.select("dataset", "last_update", "limit_minutes", status.alias("status"))
 
 
 def store_sizes(store: DataFrame, first: datetime, last: datetime, every: timedelta) -> DataFrame:
@@ -70,6 +71,7 @@ def store_sizes(store: DataFrame, first: datetime, last: datetime, every: timede
     step, start = every // timedelta(microseconds=1), F.unix_micros(instant(first))
     check_no = F.greatest(F.ceil((F.unix_micros("created_at") - start) / step), F.lit(0))
     added = store.groupBy(check_no.alias("id")).count()
+    # From here on there is one row per check, however large the store is.
     checks = store.sparkSession.range((last - first) // every + 1).join(added, "id", "left").fillna(0)
     return checks.select(
         F.timestamp_micros(start + F.col("id") * step).alias("checked_at"),

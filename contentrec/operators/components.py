@@ -36,7 +36,7 @@ def _shares(batches: Iterator[pa.RecordBatch], edges_per_share: int) -> Iterator
 def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame:
     """``(share, node, root)`` for every node of every share of the edges."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, share in enumerate(_shares(batches, edges_per_share)):
             ends = pa.concat_arrays(share["one"].chunks + share["other"].chunks).dictionary_encode()
             end = ends.indices.to_numpy()
@@ -54,7 +54,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame
         {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
     )
     node_type = edges.schema["one"].dataType.simpleString()
-    return placed.mapInArrow(contract, f"share bigint, node {node_type}, root {node_type}")
+    return placed.mapInArrow(find_roots, f"share bigint, node {node_type}, root {node_type}")
 
 
 def _edges_between_roots(forest: DataFrame) -> DataFrame:

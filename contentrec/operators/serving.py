@@ -23,7 +23,8 @@ def index_keys() -> Column:
         present = F.filter(F.transform(or_empty(values), lambda value: F.trim(value)), lambda value: value != "")
         return F.transform(present, lambda value: F.concat(F.lit(f"{kind}_"), F.lower(value)))
 
-    return F.array_distinct(F.concat(keys("lang", F.array("lang")), keys("category", "categories"), keys("tag", "tags")))
+    kinds = keys("lang", F.array("lang")), keys("category", "categories"), keys("tag", "tags")
+    return F.array_distinct(F.concat(*kinds))
 
 
 def postings_by_rules(documents: DataFrame, config: DataFrame, *carry: str) -> DataFrame:

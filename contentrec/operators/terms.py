@@ -56,6 +56,12 @@ def inverse_document_frequency(counts: DataFrame, document_count: int) -> DataFr
     return frequencies.withColumn("idf", F.log((document_count + 1) / (F.col("df") + 1)))
 
 
+def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Term counts with the vocabulary's columns and ``weight = tf * idf``; all null for an unknown term."""
+    known = join_salted(counts, vocabulary, ["term"], size="df", salt_by="doc_id")
+    return known.withColumn("weight", F.col("tf") * F.col("idf"))
+
+
 @dataclass(frozen=True)
 class TermIndex:
     """The written term counts of a set of documents, and its vocabulary ``(term, df, idf, term_id)``."""
@@ -75,15 +81,10 @@ class TermIndex:
         vocabulary = materialize(idf.withColumn("term_id", F.monotonically_increasing_id()))
         return cls(counts, vocabulary, document_count, vocabulary.where("df > 1").count() <= max_broadcast_terms)
 
-    def weigh(self, counts: DataFrame) -> DataFrame:
-        """Any term counts with ``weight = tf * idf``, ``df`` and ``term_id``; all null for an unknown term."""
-        known = join_salted(counts, self.vocabulary, ["term"], size="df", salt_by="doc_id")
-        return known.withColumn("weight", F.col("tf") * F.col("idf"))
-
     def weighted(self) -> DataFrame:
-        """The same for the index's own counts, where a term of a single document may lack its id."""
+        """The counts as :func:`weigh` gives them, except that a term of a single document may lack its id."""
         if not self.can_broadcast:
-            return self.weigh(self.counts)
+            return weigh(self.counts, self.vocabulary)
         # Most terms occur in one document only. Their frequency needs no looking up.
         known = self.counts.join(F.broadcast(self.vocabulary.where("df > 1")), "term", "left")
         known = known.fillna({"df": 1, "idf": math.log((self.document_count + 1) / 2)})

@@ -22,6 +22,15 @@ from contentrec.session import task_count
 COSINE_DECIMALS = 6
 ROUNDING_MARGIN = 2 * 10.0**-COSINE_DECIMALS
 
+# Bounds the broadcast list of cells that are cut into blocks. Any cell beyond it holds less than one
+# part in this many of all vectors.
+MAX_SPLIT_CELLS = 1_000_000
+
+
+def rounded_cosine() -> Column:
+    """The column ``cosine`` as it is compared, which makes the order of a sum irrelevant."""
+    return F.round("cosine", COSINE_DECIMALS)
+
 
 class Matches(NamedTuple):
     """Pairs within a tile: the row numbers on each side, and their cosines."""
@@ -70,9 +79,11 @@ def match_in_tiles(
         own_block = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    # The grid has one short row per cell, and every caller bounds its number of cells.
+    all_blocks = F.col("query_blocks") + F.col("target_blocks")
+    split_cells = grid.where(all_blocks > 2).orderBy(all_blocks.desc(), "cell").limit(MAX_SPLIT_CELLS)
     placed = (
-        sides.join(F.broadcast(grid.dropna()), "cell")
+        sides.join(F.broadcast(split_cells), "cell", "left")
+        .fillna(1, ["query_blocks", "target_blocks"])
         .withColumn("query_block", blocks(is_query, "query_blocks"))
         .withColumn("target_block", blocks(~is_query, "target_blocks"))
     )
@@ -92,7 +103,8 @@ def match_in_tiles(
             ids, other_ids = left["id"].combine_chunks(), right["id"].combine_chunks()
             for query, target, cosine in matcher(left, right):
                 if len(cosine):
-                    yield pa.record_batch({"id": ids.take(query), "other_id": other_ids.take(target), "cosine": cosine})
+                    columns = [ids.take(query), other_ids.take(target), cosine.clip(-1, 1)]
+                    yield pa.record_batch(columns, ["id", "other_id", "cosine"])
 
     id_type = queries.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, other_id {id_type}, cosine double"
@@ -110,7 +122,7 @@ def without_surplus_copies(targets: DataFrame, vector: Sequence[str], k: int) ->
 
 def nearest(matches: DataFrame, k: int) -> DataFrame:
     """Each id's ``k`` best distinct matches other than itself, with their ``list_rank``."""
-    order = Window.partitionBy("id").orderBy(F.round("cosine", COSINE_DECIMALS).desc(), "other_id")
+    order = Window.partitionBy("id").orderBy(rounded_cosine().desc(), "other_id")
     ranked = matches.where(F.col("id") != F.col("other_id")).withColumn("list_rank", F.dense_rank().over(order))
     return (
         ranked.where(F.col("list_rank") <= k)

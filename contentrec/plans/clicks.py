@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentrec.models.clicks import MAX_DEPTH, STEP_SIZE, TREE_COUNT, ClickModel
@@ -37,6 +37,14 @@ def _save_checked(version: Version, model: ClickModel, samples: DataFrame, dicti
     return loaded
 
 
+def _ranked_importance(model: ClickModel, dictionary: DataFrame) -> DataFrame:
+    # A hand-kept dictionary may give several names one id; they then share its importance.
+    share = F.coalesce("importance", F.lit(0.0)) / F.count("*").over(Window.partitionBy("feature_id"))
+    named = dictionary.join(model.importances(dictionary.sparkSession), "feature_id", "left")
+    shares = named.select("feature_name", "feature_id", share.alias("importance"))
+    return rank_within(shares, [], [F.desc("importance"), "feature_name"]).drop("list_size")
+
+
 def load_click_model(spark: SparkSession, location: str) -> ClickModel:
     """The model that was last published at a location."""
     return ClickModel.load(spark, published(spark, location).path("model"))
@@ -83,9 +91,7 @@ def train_click_model(
 
     def write_importance() -> None:
         names = read_training_days(spark, training, "counts", days).select("feature_name")
-        shares = dictionary.join(names, "feature_name", "left_semi").join(model.importances(spark), "feature_id", "left")
-        ranked = rank_within(shares.fillna({"importance": 0.0}), [], [F.desc("importance"), "feature_name"])
-        version.write("importance", ranked.select("feature_name", "feature_id", "importance", "list_rank"))
+        version.write("importance", _ranked_importance(model, dictionary.join(names, "feature_name", "left_semi")))
 
     with publishing(spark, output) as version:
         side_by_side(spark, lambda: _save_checked(version, model, samples, dictionary), write_importance)
@@ -108,7 +114,8 @@ def logs_to_click_model(
     samples, dictionary = _thinned(spark, training, earlier_days), read_dictionary(spark, training)
     with publishing(spark, output) as version:
         model = _save_checked(version, ClickModel.fit(samples), samples, dictionary)
-        scores = version.write("scores", model.score(encode(test_samples, dictionary, skip_unknown=True)).drop("features"))
+        encoded = encode(test_samples, dictionary, skip_unknown=True)
+        scores = version.write("scores", model.score(encoded).drop("features"))
         outcomes = scores.select(F.col("click_score").alias("score"), is_positive().alias("is_positive"))
         _log.info("AUC on %s: %s", day, version.write("auc", exact_auc(outcomes)).first().auc)
     return version

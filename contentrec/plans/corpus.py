@@ -1,12 +1,15 @@
 """Jobs that analyse the text of the whole store: term indexes, topics, embeddings, keywords and trends."""
 
 from datetime import date
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
+from contentrec.functions.text import document_text
 from contentrec.models.embeddings import DIMENSIONS, EmbeddingModel
+from contentrec.models.external import apply_model
 from contentrec.models.topics import TOPIC_COUNT, dominant_topic, topic_mixtures
 from contentrec.operators import keywords, terms
 from contentrec.operators.terms import TermIndex
@@ -22,10 +25,21 @@ def read_texts(spark: SparkSession, store: str, config: str) -> tuple[DataFrame,
     return spread(read_documents(spark, store), "doc_id"), stop_words(read_config(spark, config))
 
 
+def annotate_documents(spark: SparkSession, store: str, output: str, loader: str, annotation_type: str) -> Version:
+    """Run a pretrained language model of your own over every document and publish its ``annotations``.
+
+    ``loader`` names, as ``module:function``, a function that loads the model; the model maps a list of
+    texts to one value of the SQL type ``annotation_type`` each.
+    """
+    annotation = apply_model(document_text(), resolve_name(loader), annotation_type).alias("annotation")
+    return publish(output, "annotations", spread(read_documents(spark, store), "doc_id").select("doc_id", annotation))
+
+
 def build_idf(spark: SparkSession, store: str, config: str, output: str) -> Version:
     """Publish the document frequency and ``idf`` of every term."""
     documents, stop = read_texts(spark, store, config)
-    return publish(output, "idf", terms.inverse_document_frequency(terms.term_counts(documents, stop), documents.count()))
+    idf = terms.inverse_document_frequency(terms.term_counts(documents, stop), documents.count())
+    return publish(output, "idf", idf)
 
 
 def build_forward_index(spark: SparkSession, store: str, config: str, output: str) -> Version:
@@ -72,7 +86,8 @@ def embed_documents(spark: SparkSession, store: str, output: str, dimensions: in
 
 def write_mixtures(version: Version, store: str, config: str, topics: int = TOPIC_COUNT) -> DataFrame:
     """Write the topic ``mixtures`` learned from the store."""
-    return version.write("mixtures", topic_mixtures(terms.with_terms(*read_texts(version.spark, store, config)), topics))
+    documents = terms.with_terms(*read_texts(version.spark, store, config))
+    return version.write("mixtures", topic_mixtures(documents, topics))
 
 
 def learn_topics(spark: SparkSession, store: str, config: str, output: str, topics: int = TOPIC_COUNT) -> Version:

@@ -123,7 +123,9 @@ def _sort_pages(records: DataFrame, ledger: KeyedTable, enricher: Enricher, outp
     pages = pages.withColumn("body", F.when(F.col("status") != "unchanged", F.col("body")))
     with publishing(spark, output, **notes) as version:
         side_by_side(
-            spark, lambda: version.write("pages", enricher.with_terms(pages)), lambda: write_quarantine(version, decoded)
+            spark,
+            lambda: version.write("pages", enricher.with_terms(pages)),
+            lambda: write_quarantine(version, decoded),
         )
     return version
 
@@ -217,8 +219,8 @@ def reprocess_store(
 
     Only documents that gain a category are written back. Returns those, with their ``added_count``.
     """
-    table = document_store(spark, store)
-    chain = named_handlers(["stored", *handlers], read_config(spark, config), read_weights(spark, models, SECTION_MODEL))
+    table, weights = document_store(spark, store), read_weights(spark, models, SECTION_MODEL)
+    chain = named_handlers(["stored", *handlers], read_config(spark, config), weights)
     handled = apply_handlers(spread(recent_documents(table.read(), as_of, max_age), "doc_id"), chain)
     added = F.array_size(F.array_remove("gathered.first_handler", "stored"))
     return table.upsert(handled.withColumn("added_count", added).where(F.col("added_count") > 0).drop("gathered"))

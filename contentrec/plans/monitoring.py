@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentrec.functions.times import HOUR, days_between, instant, is_on_days, utc_day
+from contentrec.functions.times import HOUR, as_utc, days_between, is_on_days, utc_day
 from contentrec.functions.urls import host_as_written
 from contentrec.operators import checks
 from contentrec.sources import schemas
@@ -86,9 +86,10 @@ def monitor_growth(
     With ``since``, catches up on a series of checks. A check that is in the log keeps its entry.
     """
     table = KeyedTable(spark, log, "checked_at timestamp, row_count bigint", ("checked_at",))
-    sizes = checks.store_sizes(read_documents(spark, store), since or as_of, as_of, every)
+    first, last = as_utc(since or as_of), as_utc(as_of)
+    sizes = checks.store_sizes(read_documents(spark, store), first, last, every)
     table.upsert(sizes.join(table.read(), "checked_at", "left_anti"))
-    verdicts = checks.check_growth(table.read()).where(F.col("checked_at").between(instant(since or as_of), instant(as_of)))
+    verdicts = checks.check_growth(table.read()).where(F.col("checked_at").between(first, last))
     if strict:
         checks.require(verdicts, ~F.col("alert"), "the store has not grown")
     return verdicts

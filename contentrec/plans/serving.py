@@ -15,6 +15,7 @@ from contentrec.operators.terms import TermIndex, document_weights, inverted_ind
 from contentrec.plans.ingest import ingest_crawl
 from contentrec.session import side_by_side
 from contentrec.sources.config import read_config, stop_words
+from contentrec.sources.files import IncompleteInput
 from contentrec.sources.keyed import read_documents
 from contentrec.sources.tables import spread
 from contentrec.sources.tuples import tuple_lines
@@ -25,7 +26,8 @@ FRESH_AGE = DAY
 MIN_DOCUMENTS = 10
 NEAR_COPY_THRESHOLD = 0.9
 
-_SIDE_RESULTS = ("distinct_terms", "l2_norm", "cluster_id", "cluster_size")
+# The tables of other jobs that hold one row per document and may be served with it.
+_SIDE_RESULT_TABLES = ("annotations", "embeddings", "mixtures")
 
 
 class TooFewDocuments(Exception):
@@ -38,6 +40,16 @@ def _require_documents(rows: DataFrame, minimum: int) -> None:
         raise TooFewDocuments(f"{found} documents to serve, but {minimum} are required")
 
 
+def _with_side_results(results: DataFrame, locations: Sequence[str]) -> DataFrame:
+    for location in locations:
+        version = published(results.sparkSession, location)
+        names = [name for name in _SIDE_RESULT_TABLES if name in version.schemas]
+        if not names:
+            raise IncompleteInput(f"{location} holds none of {', '.join(_SIDE_RESULT_TABLES)}")
+        results = results.join(version.read(names[0]), "doc_id", "left")
+    return results
+
+
 def _write_details(version: Version, documents: DataFrame, *side_results: str) -> None:
     side_by_side(
         version.spark,
@@ -103,11 +115,13 @@ def build_serving_tables(
     as_of: datetime,
     max_age: timedelta = FULL_BUILD_AGE,
     min_documents: int = MIN_DOCUMENTS,
+    side_results: Sequence[str] = (),
 ) -> Version:
     """The full build: cluster the recent documents' near-copies and index them by engagement.
 
     Publishes ``index``, ``detail``, ``info``, ``statistics``, the term indexes ``forward`` and
     ``inverted``, and the ``documents`` that later refreshes start from, all together or not at all.
+    ``side_results`` are outputs of the topic, embedding or annotation jobs to merge into ``info``.
     """
     settings = read_config(spark, config)
     extracted = recent_documents(read_documents(spark, store), as_of, max_age)
@@ -121,12 +135,13 @@ def build_serving_tables(
             lambda: version.write("forward", terms.forward()),
             lambda: version.write("inverted", inverted_index(terms.counts), sort_by=["term", "block_no"]),
         )
-        merged = extracted.join(document_weights(extracted, forward).join(stories, "doc_id"), "doc_id")
+        results = _with_side_results(document_weights(extracted, forward).join(stories, "doc_id"), side_results)
+        merged = extracted.join(results, "doc_id", "left")
         documents = version.write("documents", attach_source(merged, settings).drop("matched_by"))
         side_by_side(
             spark,
             lambda: _write_ruled_index(version, documents, settings, "cluster_id", min_documents),
-            lambda: _write_details(version, documents, *_SIDE_RESULTS),
+            lambda: _write_details(version, documents, *results.drop("doc_id").columns),
         )
     return version
 

@@ -37,11 +37,14 @@ def read_training_days(spark: SparkSession, training: str, name: str, days: Sequ
     return read_days(spark, f"{training}/days", name, days)
 
 
-def _publish_dictionary(names: DataFrame, config: str, output: str, order: Sequence[str] = ("feature_name",)) -> Version:
+def _publish_dictionary(
+    names: DataFrame, config: str, output: str, order: Sequence[str] = ("feature_name",)
+) -> Version:
     """Extend the last published dictionary, or at first the hand-kept one, by a run's names."""
     spark = names.sparkSession
     if last := latest(spark, output):
-        known = FeatureDictionary(last.read("dictionary").select("feature_name", "feature_id"), last.notes["highest_id"])
+        entries = last.read("dictionary").select("feature_name", "feature_id")
+        known = FeatureDictionary(entries, last.notes["highest_id"])
     else:
         known = FeatureDictionary.from_config(read_config(spark, config))
     with publishing(spark, output) as version:

@@ -54,7 +54,8 @@ WITH steps AS (
     FROM (SELECT * FROM steps UNION SELECT doc_id, other, term FROM steps) WHERE term <> other
 ), scores_0 AS (SELECT DISTINCT doc_id, term, CAST(1 AS DOUBLE) AS score FROM steps), {_TEXTRANK_STEPS}
 SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, keyword) AS list_rank FROM (
-    SELECT doc_id, term AS keyword, coalesce(s.score, 0.15) AS score FROM scores_0 LEFT JOIN scores_10 s USING (doc_id, term)
+    SELECT doc_id, term AS keyword, coalesce(s.score, 0.15) AS score
+    FROM scores_0 LEFT JOIN scores_10 s USING (doc_id, term)
 ) QUALIFY list_rank <= 10"""
 
 KEYWORD_RELATIONS = f"""

@@ -37,7 +37,8 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, record_id
 
 _CHANGED_DOCUMENTS = f"SELECT * FROM ({CRAWLED_DOCUMENTS}) ANTI JOIN url_ledger USING (url, content_hash)"
 
-CHANGED_PAGES = f"SELECT url, record_id, content_hash, if(is_new, 'new', 'changed') AS status FROM ({_CHANGED_DOCUMENTS})"
+CHANGED_PAGES = f"""
+SELECT url, record_id, content_hash, if(is_new, 'new', 'changed') AS status FROM ({_CHANGED_DOCUMENTS})"""
 
 CONVERTED_DOCUMENTS = f"""
 SELECT url, doc_id, record_id, host, lang, title, body, published_at, updated_at, site_category,
@@ -57,7 +58,8 @@ def merged_store(updates: str) -> str:
         FROM newest u LEFT JOIN doc_store s ON u.doc_id = s.doc_id
         WHERE s.doc_id IS NULL OR s.updated_at <= u.updated_at
     )
-    SELECT * FROM winners UNION ALL BY NAME SELECT *, 'kept' AS outcome FROM doc_store ANTI JOIN winners USING (doc_id)"""
+    SELECT * FROM winners
+    UNION ALL BY NAME SELECT *, 'kept' AS outcome FROM doc_store ANTI JOIN winners USING (doc_id)"""
 
 
 def enriched_store(updates: str) -> str:
@@ -65,7 +67,8 @@ def enriched_store(updates: str) -> str:
     return f"""
     WITH merged AS ({merged_store(updates)}), written AS (SELECT * FROM merged WHERE outcome <> 'kept')
     SELECT * REPLACE (if(outcome = 'kept', categories, given) AS categories)
-    FROM merged LEFT JOIN ({sources("written")}) USING (doc_id) LEFT JOIN ({ingest_categories("written")}) USING (doc_id)"""
+    FROM merged LEFT JOIN ({sources("written")}) USING (doc_id)
+    LEFT JOIN ({ingest_categories("written")}) USING (doc_id)"""
 
 
 STORE_AFTER_UPSERT = merged_store(CRAWLED_DOCUMENTS)

@@ -31,10 +31,12 @@ SELECT dataset, last_update, limit_minutes,
     CASE WHEN last_update IS NULL THEN 'missing'
         WHEN last_update < {AS_OF} - to_minutes(limit_minutes) THEN 'stale' ELSE 'ok' END AS status
 FROM limits
-LEFT JOIN (SELECT dataset, max(seen_at) AS last_update FROM updates WHERE seen_at <= {AS_OF} GROUP BY ALL) USING (dataset)"""
+LEFT JOIN (SELECT dataset, max(seen_at) AS last_update FROM updates WHERE seen_at <= {AS_OF} GROUP BY ALL)
+    USING (dataset)"""
 
 STORE_GROWTH = f"""
-SELECT *, lag(row_count) OVER (ORDER BY checked_at) AS previous_count, coalesce(row_count = previous_count, false) AS alert
+SELECT *, lag(row_count) OVER (ORDER BY checked_at) AS previous_count,
+    coalesce(row_count = previous_count, false) AS alert
 FROM (
     SELECT checked_at, count(doc_id) AS row_count
     FROM (SELECT {AS_OF} - to_hours(range) AS checked_at FROM range(73)) LEFT JOIN doc_store ON created_at <= checked_at

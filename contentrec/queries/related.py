@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
+from contentrec.functions.times import DAY
 from contentrec.operators import related as lists
 from contentrec.operators import term_similarity
 from contentrec.operators.terms import TermIndex
@@ -86,8 +87,10 @@ def build_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 def related_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Related older articles for each of the last day's documents that has no list yet."""
     data = Snapshot(spark, sf_dir)
-    inputs = data.paths("doc_store", "neighbor_lines", "config_lines")
-    built = related.relate_fresh_documents(spark, *inputs, data.output("related"), AS_OF)
+    store, given_lists, config = data.paths("doc_store", "neighbor_lines", "config_lines")
+    index = data.output("search-index")
+    related.build_search_index(spark, store, config, index, AS_OF - DAY)
+    built = related.relate_fresh_documents(spark, store, index, given_lists, config, data.output("related"), AS_OF)
     return built.read("neighbors").drop("score_milli")
 
 

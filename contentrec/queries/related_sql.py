@@ -15,7 +15,8 @@ from contentrec.queries.shared_sql import (
 
 NEIGHBOR_EDGES = f"""
 WITH lines AS (
-    SELECT line_id, string_split({strip("raw_line")}, chr(9)) AS fields FROM neighbor_lines WHERE {strip("raw_line")} <> ''
+    SELECT line_id, string_split({strip("raw_line")}, chr(9)) AS fields
+    FROM neighbor_lines WHERE {strip("raw_line")} <> ''
 ), entries AS (
     SELECT line_id, place, split_part(entry, ',', 1) AS other_id, {decimal("split_part(entry, ',', 4)")} AS score
     FROM (SELECT line_id, generate_subscripts(fields[4:], 1) AS place, unnest(fields[4:]) AS entry FROM lines)
@@ -25,7 +26,8 @@ SELECT line_id, CAST(coalesce(place, 0) AS INTEGER) AS list_pos, fields[1] AS do
 FROM lines LEFT JOIN (SELECT * FROM entries WHERE other_id <> '' AND score IS NOT NULL) USING (line_id)"""
 
 RERANKED_EDGES = f"""
-SELECT line_id, if(list_pos = 0, 0, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, list_pos)) AS list_rank,
+SELECT line_id,
+    if(list_pos = 0, 0, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, list_pos)) AS list_rank,
     doc_id, other_id, score
 FROM (SELECT * REPLACE (if(score >= 0.7, -score, score) AS score) FROM ({NEIGHBOR_EDGES}))"""
 

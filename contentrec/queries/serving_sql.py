@@ -41,8 +41,8 @@ FROM (
 
 def _index_by_rules(carried: str) -> str:
     return f"""
-    SELECT index_key, doc_id, score, row_number() OVER (PARTITION BY index_key ORDER BY score DESC, doc_id) AS list_rank,
-        {carried}
+    SELECT index_key, doc_id, score,
+        row_number() OVER (PARTITION BY index_key ORDER BY score DESC, doc_id) AS list_rank, {carried}
     FROM ({_SCORED_POSTINGS}) QUALIFY count(*) OVER (PARTITION BY index_key) >= 20"""
 
 

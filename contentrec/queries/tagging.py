@@ -120,8 +120,8 @@ def tag_partner_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_section_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new document's margin for every section, under classifiers trained on the older documents."""
     data = Snapshot(spark, sf_dir)
-    models = data.output("section-model")
-    tagging.train_section_classifiers(spark, *data.paths("doc_store", "config_lines"), models, TRAINING_CUTOFF, SECTIONS)
+    inputs, models = data.paths("doc_store", "config_lines"), data.output("section-model")
+    tagging.train_section_classifiers(spark, *inputs, models, TRAINING_CUTOFF, SECTIONS)
     weights = read_weights(spark, models, tagging.SECTION_MODEL)
     scored = margins(with_terms(_new_documents(data), data.stop_words()), weights)
     return scored.withColumn("assigned", F.col("margin") > 0)

@@ -40,7 +40,9 @@ def _best_labels(model: str, k: int, table: str, key: str, text: str) -> str:
     return f"""
     SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY margin DESC, class_label) AS list_pos,
         class_label, odds / sum(odds) OVER (PARTITION BY {key}) AS score
-    FROM (SELECT *, exp(margin - max(margin) OVER (PARTITION BY {key})) AS odds FROM ({margins(model, table, key, text)}))
+    FROM (
+        SELECT *, exp(margin - max(margin) OVER (PARTITION BY {key})) AS odds FROM ({margins(model, table, key, text)})
+    )
     QUALIFY list_pos <= {k}"""
 
 
@@ -50,13 +52,15 @@ FROM ({_best_labels("category", 5, "doc_store", "doc_id", DOCUMENT_TEXT)})"""
 
 PARSED_PREDICTIONS = f"""
 WITH answers AS (
-    SELECT call_id, 'category' AS list_kind, string_split({strip("category_output")}, ';') AS items FROM classifier_outputs
+    SELECT call_id, 'category' AS list_kind, string_split({strip("category_output")}, ';') AS items
+    FROM classifier_outputs
     UNION ALL SELECT call_id, 'tag', string_split({strip("tag_output")}, ';') FROM classifier_outputs
 ), parsed AS (
     SELECT *, substr({name_of("item")}, 10) AS class_label, {decimal(value_of("item"))} AS score
     FROM (SELECT call_id, list_kind, generate_subscripts(items, 1) AS place, unnest(items) AS item FROM answers)
 )
-SELECT call_id, list_kind, CAST(row_number() OVER (PARTITION BY call_id, list_kind ORDER BY place) AS INTEGER) AS list_pos,
+SELECT call_id, list_kind,
+    CAST(row_number() OVER (PARTITION BY call_id, list_kind ORDER BY place) AS INTEGER) AS list_pos,
     class_label, score
 FROM parsed WHERE class_label <> '' AND score IS NOT NULL"""
 

@@ -38,7 +38,8 @@ def _encoded_location(data: Snapshot) -> str:
 def label_impressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's shown videos with their latest dump of the past three days and whether they were clicked."""
     data = Snapshot(spark, sf_dir)
-    return training.label_logs(spark, *data.paths(*_LOGS), data.output("labelled")).read("samples").select(*LABELLED_COLUMNS)
+    labelled = training.label_logs(spark, *data.paths(*_LOGS), data.output("labelled"))
+    return labelled.read("samples").select(*LABELLED_COLUMNS)
 
 
 def dense_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +140,8 @@ def train_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's share of what the production model's splits gain, by name and ranked."""
     data = Snapshot(spark, sf_dir)
-    return clicks.train_click_model(spark, _encoded_location(data), data.output("click-model"), LAST_DAY).read("importance")
+    trained = clicks.train_click_model(spark, _encoded_location(data), data.output("click-model"), LAST_DAY)
+    return trained.read("importance")
 
 
 def logs_to_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:

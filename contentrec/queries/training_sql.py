@@ -7,7 +7,9 @@ SELECT s.*, d.dump_id, d.score, d.ts, d.item_ts, d.features
 FROM (SELECT dt, user_id, request_id, item_id, max(if(clicked, 1, 0)) AS label FROM session_logs GROUP BY ALL) s
 JOIN feature_dumps d ON s.user_id = d.user_id AND s.request_id = d.request_id AND s.item_id = d.item_id
     AND d.dt BETWEEN s.dt - 2 AND s.dt
-QUALIFY row_number() OVER (PARTITION BY s.dt, s.user_id, s.request_id, s.item_id ORDER BY d.ts DESC, d.dump_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY s.dt, s.user_id, s.request_id, s.item_id ORDER BY d.ts DESC, d.dump_id DESC
+) = 1"""
 
 LABELLED_IMPRESSIONS = f"SELECT dt, user_id, request_id, item_id, dump_id, score, label FROM ({_SAMPLES})"
 
@@ -25,7 +27,8 @@ DENSE_FEATURES = f"SELECT dt, user_id, request_id, item_id, norm_score, age_hour
 
 DAILY_AUC = f"""
 WITH ranked AS (
-    SELECT dt, label, rank() OVER (PARTITION BY dt ORDER BY score) + (count(*) OVER (PARTITION BY dt, score) - 1) / 2 AS place
+    SELECT dt, label,
+        rank() OVER (PARTITION BY dt ORDER BY score) + (count(*) OVER (PARTITION BY dt, score) - 1) / 2 AS place
     FROM ({_SAMPLES}) WHERE isfinite(score)
 )
 SELECT dt, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
@@ -87,7 +90,8 @@ entries AS (
     SELECT sample_id, place, {name_of("item")} AS feature_name, {value_of("item")} AS value_text,
         {decimal("value_text")} AS feature_value
     FROM (
-        SELECT sample_id, generate_subscripts(fields[3:], 1) AS place, unnest([{strip("x")} FOR x IN fields[3:]]) AS item
+        SELECT sample_id, generate_subscripts(fields[3:], 1) AS place,
+            unnest([{strip("x")} FOR x IN fields[3:]]) AS item
         FROM lines
     )
 ), judged AS (
@@ -119,13 +123,15 @@ UNION ALL SELECT true, 'total', n, n, n, n FROM (SELECT count(DISTINCT sample_id
 EXTENDED_DICTIONARY = _dictionary(f"SELECT DISTINCT feature_name, 0 AS first_day FROM ({FEATURE_COUNTS})")
 
 ENCODED_SAMPLES = f"""
-SELECT sample_id, dt, concat(label, string_agg(' ' || feature_id || ':' || value_text, '' ORDER BY feature_id)) AS encoded_line
+SELECT sample_id, dt,
+    concat(label, string_agg(' ' || feature_id || ':' || value_text, '' ORDER BY feature_id)) AS encoded_line
 FROM (
     SELECT * FROM ({_VALID}) LEFT JOIN ({EXTENDED_DICTIONARY}) USING (feature_name)
     QUALIFY feature_pos = max(feature_pos) OVER (PARTITION BY sample_id, feature_id)
 ) GROUP BY sample_id, dt, label"""
 
 ROLLING_SPLIT = f"""
-SELECT run_mode, sample_id, dt, if(run_mode = 'measure' AND dt = DATE '2024-01-30', 'test', 'train') AS data_split, label
+SELECT run_mode, sample_id, dt,
+    if(run_mode = 'measure' AND dt = DATE '2024-01-30', 'test', 'train') AS data_split, label
 FROM (SELECT *, unnest(['measure', 'production']) AS run_mode FROM ({_VALID}) WHERE feature_pos <= 1)
 WHERE dt BETWEEN DATE '2024-01-28' AND DATE '2024-01-30'"""

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,8 @@ class HourlyScan:
 
     def summary(self, **counts: Column) -> DataFrame:
         """One row per hour with its ``status`` and the named aggregates, which are 0 for hours not read."""
-        listed = [
-            (hour, datetime.strptime(hour, _HOUR_FORMAT).replace(tzinfo=UTC), status)
-            for hour, status in self.statuses.items()
-        ]
+        starts = [datetime.strptime(hour, _HOUR_FORMAT).replace(tzinfo=UTC) for hour in self.statuses]
+        listed = pa.table({"hour": list(self.statuses), "hour_start": starts, "status": list(self.statuses.values())})
         hours = self.rows.sparkSession.createDataFrame(listed, "hour string, hour_start timestamp, status string")
         totals = self.rows.groupBy("hour").agg(*(count.alias(name) for name, count in counts.items()))
         return hours.join(totals, "hour", "left").fillna(0).drop("hour")

@@ -43,11 +43,12 @@ def parse_samples(lines: DataFrame) -> DataFrame:
     is_whole = F.array_size("feature_name") == F.col("item_count")
     is_whole &= is_finite(F.array_min("feature_value")) & is_finite(F.array_max("feature_value"))
     reason = F.when(F.isnull("label"), "too_few_fields").when(~is_whole, "bad_feature")
+    features = F.arrays_zip("feature_name", "feature_value", "value_text")
     return parsed.select(
         *lines.columns,
         reason.alias("reject_reason"),
         *(F.when(reason.isNull(), F.col(name)).alias(name) for name in ("request_id", "label")),
-        or_empty(F.when(reason.isNull(), F.arrays_zip("feature_name", "feature_value", "value_text"))).alias("features"),
+        or_empty(F.when(reason.isNull(), features)).alias("features"),
     )
 
 

@@ -44,7 +44,9 @@ class Version:
     def read(self, name: str) -> DataFrame:
         """A table of this version."""
         schema = StructType.fromJson(self.schemas[name])
-        return read_table(self.spark, self.path(name), schema).select(*schema.names)
+        rows = read_table(self.spark, self.path(name), schema)
+        # Spark moves partition columns to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def write(
         self, name: str, rows: DataFrame, *, sort_by: Sequence[str] = (), partition_by: Sequence[str] = ()

@@ -16,7 +16,9 @@ from contentrec.sources import schemas
 from contentrec.sources.tables import read_table
 from contentrec.streaming.runner import FILES_PER_BATCH, file_stream, run
 
-_SAMPLES = "request_id string, user_id bigint, item_id bigint, label int, ts timestamp, dump_id bigint, score double, dt date"
+_SAMPLES = """
+    request_id string, user_id bigint, item_id bigint, label int, ts timestamp, dump_id bigint, score double, dt date
+"""
 
 
 def _clocked(events: DataFrame, closings: DataFrame, days_ahead: int) -> DataFrame:
@@ -42,8 +44,9 @@ def stream_label_impressions(
     closings = file_stream(spark, f"{output}/closings/*.parquet", "closed_day date")
     scored = dump_events(file_stream(spark, dumps, schemas.FEATURE_DUMPS, files_per_batch))
     shown = session_events(file_stream(spark, sessions, schemas.SESSION_LOGS, files_per_batch))
-    events = _clocked(scored, closings, LOOKBACK_DAYS).unionByName(_clocked(shown, closings, 0), allowMissingColumns=True)
-    samples = label_events(events, F.window("day_start", "1 day")).withColumn("dt", utc_day("window.start")).drop("window")
+    scored, shown = _clocked(scored, closings, LOOKBACK_DAYS), _clocked(shown, closings, 0)
+    labelled = label_events(scored.unionByName(shown, allowMissingColumns=True), F.window("day_start", "1 day"))
+    samples = labelled.withColumn("dt", utc_day("window.start")).drop("window")
     writer = samples.writeStream.format("parquet").partitionBy("dt").option("path", f"{output}/samples")
 
     run(writer, output, every)

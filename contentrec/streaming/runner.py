@@ -27,5 +27,5 @@ def feed_stream(
 
 def run(writer: DataStreamWriter, output: str, every: timedelta | None) -> None:
     """Run a stream. Its progress is saved after each batch's output, so a stop replays at most one batch."""
-    trigger = {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"} if every else {"availableNow": True}
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start().awaitTermination()

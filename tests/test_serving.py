@@ -1,19 +1,27 @@
 """What the serving jobs publish besides their index, and when they refuse to publish."""
 
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
+from contentrec.functions.text import document_text
 from contentrec.functions.times import DAY
 from contentrec.operators.documents import recent_documents
-from contentrec.plans import related, serving
+from contentrec.plans import corpus, related, serving
 from contentrec.queries import corpus_sql, serving_sql
 from contentrec.queries.snapshot import AS_OF, Snapshot
 from contentrec.sources.versions import published
 from tests.support import assert_matches_sql, rows
 
 
+def load_annotator():
+    """Stands in for a pretrained model."""
+    return lambda texts: [{"lines": text.count("\n") + 1} for text in texts]
+
+
 @pytest.fixture(scope="module")
 def data(spark, folders):
     return Snapshot(spark, folders["awkward"])
@@ -21,8 +29,11 @@ def data(spark, folders):
 
 @pytest.fixture(scope="module")
 def full_build(data):
-    location = data.output("serving")
-    serving.build_serving_tables(data.spark, *data.paths("doc_store", "config_lines"), location, AS_OF)
+    store, config = data.paths("doc_store", "config_lines")
+    location, annotations = data.output("serving"), data.output("annotations")
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    corpus.annotate_documents(data.spark, store, annotations, f"{__name__}:load_annotator", "struct<lines: int>")
+    serving.build_serving_tables(data.spark, store, config, location, AS_OF, side_results=[annotations])
     return location
 
 
@@ -42,6 +53,12 @@ def test_the_full_build_publishes_matching_tables(data, full_build):
     assert_matches_sql(version.read("statistics"), serving_sql.INDEX_STATISTICS, data.folder)
 
 
+def test_side_results_of_other_jobs_are_served(data, full_build):
+    texts = rows(data.documents().select("doc_id", document_text()))
+    served = rows(published(data.spark, full_build).read("info"), "doc_id", "annotation.lines")
+    assert served and set(served) <= {(key, text.count("\n") + 1) for key, text in texts}
+
+
 def test_too_few_documents_leave_the_last_set_in_place(data, full_build):
     before, inputs = published(data.spark, full_build).folder, data.paths("doc_store", "config_lines")
     with pytest.raises(serving.TooFewDocuments):

@@ -54,9 +54,10 @@ def test_links_connect_a_crowd_with_far_fewer_pairs(sparse):
     matrix, vectors = sparse
     query, target, _ = gathered(links_above(vectors, vectors, 0.8))
     one, other = np.nonzero(matrix @ matrix.T > 0.8)
-    size = len(matrix)
     assert len(query) < len(one) / 5
-    assert np.array_equal(lowest_connected(2 * size, query, size + target), lowest_connected(2 * size, one, size + other))
+    size = len(matrix)
+    expected = lowest_connected(2 * size, one, size + other)
+    assert np.array_equal(lowest_connected(2 * size, query, size + target), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

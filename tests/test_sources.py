@@ -65,7 +65,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 
 def test_config_is_read_from_hand_kept_files(spark, tmp_path):
-    content = "\N{BYTE ORDER MARK}X.example\tOld\t-\t1\r\n# note\r\n x.example \tNew\t-\t2\r\ny.example\tBad\t-\ttwo\r\n"
+    content = "\N{BYTE ORDER MARK}X.example\tOld\t-\t1\r\n# note\r\n x.example \tNew\t-\t2\r\ny.test\tY\t-\ttwo\r\n"
     (tmp_path / "source_domain.conf").write_bytes(content.encode())
     lines = config.read_config(spark, str(tmp_path))
     assert rows(config.rules(lines, "source_domain")) == [("x.example", "New", 2)]
