@@ -1,0 +1,105 @@
+"""The document-term matrix that topics and embeddings are learned from.
+
+Both models factorise it in a few passes. A pass broadcasts the current *directions*, one weight per
+direction and term, and sums what every task learns about them. The vocabulary is bounded, so nothing
+that is broadcast or collected grows with the corpus.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contentrec.operators.batches import as_lists, flattened, owners, rows_as_lists
+from contentrec.sources.scratch import materialize
+
+MIN_DOCUMENTS_PER_TERM = 3
+
+
+class Rows:
+    """One batch of the sparse matrix, which has a row per document."""
+
+    def __init__(self, columns: pa.Array, weights: pa.Array, width: int):
+        column, lengths = flattened(columns)
+        self._column, self._weight = column.to_numpy().astype(np.int64), flattened(weights)[0].to_numpy()
+        self._row, self._height, self._width = owners(lengths), len(lengths), width
+
+    def project(self, directions: np.ndarray) -> np.ndarray:
+        """For each direction, its product with each document."""
+        products = (self._weight * direction[self._column] for direction in directions)
+        return np.array([np.bincount(self._row, product, self._height) for product in products], np.float64)
+
+    def combine(self, loadings: np.ndarray) -> np.ndarray:
+        """For each row of loadings, the sum of the documents weighted by it."""
+        products = (self._weight * loading[self._row] for loading in loadings)
+        return np.array([np.bincount(self._column, product, self._width) for product in products], np.float64)
+
+
+@dataclass(frozen=True)
+class TermMatrix:
+    """Written unit TF-IDF rows ``(doc_id, columns, weights)`` over the ``width`` most common terms."""
+
+    table: DataFrame
+    width: int
+
+    @classmethod
+    def build(cls, documents: DataFrame, words: str, max_terms: int) -> "TermMatrix":
+        """From the word lists of written documents, which are read twice."""
+        vocabulary = (
+            documents.select(F.explode(F.array_distinct(words)).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("df"))
+            .where(F.col("df") >= MIN_DOCUMENTS_PER_TERM)
+            .orderBy(F.desc("df"), "term")
+            .limit(max_terms)
+            .toArrow()
+        )
+        idf = np.log((documents.count() + 1) / vocabulary["df"].to_numpy())
+        shipped = documents.sparkSession.sparkContext.broadcast((vocabulary["term"].combine_chunks(), idf))
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            terms, idf = shipped.value
+            for batch in batches:
+                entries, lengths = flattened(batch[words])
+                column, width = pc.index_in(entries, terms).fill_null(-1).to_numpy(), max(len(terms), 1)
+                cells, tf = np.unique((owners(lengths) * width + column)[column >= 0], return_counts=True)
+                row, column = np.divmod(cells, width)
+                weight = (1 + np.log(tf)) * idf[column]
+                weight, lengths = weight / np.sqrt(np.bincount(row, weight**2))[row], np.bincount(row, None, len(batch))
+                lists = as_lists(column.astype(np.int32), lengths), as_lists(weight.astype(np.float32), lengths)
+                yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "columns", "weights"])
+
+        schema = "doc_id string, columns array<int>, weights array<float>"
+        return cls(materialize(documents.select("doc_id", words).mapInArrow(encode, schema)), len(idf))
+
+    def total(self, directions: np.ndarray, measure: Callable[[Rows, np.ndarray], np.ndarray]) -> np.ndarray:
+        """One pass: the sum, over all batches, of the matrix ``measure(rows, directions)``."""
+        shipped, width = self.table.sparkSession.sparkContext.broadcast(directions), self.width
+
+        def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = sum(measure(Rows(*batch.columns, width), shipped.value) for batch in batches)
+            if np.ndim(part):
+                yield pa.record_batch({"row": np.arange(len(part)), "part": rows_as_lists(part)})
+
+        parts = self.table.select("columns", "weights").mapInArrow(task_total, "row bigint, part array<double>")
+        sums = parts.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("sum")).toArrow()
+        shipped.unpersist()
+        return flattened(sums.sort_by("row")["sum"])[0].to_numpy().reshape(len(sums), -1)
+
+    def describe(
+        self, directions: np.ndarray, loadings: Callable[[Rows, np.ndarray], np.ndarray], result: str
+    ) -> DataFrame:
+        """``doc_id`` and, as a list, each document's column of ``loadings(rows, directions)``."""
+        shipped, width = self.table.sparkSession.sparkContext.broadcast(directions), self.width
+
+        @F.arrow_udf("array<double>")
+        def describe(columns: pa.Array, weights: pa.Array) -> pa.Array:
+            return rows_as_lists(loadings(Rows(columns, weights, width), shipped.value).T)
+
+        return self.table.select("doc_id", describe("columns", "weights").alias(result))

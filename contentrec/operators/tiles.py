@@ -42,9 +42,10 @@ class Matches(NamedTuple):
     @classmethod
     def from_matrix(cls, rows: np.ndarray, cosines: np.ndarray, bars: np.ndarray, k: int | None) -> "Matches":
         """From the cosines of some queries with all targets, each query's ``k`` best above its bar."""
-        if k is not None and k < cosines.shape[1]:
-            bars = np.maximum(bars, np.partition(cosines, -k, axis=1)[:, -k] - ROUNDING_MARGIN)
-        place, target = np.divmod(np.flatnonzero(cosines > bars[:, None]), cosines.shape[1])
+        is_above = cosines > bars[:, None]
+        if k is not None and np.count_nonzero(is_above) > 2 * k * len(rows):
+            is_above &= cosines > np.partition(cosines, -k, axis=1)[:, -k, None] - ROUNDING_MARGIN
+        place, target = np.divmod(np.flatnonzero(is_above), cosines.shape[1])
         return cls(rows[place], target, cosines[place, target]).best(k)
 
     def select(self, which: np.ndarray) -> "Matches":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
 from contentrec.functions.text import document_text
-from contentrec.models.embeddings import DIMENSIONS, EmbeddingModel
+from contentrec.models.embeddings import DIMENSIONS, document_embeddings
 from contentrec.models.external import apply_model
 from contentrec.models.topics import TOPIC_COUNT, dominant_topic, topic_mixtures
 from contentrec.operators import keywords, terms
@@ -74,7 +74,7 @@ def export_corpus(spark: SparkSession, store: str, output: str) -> Version:
 def write_embeddings(version: Version, store: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Write the training ``corpus`` and the ``embeddings`` learned from it."""
     corpus = _write_corpus(version, store)
-    return version.write("embeddings", EmbeddingModel.fit(corpus, dimensions).embed(corpus))
+    return version.write("embeddings", document_embeddings(corpus, dimensions))
 
 
 def embed_documents(spark: SparkSession, store: str, output: str, dimensions: int = DIMENSIONS) -> Version:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contentrec.models.clicks import ClickModel
-from contentrec.models.embeddings import EmbeddingModel
+from contentrec.models.embeddings import document_embeddings
 from contentrec.models.linear import LinearModel, read_weights
 from contentrec.models.topics import topic_mixtures
 from contentrec.operators.checks import CheckFailed
@@ -129,7 +129,7 @@ def test_embeddings_are_zero_only_for_unknown_tokens(spark, planted):
 
 def test_a_corpus_without_shared_words_still_gets_its_rows(spark):
     documents = spark.createDataFrame([("a", ["x"], ["x"])], "doc_id string, terms array<string>, tokens array<string>")
-    assert rows(EmbeddingModel.fit(documents, 3).embed(documents)) == [("a", [0.0] * 3)]
+    assert rows(document_embeddings(documents, 3)) == [("a", [0.0] * 3)]
     assert rows(topic_mixtures(documents, 4)) == [("a", [0.25] * 4)]
 
 
