@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentrec.batches import as_lists, flattened, offsets, owners, ranges, slices
 from contentrec.functions.lists import or_empty
 from contentrec.functions.predictions import PREDICTIONS
-from contentrec.operators.batches import as_lists, flattened, offsets, owners, ranges, slices
 from contentrec.sources import schemas
 from contentrec.sources.tables import read_table
 from contentrec.sources.versions import latest

@@ -16,7 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.operators.batches import as_lists, flattened, owners, rows_as_lists
+from contentrec.batches import as_lists, flattened, owners, rows_as_lists
 from contentrec.sources.scratch import materialize
 
 MIN_DOCUMENTS_PER_TERM = 3

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.operators.batches import lowest_connected
+from contentrec.batches import lowest_connected
 from contentrec.operators.skew import join_salted
 from contentrec.sources.scratch import materialize
 

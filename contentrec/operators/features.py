@@ -57,8 +57,10 @@ def daily_coverage(samples: DataFrame) -> DataFrame:
 
 def feature_coverage(samples: DataFrame) -> DataFrame:
     """The same counts over all days, and a row that ``is_total`` with the number of samples in each."""
-    # A null entry in front of each list counts the samples in the same pass.
+    # A null entry in front of each list counts the samples in the same pass. The entry without a label
+    # counts for nothing, and makes sure that there is a total.
     entries = samples.select("label", F.inline(F.array_prepend("features", None)))
+    entries = entries.unionByName(samples.sparkSession.range(1).select(), allowMissingColumns=True)
     counts = entries.groupBy("feature_name").agg(*_coverage_counts())
     is_total, sample_count = F.isnull("feature_name"), F.col("positive_count") + F.col("other_count")
     return counts.select(

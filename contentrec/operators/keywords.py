@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contentrec.batches import as_lists, best_per_group, flattened, owners
 from contentrec.functions.text import document_text, terms
 from contentrec.functions.times import DAY, is_on_days
-from contentrec.operators.batches import as_lists, best_per_group, flattened, owners
 from contentrec.operators.skew import join_salted, top_within
 from contentrec.sources.scratch import materialize
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentrec.operators.batches import best_per_group
+from contentrec.batches import best_per_group
 from contentrec.operators.skew import top_within
 from contentrec.session import task_count
 

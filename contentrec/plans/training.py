@@ -152,8 +152,12 @@ def encode_sample_lines(
     training: str,
     negative_rate: float = NEGATIVE_RATE,
     seed: int = SAMPLING_SEED,
+    expected_days: Sequence[date] = (),
 ) -> Version:
-    """Encode all valid sample lines with the extended dictionary; ``kept`` marks the thinned set."""
+    """Encode all valid sample lines with the extended dictionary; ``kept`` marks the thinned set.
+
+    Replaces the days that the lines have, and the ``expected_days`` even if they have no line.
+    """
     parsed = read_samples(spark, samples).drop("request_id")
     with publishing(spark, f"{training}/days") as version:
         counts = version.write("counts", features.feature_counts(parsed), partition_by=["dt"])
@@ -162,7 +166,7 @@ def encode_sample_lines(
         encoded = encoded.withColumn("kept", features.is_kept(["sample_id"], negative_rate, seed))
         encoded = version.write("encoded", encoded, partition_by=["dt"])
         version.write_lines("lines", encoded.select("dt", features.sparse_line("value_text")), partition_by=["dt"])
-        version.claim_days(version.days_written("encoded"))
+        version.claim_days({*version.days_written("encoded"), *expected_days})
     return version
 
 

@@ -18,6 +18,12 @@ def load_rule_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.load_rules(spark, data.path("config_lines"), data.output("rules")).read("rules")
 
 
+def ignored_rule_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of the rule files that have no effect, being skipped or overridden, for their editors to fix."""
+    data = Snapshot(spark, sf_dir)
+    return ingest.load_rules(spark, data.path("config_lines"), data.output("rules")).read("ignored")
+
+
 def attach_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's publisher and rank, by the longest URL prefix or else the longest domain."""
     data = Snapshot(spark, sf_dir)

@@ -84,6 +84,13 @@ def build_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbors.select("doc_id", "other_id", "cosine", "score_milli", "list_rank")
 
 
+def cluster_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both levels of near-copy clusters, from the related lists that the stored text itself gives."""
+    store, config, built = text_job_locations(spark, sf_dir, "related")
+    related.build_related_lists(spark, store, config, built)
+    return related.cluster_duplicates(spark, built, Snapshot(spark, sf_dir).output("duplicates")).read("clusters")
+
+
 def related_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Related older articles for each of the last day's documents that has no list yet."""
     data = Snapshot(spark, sf_dir)

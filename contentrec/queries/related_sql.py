@@ -40,12 +40,15 @@ SIMILARITY_EDGES = f"""
 SELECT cluster_level, line_id, list_pos, doc_id, other_id, score
 FROM ({NEIGHBOR_EDGES}) JOIN (VALUES (1, 0.95), (2, 0.9)) levels(cluster_level, threshold) ON score > threshold"""
 
-DUPLICATE_CLUSTERS = " UNION ALL ".join(
-    f"SELECT {level} AS cluster_level, * FROM ("
-    + components(f"SELECT * FROM ({SIMILARITY_EDGES}) WHERE cluster_level = {level}")
-    + ")"
-    for level in (1, 2)
-)
+
+def _clusters_by_level(pairs: str, score: str) -> str:
+    links = (f"SELECT * FROM ({pairs}) WHERE {score} > {threshold}" for threshold in (0.95, 0.9))
+    return " UNION ALL ".join(
+        f"SELECT {level} AS cluster_level, * FROM ({components(linked)})" for level, linked in enumerate(links, 1)
+    )
+
+
+DUPLICATE_CLUSTERS = _clusters_by_level(NEIGHBOR_EDGES, "score")
 
 MERGED_SIDE_RESULTS = f"""
 WITH weights AS (
@@ -74,6 +77,8 @@ SELECT doc_id, other_id, cosine, CAST(round(direction * cosine * 1000) AS BIGINT
     row_number() OVER (PARTITION BY doc_id ORDER BY direction * round(cosine, 6) DESC, other_id) AS list_rank
 FROM (SELECT *, if(round(cosine, 6) >= 0.7, -1, 1) AS direction FROM ({_nearest(cosines("doc_store"))}))"""
 
+CLUSTERS_OF_RELATED_LISTS = _clusters_by_level(RELATED_LISTS, "round(cosine, 6)")
+
 _FRESH_WEIGHTS = f"""
 SELECT doc_id, term, count(*) * max(idf) AS weight
 FROM ({terms("fresh")}) JOIN (SELECT term, max(weight / tf) AS idf FROM known GROUP BY ALL) USING (term) GROUP BY ALL"""

@@ -12,6 +12,7 @@ from contentrec.operators.tagging import CATEGORY_CANDIDATES, TAG_CANDIDATES
 from contentrec.operators.terms import with_terms
 from contentrec.plans import tagging
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
+from contentrec.session import side_by_side
 from contentrec.sources import schemas
 from contentrec.sources.feeds import CRAWL, PARTNER, Feed, accepted, parse_partner_lines
 from contentrec.sources.tables import spread
@@ -32,9 +33,10 @@ def _answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(Snapshot(spark, sf_dir).read("classifier_outputs", schemas.CLASSIFIER_OUTPUTS), "call_id")
 
 
-def _tag_batch(data: Snapshot, feed: Feed) -> DataFrame:
-    inputs = data.paths(FEED_TABLES[feed], "config_lines", "model_weights")
-    tagged = accepted(tagging.tag_feed(data.spark, feed.name, *inputs, data.output("tagged")).read("tagged"))
+def _tag_batch(data: Snapshot, feed: Feed, models: str | None = None, tag_models: str | None = None) -> DataFrame:
+    inputs = [*data.paths(FEED_TABLES[feed], "config_lines"), models or data.path("model_weights")]
+    version = tagging.tag_feed(data.spark, feed.name, *inputs, data.output("tagged"), tag_models=tag_models)
+    tagged = accepted(version.read("tagged"))
     lists = (joined(name).alias(name) for name in ("categories", "tags"))
     return tagged.select(F.col("source_id").alias(feed.id_column), "article_id", *lists)
 
@@ -145,3 +147,15 @@ def train_tag_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     ranked = F.transform("predictions", lambda item, at: item.withField("model_rank", (at + 1).cast("bigint")))
     chosen = scored.select("doc_id", F.inline(predictions.select_tags(ranked, F.col("title"))))
     return chosen.select("doc_id", F.col("class_label").alias("tag"), "model_rank", "score")
+
+
+def tag_with_trained_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The partner feed tagged by models that were first trained on the editors' labels in the store."""
+    data = Snapshot(spark, sf_dir)
+    store, categories, tags = data.path("doc_store"), data.output("category-model"), data.output("tag-model")
+    side_by_side(
+        spark,
+        lambda: tagging.train_category_model(spark, store, categories, TRAINING_CUTOFF),
+        lambda: tagging.train_tag_model(spark, store, tags, TRAINING_CUTOFF),
+    )
+    return _tag_batch(data, PARTNER, categories, tags)

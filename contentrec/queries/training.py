@@ -30,8 +30,8 @@ def _valid_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _encoded_location(data: Snapshot) -> str:
-    location = data.output("training")
-    training.encode_sample_lines(data.spark, *data.paths("sample_lines", "config_lines"), location)
+    inputs, location = data.paths("sample_lines", "config_lines"), data.output("training")
+    training.encode_sample_lines(data.spark, *inputs, location, expected_days=features.training_days(LAST_DAY))
     return location
 
 

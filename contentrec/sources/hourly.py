@@ -14,9 +14,20 @@ from contentrec.sources.tables import empty_table
 _HOUR_FORMAT = "%Y%m%d%H"
 
 
-def hour_label(timestamp: Column | str) -> Column:
-    """The ``hour`` that names the folder of a timestamp."""
-    return F.format_string("%s%02d", F.date_format(utc_day(timestamp), "yyyyMMdd"), hour_of_day(timestamp))
+def write_hours(rows: DataFrame, root: str, time: str) -> None:
+    """Add rows to the folders of the hours of a timestamp column. Readers ignore them until marked."""
+    hour = F.format_string("%s%02d", F.date_format(utc_day(time), "yyyyMMdd"), hour_of_day(time))
+    rows.withColumn("hour", hour).hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(root)
+
+
+def written_hours(spark: SparkSession, root: str) -> list[str]:
+    """The hours that have a folder."""
+    return [folder.removeprefix("hour=") for folder in files.names(spark, root, "hour=*")]
+
+
+def mark_finished(spark: SparkSession, root: str, hour: str) -> None:
+    """Declare that an hour has all its rows."""
+    files.create_text(spark, f"{root}/hour={hour}/{files.SUCCESS_MARKER}")
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,10 @@ def planted(tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("planted"), Random(0)
     tables = dict.fromkeys(["sample_lines", "feature_dumps", "session_logs"], planted_impressions(random)) | {
         "doc_store": planted_documents(random),
+        "partner_articles": [
+            {"line_id": number, "arrived_at": at(30), "raw_line": f"{number}\tnews\t<p>{name}1 {name}2 {name}3</p>"}
+            for number, name in enumerate(tagging.SECTIONS)
+        ],
         "config_lines": [
             {"file_name": "stop_words", "line_no": 1, "raw_line": "news"},
             {"file_name": "feature_dict", "line_no": 1, "raw_line": "noise\t5000000000"},
@@ -111,6 +115,12 @@ def test_the_tag_model_gives_the_planted_tag(spark, planted):
     assert tagged == [(str(key), theme(str(key)), 1) for key in range(DOCUMENT_COUNT * 4 // 5, DOCUMENT_COUNT)]
 
 
+def test_the_tagger_works_with_trained_models(spark, planted):
+    tagged = rows(tagging.tag_with_trained_models(spark, planted), "categories", "tags")
+    leading = [tuple(labels.split(";")[0] for labels in row) for row in tagged]
+    assert leading == [(f"{name}:Part", name) for name in tagging.SECTIONS]
+
+
 def test_topic_shares_sum_to_one_and_are_equal_for_unknown_terms(spark, planted):
     shares = {}
     for key, _, share in rows(corpus.topic_model(spark, planted)):

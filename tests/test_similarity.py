@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from contentrec.operators.batches import lowest_connected
+from contentrec.batches import lowest_connected
 from contentrec.operators.related import rerank_neighbors
 from contentrec.operators.sparse_cosine import links_above, matches_above
 from contentrec.operators.term_similarity import TermVectors, Tiling, nearest_by_terms, similar_pairs, similarity_links

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from contentrec.sources import config, schemas
 from contentrec.sources.feeds import CRAWL, PARTNER, decode_crawl, json_payload
 from contentrec.sources.files import IncompleteInput
-from contentrec.sources.hourly import hour_label, scan_hours
+from contentrec.sources.hourly import mark_finished, scan_hours, write_hours
 from contentrec.sources.keyed import KeyedTable
 from contentrec.sources.neighbors import read_neighbor_lists
 from contentrec.sources.samples import read_samples
@@ -120,10 +120,10 @@ def test_payloads_may_have_their_own_decoder(spark):
 def test_hourly_scan_reads_only_finished_hours_of_its_range(spark, tmp_path):
     times = [at(29, 0), at(29, 0, 59), at(29, 1), at(29, 3)]
     records = table(spark, schemas.CRAWL_RECORDS, *({"arrived_at": time} for time in times))
-    records.withColumn("hour", hour_label("arrived_at")).write.partitionBy("hour").parquet(str(tmp_path / "root"))
+    write_hours(records, str(tmp_path), "arrived_at")
     for hour in ("2024012900", "2024012903"):
-        (tmp_path / f"root/hour={hour}/_SUCCESS").touch()
-    arguments = (spark, str(tmp_path / "root"), schemas.CRAWL_RECORDS, at(29, 0), at(29, 3))
+        mark_finished(spark, str(tmp_path), hour)
+    arguments = (spark, str(tmp_path), schemas.CRAWL_RECORDS, at(29, 0), at(29, 3))
     assert rows(scan_hours(*arguments).summary(count=F.count("*"))) == [
         (at(29, 0), "read", 2),
         (at(29, 1), "incomplete", 0),
