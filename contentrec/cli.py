@@ -112,7 +112,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"action": argparse.BooleanOptionalAction}
     else:
         is_list = typing.get_origin(parameter.annotation) is Sequence
-        settings = {"type": _READERS.get(kind, kind), "nargs": "+" if is_list else None}
+        settings = {"type": _READERS.get(kind, kind), "nargs": "*" if is_list else None}
     if parameter.default is parameter.empty:
         settings["required"] = True
     else:

@@ -60,46 +60,48 @@ class Matches(NamedTuple):
 Matcher = Callable[[pa.Table, pa.Table], Iterator[Matches]]
 
 
-def match_in_tiles(
-    queries: DataFrame, targets: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False
-) -> DataFrame:
-    """``(id, other_id, cosine)`` for the matches of all tiles.
-
-    Both sides have the columns ``cell``, ``id`` and ``size`` besides the vector, and are read twice. A
-    block holds vectors whose sizes add up to about ``block_size``. The matcher gets each side in id
-    order. With ``symmetric``, both sides are the same rows and each pair of blocks meets only once.
-    """
+def _into_tiles(sides: DataFrame, block_size: int) -> DataFrame:
+    """A copy of each vector for every tile of its cell that its block takes part in."""
     is_query = F.col("is_query")
-    sides = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
     grid = sides.groupBy("cell").agg(
         F.ceil(F.sum(F.when(is_query, F.col("size"))) / block_size).alias("query_blocks"),
         F.ceil(F.sum(F.when(~is_query, F.col("size"))) / block_size).alias("target_blocks"),
     )
+    all_blocks = F.col("query_blocks") + F.col("target_blocks")
+    split_cells = grid.where(all_blocks > 2).orderBy(all_blocks.desc(), "cell").limit(MAX_SPLIT_CELLS)
 
     def blocks(is_own_side: Column, count: str) -> Column:
         own_block = F.array(F.pmod(F.xxhash64("id"), count))
         return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    all_blocks = F.col("query_blocks") + F.col("target_blocks")
-    split_cells = grid.where(all_blocks > 2).orderBy(all_blocks.desc(), "cell").limit(MAX_SPLIT_CELLS)
-    placed = (
+    return (
         sides.join(F.broadcast(split_cells), "cell", "left")
         .fillna(1, ["query_blocks", "target_blocks"])
         .withColumn("query_block", blocks(is_query, "query_blocks"))
         .withColumn("target_block", blocks(~is_query, "target_blocks"))
+        .select(
+            *sides.columns,
+            (F.col("query_block") * F.col("target_blocks") + F.col("target_block")).alias("tile"),
+            (F.col("target_block") - F.col("query_block")).alias("off_diagonal"),
+        )
     )
-    if symmetric:
-        placed = placed.where(F.col("query_block") <= F.col("target_block"))
 
-    # Tiles cost far more time than bytes, so they are dealt out in turn instead of being coalesced.
-    tasks = task_count(queries.sparkSession)
-    tile = F.col("query_block") * F.col("target_blocks") + F.col("target_block")
-    task = F.pmod(F.col("cell") + tile, tasks).cast("int")
-    tiles = placed.select(*sides.columns, tile.alias("tile"), task.alias("task")).repartitionById(tasks, "task")
+
+def match_in_tiles(
+    queries: DataFrame, targets: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False
+) -> DataFrame:
+    """``(id, other_id, cosine)`` for the matches of all tiles.
+
+    Both sides have the columns ``cell``, ``id`` and ``size`` besides the vector, and are read twice. A
+    block holds vectors whose sizes add up to about ``block_size``. The matcher gets each side in id
+    order. With ``symmetric``, both sides are the same rows: each pair of blocks meets only once, and a
+    block that meets itself is sent only once.
+    """
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("id")
-        left, right = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
+        left = rows.filter(rows["is_query"])
+        right = left if symmetric and not rows["off_diagonal"][0].as_py() else rows.filter(pc.invert(rows["is_query"]))
         if len(left) and len(right):
             ids, other_ids = left["id"].combine_chunks(), right["id"].combine_chunks()
             for query, target, cosine in matcher(left, right):
@@ -107,9 +109,17 @@ def match_in_tiles(
                     columns = [ids.take(query), other_ids.take(target), cosine.clip(-1, 1)]
                     yield pa.record_batch(columns, ["id", "other_id", "cosine"])
 
+    sides = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
+    tiles = _into_tiles(sides, block_size)
+    if symmetric:
+        tiles = tiles.where("off_diagonal > 0 OR (off_diagonal = 0 AND is_query)")
+
+    # Tiles cost far more time than bytes, so they are dealt out in turn instead of being coalesced.
+    tasks = task_count(queries.sparkSession)
+    dealt = tiles.withColumn("task", F.pmod(F.col("cell") + F.col("tile"), tasks).cast("int"))
     id_type = queries.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, other_id {id_type}, cosine double"
-    return tiles.groupBy("task", "cell", "tile").applyInArrow(match_tile, schema)
+    return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "tile").applyInArrow(match_tile, schema)
 
 
 def without_surplus_copies(targets: DataFrame, vector: Sequence[str], k: int) -> DataFrame:

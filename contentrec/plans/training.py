@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from contentrec.functions.times import days_between
 from contentrec.operators import features, impressions
 from contentrec.operators.features import NEGATIVE_RATE, SAMPLING_SEED, FeatureDictionary
+from contentrec.operators.impressions import DENSE_FEATURES
 from contentrec.session import side_by_side
 from contentrec.sources import schemas
 from contentrec.sources.config import read_config
@@ -64,10 +65,12 @@ def _read_logs(spark: SparkSession, dumps: str, sessions: str) -> tuple[DataFram
     return read_table(spark, dumps, schemas.FEATURE_DUMPS), read_table(spark, sessions, schemas.SESSION_LOGS)
 
 
-def samples_from_logs(spark: SparkSession, dumps: str, sessions: str, days: Sequence[date]) -> DataFrame:
-    """The days' labelled impressions with all the ``features`` that the model sees."""
+def samples_from_logs(
+    spark: SparkSession, dumps: str, sessions: str, days: Sequence[date], dense: Sequence[str] = DENSE_FEATURES
+) -> DataFrame:
+    """The days' labelled impressions with the logged ``features``, followed by the ``dense`` ones."""
     labelled = impressions.label_impressions(*_read_logs(spark, dumps, sessions), days, carry=["item_ts", "features"])
-    featured = impressions.with_model_features(impressions.with_dense_features(materialize(labelled)))
+    featured = impressions.with_model_features(impressions.with_dense_features(materialize(labelled)), dense)
     return featured.select(*impressions.IMPRESSION, "dt", "label", "features")
 
 
@@ -100,6 +103,7 @@ def build_training_days(
     last_day: date | None = None,
     negative_rate: float = NEGATIVE_RATE,
     seed: int = SAMPLING_SEED,
+    dense_features: Sequence[str] = DENSE_FEATURES,
 ) -> Version:
     """Build the training data of one day, or of an inclusive range, from the server logs.
 
@@ -109,7 +113,7 @@ def build_training_days(
     """
     days = days_between(day, last_day or day)
     is_kept = features.is_kept(["dt", *impressions.IMPRESSION], negative_rate, seed)
-    labelled = samples_from_logs(spark, dumps, sessions, days).withColumn("kept", is_kept)
+    labelled = samples_from_logs(spark, dumps, sessions, days, dense_features).withColumn("kept", is_kept)
 
     def write_encoded() -> None:
         names = coverage.groupBy("feature_name").agg(F.min("dt").alias("first_day"))

@@ -1,5 +1,7 @@
 """Listing folders and keeping small marker files on any file system that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -44,10 +46,11 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return _status(spark, path).getModificationTime()
 
 
-def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names of the folder's entries that match a glob; none if there is no such folder."""
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names of a folder's entries that match a glob, last first. Each is fetched only when asked for."""
     file_system, glob = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(glob) or ())
+    entries = file_system.globStatus(glob) or ()
+    return (entries[at].getPath().getName() for at in reversed(range(len(entries))))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -95,6 +98,8 @@ def completion_tag(spark: SparkSession, folder: str) -> str:
 def file_format(spark: SparkSession, path: str) -> str:
     """``parquet``, ``sequence`` or ``text``, judged by the first data file at or below the path."""
     file_system, root = _resolve(spark, path)
+    if not file_system.exists(root):
+        raise IncompleteInput(f"there is nothing at {path}")
     prefix = len(file_system.makeQualified(root).toString())
     entries = file_system.listFiles(root, True)
     while entries.hasNext():

@@ -22,7 +22,7 @@ def write_hours(rows: DataFrame, root: str, time: str) -> None:
 
 def written_hours(spark: SparkSession, root: str) -> list[str]:
     """The hours that have a folder."""
-    return [folder.removeprefix("hour=") for folder in files.names(spark, root, "hour=*")]
+    return sorted(folder.removeprefix("hour=") for folder in files.names_descending(spark, root, "hour=*"))
 
 
 def mark_finished(spark: SparkSession, root: str, hour: str) -> None:

@@ -56,7 +56,7 @@ class KeyedTable:
         return changes
 
     def _parts(self) -> list[str]:
-        if version_names(self.spark, self.location):
+        if any(version_names(self.spark, self.location)):
             return self.notes().get("parts", [])
         return [self.location] if files.has_content(self.spark, self.location) else []
 

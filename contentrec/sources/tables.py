@@ -27,7 +27,8 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
+    # The list stays in the JVM, since a large table has millions of files.
+    paths = rows._jdf.inputFiles()
     if not 0 < len(paths) < cores:
         return rows
     total_bytes = sum(files.size(spark, unquote(path)) for path in paths)

@@ -67,18 +67,18 @@ class Version:
 
     def days_written(self, name: str) -> list[date]:
         """The days for which a table partitioned by day has a folder."""
-        folders = files.names(self.spark, self.path(name), "*=*")
+        folders = files.names_descending(self.spark, self.path(name), "*=*")
         return [date.fromisoformat(folder.partition("=")[2]) for folder in folders]
 
 
-def version_names(spark: SparkSession, location: str) -> list[str]:
-    """The version folders of a location, finished or not, oldest first."""
-    return files.names(spark, location, _VERSION_GLOB)
+def version_names(spark: SparkSession, location: str) -> Iterator[str]:
+    """The version folders of a location, finished or not, newest first."""
+    return files.names_descending(spark, location, _VERSION_GLOB)
 
 
 def history(spark: SparkSession, location: str) -> Iterator[Version]:
     """The finished versions, newest first."""
-    for name in reversed(version_names(spark, location)):
+    for name in version_names(spark, location):
         marker = f"{location}/{name}/{DONE_MARKER}"
         if files.exists(spark, marker):
             yield Version(spark, f"{location}/{name}", **json.loads(files.read_text(spark, marker)))
@@ -100,8 +100,7 @@ def published(spark: SparkSession, location: str) -> Version:
 @contextmanager
 def publishing(spark: SparkSession, location: str, **notes) -> Iterator[Version]:
     """A new version, whose tables all become visible together if the block ends without an error."""
-    taken = version_names(spark, location)
-    number = int(taken[-1][1:]) + 1 if taken else 1
+    number = int(next(version_names(spark, location), "v0").removeprefix("v")) + 1
     version = Version(spark, f"{location}/v{number:08d}", notes)
     yield version
     content = json.dumps({"notes": version.notes, "schemas": version.schemas})

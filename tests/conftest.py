@@ -15,6 +15,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
         # Checksum files would double the number of files that these many tiny writes create.
