@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentrec.batches import best_per_group
+from contentrec.functions.lists import or_empty
 from contentrec.operators.skew import top_within
 from contentrec.session import task_count
+from contentrec.sources.scratch import materialize
 
 # Cosines are compared at this many decimals, so tasks keep what falls short of a bar by the margin.
 COSINE_DECIMALS = 6
@@ -60,75 +61,77 @@ class Matches(NamedTuple):
 Matcher = Callable[[pa.Table, pa.Table], Iterator[Matches]]
 
 
-def _into_tiles(sides: DataFrame, block_size: int) -> DataFrame:
-    """A copy of each vector for every tile of its cell that its block takes part in."""
-    is_query = F.col("is_query")
-    grid = sides.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(is_query, F.col("size"))) / block_size).alias("query_blocks"),
-        F.ceil(F.sum(F.when(~is_query, F.col("size"))) / block_size).alias("target_blocks"),
-    )
-    all_blocks = F.col("query_blocks") + F.col("target_blocks")
-    split_cells = grid.where(all_blocks > 2).orderBy(all_blocks.desc(), "cell").limit(MAX_SPLIT_CELLS)
+def in_roles(vectors: DataFrame, *, query: bool, target: bool) -> DataFrame:
+    """The vectors marked as those that look for matches, those that can be found, or both."""
+    return vectors.withColumns({"is_query": F.lit(query), "is_target": F.lit(target)})
 
-    def blocks(is_own_side: Column, count: str) -> Column:
-        own_block = F.array(F.pmod(F.xxhash64("id"), count))
-        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    return (
-        sides.join(F.broadcast(split_cells), "cell", "left")
-        .fillna(1, ["query_blocks", "target_blocks"])
-        .withColumn("query_block", blocks(is_query, "query_blocks"))
-        .withColumn("target_block", blocks(~is_query, "target_blocks"))
-        .select(
-            *sides.columns,
-            (F.col("query_block") * F.col("target_blocks") + F.col("target_block")).alias("tile"),
-            (F.col("target_block") - F.col("query_block")).alias("off_diagonal"),
-        )
+def _into_tiles(vectors: DataFrame, block_size: int, symmetric: bool) -> DataFrame:
+    """A copy of each vector for every ``tile`` of its cell that it takes part in, with its roles there."""
+    is_query, is_target, height, width, tile = map(F.col, ("is_query", "is_target", "height", "width", "tile"))
+    grid = vectors.groupBy("cell").agg(
+        F.ceil(F.sum(F.when(is_query, F.col("size"))) / block_size).alias("height"),
+        F.ceil(F.sum(F.when(is_target, F.col("size"))) / block_size).alias("width"),
+    )
+    large = grid.fillna(1).where(height * width > 1)
+    split_cells = large.orderBy(F.desc(height + width), "cell").limit(MAX_SPLIT_CELLS)
+
+    # The tiles of a cell are numbered row by row. A query visits its row and a target its column.
+    own_row, own_column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
+    along_row = F.when(is_query, F.sequence(own_row * width, (own_row + 1) * width - 1))
+    down_column = F.when(is_target, F.sequence(own_column, height * width - 1, width))
+    row, column = F.floor(tile / width), tile % width
+    placed = (
+        vectors.join(F.broadcast(split_cells), "cell", "left")
+        .fillna(1, ["height", "width"])
+        .withColumn("tile", F.explode(F.array_union(or_empty(along_row), or_empty(down_column))))
+        .withColumns({"is_query": is_query & (row == own_row), "is_target": is_target & (column == own_column)})
     )
+    return (placed.where(row <= column) if symmetric else placed).drop("height", "width")
 
 
-def match_in_tiles(
-    queries: DataFrame, targets: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False
-) -> DataFrame:
+def match_in_tiles(vectors: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False) -> DataFrame:
     """``(id, other_id, cosine)`` for the matches of all tiles.
 
-    Both sides have the columns ``cell``, ``id`` and ``size`` besides the vector, and are read twice. A
-    block holds vectors whose sizes add up to about ``block_size``. The matcher gets each side in id
-    order. With ``symmetric``, both sides are the same rows: each pair of blocks meets only once, and a
-    block that meets itself is sent only once.
+    The vectors have the columns ``cell``, ``id``, ``size``, ``is_query`` and ``is_target``, and are read
+    twice. A block holds vectors whose sizes add up to about ``block_size``. The matcher gets a tile's
+    queries and targets in id order. With ``symmetric``, for vectors that all have both roles, each pair
+    of blocks meets only once.
     """
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("id")
-        left = rows.filter(rows["is_query"])
-        right = left if symmetric and not rows["off_diagonal"][0].as_py() else rows.filter(pc.invert(rows["is_query"]))
-        if len(left) and len(right):
-            ids, other_ids = left["id"].combine_chunks(), right["id"].combine_chunks()
-            for query, target, cosine in matcher(left, right):
+        queries, targets = rows.filter(rows["is_query"]), rows.filter(rows["is_target"])
+        if len(queries) and len(targets):
+            ids, other_ids = queries["id"].combine_chunks(), targets["id"].combine_chunks()
+            for query, target, cosine in matcher(queries, targets):
                 if len(cosine):
                     columns = [ids.take(query), other_ids.take(target), cosine.clip(-1, 1)]
                     yield pa.record_batch(columns, ["id", "other_id", "cosine"])
 
-    sides = queries.withColumn("is_query", F.lit(True)).unionByName(targets.withColumn("is_query", F.lit(False)))
-    tiles = _into_tiles(sides, block_size)
-    if symmetric:
-        tiles = tiles.where("off_diagonal > 0 OR (off_diagonal = 0 AND is_query)")
-
     # Tiles cost far more time than bytes, so they are dealt out in turn instead of being coalesced.
-    tasks = task_count(queries.sparkSession)
-    dealt = tiles.withColumn("task", F.pmod(F.col("cell") + F.col("tile"), tasks).cast("int"))
-    id_type = queries.schema["id"].dataType.simpleString()
+    tasks = task_count(vectors.sparkSession)
+    task = F.pmod(F.col("cell") + F.col("tile"), tasks).cast("int")
+    tiles = _into_tiles(vectors, block_size, symmetric).withColumn("task", task).repartitionById(tasks, "task")
+    id_type = vectors.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, other_id {id_type}, cosine double"
-    return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "tile").applyInArrow(match_tile, schema)
+    return tiles.groupBy("task", "cell", "tile").applyInArrow(match_tile, schema)
+
+
+def fingerprint(*vector: str) -> Column:
+    """A 128-bit hash that equal vectors share."""
+    return F.concat_ws(":", F.xxhash64(*vector), F.xxhash64(F.lit(1), *vector))
 
 
-def without_surplus_copies(targets: DataFrame, vector: Sequence[str], k: int) -> DataFrame:
-    """Keep the ``k + 1`` smallest ids of each set of equal vectors.
+def without_surplus_targets(vectors: DataFrame, vector: Sequence[str], k: int) -> DataFrame:
+    """The written vectors with ``is_target`` true for only the ``k + 1`` smallest ids of each set of copies.
 
     Ties go to the smaller id, so no other copy can be among anyone's ``k`` nearest. Without them, a
     vector with millions of copies costs linear instead of quadratic work, and no list changes.
     """
-    return top_within(targets, [F.xxhash64(*vector), *vector], ["id"], k + 1).drop("list_rank")
+    firsts = top_within(vectors.select("id", fingerprint(*vector).alias("content")), ["content"], ["id"], k + 1)
+    needed = materialize(firsts.select("id", F.lit(True).alias("is_target")))
+    return vectors.drop("is_target").join(needed, "id", "left").fillna({"is_target": False})
 
 
 def nearest(matches: DataFrame, k: int) -> DataFrame:

@@ -18,8 +18,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
-        # Checksum files would double the number of files that these many tiny writes create.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A zone half an hour off UTC exposes any result that depends on the session's.

@@ -12,7 +12,7 @@ from contentrec.operators.terms import TermIndex
 from contentrec.operators.vector_similarity import nearest_by_vector
 from contentrec.queries import related_sql
 from contentrec.queries.snapshot import Snapshot
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, data_folder, rows, run_sql
 
 MANY_SMALL_TILES = Tiling(terms_per_block=300, blocks_in_one_cell=1, cells_per_block=4)
 
@@ -65,11 +65,22 @@ def test_searching_by_signature_cells_changes_no_result(spark, folders):
     data = Snapshot(spark, folders["awkward"])
     vectors = TermVectors.of_index(TermIndex.build(data.texts(), data.stop_words(), max_broadcast_terms=0))
     assert_matches_sql(similar_pairs(vectors, tiling=MANY_SMALL_TILES), related_sql.SIMILAR_PAIRS, data.folder)
-    lists = rerank_neighbors(nearest_by_terms(vectors, vectors, tiling=MANY_SMALL_TILES))
+    lists = rerank_neighbors(nearest_by_terms(vectors, exact=True, tiling=MANY_SMALL_TILES))
     lists = lists.select("doc_id", "other_id", "cosine", "score_milli", "list_rank")
     assert_matches_sql(lists, related_sql.RELATED_LISTS, data.folder)
 
 
+def test_short_signatures_find_nearly_all_related_pairs(spark):
+    data = Snapshot(spark, data_folder("sf0.01"))
+    vectors = TermVectors.of_index(TermIndex.build(data.texts(), data.stop_words()))
+    listed = nearest_by_terms(vectors, tiling=Tiling(blocks_in_one_cell=0, cells_per_block=2000))
+    found = {(one, other): cosine for one, other, cosine, _ in rows(listed)}
+    best = run_sql(related_sql.RELATED_LISTS, data.folder).to_pylist()
+    missed = [row for row in best if found.get((row["doc_id"], row["other_id"])) != pytest.approx(row["cosine"])]
+    assert len(missed) <= 0.01 * len(best)
+    assert all(row["cosine"] <= 0.8 for row in missed)
+
+
 def test_a_large_set_of_copies_gives_all_pairs_but_few_links(spark):
     texts = ["same old story"] * 1200 + [f"word{number}" for number in range(2400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, body string").selectExpr("*", "'' title")
