@@ -20,6 +20,7 @@ PARTNER_COUNT = 10
 HOT_TOPIC_COUNT = 100
 HOT_TOPIC_PRIOR_DAYS = 5
 
+_BASE_SCORE = 0.15
 _DAMPING = 0.85
 _ITERATIONS = 10
 
@@ -41,7 +42,7 @@ def _textrank(sequences: pa.Array, k: int) -> pa.Array:
 
     degree, score = np.maximum(np.bincount(source, minlength=len(nodes)), 1), np.ones(len(nodes))
     for _ in range(_ITERATIONS):
-        score = (1 - _DAMPING) + _DAMPING * np.bincount(sink, (score / degree)[source], len(nodes))
+        score = _BASE_SCORE + _DAMPING * np.bincount(sink, (score / degree)[source], len(nodes))
 
     document, word = np.divmod(nodes, width)
     best = best_per_group(document, score, word, k)

@@ -5,7 +5,7 @@ large cell is cut into blocks, and each pair of a query block and a target block
 Candidate pairs exist only inside that task: Spark shuffles vectors going in and matches coming out.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -119,19 +119,19 @@ def match_in_tiles(vectors: DataFrame, matcher: Matcher, block_size: int, *, sym
 
 
 def fingerprint(*vector: str) -> Column:
-    """A 128-bit hash that equal vectors share."""
-    return F.concat_ws(":", F.xxhash64(*vector), F.xxhash64(F.lit(1), *vector))
+    """The column ``content``, a 128-bit hash that equal vectors share."""
+    return F.concat_ws(":", F.xxhash64(*vector), F.xxhash64(F.lit(1), *vector)).alias("content")
 
 
-def without_surplus_targets(vectors: DataFrame, vector: Sequence[str], k: int) -> DataFrame:
-    """The written vectors with ``is_target`` true for only the ``k + 1`` smallest ids of each set of copies.
+def without_surplus_targets(vectors: DataFrame, k: int) -> DataFrame:
+    """The written vectors with ``is_target`` true for only the ``k + 1`` smallest ids of each ``content``.
 
     Ties go to the smaller id, so no other copy can be among anyone's ``k`` nearest. Without them, a
     vector with millions of copies costs linear instead of quadratic work, and no list changes.
     """
-    firsts = top_within(vectors.select("id", fingerprint(*vector).alias("content")), ["content"], ["id"], k + 1)
+    firsts = top_within(vectors.select("id", "content"), ["content"], ["id"], k + 1)
     needed = materialize(firsts.select("id", F.lit(True).alias("is_target")))
-    return vectors.drop("is_target").join(needed, "id", "left").fillna({"is_target": False})
+    return vectors.drop("is_target", "content").join(needed, "id", "left").fillna({"is_target": False})
 
 
 def nearest(matches: DataFrame, k: int) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contentrec.functions.times import DAY
 from contentrec.operators import serving
@@ -34,8 +35,8 @@ class TooFewDocuments(Exception):
     """A build would serve so little that the last published set is better kept."""
 
 
-def _require_documents(rows: DataFrame, minimum: int) -> None:
-    found = rows.select("doc_id").distinct().limit(minimum).count()
+def _require_documents(documents: DataFrame, minimum: int) -> None:
+    found = len(documents.select("doc_id").take(minimum))
     if found < minimum:
         raise TooFewDocuments(f"{found} documents to serve, but {minimum} are required")
 
@@ -60,7 +61,8 @@ def _write_details(version: Version, documents: DataFrame, *side_results: str) -
 
 def _write_index(version: Version, index: DataFrame, min_documents: int) -> DataFrame:
     written = version.write("index", index, sort_by=["index_key", "list_rank"])
-    _require_documents(written, min_documents)
+    # If the index holds enough documents, the heads of its lists already do.
+    _require_documents(written.where(F.col("list_rank") <= min_documents).select("doc_id").distinct(), min_documents)
     return written
 
 

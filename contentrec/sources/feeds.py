@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentrec.functions.fields import tab_fields
+from contentrec.functions.fields import ASCII_WHITE_SPACE, tab_fields
 from contentrec.functions.lists import joined, or_empty, unpack
 from contentrec.functions.text import strip_html
 from contentrec.functions.times import from_epoch_seconds
@@ -90,7 +90,7 @@ def _partner_articles(lines: DataFrame) -> DataFrame:
 def _crawl_records(lines: DataFrame) -> DataFrame:
     """Key/value lines as records: the URL comes first and the payload last."""
     fields = F.col("fields")
-    return lines.withColumn("fields", tab_fields("raw_line")).select(
+    return lines.withColumn("fields", F.split(F.rtrim("raw_line", F.lit(ASCII_WHITE_SPACE)), "\t")).select(
         F.col("line_id").alias("record_id"),
         fields[0].alias("url"),
         F.col("arrived_at").alias("fetched_at"),
