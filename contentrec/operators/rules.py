@@ -31,8 +31,8 @@ def _with_best_rule(
     for wanted in shelves_to_search:
         found = found.withColumn("shelf", wanted).join(shelved, "shelf", "left")
         found = found.withColumn("candidates", F.concat("candidates", or_empty("shelved"))).drop("shelved")
-    rated = F.transform("candidates", lambda rule: F.struct(quality(rule).alias("quality"), rule.alias("rule")))
-    best = F.array_max(F.filter(rated, lambda match: match["quality"].isNotNull()))
+    matching = F.filter("candidates", lambda rule: quality(rule).isNotNull())
+    best = F.array_max(F.transform(matching, lambda rule: F.struct(quality(rule), rule.alias("rule"))))
     return found.select(*documents.columns, best["rule"].alias(result))
 
 
@@ -43,7 +43,7 @@ def _with_site_rule(
     hostname = F.col("hostname")
 
     def quality(rule: Column) -> Column:
-        matches = is_within(hostname, rule["site"]) & (fit(rule) > 0)
+        matches = (fit(rule) > 0) & is_within(hostname, rule["site"])
         return F.when(matches, F.struct(fit(rule), F.length(rule["site"])))
 
     # A site is shelved under its last two labels, or under its only one.

@@ -75,7 +75,7 @@ def load_rules(spark: SparkSession, config: str, output: str) -> Version:
 
 def decode_records(spark: SparkSession, crawl: str, output: str) -> Version:
     """Decode a crawl: publish its distinct ``records``, and the unusable ones as ``quarantine``."""
-    decoded = decode_crawl(CRAWL.read_to_parse(spark, crawl).distinct()).drop("paragraphs")
+    decoded = decode_crawl(CRAWL.read(spark, crawl).distinct()).drop("paragraphs")
     decoded = decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
     with publishing(spark, output) as version:
         write_quarantine(version, version.write("records", decoded))

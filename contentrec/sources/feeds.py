@@ -147,7 +147,7 @@ class Feed:
 
     def read_to_parse(self, spark: SparkSession, location: str) -> DataFrame:
         """The same rows, spread over all cores."""
-        return spread(self.read(spark, location), self.id_column)
+        return spread(self.read(spark, location))
 
 
 CRAWL = Feed("crawl", schemas.CRAWL_RECORDS, "record_id", _crawl_records, _crawl_articles)

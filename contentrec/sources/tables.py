@@ -20,10 +20,11 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out freshly read rows by ``key`` if their files are too few to keep every core busy.
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out freshly read rows if their files are too few to keep every core busy.
 
     Meant for the step before heavy parsing or tokenising. An input of any real size is left as it is.
+    Dealing by a unique key spares a later grouping by that key its shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -32,4 +33,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if not 0 < len(paths) < cores:
         return rows
     total_bytes = sum(files.size(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores, key) if total_bytes < cores * _BYTES_PER_TASK else rows
+    return rows.repartition(cores, *unique_key) if total_bytes < cores * _BYTES_PER_TASK else rows
