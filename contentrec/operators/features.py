@@ -15,6 +15,7 @@ from contentrec.functions.lists import last_per_key
 from contentrec.functions.times import DAY, days_between
 from contentrec.operators.skew import rank_within
 from contentrec.sources.config import dictionary_lines
+from contentrec.sources.tables import broadcast_if_small
 
 NEGATIVE_RATE = 0.1
 SAMPLING_SEED = 0
@@ -111,7 +112,7 @@ def encode(samples: DataFrame, dictionary: DataFrame, *, skip_unknown: bool = Fa
     entries = (
         samples.select(*others, F.posexplode_outer("features").alias("at", "entry"))
         .select(*others, "at", "entry.*")
-        .join(dictionary.select("feature_name", "feature_id"), "feature_name", "left")
+        .join(broadcast_if_small(dictionary.select("feature_name", "feature_id")), "feature_name", "left")
     )
     entry = F.when(F.isnotnull("feature_id"), F.struct("at", F.struct("feature_id", *values).alias("feature")))
     if not skip_unknown:

@@ -2,7 +2,7 @@
 
 Rules nest, so a plain join would multiply documents and need a shuffle to pick the best match again.
 Instead the rules are gathered into short lists per site, a document is joined to the lists that could
-concern it, and the best match is chosen inside the row. While the rules are small enough for Spark to
+concern it, and the best match is chosen inside the row. While the rules are small enough to
 broadcast, the documents are never shuffled.
 """
 
@@ -15,6 +15,7 @@ from contentrec.functions.fields import strip
 from contentrec.functions.lists import joined, let, or_empty
 from contentrec.functions.urls import is_within, without_scheme
 from contentrec.sources.config import rules
+from contentrec.sources.tables import broadcast_if_small
 
 
 def _with_best_rule(
@@ -27,7 +28,7 @@ def _with_best_rule(
 ) -> DataFrame:
     """Add the rule of the highest ``quality``, which is null for a rule that does not match."""
     shelved = rule_table.groupBy(shelf.alias("shelf")).agg(F.collect_list(F.struct("*")).alias("shelved"))
-    found = documents.withColumn("candidates", F.array())
+    shelved, found = broadcast_if_small(shelved), documents.withColumn("candidates", F.array())
     for wanted in shelves_to_search:
         found = found.withColumn("shelf", wanted).join(shelved, "shelf", "left")
         found = found.withColumn("candidates", F.concat("candidates", or_empty("shelved"))).drop("shelved")
@@ -87,7 +88,7 @@ def attach_source(documents: DataFrame, config: DataFrame) -> DataFrame:
 def category_by_inlink(documents: DataFrame, config: DataFrame) -> DataFrame:
     """``(doc_id, category)`` for every listing page with a rule that linked to a document."""
     inlinks = documents.select("doc_id", F.explode("inlinks").alias("inlink"))
-    return inlinks.join(rules(config, "category_inlink"), "inlink").select("doc_id", "category")
+    return inlinks.join(broadcast_if_small(rules(config, "category_inlink")), "inlink").select("doc_id", "category")
 
 
 def category_by_section(documents: DataFrame, config: DataFrame) -> DataFrame:
@@ -130,4 +131,4 @@ def category_by_keyword(documents: DataFrame, config: DataFrame) -> DataFrame:
         F.explode(F.array_remove(F.transform(F.split("additions", ","), strip), "")).alias("category"),
     )
     keywords = documents.select("doc_id", F.explode(F.array_distinct("tags")).alias("keyword"))
-    return keywords.join(additions, "keyword").select("doc_id", "category", "requires")
+    return keywords.join(broadcast_if_small(additions), "keyword").select("doc_id", "category", "requires")

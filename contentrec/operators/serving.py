@@ -12,6 +12,7 @@ from contentrec.functions.times import DAY, instant
 from contentrec.operators.skew import rank_within
 from contentrec.sources.config import rules
 from contentrec.sources.schemas import SIGNALS
+from contentrec.sources.tables import broadcast_if_small
 
 MIN_LIST_SIZE = 20
 
@@ -31,7 +32,7 @@ def postings_by_rules(documents: DataFrame, config: DataFrame, *carry: str) -> D
     """``(index_key, doc_id, score)``: engagement weighted by the key's rule, or else summed."""
     postings = documents.select(F.explode(index_keys()).alias("index_key"), "doc_id", "signals", *carry)
     parts = (F.coalesce(F.col("signals")[name], F.lit(0)) * F.coalesce(name, F.lit(1.0)) for name in SIGNALS)
-    scored = postings.join(rules(config, "index_scoring"), "index_key", "left")
+    scored = postings.join(broadcast_if_small(rules(config, "index_scoring")), "index_key", "left")
     return scored.select("index_key", "doc_id", reduce(operator.add, parts).alias("score"), *carry)
 
 

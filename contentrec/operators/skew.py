@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contentrec.session import task_count
 from contentrec.sources.scratch import materialize
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 1_000
+_SALTS_PER_TASK = 8
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds less than one part in this many of
 # the rows, and is joined without a salt.
@@ -67,7 +69,7 @@ def join_salted(
 
     The rows of a hot key are dealt out by ``salt_by`` over as many tasks as its size calls for.
     """
-    salts = F.ceil(F.col(size) / rows_per_salt)
+    salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)))
     hot = totals.where(salts > 1).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
     salted_rows = rows.join(F.broadcast(hot.select(*keys, salts.alias("salts"))), list(keys), "left").withColumn(
         "salt", F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))

@@ -11,6 +11,7 @@ from contentrec.plans import clicks, training
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
 from contentrec.sources import samples, schemas
 from contentrec.sources.scratch import materialize
+from contentrec.sources.tables import broadcast_if_small
 
 BACKFILL_START = LAST_DAY - 4 * DAY
 
@@ -60,7 +61,7 @@ def build_training_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     location = data.output("training")
     built = training.build_training_days(spark, *data.paths(*_LOGS, "config_lines"), location, LAST_DAY)
     entries = built.read("samples").select("*", F.inline("features"))
-    return entries.join(training.read_dictionary(spark, location), "feature_name").select(
+    return entries.join(broadcast_if_small(training.read_dictionary(spark, location)), "feature_name").select(
         "user_id", "request_id", "item_id", "feature_name", "label", "feature_id", "feature_value", "kept"
     )
 

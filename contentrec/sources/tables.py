@@ -1,12 +1,17 @@
-"""Reading plain Parquet tables."""
+"""Reading plain Parquet tables, and the two choices that depend on how large an input's files are."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contentrec.sources import files
 
+MAX_BROADCAST_FILE_BYTES = 16 * 2**20
+
+_MAX_BROADCAST_FILES = 500
 _BYTES_PER_TASK = 128 * 2**20
 
 
@@ -20,17 +25,28 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _file_bytes(rows: DataFrame, max_files: int) -> float:
+    """The size of the files that the rows come from; infinite if there are none, or too many to look at."""
+    # The list stays in the JVM, since a large table has millions of files.
+    paths = rows._jdf.inputFiles()
+    if not 0 < len(paths) <= max_files:
+        return math.inf
+    return sum(files.size(rows.sparkSession, unquote(path)) for path in paths)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the files that it is distilled from are small.
+
+    Otherwise the join shuffles, and adaptive execution splits the partitions of its hot keys.
+    """
+    return F.broadcast(lookup) if _file_bytes(lookup, _MAX_BROADCAST_FILES) <= MAX_BROADCAST_FILE_BYTES else lookup
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal out freshly read rows if their files are too few to keep every core busy.
 
     Meant for the step before heavy parsing or tokenising. An input of any real size is left as it is.
     Dealing by a unique key spares a later grouping by that key its shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # The list stays in the JVM, since a large table has millions of files.
-    paths = rows._jdf.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    total_bytes = sum(files.size(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores, *unique_key) if total_bytes < cores * _BYTES_PER_TASK else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *unique_key) if _file_bytes(rows, cores - 1) < cores * _BYTES_PER_TASK else rows

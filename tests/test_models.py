@@ -1,6 +1,7 @@
 """Models must find signal that the tests plant, and show it on rows that they were not trained on."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -20,11 +21,26 @@ from contentrec.plans import clicks
 from contentrec.plans.training import encode_sample_lines, read_training_days
 from contentrec.queries import corpus, related, tagging, training
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
+from contentrec.session import side_by_side
 from contentrec.sources.versions import published
 from tests.support import assert_same_table, at, rows
 
 DOCUMENT_COUNT = 600
 
+LEARNERS = (
+    tagging.train_section_classifiers,
+    tagging.train_category_model,
+    tagging.train_tag_model,
+    tagging.tag_with_trained_models,
+    corpus.topic_model,
+    corpus.embed_documents,
+    corpus.keyword_relations_by_topic,
+    training.measure_click_model,
+    training.logs_to_click_model,
+    related.related_by_topics,
+    related.related_by_embedding,
+)
+
 
 def theme(doc_id: str) -> str:
     return tagging.SECTIONS[int(doc_id) % len(tagging.SECTIONS)]
@@ -80,6 +96,12 @@ def planted(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def learned(spark, planted) -> dict:
+    """The results of the queries that learn, trained side by side because each leaves most cores idle."""
+    return dict(zip(LEARNERS, side_by_side(spark, *(partial(query, spark, planted) for query in LEARNERS))))
+
+
 def auc(outcomes: list[tuple]) -> float:
     high, low = (np.array([score for label, score in outcomes if bool(label) == wanted]) for wanted in (True, False))
     return (np.sign(high[:, None] - low).mean() + 1) / 2
@@ -97,41 +119,41 @@ def test_a_joined_model_scores_like_a_shipped_one(spark, folders):
     assert_same_table(joined.toArrow(), shipped.toArrow())
 
 
-def test_section_classifiers_assign_the_planted_sections(spark, planted):
-    scored = rows(tagging.train_section_classifiers(spark, planted))
+def test_section_classifiers_assign_the_planted_sections(learned):
+    scored = rows(learned[tagging.train_section_classifiers])
     assert len(scored) == (DOCUMENT_COUNT // 5 + 2) * len(tagging.SECTIONS)
     assert all(assigned == (label == theme(key) and int(key) < 9000) for key, label, _, assigned in scored)
 
 
-def test_the_category_model_ranks_the_planted_category_first(spark, planted):
-    scored = rows(tagging.train_category_model(spark, planted))
+def test_the_category_model_ranks_the_planted_category_first(learned):
+    scored = rows(learned[tagging.train_category_model])
     scores = np.array([row[3] for row in scored]).reshape(DOCUMENT_COUNT // 5 + 2, 5)
     assert (np.diff(scores) <= 0).all() and (scores.sum(axis=1) <= 1 + 1e-12).all()
     assert all(label == f"{theme(key)}:Part" for key, rank, label, _ in scored if rank == 1 and int(key) < 9000)
 
 
-def test_the_tag_model_gives_the_planted_tag(spark, planted):
-    tagged = [row[:3] for row in rows(tagging.train_tag_model(spark, planted)) if int(row[0]) < 9000]
+def test_the_tag_model_gives_the_planted_tag(learned):
+    tagged = [row[:3] for row in rows(learned[tagging.train_tag_model]) if int(row[0]) < 9000]
     assert tagged == [(str(key), theme(str(key)), 1) for key in range(DOCUMENT_COUNT * 4 // 5, DOCUMENT_COUNT)]
 
 
-def test_the_tagger_works_with_trained_models(spark, planted):
-    tagged = rows(tagging.tag_with_trained_models(spark, planted), "categories", "tags")
+def test_the_tagger_works_with_trained_models(learned):
+    tagged = rows(learned[tagging.tag_with_trained_models], "categories", "tags")
     leading = [tuple(labels.split(";")[0] for labels in row) for row in tagged]
     assert leading == [(f"{name}:Part", name) for name in tagging.SECTIONS]
 
 
-def test_topic_shares_sum_to_one_and_are_equal_for_unknown_terms(spark, planted):
+def test_topic_shares_sum_to_one_and_are_equal_for_unknown_terms(learned):
     shares = {}
-    for key, _, share in rows(corpus.topic_model(spark, planted)):
+    for key, _, share in rows(learned[corpus.topic_model]):
         shares.setdefault(key, []).append(share)
     assert len(shares) == DOCUMENT_COUNT + 1
     assert shares["9001"] == pytest.approx([0.05] * 20)
     assert all(min(mixture) >= 0 and sum(mixture) == pytest.approx(1, abs=1e-9) for mixture in shares.values())
 
 
-def test_embeddings_are_zero_only_for_unknown_tokens(spark, planted):
-    vectors = dict(rows(corpus.embed_documents(spark, planted)))
+def test_embeddings_are_zero_only_for_unknown_tokens(learned):
+    vectors = dict(rows(learned[corpus.embed_documents]))
     assert vectors.pop("9001") == [0.0] * 64
     matrix = np.array(list(vectors.values()))
     assert matrix.shape == (DOCUMENT_COUNT, 64) and np.isfinite(matrix).all() and matrix.any(axis=1).all()
@@ -144,21 +166,21 @@ def test_a_corpus_without_shared_words_still_gets_its_rows(spark):
 
 
 @pytest.mark.parametrize("query", [related.related_by_topics, related.related_by_embedding])
-def test_learned_neighbours_share_the_planted_theme(spark, planted, query):
-    pairs = rows(query(spark, planted).where("doc_id <> '9001'"), "doc_id", "other_id")
+def test_learned_neighbours_share_the_planted_theme(learned, query):
+    pairs = rows(learned[query].where("doc_id <> '9001'"), "doc_id", "other_id")
     assert len(set(pairs)) == 20 * DOCUMENT_COUNT
     assert np.mean([theme(one) == theme(other) and one != other for one, other in pairs]) > 0.9
 
 
-def test_each_topic_relates_the_keywords_of_one_theme(spark, planted):
-    relations = corpus.keyword_relations_by_topic(spark, planted).where("keyword NOT LIKE 'general%'")
+def test_each_topic_relates_the_keywords_of_one_theme(learned):
+    relations = learned[corpus.keyword_relations_by_topic].where("keyword NOT LIKE 'general%'")
     by_theme = relations.groupBy("topic", F.substring("keyword", 1, 3)).agg(F.sum("shared_docs").alias("weight"))
     leading, total = np.sum(rows(by_theme.groupBy("topic").agg(F.max("weight"), F.sum("weight")).drop("topic")), axis=0)
     assert leading / total > 0.75
 
 
-def test_measuring_reports_both_sets_after_every_tree(spark, planted):
-    measured = {(split, tree): value for tree, split, _, value in rows(training.measure_click_model(spark, planted))}
+def test_measuring_reports_both_sets_after_every_tree(learned):
+    measured = {(split, tree): value for tree, split, _, value in rows(learned[training.measure_click_model])}
     assert set(measured) == {(split, tree) for split in ("train", "test") for tree in range(1, 31)}
     assert measured["test", 30] > 0.8 and measured["train", 30] >= measured["train", 1]
 
@@ -182,7 +204,7 @@ def test_the_click_model_is_published_only_if_it_loads_alike(spark, planted, tmp
     assert published(spark, output).folder == version.folder
 
 
-def test_logs_lead_to_a_model_that_predicts_the_next_day(spark, planted):
-    scored = rows(training.logs_to_click_model(spark, planted), "label", "click_score")
+def test_logs_lead_to_a_model_that_predicts_the_next_day(learned):
+    scored = rows(learned[training.logs_to_click_model], "label", "click_score")
     assert len(scored) == 1500 and all(0 <= score <= 1 for _, score in scored)
     assert auc(scored) > 0.8

@@ -6,9 +6,10 @@ from contentrec.functions.times import DAY
 from contentrec.operators import documents, impressions, terms
 from contentrec.queries import categories
 from contentrec.queries.snapshot import AS_OF, LAST_DAY, Snapshot
-from contentrec.sources import schemas
+from contentrec.sources import schemas, tables
 from contentrec.sources.feeds import accepted, decode_crawl
 from contentrec.sources.samples import parse_samples
+from tests.support import rows
 
 
 @pytest.fixture
@@ -39,6 +40,16 @@ def test_one_day_of_impressions_reads_few_days_and_shuffles_once(data, plan):
     assert plan(labelled).count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rules_beyond_the_broadcast_limit_are_joined_to_the_same_result(data, plan, monkeypatch):
+    broadcast = rows(categories.attach_source(data.spark, data.folder))
+    monkeypatch.setattr(tables, "MAX_BROADCAST_FILE_BYTES", 0)
+    shuffled = categories.attach_source(data.spark, data.folder)
+    assert "Broadcast" not in plan(shuffled)
+    assert rows(shuffled) == broadcast
+
+
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",
     [categories.attach_source, categories.category_by_section, categories.category_by_url],
