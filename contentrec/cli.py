@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from contentrec.functions.times import as_utc
+from contentrec.operators.categories import ALL_HANDLERS
 from contentrec.operators.checks import CheckFailed
 from contentrec.plans import clicks, corpus, ingest, monitoring, related, serving, tagging, training
 from contentrec.session import start_session
@@ -87,6 +88,28 @@ JOBS = (
     monitoring.monitor_training_volume,
 )
 
+# What the parameters that many jobs share mean.
+_MEANINGS = {
+    "store": "the document store; a job that only reads it also takes a Parquet table",
+    "ledger": "the map from URL to store key and last content hash",
+    "crawl": "crawl records, as Parquet, key/value text or SequenceFiles",
+    "requests": "the URLs handed to the crawler, as Parquet",
+    "feed": "crawl or partner",
+    "source": "the feed's files",
+    "config": "a folder of hand-kept text files, or a Parquet table of their lines",
+    "models": "a Parquet table of linear text models, or the output of a job that trains one",
+    "handlers": f"category handlers in order, out of {', '.join(ALL_HANDLERS)}",
+    "dumps": "the server's feature dumps, as Parquet",
+    "sessions": "the log of exposures and clicks, as Parquet",
+    "samples": "labelled sample lines, as Parquet or as text in dt= folders",
+    "training": "the folder of the feature dictionary and the daily training data",
+    "full_build": "the output of the last full build",
+    "output": "a folder of the job's own, to which every run adds a version",
+    "as_of": "an ISO 8601 time, UTC unless it names a zone",
+    "day": "yyyy-mm-dd",
+    "max_age": "such as 180d or 3h; 0 means no limit",
+}
+
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -113,10 +136,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         is_list = typing.get_origin(parameter.annotation) is Sequence
         settings = {"type": _READERS.get(kind, kind), "nargs": "*" if is_list else None}
+    meaning = _MEANINGS.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        settings["required"] = True
+        settings |= {"required": True, "help": meaning}
     else:
-        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        settings |= {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
     command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from contentrec.functions import text
 from contentrec.functions.lists import joined, unpack
 from contentrec.operators.skew import join_salted, rank_within
+from contentrec.session import side_by_side
 from contentrec.sources.scratch import materialize
 
 POSTINGS_PER_BLOCK = 1_000
@@ -50,6 +51,12 @@ def term_counts(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
     return documents.select("doc_id", F.inline(text.counted(text.terms(text.document_text(), stop_words))))
 
 
+def distinct_terms(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """The same without ``tf``, which is cheaper."""
+    words = F.array_distinct(text.terms(text.document_text(), stop_words))
+    return documents.select("doc_id", F.explode(words).alias("term"))
+
+
 def inverse_document_frequency(counts: DataFrame, document_count: int) -> DataFrame:
     """``(term, df, idf)`` with ``idf = ln((N + 1) / (df + 1))``; N includes documents without terms."""
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
@@ -76,7 +83,9 @@ class TermIndex:
         cls, documents: DataFrame, stop_words: Collection[str], max_broadcast_terms: int = MAX_BROADCAST_TERMS
     ) -> "TermIndex":
         """Tokenise the documents once and count their terms."""
-        counts, document_count = materialize(term_counts(documents, stop_words)), documents.count()
+        counts, document_count = side_by_side(
+            documents.sparkSession, lambda: materialize(term_counts(documents, stop_words)), documents.count
+        )
         idf = inverse_document_frequency(counts, document_count)
         vocabulary = materialize(idf.withColumn("term_id", F.monotonically_increasing_id()))
         return cls(counts, vocabulary, document_count, vocabulary.where("df > 1").count() <= max_broadcast_terms)

@@ -38,7 +38,7 @@ def annotate_documents(spark: SparkSession, store: str, output: str, loader: str
 def build_idf(spark: SparkSession, store: str, config: str, output: str) -> Version:
     """Publish the document frequency and ``idf`` of every term."""
     documents, stop = read_texts(spark, store, config)
-    idf = terms.inverse_document_frequency(terms.term_counts(documents, stop), documents.count())
+    idf = terms.inverse_document_frequency(terms.distinct_terms(documents, stop), documents.count())
     return publish(output, "idf", idf)
 
 

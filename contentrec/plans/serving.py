@@ -11,7 +11,7 @@ from contentrec.operators import serving
 from contentrec.operators.categories import INGEST_HANDLERS
 from contentrec.operators.documents import documents_in_key_range, recent_documents, with_fresh_versions
 from contentrec.operators.rules import attach_source
-from contentrec.operators.term_similarity import TermVectors, similarity_links, story_clusters
+from contentrec.operators.term_similarity import index_vectors, similarity_links, story_clusters
 from contentrec.operators.terms import TermIndex, document_weights, inverted_index
 from contentrec.plans.ingest import ingest_crawl
 from contentrec.session import side_by_side
@@ -133,7 +133,7 @@ def build_serving_tables(
     with publishing(spark, output) as version:
         stories, forward, _ = side_by_side(
             spark,
-            lambda: story_clusters(extracted, similarity_links(TermVectors.of_index(terms), NEAR_COPY_THRESHOLD)),
+            lambda: story_clusters(extracted, similarity_links(index_vectors(terms), NEAR_COPY_THRESHOLD)),
             lambda: version.write("forward", terms.forward()),
             lambda: version.write("inverted", inverted_index(terms.counts), sort_by=["term", "block_no"]),
         )

@@ -70,7 +70,7 @@ def similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of stored documents whose TF-IDF cosine is above 0.8."""
     data = Snapshot(spark, sf_dir)
     index = TermIndex.build(data.texts(), data.stop_words())
-    return term_similarity.similar_pairs(term_similarity.TermVectors.of_index(index))
+    return term_similarity.similar_pairs(term_similarity.index_vectors(index))
 
 
 def story_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

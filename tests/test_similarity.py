@@ -7,7 +7,13 @@ import pytest
 from contentrec.batches import lowest_connected
 from contentrec.operators.related import rerank_neighbors
 from contentrec.operators.sparse_cosine import links_above, matches_above
-from contentrec.operators.term_similarity import TermVectors, Tiling, nearest_by_terms, similar_pairs, similarity_links
+from contentrec.operators.term_similarity import (
+    Tiling,
+    index_vectors,
+    nearest_by_terms,
+    similar_pairs,
+    similarity_links,
+)
 from contentrec.operators.terms import TermIndex
 from contentrec.operators.vector_similarity import nearest_by_vector
 from contentrec.queries import related_sql
@@ -63,7 +69,7 @@ def test_links_connect_a_crowd_with_far_fewer_pairs(sparse):
 @pytest.mark.usefixtures("as_if_large")
 def test_searching_by_signature_cells_changes_no_result(spark, folders):
     data = Snapshot(spark, folders["awkward"])
-    vectors = TermVectors.of_index(TermIndex.build(data.texts(), data.stop_words(), max_broadcast_terms=0))
+    vectors = index_vectors(TermIndex.build(data.texts(), data.stop_words(), max_broadcast_terms=0))
     assert_matches_sql(similar_pairs(vectors, tiling=MANY_SMALL_TILES), related_sql.SIMILAR_PAIRS, data.folder)
     lists = rerank_neighbors(nearest_by_terms(vectors, exact=True, tiling=MANY_SMALL_TILES))
     lists = lists.select("doc_id", "other_id", "cosine", "score_milli", "list_rank")
@@ -72,7 +78,7 @@ def test_searching_by_signature_cells_changes_no_result(spark, folders):
 
 def test_short_signatures_find_nearly_all_related_pairs(spark):
     data = Snapshot(spark, data_folder("sf0.01"))
-    vectors = TermVectors.of_index(TermIndex.build(data.texts(), data.stop_words()))
+    vectors = index_vectors(TermIndex.build(data.texts(), data.stop_words()))
     listed = nearest_by_terms(vectors, tiling=Tiling(blocks_in_one_cell=0, cells_per_block=2000))
     found = {(one, other): cosine for one, other, cosine, _ in rows(listed)}
     best = run_sql(related_sql.RELATED_LISTS, data.folder).to_pylist()
@@ -84,7 +90,7 @@ def test_short_signatures_find_nearly_all_related_pairs(spark):
 def test_a_large_set_of_copies_gives_all_pairs_but_few_links(spark):
     texts = ["same old story"] * 1200 + [f"word{number}" for number in range(2400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, body string").selectExpr("*", "'' title")
-    vectors = TermVectors.of_index(TermIndex.build(documents, []))
+    vectors = index_vectors(TermIndex.build(documents, []))
     assert similar_pairs(vectors).where("doc_id < other_id").distinct().count() == 1200 * 1199 // 2
     assert sorted(rows(similarity_links(vectors), "doc_id", "other_id")) == [(0, other) for other in range(1, 1200)]
 

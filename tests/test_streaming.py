@@ -1,10 +1,13 @@
 """Streams must give the same result however files, batches and runs are cut, and when a batch is replayed."""
 
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from contentrec.plans.tagging import tag_feed
 from contentrec.queries.snapshot import Snapshot
 from contentrec.sources import schemas
 from contentrec.sources.keyed import document_store, url_ledger
@@ -46,7 +49,7 @@ def resources(spark, folders):
     return Snapshot(spark, folders["awkward"]).paths("config_lines", "model_weights")
 
 
-def test_each_record_is_tagged_once(spark, tmp_path, land, resources, stopped_and_resumed):
+def test_each_record_is_tagged_once_and_as_in_batch(spark, tmp_path, land, resources, stopped_and_resumed):
     def job():
         tagging.tag_new_files(spark, "crawl", str(tmp_path / "crawl"), *resources, str(tmp_path / "out"))
 
@@ -58,9 +61,14 @@ def test_each_record_is_tagged_once(spark, tmp_path, land, resources, stopped_an
     land("crawl", schemas.CRAWL_RECORDS, first)
     job()
     job()
-    assert rows(tagging.read_tagged(spark, "crawl", str(tmp_path / "out")), "source_id") == [(1,), (2,)]
+    streamed = rows(tagging.read_tagged(spark, "crawl", str(tmp_path / "out")), "source_id", "categories", "tags")
+    assert [row[0] for row in streamed] == [1, 2]
     assert tagging.read_tagged(spark, "partner", str(tmp_path / "out")).isEmpty()
 
+    one_hour = tag_feed(spark, "crawl", str(tmp_path / "crawl"), *resources, str(tmp_path / "batch"), at(29), at(29, 1))
+    assert rows(one_hour.read("reject_counts"), "outcome", "record_count") == [("accepted", 1), ("empty_input", 1)]
+    assert rows(spark.read.text(one_hour.path("lines"))) == [("\t".join(["a", *map(";".join, streamed[0][1:])]),)]
+
 
 def test_partner_text_files_are_tagged_as_they_arrive(spark, tmp_path, resources):
     (tmp_path / "feed").mkdir()
@@ -106,6 +114,24 @@ def test_hourly_counts_take_no_batch_twice_and_lose_no_late_row(spark, tmp_path,
     assert rows(counts) == [(at(29, 5), "A:80", 3, 0), (at(30), "", 0, 1)]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, land):
+    request = {"url": "http://a/x", "submitted_at": at(29)}
+    folders = land("requests", schemas.CRAWL_REQUESTS), land("crawl", schemas.CRAWL_RECORDS), str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(crawl_check.check_crawl_hourly, spark, *folders, every=timedelta(milliseconds=200))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            for _ in range(2):
+                land("requests", schemas.CRAWL_REQUESTS, request)
+                # The first call may be answered by a listing that began before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            query.stop()
+        job.result()
+    assert rows(crawl_check.hourly_counts(spark, folders[2]).read()) == [(at(29), "a", 2, 0)]
+
+
 def test_a_day_is_written_once_both_logs_have_passed_it(spark, tmp_path, land):
     def event(day: int, item_id: int | None, **fields) -> dict:
         return {"user_id": 0, "request_id": "r", "item_id": item_id, "dt": date(2024, 1, day), "ts": at(day)} | fields
