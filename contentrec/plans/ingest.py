@@ -44,7 +44,7 @@ class Enricher:
         return attach_source(categorised, self._config).drop("store_key", "gathered", "matched_by")
 
 
-def write_quarantine(version: Version, decoded: DataFrame) -> None:
+def _write_quarantine(version: Version, decoded: DataFrame) -> None:
     """Keep each unusable record, with its reason, as ``quarantine``, and count them as ``reject_counts``."""
     rejected = decoded.where(F.isnotnull("reject_reason")).select(
         "record_id", "url", "fetched_at", "arrived_at", "payload", "reject_reason"
@@ -78,7 +78,7 @@ def decode_records(spark: SparkSession, crawl: str, output: str) -> Version:
     decoded = decode_crawl(CRAWL.read(spark, crawl).distinct()).drop("paragraphs")
     decoded = decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
     with publishing(spark, output) as version:
-        write_quarantine(version, version.write("records", decoded))
+        _write_quarantine(version, version.write("records", decoded))
     return version
 
 
@@ -116,18 +116,29 @@ def upsert_crawl(spark: SparkSession, crawl: str, store: str, ledger: str) -> Da
     return table.upsert(winning_updates(updates.drop("status", "content_hash"), table.read()))
 
 
-def _sort_pages(records: DataFrame, ledger: KeyedTable, enricher: Enricher, output: str, **notes) -> Version:
-    """Publish a crawl's ``pages``, each with its status against the ledger, and its quarantine."""
-    spark, decoded = records.sparkSession, decode_crawl(records)
+def sort_pages(
+    records: DataFrame, ledger: KeyedTable, enricher: Enricher, output: str, *, keep_unchanged: bool = False, **tag
+) -> DataFrame:
+    """Publish a crawl's quarantine and its ``pages``, each with its status against the ledger.
+
+    Pages that were published under the same ``tag`` are used again, since a stopped run may have
+    updated the ledger after comparing with it. Unchanged pages lose their body unless it is to be kept.
+    """
+    spark, last = ledger.spark, latest(ledger.spark, output)
+    if tag and last and last.notes == tag:
+        return last.read("pages")
+
+    decoded = decode_crawl(records)
     pages = to_documents(accepted(decoded), ledger.read())
-    pages = pages.withColumn("body", F.when(F.col("status") != "unchanged", F.col("body")))
-    with publishing(spark, output, **notes) as version:
+    if not keep_unchanged:
+        pages = pages.withColumn("body", F.when(F.col("status") != "unchanged", F.col("body")))
+    with publishing(spark, output, **tag) as version:
         side_by_side(
             spark,
             lambda: version.write("pages", enricher.with_terms(pages)),
-            lambda: write_quarantine(version, decoded),
+            lambda: _write_quarantine(version, decoded),
         )
-    return version
+    return version.read("pages")
 
 
 def _store_pages(pages: DataFrame, store: KeyedTable, ledger: KeyedTable, enricher: Enricher) -> DataFrame:
@@ -157,7 +168,7 @@ def ingest_crawl(
     if require_marker:
         files.completion_tag(spark, crawl)
     enricher, hashes = Enricher(spark, config, models, handlers), url_ledger(spark, ledger)
-    pages = _sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, output).read("pages")
+    pages = sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, output)
     return _store_pages(pages, document_store(spark, store), hashes, enricher)
 
 
@@ -184,11 +195,7 @@ def ingest_delivery(
         return receipt
 
     enricher, hashes = Enricher(spark, config, models, handlers), url_ledger(spark, ledger)
-    # A stopped run may have updated the ledger already, so its comparison with the old one is kept.
-    sorted_pages = latest(spark, pages_output)
-    if not (sorted_pages and sorted_pages.notes == tag):
-        sorted_pages = _sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, pages_output, **tag)
-    pages = sorted_pages.read("pages")
+    pages = sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, pages_output, **tag)
     written = _store_pages(pages, document_store(spark, store), hashes, enricher)
 
     outcomes = pages.join(written.select("url", "outcome"), "url", "left")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.operators.categories import INGEST_HANDLERS
-from contentrec.operators.documents import to_documents, winning_updates
-from contentrec.plans.ingest import Enricher, write_quarantine
+from contentrec.operators.documents import winning_updates
+from contentrec.plans.ingest import Enricher, sort_pages
 from contentrec.session import side_by_side
-from contentrec.sources.feeds import CRAWL, accepted, decode_crawl
+from contentrec.sources.feeds import CRAWL
 from contentrec.sources.keyed import KeyedTable, document_store, url_ledger
-from contentrec.sources.versions import latest, publishing
 from contentrec.streaming.runner import FILES_PER_BATCH, feed_stream, run
 
 
@@ -22,32 +21,24 @@ class DocumentSink:
     """A ``foreachBatch`` function for crawl records from any source, such as files or a Kafka topic.
 
     Versions are ordered by time and record id alone, so late records lose and replays do no harm.
+    Each batch leaves its pages and its quarantine as a version in ``batches``.
     """
 
     store: KeyedTable
     ledger: KeyedTable
     enricher: Enricher
-    quarantine: str
+    batches: str
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        decoded = decode_crawl(records)
-        side_by_side(self.store.spark, lambda: self._store(decoded), lambda: self._set_aside(decoded, batch_id))
+        pages = sort_pages(records, self.ledger, self.enricher, self.batches, keep_unchanged=True, batch_id=batch_id)
+        side_by_side(
+            self.store.spark,
+            lambda: self.ledger.upsert(pages.where(F.col("status") == "new").select("url", "doc_id")),
+            lambda: self._store(self.enricher.enrich(pages.drop("status", "content_hash"))),
+        )
 
-    def _store(self, decoded: DataFrame) -> None:
-        # The batch's files are the lineage, so a lost executor only costs decoding them again.
-        pages = self.enricher.with_terms(to_documents(accepted(decoded), self.ledger.read())).persist()
-        try:
-            self.ledger.upsert(pages.where(F.col("status") == "new").select("url", "doc_id"))
-            updates = self.enricher.enrich(pages.drop("status", "content_hash"))
-            self.store.upsert(winning_updates(updates, self.store.read(), ties_by_record=True))
-        finally:
-            pages.unpersist()
-
-    def _set_aside(self, decoded: DataFrame, batch_id: int) -> None:
-        last = latest(self.store.spark, self.quarantine)
-        if not last or last.notes["batch_id"] != batch_id:
-            with publishing(self.store.spark, self.quarantine, batch_id=batch_id) as version:
-                write_quarantine(version, decoded)
+    def _store(self, updates: DataFrame) -> None:
+        self.store.upsert(winning_updates(updates, self.store.read(), ties_by_record=True))
 
 
 def stream_documents(
@@ -65,5 +56,5 @@ def stream_documents(
 ) -> None:
     """Attribute, categorise and store the crawl records that arrive in a folder, without a hash filter."""
     enricher = Enricher(spark, config, models, handlers)
-    sink = DocumentSink(document_store(spark, store), url_ledger(spark, ledger), enricher, f"{output}/quarantine")
+    sink = DocumentSink(document_store(spark, store), url_ledger(spark, ledger), enricher, f"{output}/batches")
     run(feed_stream(spark, CRAWL, crawl, as_text, files_per_batch).writeStream.foreachBatch(sink), output, every)

@@ -95,7 +95,7 @@ def test_late_and_replayed_versions_lose(spark, tmp_path, land, resources, stopp
     stored = rows(store.read(), "doc_id", "url", "title")
     assert [(key[:6], title) for key, _, title in stored] == [("240129", "winner"), ("240130", "second")]
     assert rows(ledger.read(), "doc_id", "url") == [row[:2] for row in stored]
-    quarantine = read_together(list(history(spark, str(tmp_path / "out/quarantine"))), "quarantine")
+    quarantine = read_together(list(history(spark, str(tmp_path / "out/batches"))), "quarantine")
     assert rows(quarantine, "record_id", "reject_reason") == [(6, "empty_input")]
 
 
