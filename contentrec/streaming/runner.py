@@ -1,5 +1,6 @@
 """Opening folders as streams, and running a stream either to its present end or for good."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from contentrec.sources.feeds import Feed, feed_lines
 # A backlog is worked off in batches of at most this many files, oldest first.
 FILES_PER_BATCH = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files of a folder as a stream. A file counts whenever it turns up, whatever its name."""
@@ -28,4 +31,7 @@ def feed_stream(
 def run(writer: DataStreamWriter, output: str, every: timedelta | None) -> None:
     """Run a stream. Its progress is saved after each batch's output, so a stop replays at most one batch."""
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start().awaitTermination()
+    query = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    query.awaitTermination()
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        _log.warning("rows arrived for periods that %s had closed; rebuild those with the batch job", output)

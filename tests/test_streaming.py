@@ -132,7 +132,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, land):
     assert rows(crawl_check.hourly_counts(spark, folders[2]).read()) == [(at(29), "a", 2, 0)]
 
 
-def test_a_day_is_written_once_both_logs_have_passed_it(spark, tmp_path, land):
+def test_a_day_is_written_once_both_logs_have_passed_it(spark, tmp_path, land, caplog):
     def event(day: int, item_id: int | None, **fields) -> dict:
         return {"user_id": 0, "request_id": "r", "item_id": item_id, "dt": date(2024, 1, day), "ts": at(day)} | fields
 
@@ -146,4 +146,6 @@ def test_a_day_is_written_once_both_logs_have_passed_it(spark, tmp_path, land):
     # The sessions run ahead: a click and the next day come before the day's latest dump does.
     assert advance([event(25, 2, dump_id=3)], [event(26, 1, clicked=True), event(27, 2), event(28, 2)]) == []
     assert advance([event(26, 1, dump_id=4), event(27, 9, dump_id=5)], [event(28, 9)]) == [(26, 1, 4, 1)]
-    assert advance([], [], date(2024, 1, 28)) == [(26, 1, 4, 1), (27, 2, 3, 0), (28, 9, 5, 0)]
+    assert "had closed" not in caplog.text
+    assert advance([], [event(24, 1)], date(2024, 1, 28)) == [(26, 1, 4, 1), (27, 2, 3, 0), (28, 9, 5, 0)]
+    assert "had closed" in caplog.text
