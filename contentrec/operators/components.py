@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.batches import lowest_connected
-from contentrec.operators.skew import join_salted
+from contentrec.operators.skew import join_salted, with_salt
 from contentrec.sources.scratch import materialize
 
 EDGES_PER_SHARE = 2_000_000
@@ -49,8 +49,9 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame
             yield pa.record_batch({"share": share_id, "node": nodes, "root": nodes.take(root)})
 
     both_ways = edges.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
-    # Rebalancing keeps a node's edges together, except that it splits a partition swollen by a hub.
-    placed = both_ways.hint("rebalance", "one").withColumns(
+    # A node's edges stay together, which contracts the most, unless it is a hub.
+    salted = with_salt(both_ways, both_ways.groupBy("one").count(), ["one"], size="count", salt_by="other")
+    placed = salted.hint("rebalance", "one", "salt").withColumns(
         {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
     )
     node_type = edges.schema["one"].dataType.simpleString()

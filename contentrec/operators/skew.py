@@ -56,23 +56,23 @@ def top_within(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Co
     return ranked.where(F.col("list_rank") <= k).withColumn("list_rank", F.col("list_rank").cast("bigint"))
 
 
-def join_salted(
-    rows: DataFrame,
-    totals: DataFrame,
-    keys: Sequence[str],
-    *,
-    size: str,
-    salt_by: str,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Left-join rows to a table with one row per key, whose column ``size`` counts the key's rows.
-
-    The rows of a hot key are dealt out by ``salt_by`` over as many tasks as its size calls for.
+def _salt_count(rows: DataFrame, size: str) -> Column:
+    return F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)))
+
+
+def with_salt(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size: str, salt_by: str) -> DataFrame:
+    """Add a ``salt`` that deals the rows of a hot key out, by ``salt_by``, as widely as its size calls for.
+
+    ``totals`` has one row per key, and its column ``size`` counts the key's rows.
     """
-    salts = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)))
+    salts = _salt_count(rows, size)
     hot = totals.where(salts > 1).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-    salted_rows = rows.join(F.broadcast(hot.select(*keys, salts.alias("salts"))), list(keys), "left").withColumn(
-        "salt", F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))
-    )
-    salted_totals = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_totals, [*keys, "salt"], "left").drop("salts", "salt")
+    marked = rows.join(F.broadcast(hot.select(*keys, salts.alias("salts"))), list(keys), "left")
+    return marked.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))).drop("salts")
+
+
+def join_salted(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size: str, salt_by: str) -> DataFrame:
+    """Left-join rows to such totals without sending a hot key to a single task."""
+    salted_rows = with_salt(rows, totals, keys, size=size, salt_by=salt_by)
+    salted_totals = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), _salt_count(rows, size) - 1)))
+    return salted_rows.join(salted_totals, [*keys, "salt"], "left").drop("salt")

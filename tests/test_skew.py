@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from contentrec.operators import skew
 from contentrec.operators.auc import exact_auc
 from contentrec.operators.components import clusters
 from contentrec.operators.skew import join_salted, rank_within
@@ -35,9 +36,10 @@ def test_global_rank_has_no_gaps(spark):
     )
 
 
-def test_salted_join_is_whole_and_splits_the_hot_key(spark):
+def test_salted_join_is_whole_and_splits_the_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     totals = skewed(spark).groupBy("key").count()
-    joined = join_salted(skewed(spark), totals, ["key"], size="count", salt_by="id", rows_per_salt=50)
+    joined = join_salted(skewed(spark), totals, ["key"], size="count", salt_by="id")
     placed = rows(joined.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in placed] == rows(skewed(spark).join(totals, "key"))
     assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 3
@@ -78,7 +80,8 @@ def flood_fill(links):
     return found
 
 
-def test_clusters_of_a_chain_a_hub_and_noise_spread_over_many_tasks(spark):
+def test_clusters_of_a_chain_a_hub_and_noise_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     random = Random(0)
     links = [(node, node + 1) for node in range(700)] + [(1500, node) for node in range(1000, 2000)]
     links += [(random.randrange(3000, 3600), random.randrange(3000, 3600)) for _ in range(300)]
