@@ -3,7 +3,7 @@
 Each task merges what its own share of the edges connects. A node that several tasks have seen ties
 their local roots together, which gives a smaller graph to treat in the same way. Roots are chosen by
 a hash, so even a chain in id order shrinks by a constant factor per pass, and the edges of a hub may
-lie in any number of tasks.
+lie in any number of tasks. The last pass is the one whose edges fit a single share.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from contentrec.batches import lowest_connected
 from contentrec.operators.skew import join_salted, with_salt
 from contentrec.sources.scratch import materialize
 
-EDGES_PER_SHARE = 2_000_000
+EDGES_PER_SHARE = 1_000_000
 MAX_PASSES = 100
 
 
@@ -33,6 +33,13 @@ def _shares(batches: Iterator[pa.RecordBatch], edges_per_share: int) -> Iterator
         yield pa.Table.from_batches(held)
 
 
+def _dealt_by_node(edges: DataFrame) -> DataFrame:
+    """A node's edges stay together, which contracts the most, unless it is a hub."""
+    both_ways = edges.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
+    salted = with_salt(both_ways, both_ways.groupBy("one").count(), ["one"], size="count", salt_by="other")
+    return salted.hint("rebalance", "one", "salt")
+
+
 def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame:
     """``(share, node, root)`` for every node of every share of the edges."""
 
@@ -48,14 +55,9 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame
             share_id = np.full(len(nodes), TaskContext.get().partitionId() << 32 | number)
             yield pa.record_batch({"share": share_id, "node": nodes, "root": nodes.take(root)})
 
-    both_ways = edges.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
-    # A node's edges stay together, which contracts the most, unless it is a hub.
-    salted = with_salt(both_ways, both_ways.groupBy("one").count(), ["one"], size="count", salt_by="other")
-    placed = salted.hint("rebalance", "one", "salt").withColumns(
-        {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
-    )
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("one", "other")}
     node_type = edges.schema["one"].dataType.simpleString()
-    return placed.mapInArrow(find_roots, f"share bigint, node {node_type}, root {node_type}")
+    return edges.withColumns(priorities).mapInArrow(find_roots, f"share bigint, node {node_type}, root {node_type}")
 
 
 def _edges_between_roots(forest: DataFrame) -> DataFrame:
@@ -80,14 +82,15 @@ def clusters(links: DataFrame, one: str, other: str, edges_per_share: int = EDGE
     edges = links.select(one, other).toDF("one", "other").where(F.col("one") != F.col("other"))
     forests = []
     for seed in range(MAX_PASSES):
-        forests.append(materialize(_local_roots(edges, seed, edges_per_share)))
-        edges = _edges_between_roots(forests[-1])
-        if edges.isEmpty():
+        edges = materialize(edges)
+        if edges.count() < edges_per_share:
             break
+        forests.append(materialize(_local_roots(_dealt_by_node(edges), seed, edges_per_share)))
+        edges = _edges_between_roots(forests[-1])
     else:
         raise RuntimeError(f"the clusters were not settled after {MAX_PASSES} passes")
 
-    roots = forests.pop().select("node", "root").distinct()
+    roots = materialize(_local_roots(edges.coalesce(1), seed, edges_per_share).drop("share"))
     for forest in reversed(forests):
         roots = materialize(_relabel(forest, roots))
     names = roots.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))

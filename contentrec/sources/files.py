@@ -1,6 +1,6 @@
 """Listing folders and keeping small marker files on any file system that Spark can read."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -78,13 +78,17 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends. An existing one is an error."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that goes away when the application ends. An existing one is an error.
+
+    Returns a function that removes this folder sooner.
+    """
     file_system, folder = _resolve(spark, path)
     if file_system.exists(folder):
         raise FileExistsError(path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    return lambda: file_system.delete(folder, True)
 
 
 def completion_tag(spark: SparkSession, folder: str) -> str:

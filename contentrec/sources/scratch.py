@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from contentrec.sources import files
+from contentrec.sources.tables import broadcast_if_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,14 +29,52 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which lasts as long as the application."""
+    folder = new_location(spark, purpose)
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the table lets later steps
     read single columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    folder = new_location(spark, "step")
-    files.create_temporary_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, temporary_folder(rows.sparkSession, "step"))
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast if it has turned out small."""
+    return broadcast_if_small(materialize(rows))
+
+
+class Workspace:
+    """Tables that are needed only inside a ``with`` block, and give their space back when it ends.
+
+    A result that outlives the block must be materialized or published inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_location(spark, "work")
+        self._remove = files.create_temporary_folder(spark, self._folder)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._remove()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """As :func:`lookup_table`."""
+        return broadcast_if_small(self.table(rows))
