@@ -1,6 +1,7 @@
 """Expressions over the short lists that a single row holds."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,3 +54,20 @@ def last_per_key(entries: Column, key: str) -> Column:
         return F.filter(ordered, lambda item, at: ~item["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
 
     return let(F.sort_array(numbered), ends_of_runs)["entry"]
+
+
+def constant_list(values: Sequence, entry_type: str) -> Column:
+    """A list as one constant of the plan, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{entry_type}>")
+
+
+def place_in(ascending: Sequence, entry_type: str, value: Column) -> Column:
+    """Where, from 0, a sorted constant list has the value, by binary search; null if nowhere."""
+    entries = constant_list(ascending, entry_type)
+    strides = constant_list([2**power for power in reversed(range(len(ascending).bit_length()))], "int")
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(F.get(entries, at + stride) <= value, at + stride).otherwise(at),
+        lambda at: F.when(F.get(entries, at) == value, at),
+    )

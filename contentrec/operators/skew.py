@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from contentrec.session import task_count
 from contentrec.sources.scratch import materialize
+from contentrec.sources.tables import is_small
 
 ROWS_PER_SALT = 1_000
 _SALTS_PER_TASK = 8
 
+# Spark's increasing ids start at a multiple of this number in every partition.
+_POSITIONS_PER_PARTITION = 2**33
+
 # Bounds the broadcast list of hot keys. Any key beyond it holds less than one part in this many of
 # the rows, and is joined without a salt.
 MAX_HOT_KEYS = 200_000
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``list_rank``, from 1, among the rows of its key, and the key's ``list_size``.
+def rank_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block_size: int) -> DataFrame:
+    """As :func:`rank_within`, but every ``block_size`` ranks of a key lie in one partition, named by ``part``.
 
-    A window would sort a whole list in one task. Here the rows are range-partitioned by key and order
-    together, so a long list spans many partitions; each ranks its own stretch, and only the lengths of
-    the stretches are added up. Keys must not be null, and ``order`` must break all ties. Without keys
-    the ranking is global.
+    Grouping by ``part``, key and block therefore needs no further shuffle.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Range boundaries are sampled, so the positions are written down before they are used twice.
@@ -30,21 +31,52 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         ordered.withColumns({"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
 
-    whole_list = Window.partitionBy(*keys)
-    rows_before = F.sum("length").over(whole_list.orderBy("part")) - F.col("length")
-    stretches = (
-        placed.groupBy(*keys, "part")
-        .agg(F.min("position").alias("start"), F.count("*").alias("length"))
-        .select(
-            *keys,
-            "part",
-            (rows_before - F.col("start") + 1).alias("shift"),
-            F.sum("length").over(whole_list).alias("list_size"),
-        )
+    # Only a key with which some partition begins can span several, so there are at most two stretches for each.
+    beginnings = placed.where(F.col("position") % _POSITIONS_PER_PARTITION == 0).select(*keys)
+    spanning = placed.join(F.broadcast(beginnings), list(keys), "left_semi") if keys else placed
+    whole_list, so_far = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("part")
+    rows_before = F.sum("length").over(so_far) - F.col("length")
+    stretches = spanning.groupBy(*keys, "part").agg(F.min("position").alias("start"), F.count("*").alias("length"))
+    stretches = stretches.withColumn("before", rows_before)
+    open_until = F.col("before") + F.pmod(-F.col("before"), F.lit(block_size))
+    begins_block = F.when(open_until < F.col("before") + F.col("length"), F.col("part"))
+    stretches = stretches.select(
+        *keys,
+        "part",
+        (F.col("before") - F.col("start") + 1).alias("shift"),
+        F.sum("length").over(whole_list).alias("list_size"),
+        open_until.alias("open_until"),
+        F.max(begins_block).over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("open_in"),
     )
+
     rank = F.col("position") + F.col("shift")
-    # Every row has its stretch. An outer join only keeps Spark from ever broadcasting the rows.
-    return placed.join(stretches, [*keys, "part"], "left").select(*rows.columns, rank.alias("list_rank"), "list_size")
+    marked = placed.join(F.broadcast(stretches), [*keys, "part"], "left")
+    homed = marked.withColumn("part", F.when(rank <= F.col("open_until"), F.col("open_in")).otherwise(F.col("part")))
+    stretch = Window.partitionBy("part", *keys).orderBy("position")
+    whole_stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return homed.repartitionById(_range_partitions(rows), "part").select(
+        *rows.columns,
+        F.coalesce(rank, F.row_number().over(stretch)).alias("list_rank"),
+        F.coalesce("list_size", F.count("*").over(whole_stretch)).alias("list_size"),
+        "part",
+    )
+
+
+def _range_partitions(rows: DataFrame) -> int:
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or 0), task_count(rows.sparkSession))
+
+
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``list_rank``, from 1, among the rows of its key, and the key's ``list_size``.
+
+    A window would sort a whole list in one task. Here the rows are range-partitioned by key and order
+    together, so a long list spans many partitions; each ranks its own stretch, and only the lengths of
+    the stretches at the partitions' edges are added up. The result is sorted by key and rank, within and
+    across its partitions. Keys must not be null, and ``order`` must break all ties. Without keys the
+    ranking is global.
+    """
+    return rank_in_blocks(rows, keys, order, 1).drop("part")
 
 
 def top_within(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -60,15 +92,33 @@ def _salt_count(rows: DataFrame, size: str) -> Column:
     return F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession)))
 
 
+def _hot_keys(totals: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    salts = _salt_count(totals, size)
+    hot = totals.where(salts > 1).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    return hot.select(*keys, salts.alias("salts"))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), list(keys), "left").fillna({"salts": 1})
+    return marked.withColumn("salt", salt).drop("salts")
+
+
 def with_salt(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size: str, salt_by: str) -> DataFrame:
     """Add a ``salt`` that deals the rows of a hot key out, by ``salt_by``, as widely as its size calls for.
 
     ``totals`` has one row per key, and its column ``size`` counts the key's rows.
     """
-    salts = _salt_count(rows, size)
-    hot = totals.where(salts > 1).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-    marked = rows.join(F.broadcast(hot.select(*keys, salts.alias("salts"))), list(keys), "left")
-    return marked.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.coalesce("salts", F.lit(1)))).drop("salts")
+    return _salted(rows, _hot_keys(totals, keys, size), keys, F.pmod(F.xxhash64(salt_by), "salts"))
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_by: Sequence[str]) -> DataFrame:
+    """Join rows to a stored table: by broadcast if it is small, and otherwise with their hot keys salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = materialize(_hot_keys(rows.groupBy(key).count(), [key], "count"))
+    copies = _salted(table, hot, [key], F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    dealt = _salted(rows, hot, [key], F.pmod(F.xxhash64(*salt_by), "salts"))
+    return dealt.join(copies, [key, "salt"], how).drop("salt")
 
 
 def join_salted(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size: str, salt_by: str) -> DataFrame:

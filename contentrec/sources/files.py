@@ -1,5 +1,6 @@
 """Listing folders and keeping small marker files on any file system that Spark can read."""
 
+import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,12 @@ def size(spark: SparkSession, path: str) -> int:
     return _status(spark, path).getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When a file or folder was last changed, in epoch milliseconds."""
     return _status(spark, path).getModificationTime()
@@ -53,6 +60,12 @@ def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator
     return (entries[at].getPath().getName() for at in reversed(range(len(entries))))
 
 
+def folders_holding(spark: SparkSession, folder: str, pattern: str, name: str) -> list[str]:
+    """The subfolders that match a glob and hold a file of the given name, found in one listing."""
+    file_system, glob = _resolve(spark, f"{folder}/{pattern}/{name}")
+    return [entry.getPath().getParent().toString() for entry in file_system.globStatus(glob) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -92,15 +105,21 @@ def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None
 
 
 def completion_tag(spark: SparkSession, folder: str) -> str:
-    """A tag that changes whenever the folder is delivered again. Refuses an unfinished folder."""
-    marker = f"{folder}/{SUCCESS_MARKER}"
+    """A tag that changes whenever a folder, or a single file, is delivered again. Refuses an unfinished folder."""
+    is_file = exists(spark, folder) and _status(spark, folder).isFile()
+    marker = folder if is_file else f"{folder}/{SUCCESS_MARKER}"
     if not exists(spark, marker):
         raise IncompleteInput(f"{folder} has no {SUCCESS_MARKER} marker")
     return f"{folder}@{modified_millis(spark, marker)}"
 
 
-def file_format(spark: SparkSession, path: str) -> str:
-    """``parquet``, ``sequence`` or ``text``, judged by the first data file at or below the path."""
+def as_glob(path: str) -> str:
+    """A pattern that matches this path only. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The first file at or below the path that is neither empty nor hidden, as what follows the path."""
     file_system, root = _resolve(spark, path)
     if not file_system.exists(root):
         raise IncompleteInput(f"there is nothing at {path}")
@@ -110,7 +129,21 @@ def file_format(spark: SparkSession, path: str) -> str:
         entry = entries.next()
         below_root = entry.getPath().toString()[prefix:]
         if entry.getLen() and "/_" not in below_root and "/." not in below_root:
-            stream = file_system.open(entry.getPath())
+            return below_root
+    return None
+
+
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether the data lies in ``name=value`` folders directly below the path."""
+    return bool(re.match("/[^/]*=[^/]*/", _first_data_file(spark, path) or ""))
+
+
+def file_format(spark: SparkSession, *paths: str) -> str:
+    """``parquet``, ``sequence`` or ``text``, judged by the first data file at or below the paths."""
+    for path in paths:
+        if (below := _first_data_file(spark, path)) is not None:
+            file_system, file = _resolve(spark, path + below)
+            stream = file_system.open(file)
             try:
                 return _MAGIC_BYTES.get(bytes(stream.readNBytes(4)), "text")
             finally:

@@ -3,7 +3,7 @@
 import math
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, location: str, schema: str | StructType) ->
     return spark.read.schema(schema).parquet(location)
 
 
+def read_input(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The same for a table that others deliver, in ``name=value`` folders or in subfolders of any other name."""
+    return spark.read.schema(schema).parquet(location, recursiveFileLookup=not files.is_partitioned(spark, location))
+
+
+def folder_day() -> Column:
+    """The day in the innermost ``yyyy-MM-dd`` or ``dt=yyyy-MM-dd`` folder above the file that a row is read from."""
+    return F.regexp_extract("_metadata.file_path", r".*/(?:dt=)?(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from the plans that use it."""
     return spark.createDataFrame([], schema).limit(0)
@@ -34,12 +44,22 @@ def _file_bytes(rows: DataFrame, max_files: int) -> float:
     return sum(files.size(rows.sparkSession, unquote(path)) for path in paths)
 
 
+def fits_broadcast(size: float) -> bool:
+    """Whether a table of this many stored bytes may be broadcast."""
+    return size <= MAX_BROADCAST_FILE_BYTES
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files that a lookup table is distilled from are small enough to broadcast."""
+    return fits_broadcast(_file_bytes(lookup, _MAX_BROADCAST_FILES))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if the files that it is distilled from are small.
 
     Otherwise the join shuffles, and adaptive execution splits the partitions of its hot keys.
     """
-    return F.broadcast(lookup) if _file_bytes(lookup, _MAX_BROADCAST_FILES) <= MAX_BROADCAST_FILE_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
