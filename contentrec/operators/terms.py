@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contentrec.functions import text
 from contentrec.functions.lists import joined, unpack
-from contentrec.operators.skew import join_salted, rank_within
+from contentrec.operators.skew import join_salted, rank_in_blocks
 from contentrec.session import side_by_side
 from contentrec.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TermIndex:
-    """The written term counts of a set of documents, and its vocabulary ``(term, df, idf, term_id)``."""
+    """The written term counts of a set of documents, and its vocabulary ``(term, df, idf)``."""
 
     counts: DataFrame
     vocabulary: DataFrame
@@ -86,12 +86,11 @@ class TermIndex:
         counts, document_count = side_by_side(
             documents.sparkSession, lambda: materialize(term_counts(documents, stop_words)), documents.count
         )
-        idf = inverse_document_frequency(counts, document_count)
-        vocabulary = materialize(idf.withColumn("term_id", F.monotonically_increasing_id()))
+        vocabulary = materialize(inverse_document_frequency(counts, document_count))
         return cls(counts, vocabulary, document_count, vocabulary.where("df > 1").count() <= max_broadcast_terms)
 
     def weighted(self) -> DataFrame:
-        """The counts as :func:`weigh` gives them, except that a term of a single document may lack its id."""
+        """The counts as :func:`weigh` gives them."""
         if not self.can_broadcast:
             return weigh(self.counts, self.vocabulary)
         # Most terms occur in one document only. Their frequency needs no looking up.
@@ -113,10 +112,13 @@ def document_weights(documents: DataFrame, forward: DataFrame) -> DataFrame:
 
 
 def inverted_index(counts: DataFrame, block_size: int = POSTINGS_PER_BLOCK) -> DataFrame:
-    """``(term, block_no, df, postings)``: each term's ``doc_id:tf`` entries in id order, in bounded blocks."""
-    ranked = rank_within(counts.select("term", "doc_id", "tf"), ["term"], ["doc_id"])
+    """``(term, block_no, df, postings)``: each term's ``doc_id:tf`` entries in id order, in bounded blocks.
+
+    The result is sorted by term and block, within and across its partitions.
+    """
+    ranked = rank_in_blocks(counts.select("term", "doc_id", "tf"), ["term"], ["doc_id"], block_size)
     block_no = F.floor((F.col("list_rank") - 1) / block_size)
     entries = F.sort_array(F.collect_list(F.struct("list_rank", F.concat_ws(":", "doc_id", "tf").alias("text"))))
-    return ranked.groupBy("term", block_no.alias("block_no"), F.col("list_size").alias("df")).agg(
-        joined(entries["text"], " ").alias("postings")
-    )
+    blocks = ranked.groupBy("part", "term", block_no.alias("block_no"), F.col("list_size").alias("df"))
+    listed = blocks.agg(joined(entries["text"], " ").alias("postings"))
+    return listed.drop("part").sortWithinPartitions("term", "block_no")

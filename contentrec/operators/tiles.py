@@ -5,7 +5,7 @@ large cell is cut into blocks, and each pair of a query block and a target block
 Candidate pairs exist only inside that task: Spark shuffles vectors going in and matches coming out.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -90,31 +90,33 @@ def _into_tiles(vectors: DataFrame, block_size: int, symmetric: bool) -> DataFra
     return (placed.where(row <= column) if symmetric else placed).drop("height", "width")
 
 
-def match_in_tiles(vectors: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False) -> DataFrame:
-    """``(id, other_id, cosine)`` for the matches of all tiles.
+def match_in_tiles(
+    vectors: DataFrame, matcher: Matcher, block_size: int, *, symmetric: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """``(id, other_id, cosine)`` and the query's ``carry`` columns, for the matches of all tiles.
 
     The vectors have the columns ``cell``, ``id``, ``size``, ``is_query`` and ``is_target``, and are read
     twice. A block holds vectors whose sizes add up to about ``block_size``. The matcher gets a tile's
     queries and targets in id order. With ``symmetric``, for vectors that all have both roles, each pair
     of blocks meets only once.
     """
+    own = ["id", *carry]
+    schema = vectors.select("id", F.col("id").alias("other_id"), F.lit(0.0).alias("cosine"), *carry).schema.toNullable()
 
     def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).sort_by("id")
         queries, targets = rows.filter(rows["is_query"]), rows.filter(rows["is_target"])
         if len(queries) and len(targets):
-            ids, other_ids = queries["id"].combine_chunks(), targets["id"].combine_chunks()
+            other_ids, ids, *carried = (column.combine_chunks() for column in (targets["id"], *queries.select(own)))
             for query, target, cosine in matcher(queries, targets):
                 if len(cosine):
-                    columns = [ids.take(query), other_ids.take(target), cosine.clip(-1, 1)]
-                    yield pa.record_batch(columns, ["id", "other_id", "cosine"])
+                    pair = [ids.take(query), other_ids.take(target), cosine.clip(-1, 1)]
+                    yield pa.record_batch(pair + [column.take(query) for column in carried], schema.names)
 
     # Tiles cost far more time than bytes, so they are dealt out in turn instead of being coalesced.
     tasks = task_count(vectors.sparkSession)
     task = F.pmod(F.col("cell") + F.col("tile"), tasks).cast("int")
     tiles = _into_tiles(vectors, block_size, symmetric).withColumn("task", task).repartitionById(tasks, "task")
-    id_type = vectors.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, other_id {id_type}, cosine double"
     return tiles.groupBy("task", "cell", "tile").applyInArrow(match_tile, schema)
 
 

@@ -50,7 +50,7 @@ def build_forward_index(spark: SparkSession, store: str, config: str, output: st
 def build_inverted_index(spark: SparkSession, store: str, config: str, output: str) -> Version:
     """Publish ``inverted``, every term's documents in bounded blocks, sorted by term and block."""
     counts = materialize(terms.term_counts(*read_texts(spark, store, config)))
-    return publish(output, "inverted", terms.inverted_index(counts), sort_by=["term", "block_no"])
+    return publish(output, "inverted", terms.inverted_index(counts))
 
 
 def build_document_weights(spark: SparkSession, store: str, config: str, output: str) -> Version:

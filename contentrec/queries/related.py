@@ -70,7 +70,7 @@ def similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All pairs of stored documents whose TF-IDF cosine is above 0.8."""
     data = Snapshot(spark, sf_dir)
     index = TermIndex.build(data.texts(), data.stop_words())
-    return term_similarity.similar_pairs(term_similarity.index_vectors(index))
+    return term_similarity.SimilarDocuments.find(term_similarity.index_vectors(index)).pairs()
 
 
 def story_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,12 +103,12 @@ def related_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def related_by_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each given vector's twenty nearest others by cosine, exactly."""
-    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding", exact=True)
+    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding", probes=None)
 
 
 def related_by_vector_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each given vector's twenty nearest others among those in the cells closest to it."""
-    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding", exact=False)
+    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding")
 
 
 def related_by_topics(spark: SparkSession, sf_dir: str) -> DataFrame:

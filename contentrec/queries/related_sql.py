@@ -66,18 +66,19 @@ SIMILAR_PAIRS = f"SELECT * FROM ({cosines('doc_store')}) WHERE doc_id < other_id
 STORY_CLUSTERS = stories("doc_store", 0.8)
 
 
-def _nearest(pairs: str, key: str = "doc_id", floor: float = 0.3) -> str:
+def _nearest(pairs: str, key: str = "doc_id") -> str:
     return f"""
     SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY round(cosine, 6) DESC, other_id) AS list_rank
-    FROM ({pairs}) WHERE round(cosine, 6) >= {floor} QUALIFY list_rank <= 20"""
+    FROM ({pairs}) QUALIFY list_rank <= 20"""
 
 
-RELATED_LISTS = f"""
+EXACT_RELATED_LISTS = f"""
 SELECT doc_id, other_id, cosine, CAST(round(direction * cosine * 1000) AS BIGINT) AS score_milli,
     row_number() OVER (PARTITION BY doc_id ORDER BY direction * round(cosine, 6) DESC, other_id) AS list_rank
-FROM (SELECT *, if(round(cosine, 6) >= 0.7, -1, 1) AS direction FROM ({_nearest(cosines("doc_store"))}))"""
+FROM (SELECT *, if(round(cosine, 6) >= 0.7, -1, 1) AS direction FROM ({_nearest(cosines("doc_store"))}))
+WHERE cosine > 0"""
 
-CLUSTERS_OF_RELATED_LISTS = _clusters_by_level(RELATED_LISTS, "round(cosine, 6)")
+CLUSTERS_OF_RELATED_LISTS = _clusters_by_level(EXACT_RELATED_LISTS, "round(cosine, 6)")
 
 _FRESH_WEIGHTS = f"""
 SELECT doc_id, term, count(*) * max(idf) AS weight
@@ -92,7 +93,7 @@ fresh AS (
 SELECT a.doc_id, b.doc_id AS other_id, sum(a.unit * b.unit) AS cosine
 FROM ({unit_vectors(_FRESH_WEIGHTS)}) a JOIN ({unit_vectors("FROM known")}) b USING (term) GROUP BY ALL"""
 
-FRESH_RELATED_LISTS = _nearest(_FRESH_COSINES)
+EXACT_FRESH_RELATED_LISTS = f"SELECT * FROM ({_nearest(_FRESH_COSINES)}) WHERE cosine > 0"
 
 _VECTOR_COSINES = """
 WITH usable AS (
@@ -102,4 +103,4 @@ WITH usable AS (
 SELECT a.vec_id, b.vec_id AS other_id, list_cosine_similarity(a.entries, b.entries) AS cosine
 FROM usable a JOIN usable b ON len(a.entries) = len(b.entries) AND a.vec_id <> b.vec_id"""
 
-NEAREST_VECTORS = _nearest(_VECTOR_COSINES, "vec_id", floor=-1)
+NEAREST_VECTORS = _nearest(_VECTOR_COSINES, "vec_id")

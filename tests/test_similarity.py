@@ -1,97 +1,134 @@
-"""Similarity searches against brute force, in the layouts that they use for large collections."""
+"""Similarity searches against brute force."""
+
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from contentrec.batches import lowest_connected
-from contentrec.operators.related import rerank_neighbors
-from contentrec.operators.sparse_cosine import links_above, matches_above
-from contentrec.operators.term_similarity import (
-    Tiling,
-    index_vectors,
-    nearest_by_terms,
-    similar_pairs,
-    similarity_links,
-)
+from contentrec.operators.sparse_cosine import links_above, matches_above, one_possible_match, sketches
+from contentrec.operators.term_similarity import SimilarDocuments, index_vectors, nearest_by_terms, similarity_links
 from contentrec.operators.terms import TermIndex
 from contentrec.operators.vector_similarity import nearest_by_vector
-from contentrec.queries import related_sql
+from contentrec.plans.related import cluster_stories
+from contentrec.queries import related, related_sql
+from contentrec.queries.shared_sql import cosines as all_cosines
 from contentrec.queries.snapshot import Snapshot
-from tests.support import assert_matches_sql, data_folder, rows, run_sql
+from tests.support import assert_matches_sql, assert_same_table, data_folder, rows, run_sql
 
-MANY_SMALL_TILES = Tiling(terms_per_block=300, blocks_in_one_cell=1, cells_per_block=4)
+SMALL_BLOCKS = 300
 
 
 @pytest.fixture(scope="module")
 def sparse():
-    """Unit vectors of which a third are edited copies of one, as a matrix and as a table."""
+    """Unit vectors, a third of them edited copies of one, filed under a long and many short lists.
+
+    Returns the cosines of those that share a list, and the vectors as a table.
+    """
     random = np.random.default_rng(0)
     matrix = random.random((1500, 900)) * (random.random((1500, 900)) < 4 / np.arange(5, 905))
     matrix[np.arange(1500), random.integers(0, 900, 1500)] = 1
     matrix[::3] = matrix[::3] * random.random((500, 1)) * 1.5 + (np.arange(900) % 40 == 39)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix, pa.table({"terms": list(map(np.flatnonzero, matrix)), "weights": [row[row > 0] for row in matrix]})
+    hashes = random.integers(-(2**63), 2**63, 900)
+    term = hashes[random.integers(0, 60, 1500) * (random.random(1500) < 0.3)]
+    vectors = {"term": term, "terms": [hashes[row > 0] for row in matrix], "weights": [row[row > 0] for row in matrix]}
+    return matrix @ matrix.T * (term[:, None] == term), pa.table(vectors)
+
+
+def with_bar(vectors, bar):
+    return vectors.append_column("bar", [np.full(len(vectors), bar)])
 
 
 def gathered(pieces):
     return [np.concatenate(column) for column in zip(*pieces)]
 
 
-@pytest.mark.parametrize("floor", [0.0, 0.3, 0.8])
-def test_a_tile_finds_exactly_the_pairs_above_the_floor(sparse, floor):
-    matrix, vectors = sparse
-    query, target, cosine = gathered(matches_above(vectors[:400], vectors, floor))
-    found = np.zeros((400, len(matrix)))
+@pytest.mark.parametrize("bar", [0.0, 0.3, 0.8])
+def test_a_tile_finds_exactly_the_pairs_above_the_bar(sparse, bar):
+    cosines, vectors = sparse
+    query, target, cosine = gathered(matches_above(with_bar(vectors[:400], bar), vectors))
+    found = np.zeros((400, len(cosines)))
     np.add.at(found, (query, target), cosine)
-    expected = matrix[:400] @ matrix.T
-    np.testing.assert_allclose(found, np.where(expected > floor, expected, 0), atol=1e-12)
+    np.testing.assert_allclose(found, np.where(cosines > bar, cosines, 0)[:400], atol=1e-12)
 
 
 def test_a_tile_keeps_each_querys_best_pairs(sparse):
-    matrix, vectors = sparse
-    query, target, _ = gathered(matches_above(vectors[:300], vectors, 0.3, k=5))
-    cosines = matrix[:300] @ matrix.T
-    best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :5]
+    cosines, vectors = sparse
+    query, target, _ = gathered(matches_above(with_bar(vectors[:300], 0.3), vectors, k=5))
+    best = np.argsort(-cosines[:300].round(6), axis=1, kind="stable")[:, :5]
     assert set(zip(query, target)) == {(q, t) for q, row in enumerate(best) for t in row if cosines[q, t] > 0.3}
 
 
 def test_links_connect_a_crowd_with_far_fewer_pairs(sparse):
-    matrix, vectors = sparse
-    query, target, _ = gathered(links_above(vectors, vectors, 0.8))
-    one, other = np.nonzero(matrix @ matrix.T > 0.8)
+    cosines, vectors = sparse
+    query, target, _ = gathered(links_above(with_bar(vectors, 0.8), vectors))
+    one, other = np.nonzero(cosines > 0.8)
     assert len(query) < len(one) / 5
-    size = len(matrix)
+    size = len(cosines)
     expected = lowest_connected(2 * size, one, size + other)
     assert np.array_equal(lowest_connected(2 * size, query, size + target), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_searching_by_signature_cells_changes_no_result(spark, folders):
-    data = Snapshot(spark, folders["awkward"])
-    vectors = index_vectors(TermIndex.build(data.texts(), data.stop_words(), max_broadcast_terms=0))
-    assert_matches_sql(similar_pairs(vectors, tiling=MANY_SMALL_TILES), related_sql.SIMILAR_PAIRS, data.folder)
-    lists = rerank_neighbors(nearest_by_terms(vectors, exact=True, tiling=MANY_SMALL_TILES))
-    lists = lists.select("doc_id", "other_id", "cosine", "score_milli", "list_rank")
-    assert_matches_sql(lists, related_sql.RELATED_LISTS, data.folder)
+def test_sketches_keep_every_vector_with_a_match_and_few_others(sparse):
+    cosines, vectors = sparse
+    sketch = sketches(vectors["terms"], vectors["weights"])
+    light = pa.table({"term": vectors["term"], "sketch": sketch, "previous": np.arange(len(vectors))})
+    kept = set(gathered(one_possible_match(light, light, 0.8))[0])
+    matched = set(np.flatnonzero((cosines - np.eye(len(cosines)) > 0.8).any(axis=1)))
+    assert matched <= kept and len(kept - matched) < (len(vectors) - len(matched)) / 10
+
+
+def assert_good_lists(listed, statement, folder):
+    """Lists are as long as the exact ones, have true cosines, and miss hardly any strong pair."""
+    found = {(one, other): cosine for one, other, cosine in rows(listed, "doc_id", "other_id", "cosine")}
+    best = {(row["doc_id"], row["other_id"]): row["cosine"] for row in run_sql(statement, folder).to_pylist()}
+    assert Counter(one for one, _ in found) == Counter(one for one, _ in best)
+    assert all(abs(found[pair] - best[pair]) < 1e-9 for pair in found.keys() & best.keys())
+    missed = [cosine for pair, cosine in best.items() if cosine >= 0.3 and pair not in found]
+    assert len(missed) <= 0.01 * sum(cosine >= 0.3 for cosine in best.values()) and max(missed, default=0) <= 0.8
+    assert sum(found.values()) >= 0.85 * sum(best.values())
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (related.build_related_lists, related_sql.EXACT_RELATED_LISTS),
+        (related.related_incremental, related_sql.EXACT_FRESH_RELATED_LISTS),
+    ],
+    ids=["full", "incremental"],
+)
+def test_related_lists_are_full_and_close_to_brute_force(spark, folders, query, statement):
+    for folder in (data_folder("sf0.01"), folders["awkward"]):
+        assert_good_lists(query(spark, folder), statement, folder)
 
 
-def test_short_signatures_find_nearly_all_related_pairs(spark):
-    data = Snapshot(spark, data_folder("sf0.01"))
+@pytest.mark.usefixtures("as_if_large")
+def test_partitioning_and_block_size_change_no_result(spark, folders):
+    data = Snapshot(spark, folders["shared"])
     vectors = index_vectors(TermIndex.build(data.texts(), data.stop_words()))
-    listed = nearest_by_terms(vectors, tiling=Tiling(blocks_in_one_cell=0, cells_per_block=2000))
-    found = {(one, other): cosine for one, other, cosine, _ in rows(listed)}
-    best = run_sql(related_sql.RELATED_LISTS, data.folder).to_pylist()
-    missed = [row for row in best if found.get((row["doc_id"], row["other_id"])) != pytest.approx(row["cosine"])]
-    assert len(missed) <= 0.01 * len(best)
-    assert all(row["cosine"] <= 0.8 for row in missed)
+    scattered = index_vectors(TermIndex.build(data.texts().repartition(7), data.stop_words(), max_broadcast_terms=0))
+    pairs = SimilarDocuments.find(scattered, block_size=SMALL_BLOCKS).pairs()
+    assert_matches_sql(pairs, related_sql.SIMILAR_PAIRS, data.folder)
+    lists = nearest_by_terms(vectors).toArrow()
+    assert_same_table(nearest_by_terms(scattered, block_size=SMALL_BLOCKS).toArrow(), lists)
+    true = lists.join(run_sql(all_cosines("doc_store"), data.folder), ["doc_id", "other_id"], right_suffix="_true")
+    np.testing.assert_allclose(true["cosine"], true["cosine_true"], atol=1e-12)
+
+
+def test_stories_come_with_every_linked_pair(spark, folders, tmp_path):
+    data = Snapshot(spark, folders["awkward"])
+    pairs = cluster_stories(spark, *data.paths("doc_store", "config_lines"), str(tmp_path)).read("pairs")
+    assert_matches_sql(pairs, related_sql.SIMILAR_PAIRS, data.folder)
+    assert {cosine > 0.999999 for (cosine,) in rows(pairs, "cosine")} == {True, False}
 
 
 def test_a_large_set_of_copies_gives_all_pairs_but_few_links(spark):
     texts = ["same old story"] * 1200 + [f"word{number}" for number in range(2400)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, body string").selectExpr("*", "'' title")
     vectors = index_vectors(TermIndex.build(documents, []))
-    assert similar_pairs(vectors).where("doc_id < other_id").distinct().count() == 1200 * 1199 // 2
+    assert SimilarDocuments.find(vectors).pairs().where("doc_id < other_id").distinct().count() == 1200 * 1199 // 2
     assert sorted(rows(similarity_links(vectors), "doc_id", "other_id")) == [(0, other) for other in range(1, 1200)]
 
 
@@ -110,7 +147,7 @@ def dense(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_vector_search_over_many_cells(dense):
     vectors, cosines = dense
-    found = nearest_by_vector(vectors, "key", "vector", 5, exact=True, vectors_per_cell=30)
+    found = nearest_by_vector(vectors, "key", "vector", 5, probes=None, vectors_per_cell=30)
     best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :5]
     expected = [(key, rank, other) for key, others in enumerate(best) for rank, other in enumerate(others, 1)]
     assert sorted(rows(found, "key", "list_rank", "other_id")) == expected
@@ -119,8 +156,15 @@ def test_exact_vector_search_over_many_cells(dense):
 def test_approximate_vector_search_is_close_and_repeatable(dense):
     vectors, cosines = dense
     first, second = (
-        rows(nearest_by_vector(given, "key", "vector", exact=False, vectors_per_cell=10), "key", "other_id")
+        rows(nearest_by_vector(given, "key", "vector", vectors_per_cell=10), "key", "other_id")
         for given in (vectors, vectors.repartition(3))
     )
     assert first == second
     assert sum(cosines[pair] for pair in first) >= 0.99 * np.sort(cosines, axis=1)[:, -20:].sum()
+
+
+def test_the_probe_limit_trades_recall_for_work_at_any_size(dense):
+    vectors, cosines = dense
+    best = np.sort(cosines, axis=1)[:, -20:].sum()
+    few, more = (rows(nearest_by_vector(vectors, "key", "vector", probes=probes), "cosine") for probes in (2, 12))
+    assert np.sum(few) < np.sum(more) < best - 1e-6 and np.sum(more) >= 0.97 * best

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from contentrec.operators import skew
 from contentrec.operators.auc import exact_auc
 from contentrec.operators.components import clusters
-from contentrec.operators.skew import join_salted, rank_within
+from contentrec.operators.skew import join_lookup, join_salted, rank_within
 from contentrec.operators.terms import inverted_index
 from tests.support import rows
 
@@ -45,11 +45,25 @@ def test_salted_join_is_whole_and_splits_the_hot_key(spark, monkeypatch):
     assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 3
 
 
-def test_a_long_posting_list_is_cut_into_consecutive_blocks(spark):
-    ids = sorted(f"d{number}" for number in range(25))
-    counts = spark.createDataFrame([(doc_id, "t", 1) for doc_id in ids], "doc_id string, term string, tf bigint")
-    blocks = [" ".join(f"{doc_id}:1" for doc_id in ids[start : start + 10]) for start in (0, 10, 20)]
-    assert rows(inverted_index(counts, block_size=10)) == [("t", at, 25, block) for at, block in enumerate(blocks)]
+def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+    table = spark.range(-2, 100).select(F.floor(F.col("id") / 2).alias("key"), F.col("id").alias("value"))
+    joined = join_lookup(skewed(spark), table, "key", "left", salt_by=["id"])
+    placed = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == rows(skewed(spark).join(table, "key", "left"))
+    assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 3
+
+
+@pytest.mark.parametrize("block_size", [10, 50])
+def test_long_posting_lists_are_cut_into_consecutive_blocks_in_order(spark, block_size):
+    lists = {term: sorted(f"d{number}" for number in range(df)) for term, df in zip("abcdef", (3, 25, 1, 90, 40, 2))}
+    postings = [(doc_id, term, 1) for term, ids in lists.items() for doc_id in ids]
+    index = inverted_index(spark.createDataFrame(postings, "doc_id string, term string, tf bigint"), block_size)
+    assert list(map(tuple, index.collect())) == [
+        (term, number, len(ids), " ".join(f"{doc_id}:1" for doc_id in ids[start : start + block_size]))
+        for term, ids in lists.items()
+        for number, start in enumerate(range(0, len(ids), block_size))
+    ]
 
 
 def test_auc_equals_counting_all_pairs(spark):
