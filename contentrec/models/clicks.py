@@ -1,17 +1,18 @@
 """The click model: boosted decision trees for logistic loss over encoded samples."""
 
 import json
-import math
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from contentrec.functions.lists import unpack
+from contentrec.functions.lists import let, place_in, unpack
 from contentrec.operators.features import is_positive
 from contentrec.sources import files
 from contentrec.sources.scratch import shared_folder
@@ -20,17 +21,30 @@ TREE_COUNT = 30
 MAX_DEPTH = 8
 STEP_SIZE = 0.2
 
+# Against fitting noise, a split must leave this many samples on either side and lower the variance by this much.
+MIN_LEAF = 30
+MIN_GAIN = 0.005
+
 # The tree learner keeps split points for every column on each executor.
 MAX_COLUMNS = 100_000
 
 
 def _with_vector(encoded: DataFrame, feature_ids: list[int]) -> DataFrame:
-    """Add ``vector``, with a column per listed id. Ids may be sparse or huge, so they are no positions."""
-    values = F.map_from_arrays("features.feature_id", "features.feature_value")
-    ids = F.from_json(F.lit(json.dumps(feature_ids or [None])), "array<bigint>")
-    dense = F.transform(ids, lambda feature_id: F.coalesce(F.try_element_at("values", feature_id), F.lit(0.0)))
-    mapped = encoded.select("*", unpack(F.struct(values.alias("values"))))
-    return mapped.select(*encoded.columns, array_to_vector(dense).alias("vector"))
+    """Add a sparse ``vector``, with a column per listed id. Ids may have gaps or be huge, so they are no positions."""
+
+    def entry(feature: Column) -> Column:
+        column = place_in(feature_ids, "bigint", feature["feature_id"])
+        return F.struct(column.alias("column"), feature["feature_value"].alias("value"))
+
+    def sparse(entries: Column) -> Column:
+        size = F.lit(max(len(feature_ids), 1))
+        fields = {"type": F.lit(0), "size": size, "indices": entries["column"], "values": entries["value"]}
+        return F.struct(F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector"))
+
+    known = F.filter(F.transform("features", entry), lambda item: item["column"].isNotNull())
+    # No built-in function makes a sparse vector, but the JSON reader makes one from its stored fields.
+    read_back = F.from_json(F.to_json(let(known, sparse)), StructType().add("vector", VectorUDT()))
+    return encoded.select("*", unpack(read_back))
 
 
 @dataclass(frozen=True)
@@ -42,22 +56,21 @@ class ClickModel:
 
     @classmethod
     def fit(
-        cls, encoded: DataFrame, tree_count: int = TREE_COUNT, max_depth: int = MAX_DEPTH, step_size: float = STEP_SIZE
+        cls,
+        encoded: DataFrame,
+        tree_count: int = TREE_COUNT,
+        max_depth: int = MAX_DEPTH,
+        step_size: float = STEP_SIZE,
+        min_leaf: int = MIN_LEAF,
+        min_gain: float = MIN_GAIN,
     ) -> "ClickModel":
-        """Learn from written samples with a ``label`` and encoded ``features``."""
-        sample_count = encoded.count()
-        if not sample_count:
+        """Learn from written samples with a ``label`` and encoded ``features``. Every feature gets a column."""
+        if encoded.isEmpty():
             raise ValueError("there are no samples to train on")
-        # Both guards against fitting noise relax, relative to the data, as the data grows.
-        min_leaf = math.ceil(1.5 * math.sqrt(sample_count))
-        min_gain = 0.3 / math.sqrt(sample_count)
-
-        # No split can use a feature that fewer samples have than a leaf needs, so it needs no column.
-        support = encoded.select(F.explode("features.feature_id").alias("feature_id")).groupBy("feature_id").count()
-        usable = support.where(F.col("count") >= min_leaf).take(MAX_COLUMNS + 1)
-        if len(usable) > MAX_COLUMNS:
-            raise ValueError(f"more than {MAX_COLUMNS} features are frequent enough to split on")
-        feature_ids = sorted(row.feature_id for row in usable)
+        present = encoded.select(F.explode("features.feature_id")).distinct().take(MAX_COLUMNS + 1)
+        if len(present) > MAX_COLUMNS:
+            raise ValueError(f"the samples have more than {MAX_COLUMNS} features")
+        feature_ids = sorted(feature_id for (feature_id,) in present)
 
         # Boosting cuts its growing lineage with checkpoints, for which the folder must be known.
         shared_folder(encoded.sparkSession)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from contentrec.batches import as_lists, flattened, offsets, owners, ranges, slices
 from contentrec.functions.lists import or_empty
 from contentrec.functions.predictions import PREDICTIONS
+from contentrec.operators.skew import join_lookup
 from contentrec.sources import schemas
-from contentrec.sources.tables import broadcast_if_small, read_table
+from contentrec.sources.tables import read_table
 from contentrec.sources.versions import latest
 
 BIAS = "<bias>"
@@ -40,7 +41,8 @@ def _inputs() -> Column:
 
 def margins(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, class_label, margin)`` wherever a label has a bias or a weight for one of the ``terms``."""
-    matched = documents.select(key, F.explode(_inputs()).alias("term")).join(broadcast_if_small(weights), "term")
+    inputs = documents.select(key, F.explode(_inputs()).alias("term"))
+    matched = join_lookup(inputs, weights, "term", "inner", salt_by=[key])
     return matched.groupBy(key, "class_label").agg(F.sum("weight").alias("margin"))
 
 

@@ -1,8 +1,8 @@
 """The document-term matrix that topics and embeddings are learned from.
 
 Both models factorise it in a few passes. A pass broadcasts the current *directions*, one weight per
-direction and term, and sums what every task learns about them. The vocabulary is bounded, so nothing
-that is broadcast or collected grows with the corpus.
+direction and term, and sums what every task learns about them. Terms are hashed into a fixed number
+of columns, so every term counts and yet nothing that is broadcast or collected grows with the corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from contentrec.batches import as_lists, flattened, owners, rows_as_lists
 from contentrec.sources.scratch import materialize
 
-MIN_DOCUMENTS_PER_TERM = 3
+TERM_COLUMNS = 2**15
 
 
 class Rows:
@@ -43,32 +42,26 @@ class Rows:
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """Written unit TF-IDF rows ``(doc_id, columns, weights)`` over the ``width`` most common terms."""
+    """Written unit TF-IDF rows ``(doc_id, columns, weights)`` over ``width`` hashed columns."""
 
     table: DataFrame
     width: int
 
     @classmethod
-    def build(cls, documents: DataFrame, words: str, max_terms: int) -> "TermMatrix":
+    def build(cls, documents: DataFrame, words: str, width: int = TERM_COLUMNS) -> "TermMatrix":
         """From the word lists of written documents, which are read twice."""
-        vocabulary = (
-            documents.select(F.explode(F.array_distinct(words)).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("df"))
-            .where(F.col("df") >= MIN_DOCUMENTS_PER_TERM)
-            .orderBy(F.desc("df"), "term")
-            .limit(max_terms)
-            .toArrow()
-        )
-        idf = np.log((documents.count() + 1) / vocabulary["df"].to_numpy())
-        shipped = documents.sparkSession.sparkContext.broadcast((vocabulary["term"].combine_chunks(), idf))
+        columns = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(width)))
+        entries = documents.select(F.explode(F.array_distinct(columns)).alias("column"))
+        used = entries.groupBy("column").count().toArrow()
+        idf = np.zeros(width)
+        idf[used["column"].to_numpy()] = np.log((documents.count() + 1) / used["count"].to_numpy())
+        shipped = documents.sparkSession.sparkContext.broadcast(idf)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            terms, idf = shipped.value
+            idf = shipped.value
             for batch in batches:
-                entries, lengths = flattened(batch[words])
-                column, width = pc.index_in(entries, terms).fill_null(-1).to_numpy(), max(len(terms), 1)
-                cells, tf = np.unique((owners(lengths) * width + column)[column >= 0], return_counts=True)
+                entries, lengths = flattened(batch["columns"])
+                cells, tf = np.unique(owners(lengths) * width + entries.to_numpy(), return_counts=True)
                 row, column = np.divmod(cells, width)
                 weight = (1 + np.log(tf)) * idf[column]
                 weight, lengths = weight / np.sqrt(np.bincount(row, weight**2))[row], np.bincount(row, None, len(batch))
@@ -76,7 +69,7 @@ class TermMatrix:
                 yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "columns", "weights"])
 
         schema = "doc_id string, columns array<int>, weights array<float>"
-        return cls(materialize(documents.select("doc_id", words).mapInArrow(encode, schema)), len(idf))
+        return cls(materialize(documents.select("doc_id", columns.alias("columns")).mapInArrow(encode, schema)), width)
 
     def total(self, directions: np.ndarray, measure: Callable[[Rows, np.ndarray], np.ndarray]) -> np.ndarray:
         """One pass: the sum, over all batches, of the matrix ``measure(rows, directions)``."""
@@ -90,6 +83,8 @@ class TermMatrix:
         parts = self.table.select("columns", "weights").mapInArrow(task_total, "row bigint, part array<double>")
         sums = parts.groupBy("row").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("sum")).toArrow()
         shipped.unpersist()
+        if not len(sums):
+            return measure(Rows(*[pa.array([], pa.list_(pa.int32()))] * 2, width), directions)
         return flattened(sums.sort_by("row")["sum"])[0].to_numpy().reshape(len(sums), -1)
 
     def describe(

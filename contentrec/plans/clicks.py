@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contentrec.models.clicks import MAX_DEPTH, STEP_SIZE, TREE_COUNT, ClickModel
+from contentrec.models.clicks import MAX_DEPTH, MIN_GAIN, MIN_LEAF, STEP_SIZE, TREE_COUNT, ClickModel
 from contentrec.operators.auc import exact_auc
 from contentrec.operators.checks import require
 from contentrec.operators.features import encode, is_positive, training_days
@@ -58,12 +58,14 @@ def measure_click_model(
     tree_count: int = TREE_COUNT,
     max_depth: int = MAX_DEPTH,
     step_size: float = STEP_SIZE,
+    min_leaf: int = MIN_LEAF,
+    min_gain: float = MIN_GAIN,
 ) -> Version:
     """Train on the two days before ``day`` and publish the ``auc`` on them and on ``day`` after every tree."""
     samples = _thinned(spark, training, training_days(day)).withColumns(
         {"data_split": F.when(F.col("dt") == day, "test").otherwise("train"), "is_positive": is_positive()}
     )
-    model = ClickModel.fit(samples.where(F.col("dt") < day), tree_count, max_depth, step_size)
+    model = ClickModel.fit(samples.where(F.col("dt") < day), tree_count, max_depth, step_size, min_leaf, min_gain)
     keys = ["boost_round", "data_split"]
     measured = exact_auc(model.staged_scores(samples, "data_split", "is_positive"), keys)
     expected = spark.range(1, tree_count + 1).select(F.col("id").cast("int"), F.explode(F.lit(["train", "test"])))
@@ -79,6 +81,8 @@ def train_click_model(
     tree_count: int = TREE_COUNT,
     max_depth: int = MAX_DEPTH,
     step_size: float = STEP_SIZE,
+    min_leaf: int = MIN_LEAF,
+    min_gain: float = MIN_GAIN,
 ) -> Version:
     """Train the production model on the three days up to ``day``.
 
@@ -87,7 +91,7 @@ def train_click_model(
     """
     days, dictionary = training_days(day), read_dictionary(spark, training)
     samples = _thinned(spark, training, days)
-    model = ClickModel.fit(samples, tree_count, max_depth, step_size)
+    model = ClickModel.fit(samples, tree_count, max_depth, step_size, min_leaf, min_gain)
 
     def write_importance() -> None:
         names = read_training_days(spark, training, "counts", days).select("feature_name")

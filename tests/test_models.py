@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from contentrec.models.bayes import fit_multiclass, fit_one_against_rest
 from contentrec.models.clicks import ClickModel
 from contentrec.models.embeddings import document_embeddings
 from contentrec.models.linear import LinearModel, read_weights
@@ -143,26 +144,58 @@ def test_the_tagger_works_with_trained_models(learned):
     assert leading == [(f"{name}:Part", name) for name in tagging.SECTIONS]
 
 
-def test_topic_shares_sum_to_one_and_are_equal_for_unknown_terms(learned):
+def test_topic_shares_sum_to_one(learned):
     shares = {}
     for key, _, share in rows(learned[corpus.topic_model]):
         shares.setdefault(key, []).append(share)
     assert len(shares) == DOCUMENT_COUNT + 1
-    assert shares["9001"] == pytest.approx([0.05] * 20)
     assert all(min(mixture) >= 0 and sum(mixture) == pytest.approx(1, abs=1e-9) for mixture in shares.values())
 
 
-def test_embeddings_are_zero_only_for_unknown_tokens(learned):
+def test_every_document_with_tokens_has_an_embedding(learned):
     vectors = dict(rows(learned[corpus.embed_documents]))
-    assert vectors.pop("9001") == [0.0] * 64
     matrix = np.array(list(vectors.values()))
-    assert matrix.shape == (DOCUMENT_COUNT, 64) and np.isfinite(matrix).all() and matrix.any(axis=1).all()
+    assert matrix.shape == (DOCUMENT_COUNT + 1, 64) and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
 
 def test_a_corpus_without_shared_words_still_gets_its_rows(spark):
     documents = spark.createDataFrame([("a", ["x"], ["x"])], "doc_id string, terms array<string>, tokens array<string>")
-    assert rows(document_embeddings(documents, 3)) == [("a", [0.0] * 3)]
-    assert rows(topic_mixtures(documents, 4)) == [("a", [0.25] * 4)]
+    ((_, embedding),), ((_, mixture),) = rows(document_embeddings(documents, 3)), rows(topic_mixtures(documents, 4))
+    assert np.abs(embedding) == pytest.approx([1, 0, 0]) and sum(mixture) == pytest.approx(1)
+    assert rows(document_embeddings(documents.limit(0))) == rows(topic_mixtures(documents.limit(0))) == []
+
+
+def test_a_small_language_is_learned_beside_twenty_thousand_commoner_terms(spark):
+    random = Random(0)
+    large = [[f"large{number % 2}-{random.randrange(10_000)}" for _ in range(1500)] for number in range(400)]
+    small = [[f"small{number % 2}-{random.randrange(30)}" for _ in range(20)] for number in range(24)]
+    corpus_table = pa.table({"doc_id": [f"{number:03}" for number in range(424)], "terms": small + large})
+    documents = spark.createDataFrame(corpus_table).withColumn("tokens", F.col("terms"))
+    for vectors in (document_embeddings(documents, 8), topic_mixtures(documents, 8)):
+        matrix = np.array([vector for _, vector in rows(vectors)])
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        nearest = (matrix[:24] @ matrix.T - 2 * np.eye(24, 424)).argmax(axis=1)
+        assert (nearest < 24).all() and (nearest % 2 == np.arange(24) % 2).all()
+
+
+def test_a_label_with_a_single_example_is_learned(spark):
+    texts = [(["common"], ["usual", f"word{number % 7}"]) for number in range(40)] + [(["lone"], list("pqrstuvwxyz"))]
+    examples = spark.createDataFrame(texts, "labels array<string>, terms array<string>")
+    for weights in (fit_multiclass(examples), fit_one_against_rest(examples, ["lone"])):
+        assert rows(weights.where("class_label = 'lone' AND weight > 0"), "term") == list(zip("pqrstuvwxyz"))
+
+
+def test_a_rare_feature_can_carry_the_click_model(spark):
+    def sample(number: int) -> tuple:
+        is_rare = number % 200 == 0
+        return int(is_rare or number % 97 == 0), [(3, number % 7 / 7), *[(10**12, 1.0)] * is_rare]
+
+    schema = "label int, features array<struct<feature_id: bigint, feature_value: double>>"
+    samples = spark.createDataFrame(map(sample, range(8000)), schema)
+    model = ClickModel.fit(samples, tree_count=2, max_depth=2)
+    assert dict(rows(model.importances(spark)))[10**12] > 0.9
+    by_feature_count = model.score(samples).groupBy(F.size("features"))
+    assert rows(by_feature_count.agg(F.avg("click_score") > 0.5)) == [(1, False), (2, True)]
 
 
 @pytest.mark.parametrize("query", [related.related_by_topics, related.related_by_embedding])
