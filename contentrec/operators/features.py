@@ -11,15 +11,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.functions.lists import last_per_key
+from contentrec.functions.lists import constant_list, last_per_key, or_empty, place_in
 from contentrec.functions.times import DAY, days_between
-from contentrec.operators.skew import rank_within
+from contentrec.operators.skew import join_lookup, rank_within
 from contentrec.sources.config import dictionary_lines
-from contentrec.sources.tables import broadcast_if_small
 
 NEGATIVE_RATE = 0.1
 SAMPLING_SEED = 0
 TRAINING_DAYS = 3
+MAX_NAMES_IN_PLAN = 20_000
 
 _DRAWS = 2**53
 _COVERAGE = ("positive_count", "other_count", "positive_set", "other_set")
@@ -101,25 +101,43 @@ class FeatureDictionary:
         return new.union(old.select("feature_name", "feature_id", F.lit(False), F.isnotnull("seen")))
 
 
+def _ids_in_place(samples: DataFrame, entries: list[tuple[str, int]]) -> DataFrame:
+    names, ids = [name for name, _ in entries], constant_list([feature_id for _, feature_id in entries], "bigint")
+    looked_up = F.transform("features.feature_name", lambda name: F.get(ids, place_in(names, "string", name)))
+    return samples.withColumn("ids", looked_up)
+
+
+def _ids_by_join(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
+    others = samples.drop("features").columns
+    entries = samples.select(*others, F.posexplode_outer("features").alias("at", "entry"))
+    entries = entries.withColumn("feature_name", F.col("entry.feature_name"))
+    found = F.when(F.isnotnull("at"), F.struct("at", "entry", "feature_id"))
+    gathered = join_lookup(entries, dictionary, "feature_name", "left", salt_by=others).groupBy(*others)
+    listed = gathered.agg(F.sort_array(F.collect_list(found)).alias("found"))
+    return listed.select(*others, F.col("found.entry").alias("features"), F.col("found.feature_id").alias("ids"))
+
+
 def encode(samples: DataFrame, dictionary: DataFrame, *, skip_unknown: bool = False) -> DataFrame:
     """Replace each feature's name by its ``feature_id``; ids ascend, and a repeated one keeps its last value.
 
-    The columns besides ``features`` must identify a sample. A name that the dictionary lacks fails the
-    job unless ``skip_unknown`` is set.
+    A dictionary of up to ``MAX_NAMES_IN_PLAN`` names is searched inside each row, without a shuffle. A larger
+    one is joined, and for that the columns besides ``features`` must identify a sample. A name that the
+    dictionary lacks fails the job unless ``skip_unknown`` is set.
     """
-    others = [name for name in samples.columns if name != "features"]
     values = [name for name in samples.schema["features"].dataType.elementType.names if name != "feature_name"]
-    entries = (
-        samples.select(*others, F.posexplode_outer("features").alias("at", "entry"))
-        .select(*others, "at", "entry.*")
-        .join(broadcast_if_small(dictionary.select("feature_name", "feature_id")), "feature_name", "left")
-    )
-    entry = F.when(F.isnotnull("feature_id"), F.struct("at", F.struct("feature_id", *values).alias("feature")))
-    if not skip_unknown:
-        complaint = F.concat(F.lit("feature not in the dictionary: "), "feature_name")
-        entry = entry.when(F.isnotnull("feature_name"), F.raise_error(complaint))
-    in_given_order = F.sort_array(F.collect_list(entry))["feature"]
-    return entries.groupBy(*others).agg(last_per_key(in_given_order, "feature_id").alias("features"))
+    dictionary = dictionary.select("feature_name", "feature_id")
+    entries = sorted(dictionary.take(MAX_NAMES_IN_PLAN + 1))
+    is_short = len(entries) <= MAX_NAMES_IN_PLAN
+    with_ids = _ids_in_place(samples, entries) if is_short else _ids_by_join(samples, dictionary)
+
+    def encoded(feature: Column, feature_id: Column) -> Column:
+        fields = (feature[name].alias(name) for name in values)
+        entry = F.when(feature_id.isNotNull(), F.struct(feature_id.alias("feature_id"), *fields))
+        complaint = F.raise_error(F.concat(F.lit("feature not in the dictionary: "), feature["feature_name"]))
+        return entry if skip_unknown else entry.when(feature["feature_name"].isNotNull(), complaint)
+
+    features = last_per_key(F.array_compact(or_empty(F.zip_with("features", "ids", encoded))), "feature_id")
+    return with_ids.select(*samples.drop("features").columns, features.alias("features"))
 
 
 def sparse_line(value: str = "feature_value") -> Column:

@@ -19,22 +19,19 @@ IMPRESSION = ("request_id", "user_id", "item_id")
 DENSE_FEATURES = ("norm_score", "age_hours", "hour_of_day")
 
 
-def dump_events(dumps: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each dump once for every day ``dt`` on which a session may use it."""
-    days = F.explode(F.array(*(F.date_add("dt", later) for later in range(LOOKBACK_DAYS + 1))))
-    return dumps.select(*IMPRESSION, days.alias("dt"), F.struct("ts", "dump_id", "score", *carry).alias("dump"))
-
-
 def session_events(sessions: DataFrame) -> DataFrame:
     """Each session row with its ``label``."""
     return sessions.select(*IMPRESSION, "dt", F.col("clicked").eqNullSafe(True).cast("int").alias("label"))
 
 
-def label_events(events: DataFrame, day: Column | str = "dt") -> DataFrame:
-    """One row per day and impression that has both kinds of event, with its latest dump."""
-    latest_dump = F.max_by("dump", F.when(F.isnotnull("dump"), F.struct("dump.ts", "dump.dump_id")))
-    samples = events.groupBy(*IMPRESSION, day).agg(latest_dump.alias("dump"), F.max("label").alias("label"))
-    return samples.dropna(subset=["dump", "label"]).select("*", "dump.*").drop("dump")
+def dump_record(carry: Sequence[str] = ()) -> Column:
+    """What a sample keeps of its dump, as the column ``dump``."""
+    return F.struct("ts", "dump_id", "score", *carry).alias("dump")
+
+
+def latest_dump() -> Column:
+    """Aggregate to the ``dump`` with the greatest time, then the greatest id."""
+    return F.max_by("dump", F.when(F.isnotnull("dump"), F.struct("dump.ts", "dump.dump_id"))).alias("dump")
 
 
 def label_impressions(
@@ -43,14 +40,16 @@ def label_impressions(
     """The labelled samples of the given days, or of all: ``dt``, the impression, ``label``, and its
     dump's ``ts``, ``dump_id``, ``score`` and ``carry`` columns.
 
-    Both logs meet in a single aggregation by day and impression. Repeats collapse before the shuffle,
-    and no key is as coarse as the user, of whom one stands for all signed-out visitors.
+    Sessions are reduced to one row per day and impression, and each dump is shuffled once to meet them.
+    No key is as coarse as the user, of whom one stands for all signed-out visitors.
     """
     if days is not None:
         dumps = dumps.where(F.col("dt").between(min(days) - LOOKBACK_DAYS * DAY, max(days)))
-    events = dump_events(dumps, carry).unionByName(session_events(sessions), allowMissingColumns=True)
-    events = events.dropna(subset=IMPRESSION)
-    return label_events(events if days is None else events.where(F.col("dt").isin(*days)))
+        sessions = sessions.where(F.col("dt").isin(*days))
+    shown = session_events(sessions).groupBy(*IMPRESSION, "dt").agg(F.max("label").alias("label"))
+    scored = dumps.select(*IMPRESSION, F.col("dt").alias("dump_day"), dump_record(carry))
+    usable = scored.join(shown, list(IMPRESSION)).where(F.datediff("dt", "dump_day").between(0, LOOKBACK_DAYS))
+    return usable.groupBy(*IMPRESSION, "dt", "label").agg(latest_dump()).select("*", "dump.*").drop("dump")
 
 
 def with_dense_features(samples: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from contentrec.sources import schemas
 from contentrec.sources.config import read_config
 from contentrec.sources.samples import read_samples
 from contentrec.sources.scratch import materialize
-from contentrec.sources.tables import read_table
+from contentrec.sources.tables import read_input
 from contentrec.sources.versions import Version, latest, published, publishing, read_days
 
 MIN_FEATURE_NAMES = 10
@@ -62,7 +62,7 @@ def _publish_dictionary(
 
 
 def _read_logs(spark: SparkSession, dumps: str, sessions: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, dumps, schemas.FEATURE_DUMPS), read_table(spark, sessions, schemas.SESSION_LOGS)
+    return read_input(spark, dumps, schemas.FEATURE_DUMPS), read_input(spark, sessions, schemas.SESSION_LOGS)
 
 
 def samples_from_logs(
@@ -157,17 +157,22 @@ def encode_sample_lines(
     negative_rate: float = NEGATIVE_RATE,
     seed: int = SAMPLING_SEED,
     expected_days: Sequence[date] = (),
+    only_training_rows: bool = False,
 ) -> Version:
     """Encode all valid sample lines with the extended dictionary; ``kept`` marks the thinned set.
 
-    Replaces the days that the lines have, and the ``expected_days`` even if they have no line.
+    Replaces the days that the lines have, and the ``expected_days`` even if they have no line. With
+    ``only_training_rows``, names are still counted over all lines, but only the thinned set of the expected
+    days, or else of all, is encoded and written.
     """
-    parsed = read_samples(spark, samples).drop("request_id")
+    is_kept = features.is_kept(["sample_id"], negative_rate, seed)
+    is_needed = is_kept & F.col("dt").isin(*expected_days) if expected_days else is_kept
+    parsed = read_samples(spark, samples)
+    chosen = read_samples(spark, samples, only=is_needed) if only_training_rows else parsed
     with publishing(spark, f"{training}/days") as version:
         counts = version.write("counts", features.feature_counts(parsed), partition_by=["dt"])
         dictionary = _publish_dictionary(counts.select("feature_name").distinct(), config, f"{training}/dictionary")
-        encoded = features.encode(parsed, dictionary.read("dictionary"))
-        encoded = encoded.withColumn("kept", features.is_kept(["sample_id"], negative_rate, seed))
+        encoded = features.encode(chosen.drop("request_id"), dictionary.read("dictionary")).withColumn("kept", is_kept)
         encoded = version.write("encoded", encoded, partition_by=["dt"])
         version.write_lines("lines", encoded.select("dt", features.sparse_line("value_text")), partition_by=["dt"])
         version.claim_days({*version.days_written("encoded"), *expected_days})

@@ -30,9 +30,10 @@ def _valid_samples(spark: SparkSession, sf_dir: str) -> DataFrame:
     return samples.read_samples(spark, Snapshot(spark, sf_dir).path("sample_lines"))
 
 
-def _encoded_location(data: Snapshot) -> str:
+def _encoded_location(data: Snapshot, only_training_rows: bool = False) -> str:
     inputs, location = data.paths("sample_lines", "config_lines"), data.output("training")
-    training.encode_sample_lines(data.spark, *inputs, location, expected_days=features.training_days(LAST_DAY))
+    choice = {"expected_days": features.training_days(LAST_DAY), "only_training_rows": only_training_rows}
+    training.encode_sample_lines(data.spark, *inputs, location, **choice)
     return location
 
 
@@ -125,7 +126,8 @@ def rolling_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def measure_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The AUC on two training days and on the last day, as the model grows tree by tree."""
     data = Snapshot(spark, sf_dir)
-    return clicks.measure_click_model(spark, _encoded_location(data), data.output("measured"), LAST_DAY).read("auc")
+    location = _encoded_location(data, only_training_rows=True)
+    return clicks.measure_click_model(spark, location, data.output("measured"), LAST_DAY).read("auc")
 
 
 def train_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,8 +143,8 @@ def train_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's share of what the production model's splits gain, by name and ranked."""
     data = Snapshot(spark, sf_dir)
-    trained = clicks.train_click_model(spark, _encoded_location(data), data.output("click-model"), LAST_DAY)
-    return trained.read("importance")
+    location = _encoded_location(data, only_training_rows=True)
+    return clicks.train_click_model(spark, location, data.output("click-model"), LAST_DAY).read("importance")
 
 
 def logs_to_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,23 +1,30 @@
 """Training sample lines: ``request id <tab> label <tab> name:value <tab> ...``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.fields import is_finite, named_numbers, strip
 from contentrec.functions.lists import or_empty, unpack
 from contentrec.sources import files, schemas
 from contentrec.sources.feeds import accepted
-from contentrec.sources.tables import read_table, spread
+from contentrec.sources.tables import folder_day, read_input, spread
 
 _PADDING = r"[ \n\r\f\x0B]*+"
 
 
 def read_sample_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Sample lines from a Parquet table, or from text files in ``dt=yyyy-MM-dd`` folders."""
+    """Sample lines from a Parquet table, or from text files in folders named ``yyyy-MM-dd`` or ``dt=yyyy-MM-dd``.
+
+    A text line's id is a hash of its day, its content and its number among equal lines, so that thinning keeps
+    the same samples however the lines are ordered or dealt to files.
+    """
     if files.file_format(spark, location) == "parquet":
-        return spread(read_table(spark, location, schemas.SAMPLE_LINES), "sample_id")
-    lines = spark.read.schema("value string, dt date").text(location)
-    return lines.select(F.monotonically_increasing_id().alias("sample_id"), "dt", lines.value.alias("raw_line"))
+        return spread(read_input(spark, location, schemas.SAMPLE_LINES), "sample_id")
+    undated = F.raise_error(F.concat(F.lit("sample lines outside a day's folder: "), "_metadata.file_path"))
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    distinct = lines.groupBy(F.coalesce(folder_day(), undated).alias("dt"), lines.value.alias("raw_line")).count()
+    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select(F.xxhash64("dt", "raw_line", "copy").alias("sample_id"), "dt", "raw_line")
 
 
 def parse_samples(lines: DataFrame) -> DataFrame:
@@ -52,6 +59,12 @@ def parse_samples(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_samples(spark: SparkSession, location: str) -> DataFrame:
-    """The valid samples at a location: ``sample_id``, ``dt``, ``request_id``, ``label``, ``features``."""
-    return accepted(parse_samples(read_sample_lines(spark, location))).drop("raw_line")
+def read_samples(spark: SparkSession, location: str, only: Column | None = None) -> DataFrame:
+    """The valid samples at a location: ``sample_id``, ``dt``, ``request_id``, ``label``, ``features``.
+
+    ``only`` is a condition on ``sample_id``, ``dt`` and ``label`` that is applied before any feature is parsed.
+    """
+    lines = read_sample_lines(spark, location)
+    if only is not None:
+        lines = lines.withColumn("label", F.get(F.split(strip("raw_line"), "\t", 3), 1)).where(only).drop("label")
+    return accepted(parse_samples(lines)).drop("raw_line")

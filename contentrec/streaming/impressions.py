@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.times import day_start, utc_day
-from contentrec.operators.impressions import IMPRESSION, LOOKBACK_DAYS, dump_events, label_events, session_events
+from contentrec.operators.impressions import IMPRESSION, LOOKBACK_DAYS, dump_record, latest_dump, session_events
 from contentrec.sources import schemas
 from contentrec.sources.tables import read_table
 from contentrec.streaming.runner import FILES_PER_BATCH, file_stream, run
@@ -21,6 +21,12 @@ _SAMPLES = """
 """
 
 
+def _dump_events(dumps: DataFrame) -> DataFrame:
+    """Each dump, without its features, for every day ``dt`` on which a session may use it."""
+    days = F.explode(F.array(*(F.date_add("dt", later) for later in range(LOOKBACK_DAYS + 1))))
+    return dumps.select(*IMPRESSION, days.alias("dt"), dump_record())
+
+
 def _clocked(events: DataFrame, closings: DataFrame, days_ahead: int) -> DataFrame:
     """Events with a watermark at the day their log has reached; they may be dated ``days_ahead`` of it."""
     ticks = closings.select(F.date_add("closed_day", 1 + days_ahead).alias("dt"))
@@ -42,11 +48,12 @@ def stream_label_impressions(
     ``close_day`` declares the logs complete through that day, which closes it without waiting for the next.
     """
     closings = file_stream(spark, f"{output}/closings/*.parquet", "closed_day date")
-    scored = dump_events(file_stream(spark, dumps, schemas.FEATURE_DUMPS, files_per_batch))
+    scored = _dump_events(file_stream(spark, dumps, schemas.FEATURE_DUMPS, files_per_batch))
     shown = session_events(file_stream(spark, sessions, schemas.SESSION_LOGS, files_per_batch))
     scored, shown = _clocked(scored, closings, LOOKBACK_DAYS), _clocked(shown, closings, 0)
-    labelled = label_events(scored.unionByName(shown, allowMissingColumns=True), F.window("day_start", "1 day"))
-    samples = labelled.withColumn("dt", utc_day("window.start")).drop("window")
+    events = scored.unionByName(shown, allowMissingColumns=True).groupBy(*IMPRESSION, F.window("day_start", "1 day"))
+    labelled = events.agg(latest_dump(), F.max("label").alias("label")).dropna(subset=["dump", "label"])
+    samples = labelled.select(*IMPRESSION, "label", "dump.*", utc_day("window.start").alias("dt"))
     writer = samples.writeStream.format("parquet").partitionBy("dt").option("path", f"{output}/samples")
 
     run(writer, output, every)

@@ -74,9 +74,20 @@ def test_ids_stay_taken_across_runs_and_lines_are_valid_libsvm(spark, tmp_path):
     assert spark.read.load(lines, "libsvm", numFeatures=9).where("label = 1").first().features[8] == 2.5
 
 
-def test_encoding_fails_on_an_unknown_name_unless_told_to_skip_it(spark):
+@pytest.mark.parametrize("names_in_plan", [0, 10])
+def test_encoding_fails_on_an_unknown_name_unless_told_to_skip_it(spark, monkeypatch, names_in_plan):
+    monkeypatch.setattr(features, "MAX_NAMES_IN_PLAN", names_in_plan)
     samples = parse_samples(sample_lines(spark, "r\t1\ta:1\tstranger:2"))
     dictionary = spark.createDataFrame([("a", 5)], "feature_name string, feature_id bigint")
     assert rows(features.encode(samples, dictionary, skip_unknown=True), "features.feature_id") == [([5],)]
     with pytest.raises(SparkRuntimeException, match="stranger"):
         features.encode(samples, dictionary).collect()
+
+
+def test_thinning_first_and_joining_the_dictionary_give_the_same_training_rows(spark, folders, tmp_path, monkeypatch):
+    inputs = Snapshot(spark, folders["awkward"]).paths("sample_lines", "config_lines")
+    whole = training.encode_sample_lines(spark, *inputs, str(tmp_path / "whole")).read("encoded")
+    monkeypatch.setattr(features, "MAX_NAMES_IN_PLAN", 0)
+    choice = {"expected_days": [LAST_DAY], "only_training_rows": True}
+    thinned = training.encode_sample_lines(spark, *inputs, str(tmp_path / "thinned"), **choice).read("encoded")
+    assert rows(thinned) == rows(whole.where(F.col("kept") & (F.col("dt") == LAST_DAY))) != []
