@@ -17,8 +17,3 @@ def host_as_written(url: Column | str) -> Column:
 def without_scheme(url: Column | str) -> Column:
     """What follows the first ``://``, or the whole URL if there is none."""
     return F.regexp_replace(url, r"(?s)\A.*?://", "")
-
-
-def is_within(hostname: Column, domain: Column) -> Column:
-    """Whether the host is the domain or one of its subdomains."""
-    return (hostname == domain) | hostname.endswith(F.concat(F.lit("."), domain))

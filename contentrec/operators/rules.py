@@ -1,36 +1,46 @@
 """Matching documents against rule tables by domain, URL prefix, section and breadcrumbs.
 
 Rules nest, so a plain join would multiply documents and need a shuffle to pick the best match again.
-Instead the rules are gathered into short lists per site, a document is joined to the lists that could
-concern it, and the best match is chosen inside the row. While the rules are small enough to
+Instead the rules are gathered on shelves, one per site or host, a document is joined to the few shelves that
+could concern it, and the best match is chosen inside the row. While a rule table is small enough to
 broadcast, the documents are never shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.functions.fields import strip
 from contentrec.functions.lists import joined, let, or_empty
-from contentrec.functions.urls import is_within, without_scheme
+from contentrec.functions.urls import without_scheme
 from contentrec.sources.config import rules
-from contentrec.sources.tables import broadcast_if_small
+from contentrec.sources.tables import broadcast_if_small, fits_broadcast
 
 
 def _with_best_rule(
     documents: DataFrame,
     rule_table: DataFrame,
-    shelf: Column,
-    shelves_to_search: Sequence[Column],
+    level: Column,
+    shelf: Callable[[Column, Column], Column],
+    keys: tuple[str, Column],
     quality: Callable[[Column], Column],
     result: str,
 ) -> DataFrame:
-    """Add the rule of the highest ``quality``, which is null for a rule that does not match."""
-    shelved = rule_table.groupBy(shelf.alias("shelf")).agg(F.collect_list(F.struct("*")).alias("shelved"))
-    shelved, found = broadcast_if_small(shelved), documents.withColumn("candidates", F.array())
-    for wanted in shelves_to_search:
-        found = found.withColumn("shelf", wanted).join(shelved, "shelf", "left")
+    """Add the rule of the highest ``quality``, which is null for a rule that does not match.
+
+    ``keys`` are a rule's and a document's. A rule lies on ``shelf(key, level)``, and a document looks at its own
+    shelf of every level that has rules. Low levels have few, much visited shelves, so each is sized by itself.
+    """
+    sizes = dict(rule_table.groupBy(level).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect())
+    shelves = rule_table.groupBy(level.alias("level"), shelf(F.col(keys[0]), level).alias("shelf"))
+    shelves, found = shelves.agg(F.collect_list(F.struct("*")).alias("shelved")), documents
+    found = found.withColumn("candidates", F.array().cast(shelves.schema["shelved"].dataType))
+    for number, size in sorted(sizes.items()):
+        # One small table serves all levels with a single broadcast.
+        table = shelves if fits_broadcast(sum(sizes.values())) else shelves.where(F.col("level") == number)
+        table = F.broadcast(table.drop("level")) if fits_broadcast(size) else table.drop("level")
+        found = found.withColumn("shelf", shelf(keys[1], F.lit(number))).join(table, "shelf", "left")
         found = found.withColumn("candidates", F.concat("candidates", or_empty("shelved"))).drop("shelved")
     matching = F.filter("candidates", lambda rule: quality(rule).isNotNull())
     best = F.array_max(F.transform(matching, lambda rule: F.struct(quality(rule), rule.alias("rule"))))
@@ -41,17 +51,15 @@ def _with_site_rule(
     documents: DataFrame, rule_table: DataFrame, result: str, fit: Callable[[Column], Column] = lambda _: F.lit(1)
 ) -> DataFrame:
     """Among the rules of the host's domains whose ``fit`` is positive, the best fit, then the longest site."""
-    hostname = F.col("hostname")
 
     def quality(rule: Column) -> Column:
-        matches = (fit(rule) > 0) & is_within(hostname, rule["site"])
-        return F.when(matches, F.struct(fit(rule), F.length(rule["site"])))
+        return F.when(fit(rule) > 0, F.struct(fit(rule), F.length(rule["site"])))
 
-    # A site is shelved under its last two labels, or under its only one.
-    shelves = [F.substring_index(hostname, ".", -labels) for labels in (2, 1)]
-    documents = documents.withColumn("hostname", F.lower("host"))
-    shelf = F.substring_index("site", ".", -2)
-    return _with_best_rule(documents, rule_table, shelf, shelves, quality, result).drop("hostname")
+    def last_labels(name: Column, count: Column) -> Column:
+        return F.call_function("substring_index", name, F.lit("."), -count)
+
+    labels = F.size(F.split("site", r"\."))
+    return _with_best_rule(documents, rule_table, labels, last_labels, ("site", F.lower("host")), quality, result)
 
 
 def _with_prefix_rule(
@@ -65,11 +73,14 @@ def _with_prefix_rule(
     def quality(rule: Column) -> Column:
         return F.when(F.col("address").startswith(rule["prefix"]), F.length(rule["prefix"]))
 
-    # A prefix is shelved under its host, or under its first character if it ends within the host.
-    shelf = F.coalesce(through_host("prefix"), F.substring("prefix", 1, 1))
-    shelves = [through_host("address"), F.substring("address", 1, 1)]
-    documents = documents.withColumn("address", address)
-    return _with_best_rule(documents, rule_table, shelf, shelves, quality, result).drop("address")
+    def shelf(text: Column, length: Column) -> Column:
+        return F.when(length == 0, through_host(text)).otherwise(F.left(text, length))
+
+    # A prefix is shelved under its host. One that ends within the host is cut to a power of two instead.
+    cut = F.pow(2, F.length(F.bin(F.length("prefix"))) - 1).cast("int")
+    length = F.when(through_host("prefix").isNull(), cut).otherwise(0)
+    documents, keys = documents.withColumn("address", address), ("prefix", F.col("address"))
+    return _with_best_rule(documents, rule_table, length, shelf, keys, quality, result).drop("address")
 
 
 def attach_source(documents: DataFrame, config: DataFrame) -> DataFrame:
