@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from contentrec.operators.terms import with_terms
 from contentrec.session import side_by_side
 from contentrec.sources import files
 from contentrec.sources.config import audit_rules, read_config, stop_words
-from contentrec.sources.feeds import CRAWL, accepted, decode_crawl
+from contentrec.sources.feeds import CRAWL, Decoder, accepted, decode_crawl, json_payload
 from contentrec.sources.keyed import KeyedTable, document_store, read_documents, url_ledger
 from contentrec.sources.scratch import materialize
 from contentrec.sources.tables import spread
@@ -53,8 +54,10 @@ def _write_quarantine(version: Version, decoded: DataFrame) -> None:
     version.write("reject_counts", quarantine.groupBy("reject_reason").agg(F.count("*").alias("record_count")))
 
 
-def _usable_records(spark: SparkSession, crawl: str) -> DataFrame:
-    return accepted(decode_crawl(CRAWL.read_to_parse(spark, crawl)))
+def _usable_pages(spark: SparkSession, ledger: str, decoder: Decoder, *crawls: str) -> DataFrame:
+    """One keyed document for each URL with a usable record."""
+    records = reduce(DataFrame.unionByName, (CRAWL.read_to_parse(spark, crawl) for crawl in crawls))
+    return to_documents(accepted(decode_crawl(records, decoder)), url_ledger(spark, ledger).rows_for(records))
 
 
 def create_store(spark: SparkSession, documents: str, known_urls: str, store: str, ledger: str) -> None:
@@ -73,63 +76,70 @@ def load_rules(spark: SparkSession, config: str, output: str) -> Version:
     return version
 
 
-def decode_records(spark: SparkSession, crawl: str, output: str) -> Version:
+def decode_records(spark: SparkSession, crawl: str, output: str, decoder: Decoder = json_payload) -> Version:
     """Decode a crawl: publish its distinct ``records``, and the unusable ones as ``quarantine``."""
-    decoded = decode_crawl(CRAWL.read(spark, crawl).distinct()).drop("paragraphs")
+    decoded = decode_crawl(CRAWL.read(spark, crawl).distinct(), decoder).drop("paragraphs")
     decoded = decoded.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
     with publishing(spark, output) as version:
         _write_quarantine(version, version.write("records", decoded))
     return version
 
 
-def filter_changed(spark: SparkSession, crawl: str, ledger: str, output: str) -> Version:
+def filter_changed(
+    spark: SparkSession, crawl: str, ledger: str, output: str, decoder: Decoder = json_payload
+) -> Version:
     """Publish a crawl's new and changed pages as ``records``, and the ``hashes`` to store for them."""
-    changed = only_changed(to_documents(_usable_records(spark, crawl), url_ledger(spark, ledger).read()))
+    changed = only_changed(_usable_pages(spark, ledger, decoder, crawl))
     with publishing(spark, output) as version:
         version.write("hashes", version.write("records", changed).select("url", "doc_id", "content_hash"))
     return version
 
 
-def assign_keys(spark: SparkSession, crawl: str, ledger: str) -> DataFrame:
+def assign_keys(spark: SparkSession, crawl: str, ledger: str, decoder: Decoder = json_payload) -> DataFrame:
     """Give every crawled URL its store key, adding the new ones to the ledger without a hash."""
-    key_map = url_ledger(spark, ledger)
-    keys = materialize(map_keys(_usable_records(spark, crawl), key_map.read()))
+    key_map, records = url_ledger(spark, ledger), CRAWL.read_to_parse(spark, crawl)
+    keys = materialize(map_keys(accepted(decode_crawl(records, decoder)), key_map.rows_for(records)))
     key_map.upsert(keys.where("is_new").drop("is_new"))
     return keys
 
 
 def convert_crawl(
-    spark: SparkSession, crawl: str, ledger: str, output: str, increment: str | None = None, lang: str | None = None
+    spark: SparkSession,
+    crawl: str,
+    ledger: str,
+    output: str,
+    increment: str | None = None,
+    lang: str | None = None,
+    decoder: Decoder = json_payload,
 ) -> Version:
     """Publish a crawl and an optional increment as ``documents``, one per URL, of one language or all."""
-    records = _usable_records(spark, crawl)
-    if increment:
-        records = records.unionByName(_usable_records(spark, increment))
-    documents = to_documents(records, url_ledger(spark, ledger).read()).drop("status")
+    documents = _usable_pages(spark, ledger, decoder, *filter(None, (crawl, increment))).drop("status")
     return publish(output, "documents", documents.where(F.col("lang") == lang) if lang else documents)
 
 
-def upsert_crawl(spark: SparkSession, crawl: str, store: str, ledger: str) -> DataFrame:
+def upsert_crawl(
+    spark: SparkSession, crawl: str, store: str, ledger: str, decoder: Decoder = json_payload
+) -> DataFrame:
     """Merge a crawl's pages into the store as they are. Returns the written ones with their ``outcome``."""
     table = document_store(spark, store)
-    updates = to_documents(_usable_records(spark, crawl), url_ledger(spark, ledger).read())
-    return table.upsert(winning_updates(updates.drop("status", "content_hash"), table.read()))
+    updates = materialize(_usable_pages(spark, ledger, decoder, crawl).drop("status", "content_hash"))
+    return table.upsert(winning_updates(updates, table.rows_for(updates)))
 
 
 def sort_pages(
-    records: DataFrame, ledger: KeyedTable, enricher: Enricher, output: str, *, keep_unchanged: bool = False, **tag
+    decoded: DataFrame, known: DataFrame, enricher: Enricher, output: str, *, keep_unchanged: bool = False, **tag
 ) -> DataFrame:
-    """Publish a crawl's quarantine and its ``pages``, each with its status against the ledger.
+    """Publish the quarantine and the ``pages`` of decoded records, each page with its status against ``known``,
+    the ledger's rows for them.
 
     Pages that were published under the same ``tag`` are used again, since a stopped run may have
     updated the ledger after comparing with it. Unchanged pages lose their body unless it is to be kept.
     """
-    spark, last = ledger.spark, latest(ledger.spark, output)
+    spark, last = decoded.sparkSession, latest(decoded.sparkSession, output)
     if tag and last and last.notes == tag:
         return last.read("pages")
 
-    decoded = decode_crawl(records)
-    pages = to_documents(accepted(decoded), ledger.read())
+    pages = to_documents(accepted(decoded), known)
     if not keep_unchanged:
         pages = pages.withColumn("body", F.when(F.col("status") != "unchanged", F.col("body")))
     with publishing(spark, output, **tag) as version:
@@ -144,7 +154,10 @@ def sort_pages(
 def _store_pages(pages: DataFrame, store: KeyedTable, ledger: KeyedTable, enricher: Enricher) -> DataFrame:
     """Write the store, then the ledger. A stop between the two repeats work but loses nothing."""
     changed = only_changed(pages)
-    written = store.upsert(winning_updates(enricher.enrich(changed.drop("status", "content_hash")), store.read()))
+    enriched, stored = side_by_side(
+        store.spark, lambda: enricher.enrich(changed.drop("status", "content_hash")), lambda: store.rows_for(changed)
+    )
+    written = store.upsert(winning_updates(enriched, stored))
     ledger.upsert(changed.select("url", "doc_id", "content_hash"))
     return written
 
@@ -158,17 +171,17 @@ def ingest_crawl(
     models: str,
     output: str,
     handlers: Sequence[str] = INGEST_HANDLERS,
-    require_marker: bool = True,
+    decoder: Decoder = json_payload,
 ) -> DataFrame:
     """Attribute and categorise a crawl's new and changed pages, and merge them into store and ledger.
 
-    A crawl folder without a success marker is refused unless ``require_marker`` is off. Unusable
-    records are quarantined and counted in ``output``. Returns the written documents with their ``outcome``.
+    A crawl folder without a success marker is refused. Unusable records are quarantined and counted in
+    ``output``. Returns the written documents with their ``outcome``.
     """
-    if require_marker:
-        files.completion_tag(spark, crawl)
+    files.completion_tag(spark, crawl)
     enricher, hashes = Enricher(spark, config, models, handlers), url_ledger(spark, ledger)
-    pages = sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, output)
+    records = CRAWL.read_to_parse(spark, crawl)
+    pages = sort_pages(decode_crawl(records, decoder), hashes.rows_for(records), enricher, output)
     return _store_pages(pages, document_store(spark, store), hashes, enricher)
 
 
@@ -182,6 +195,7 @@ def ingest_delivery(
     models: str,
     output: str,
     handlers: Sequence[str] = INGEST_HANDLERS,
+    decoder: Decoder = json_payload,
 ) -> Version:
     """Ingest the delivery in ``deliveries/yyyy-MM-dd``, unless it has been ingested as it now stands.
 
@@ -195,7 +209,8 @@ def ingest_delivery(
         return receipt
 
     enricher, hashes = Enricher(spark, config, models, handlers), url_ledger(spark, ledger)
-    pages = sort_pages(CRAWL.read_to_parse(spark, crawl), hashes, enricher, pages_output, **tag)
+    records = CRAWL.read_to_parse(spark, crawl)
+    pages = sort_pages(decode_crawl(records, decoder), hashes.rows_for(records), enricher, pages_output, **tag)
     written = _store_pages(pages, document_store(spark, store), hashes, enricher)
 
     outcomes = pages.join(written.select("url", "outcome"), "url", "left")

@@ -17,7 +17,7 @@ from contentrec.sources import schemas
 from contentrec.sources.feeds import CRAWL, PARTNER
 from contentrec.sources.keyed import KeyedTable, read_documents
 from contentrec.sources.samples import parse_samples, read_sample_lines
-from contentrec.sources.tables import read_table
+from contentrec.sources.tables import read_input
 from contentrec.sources.versions import Version, publishing
 
 FEED_LIMIT_MINUTES = 30
@@ -26,7 +26,7 @@ HOST_LIMIT_MINUTES = 180
 
 def report_crawl(spark: SparkSession, requests: str, crawl: str, output: str, day: date | None = None) -> Version:
     """Publish the daily ``report`` of URLs in and records out per host. Given a ``day``, replaces only it."""
-    traffic = checks.crawler_traffic(read_table(spark, requests, schemas.CRAWL_REQUESTS), CRAWL.read(spark, crawl))
+    traffic = checks.crawler_traffic(read_input(spark, requests, schemas.CRAWL_REQUESTS), CRAWL.read(spark, crawl))
     if day:
         traffic = traffic.where(is_on_days("at", day, day))
     with publishing(spark, output) as version:
@@ -57,7 +57,7 @@ def monitor_freshness(
         PARTNER.read(spark, partner).select(F.lit("partner"), "arrived_at"),
         CRAWL.read(spark, crawl).select(F.explode(F.array(F.lit("crawl"), host_dataset())), "arrived_at"),
     ]
-    requested = read_table(spark, requests, schemas.CRAWL_REQUESTS).where(host_as_written("url") != "")
+    requested = read_input(spark, requests, schemas.CRAWL_REQUESTS).where(host_as_written("url") != "")
     limits = [
         spark.range(1).select(F.explode(F.lit(["store", "partner", "crawl"])), F.lit(feed_limit_minutes)),
         requested.select(host_dataset(), F.lit(host_limit_minutes)).distinct(),

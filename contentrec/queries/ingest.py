@@ -66,7 +66,6 @@ def ingest_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
         data.working_ledger().location,
         *data.paths("config_lines", "model_weights"),
         data.output("ingest"),
-        require_marker=False,
     )
     return _with_outcome(store.read(), written).select(
         *("doc_id", "outcome", "url", "title", "updated_at", "source_name", "source_rank"),

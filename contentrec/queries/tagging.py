@@ -152,10 +152,11 @@ def train_tag_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tag_with_trained_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The partner feed tagged by models that were first trained on the editors' labels in the store."""
     data = Snapshot(spark, sf_dir)
-    store, categories, tags = data.path("doc_store"), data.output("category-model"), data.output("tag-model")
+    store, config = data.paths("doc_store", "config_lines")
+    categories, tags = data.output("category-model"), data.output("tag-model")
     side_by_side(
         spark,
-        lambda: tagging.train_category_model(spark, store, categories, TRAINING_CUTOFF),
-        lambda: tagging.train_tag_model(spark, store, tags, TRAINING_CUTOFF),
+        lambda: tagging.train_category_model(spark, store, categories, TRAINING_CUTOFF, config),
+        lambda: tagging.train_tag_model(spark, store, tags, TRAINING_CUTOFF, config),
     )
     return _tag_batch(data, PARTNER, categories, tags)

@@ -4,22 +4,36 @@ Neither parser loses a row. One that cannot be used gets a ``reject_reason`` ins
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from contentrec.functions.fields import ASCII_WHITE_SPACE, tab_fields
 from contentrec.functions.lists import joined, or_empty, unpack
 from contentrec.functions.text import strip_html
 from contentrec.functions.times import from_epoch_seconds
 from contentrec.sources import files, schemas
-from contentrec.sources.tables import read_table, spread
+from contentrec.sources.lines import read_lines
+from contentrec.sources.tables import empty_table, spread
+
+# Turns the bytes of a payload into a ``schemas.CRAWL_PAYLOAD`` struct, or into null if it cannot.
+Decoder = Callable[[Column], Column]
 
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def payload_bytes(payload: Column) -> Column:
+    """The bytes of a payload; null unless it is strict base64."""
+    is_base64 = (F.octet_length(payload) % 4 == 0) & payload.rlike(_BASE64)
+    return F.when(is_base64, F.try_to_binary(payload, F.lit("base64")))
+
+
 def json_payload(content: Column) -> Column:
     """The payload struct in the bytes of a UTF-8 JSON object; null if they hold anything else."""
     # from_json returns what it could read of a cut-off object and ignores text after a whole one.
@@ -29,17 +43,34 @@ def json_payload(content: Column) -> Column:
     return F.get(F.filter(F.array(parsed), lambda value: value["whole"]), 0)["page"]
 
 
-def decode_crawl(records: DataFrame, decoder: Callable[[Column], Column] = json_payload) -> DataFrame:
-    """Crawl records with their payload's fields, its ``content_hash`` and a ``reject_reason``.
+def python_decoder(parse: Callable[[bytes], dict]) -> Decoder:
+    """A decoder for a format that only Python code can read. A payload on which ``parse`` fails gives null."""
 
-    ``decoder`` turns the payload's bytes into a ``schemas.CRAWL_PAYLOAD`` struct, or null on failure.
-    """
+    def decode(content: Column) -> Column:
+        schema = StructType.fromDDL(schemas.CRAWL_PAYLOAD)
+        page_type = to_arrow_type(schema)
+
+        def page(payload: bytes | None) -> pa.Scalar:
+            try:
+                return pa.scalar(None if payload is None else parse(payload), page_type)
+            except Exception:
+                return pa.scalar(None, page_type)
+
+        @F.arrow_udf(schema)
+        def pages(payloads: pa.Array) -> pa.Array:
+            return pa.array(map(page, payloads.to_pylist()), page_type)
+
+        return pages(content)
+
+    return decode
+
+
+def decode_crawl(records: DataFrame, decoder: Decoder = json_payload) -> DataFrame:
+    """Crawl records with their payload's fields, its ``content_hash`` and a ``reject_reason``."""
     payload, page = F.col("payload"), F.col("page")
-    is_base64 = (F.octet_length(payload) % 4 == 0) & payload.rlike(_BASE64)
-    content = F.when(is_base64, F.try_to_binary(payload, F.lit("base64")))
     paragraphs = F.array_compact(or_empty(page["paragraphs"]))
     is_empty = page["title"].isNull() | (page["title"] == "") | (F.size(paragraphs) == 0)
-    decoded = records.select("*", unpack(F.struct(decoder(content).alias("page")))).select(
+    decoded = records.select("*", unpack(F.struct(decoder(payload_bytes(payload)).alias("page")))).select(
         *records.columns,
         F.when(page.isNull(), "decode_failed").when(is_empty, "empty_input").alias("reject_reason"),
         F.md5(payload).alias("content_hash"),
@@ -66,25 +97,26 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("reject_reason")).drop("reject_reason")
 
 
-def _as_articles(parsed: DataFrame, source_id: str, article_id: str, text: Column) -> DataFrame:
+def _as_articles(parsed: DataFrame, source_id: str, url: Column, article_id: str, text: Column) -> DataFrame:
     return parsed.select(
         F.col(source_id).alias("source_id"),
         "arrived_at",
         "reject_reason",
+        url.cast("string").alias("url"),
         F.col(article_id).alias("article_id"),
         "title",
         F.when(F.isnull("reject_reason"), text).alias("input_text"),
     )
 
 
-def _crawl_articles(records: DataFrame) -> DataFrame:
+def _crawl_articles(records: DataFrame, decoder: Decoder = json_payload) -> DataFrame:
     text = F.concat_ws("\t", "title", joined("paragraphs", " "))
-    return _as_articles(decode_crawl(records), "record_id", "global_id", text)
+    return _as_articles(decode_crawl(records, decoder), "record_id", F.col("url"), "global_id", text)
 
 
 def _partner_articles(lines: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", "title", strip_html("html"))
-    return _as_articles(parse_partner_lines(lines), "line_id", "article_id", text)
+    return _as_articles(parse_partner_lines(lines), "line_id", F.lit(None), "article_id", text)
 
 
 def _crawl_records(lines: DataFrame) -> DataFrame:
@@ -99,26 +131,10 @@ def _crawl_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_lines(text: DataFrame) -> DataFrame:
-    """Lines of text files, timed by their file and identified by their file and content.
-
-    The id is the same in every run, and a line repeated within a file counts as delivered twice.
-    """
-    return text.select(
-        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("raw_line"),
-    )
-
-
-def _sequence_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The text pairs of SequenceFiles as lines, timed by their delivery. Spark reads these only as an RDD."""
-    pairs = spark.createDataFrame(spark.sparkContext.sequenceFile(location), "key string, value string")
-    return pairs.select(
-        F.xxhash64(F.lit(location), "key", "value").alias("line_id"),
-        F.timestamp_millis(F.lit(files.modified_millis(spark, location))).alias("arrived_at"),
-        F.concat_ws("\t", "key", "value").alias("raw_line"),
-    )
+def _feed_lines(lines: DataFrame) -> DataFrame:
+    """Lines timed by their file. Ids rise through a file from a start that its path gives, the same in every run."""
+    line_id = F.shiftrightunsigned(F.xxhash64("path"), 2) + F.col("line_no")
+    return lines.select(line_id.alias("line_id"), F.col("modified_at").alias("arrived_at"), "raw_line")
 
 
 @dataclass(frozen=True)
@@ -126,7 +142,7 @@ class Feed:
     """How one feed is laid out.
 
     ``articles`` turns its rows into what the classifiers see: ``source_id``, ``arrived_at``,
-    ``reject_reason``, ``article_id``, ``title`` and ``input_text``.
+    ``reject_reason``, ``url``, ``article_id``, ``title`` and ``input_text``.
     """
 
     name: str
@@ -135,21 +151,23 @@ class Feed:
     from_lines: Callable[[DataFrame], DataFrame]
     articles: Callable[[DataFrame], DataFrame]
 
-    def read(self, spark: SparkSession, location: str) -> DataFrame:
-        """The feed's rows from Parquet files, text files or SequenceFiles."""
-        match files.file_format(spark, location):
-            case "parquet":
-                return read_table(spark, location, self.schema)
-            case "sequence":
-                return self.from_lines(_sequence_lines(spark, location))
-            case _:
-                return self.from_lines(feed_lines(spark.read.text(location, recursiveFileLookup=True)))
-
-    def read_to_parse(self, spark: SparkSession, location: str) -> DataFrame:
+    def read(self, spark: SparkSession, *locations: str) -> DataFrame:
+        """The feed's rows from the Parquet files, text files or SequenceFiles at or below the locations."""
+        if not locations:
+            return empty_table(spark, self.schema)
+        if files.file_format(spark, *locations) == "parquet":
+            return spark.read.schema(self.schema).parquet(*map(files.as_glob, locations), recursiveFileLookup=True)
+        return self.from_lines(_feed_lines(read_lines(spark, *locations)))
+
+    def read_to_parse(self, spark: SparkSession, *locations: str) -> DataFrame:
         """The same rows, spread over all cores."""
-        return spread(self.read(spark, location))
+        return spread(self.read(spark, *locations))
 
 
 CRAWL = Feed("crawl", schemas.CRAWL_RECORDS, "record_id", _crawl_records, _crawl_articles)
 PARTNER = Feed("partner", schemas.PARTNER_ARTICLES, "line_id", lambda lines: lines, _partner_articles)
-FEEDS = {feed.name: feed for feed in (CRAWL, PARTNER)}
+
+
+def named_feed(name: str, decoder: Decoder = json_payload) -> Feed:
+    """The ``crawl`` feed, with the decoder for its payloads, or the ``partner`` feed."""
+    return {"crawl": replace(CRAWL, articles=partial(_crawl_articles, decoder=decoder)), "partner": PARTNER}[name]

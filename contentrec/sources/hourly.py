@@ -30,45 +30,62 @@ def mark_finished(spark: SparkSession, root: str, hour: str) -> None:
     files.create_text(spark, f"{root}/hour={hour}/{files.SUCCESS_MARKER}")
 
 
+@dataclass(frozen=True)
+class HourRange:
+    """Each hour's status: ``missing`` without a folder, ``incomplete`` without a marker, and otherwise ``read``."""
+
+    root: str
+    statuses: dict[str, str]
+
+    @classmethod
+    def survey(cls, spark: SparkSession, root: str, start: datetime, end: datetime) -> "HourRange":
+        """Look at the hours from ``start`` up to, not including, ``end``, and at no other folder."""
+
+        def status(hour: str) -> str:
+            if files.exists(spark, f"{root}/hour={hour}/{files.SUCCESS_MARKER}"):
+                return "read"
+            return "incomplete" if files.exists(spark, f"{root}/hour={hour}") else "missing"
+
+        first = as_utc(start)
+        hours = [(first + step * HOUR).strftime(_HOUR_FORMAT) for step in range((as_utc(end) - first) // HOUR)]
+        return cls(root, {hour: status(hour) for hour in hours})
+
+    def finished_folders(self) -> list[str]:
+        """The folders that may be read."""
+        return [f"{self.root}/hour={hour}" for hour, status in self.statuses.items() if status == "read"]
+
+    def gaps(self) -> list[str]:
+        """What is wrong with each of the other hours."""
+        return [f"{hour} is {status}" for hour, status in self.statuses.items() if status != "read"]
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """``(hour, hour_start, status)`` for every hour."""
+        starts = [datetime.strptime(hour, _HOUR_FORMAT).replace(tzinfo=UTC) for hour in self.statuses]
+        listed = pa.table({"hour": list(self.statuses), "hour_start": starts, "status": list(self.statuses.values())})
+        return spark.createDataFrame(listed, "hour string, hour_start timestamp, status string")
+
+
 @dataclass(frozen=True)
 class HourlyScan:
     """The rows of the finished hours of a range, and the status of each of its hours."""
 
     rows: DataFrame
-    statuses: dict[str, str]
+    hours: HourRange
 
     def summary(self, **counts: Column) -> DataFrame:
         """One row per hour with its ``status`` and the named aggregates, which are 0 for hours not read."""
-        starts = [datetime.strptime(hour, _HOUR_FORMAT).replace(tzinfo=UTC) for hour in self.statuses]
-        listed = pa.table({"hour": list(self.statuses), "hour_start": starts, "status": list(self.statuses.values())})
-        hours = self.rows.sparkSession.createDataFrame(listed, "hour string, hour_start timestamp, status string")
         totals = self.rows.groupBy("hour").agg(*(count.alias(name) for name, count in counts.items()))
-        return hours.join(totals, "hour", "left").fillna(0).drop("hour")
+        return self.hours.report(self.rows.sparkSession).join(totals, "hour", "left").fillna(0).drop("hour")
 
 
 def scan_hours(
     spark: SparkSession, root: str, schema: str, start: datetime, end: datetime, *, strict: bool = False
 ) -> HourlyScan:
-    """Read the hours from ``start`` up to, not including, ``end`` as one table.
-
-    An hour is ``missing`` without a folder, ``incomplete`` without a marker, and otherwise ``read``.
-    With ``strict`` the first two are an error.
-    """
-
-    def status(hour: str) -> str:
-        if files.exists(spark, f"{root}/hour={hour}/{files.SUCCESS_MARKER}"):
-            return "read"
-        return "incomplete" if files.exists(spark, f"{root}/hour={hour}") else "missing"
-
-    first = as_utc(start)
-    hours = [(first + step * HOUR).strftime(_HOUR_FORMAT) for step in range((as_utc(end) - first) // HOUR)]
-    statuses = {hour: status(hour) for hour in hours}
-    gaps = [f"{hour} is {state}" for hour, state in statuses.items() if state != "read"]
-    if strict and gaps:
-        raise files.IncompleteInput(f"in {root}: {', '.join(gaps)}")
-
-    folders = [f"{root}/hour={hour}" for hour, state in statuses.items() if state == "read"]
-    with_hour = f"{schema}, hour string"
+    """Read the finished hours of a range of Parquet folders as one table. With ``strict`` any other is an error."""
+    hours = HourRange.survey(spark, root, start, end)
+    if strict and hours.gaps():
+        raise files.IncompleteInput(f"in {root}: {', '.join(hours.gaps())}")
+    folders, with_hour = hours.finished_folders(), f"{schema}, hour string"
     if not folders:
-        return HourlyScan(empty_table(spark, with_hour), statuses)
-    return HourlyScan(spark.read.schema(with_hour).option("basePath", root).parquet(*folders), statuses)
+        return HourlyScan(empty_table(spark, with_hour), hours)
+    return HourlyScan(spark.read.schema(with_hour).option("basePath", root).parquet(*folders), hours)

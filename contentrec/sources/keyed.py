@@ -1,22 +1,28 @@
 """Tables with one row per key that jobs update in small steps: the document store and the ledger."""
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.sources import files, schemas
-from contentrec.sources.tables import empty_table, read_table
-from contentrec.sources.versions import latest, publishing, version_names
+from contentrec.sources.scratch import lookup_table
+from contentrec.sources.tables import empty_table
+from contentrec.sources.versions import Version, latest, publishing, version_names
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table plus the changes published since, of which the newest wins for each key.
 
-    An update writes only the changed rows, so its cost does not grow with the table. Once there are
-    more than ``max_changes`` sets of changes they are folded into a new full table.
+    An update writes only the changed rows, so its cost does not grow with the table. Beyond ``max_changes``
+    sets of changes, the newest sets are merged with each other. Only once the changes exceed both
+    ``min_fold_bytes`` and ``fold_share`` of the table are they folded into it, and that rewrites just the files
+    that hold a changed key. Folded files are sorted by key, so keys of one period come to share few files.
     """
 
     spark: SparkSession
@@ -24,17 +30,25 @@ class KeyedTable:
     schema: str
     key: tuple[str, ...]
     max_changes: int = 16
+    fold_share: float = 0.1
+    min_fold_bytes: int = 64 * 2**20
 
     def start_from(self, table: str) -> "KeyedTable":
         """Take a plain Parquet table, which is neither copied nor changed, as the first content."""
-        if self._parts():
+        if any(self._parts()):
             raise FileExistsError(f"{self.location} already holds a table")
-        with publishing(self.spark, self.location, parts=[table]):
-            return self
+        with publishing(self.spark, self.location) as version:
+            self._set_table(version, [table], files.total_size(self.spark, table))
+        return self
 
     def read(self) -> DataFrame:
         """The current rows. They stay the same when the table is updated afterwards."""
-        return self._merged(self._parts())
+        return self._merged(*self._parts())
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. While those are few, no other row is shuffled."""
+        keys = lookup_table(wanted.select(*self.key).distinct())
+        return self._merged(*self._parts(), narrow=lambda rows: rows.join(keys, list(self.key), "left_semi"))
 
     def notes(self) -> dict:
         """What the last update recorded about itself."""
@@ -43,34 +57,73 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows, one per key, all or none. Returns them as written, extra columns too."""
-        parts = self._parts()
-        if parts == [self.location]:
+        if self._is_plain():
             raise ValueError(f"{self.location} is a plain table; start a keyed table from it elsewhere")
-        with publishing(self.spark, self.location, **notes) as version:
-            changes = version.write("changes", rows.sortWithinPartitions(*self.key))
-            parts.append(version.path("changes"))
-            if len(parts) > 1 + self.max_changes:
-                version.write("table", self._merged(parts), sort_by=self.key)
-                parts = [version.path("table")]
-            version.notes["parts"] = parts
-        return changes
-
-    def _parts(self) -> list[str]:
-        if any(version_names(self.spark, self.location)):
-            return self.notes().get("parts", [])
-        return [self.location] if files.has_content(self.spark, self.location) else []
-
-    def _merged(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        table, *changes = (read_table(self.spark, part, self.schema) for part in parts)
+        last = self.notes()
+        with publishing(self.spark, self.location, table=last.get("table"), **notes) as version:
+            written = version.write("changes", rows.sortWithinPartitions(*self.key))
+            changes = version.notes["changes"] = last.get("changes", []) + [self._measured(version, "changes")]
+            table_bytes = (last.get("table") or {}).get("bytes", 0)
+            if sum(size for _, size in changes) > max(self.min_fold_bytes, self.fold_share * table_bytes):
+                self._fold(version, [path for path, _ in changes], table_bytes)
+            elif len(changes) > self.max_changes:
+                self._merge_newest(version, changes)
+        return written
+
+    def _measured(self, version: Version, name: str) -> tuple[str, int]:
+        return version.path(name), files.total_size(self.spark, version.path(name))
+
+    def _set_table(self, version: Version, paths: list[str], size: int) -> None:
+        """The list of files is kept apart, since every later marker refers to it."""
+        files.create_text(self.spark, version.path("files.json"), json.dumps(paths))
+        version.notes |= {"table": {"files": version.path("files.json"), "bytes": size}, "changes": []}
+
+    def _merge_newest(self, version: Version, changes: list) -> None:
+        """Merge the newest sets up to one that outweighs them, so that a row is merged only a few times."""
+        merging = [changes.pop(-2), changes.pop()]
+        while changes and changes[-1][1] <= sum(size for _, size in merging):
+            merging.insert(0, changes.pop())
+        version.write("merged", self._merged([], [path for path, _ in merging]).sortWithinPartitions(*self.key))
+        changes.append(self._measured(version, "merged"))
+
+    def _fold(self, version: Version, changes: list[str], table_bytes: int) -> None:
+        table, touched, untouched = self._parts()[0], [], []
+        if table:
+            changed = lookup_table(self._scan(changes).select(*self.key, F.lit(1).alias("changed")).distinct())
+            keys = self._scan(table).select(*self.key, "_metadata.file_path").join(changed, list(self.key), "left")
+            for path, changed_rows in keys.groupBy("file_path").agg(F.count("changed")).collect():
+                (touched if changed_rows else untouched).append(unquote(path))
+        version.write("folded", self._merged(touched, changes), sort_by=self.key)
+        folded, size = self._measured(version, "folded")
+        replaced = sum(files.size(self.spark, path) for path in touched)
+        self._set_table(version, [*sorted(untouched), folded], table_bytes - replaced + size)
+
+    def _is_plain(self) -> bool:
+        return not any(version_names(self.spark, self.location)) and files.has_content(self.spark, self.location)
+
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The paths of the table, and those of the sets of changes from oldest to newest."""
+        if self._is_plain():
+            return [self.location], []
+        notes = self.notes()
+        table = json.loads(files.read_text(self.spark, notes["table"]["files"])) if notes.get("table") else []
+        return table, [path for path, _ in notes.get("changes", [])]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(files.as_glob, paths))
+
+    def _merged(
+        self, table: list[str], changes: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        base = narrow(self._scan(table)) if table else empty_table(self.spark, self.schema)
         if not changes:
-            return table
-        numbered = (rows.withColumn("change_no", F.lit(number)) for number, rows in enumerate(changes))
+            return base
+        sets = [narrow(self._scan([path])) for path in changes]
+        numbered = (rows.withColumn("change_no", F.lit(number)) for number, rows in enumerate(sets))
         stacked = reduce(DataFrame.unionByName, numbered)
-        newest = stacked.groupBy(*self.key).agg(F.max_by(F.struct(*table.columns), "change_no").alias("row"))
-        untouched = table.join(stacked.select(*self.key), list(self.key), "left_anti")
-        return (changes[0] if len(changes) == 1 else newest.select("row.*")).unionByName(untouched)
+        newest = stacked.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "change_no").alias("row"))
+        untouched = base.join(stacked.select(*self.key), list(self.key), "left_anti")
+        return (sets[0] if len(sets) == 1 else newest.select("row.*")).unionByName(untouched)
 
 
 def document_store(spark: SparkSession, location: str) -> KeyedTable:

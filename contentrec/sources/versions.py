@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contentrec.sources import files
-from contentrec.sources.tables import read_table
+from contentrec.sources.tables import empty_table, read_table
 
 DONE_MARKER = "_DONE"
 _VERSION_GLOB = "v" + "[0-9]" * 8
@@ -120,6 +120,13 @@ def read_together(versions: Sequence[Version], name: str) -> DataFrame:
     return versions[0].spark.read.schema(schema).parquet(*(version.path(name) for version in versions))
 
 
+def read_appended(spark: SparkSession, location: str, name: str, schema: str) -> DataFrame:
+    """The same table of all finished versions, without opening their markers."""
+    folders = files.folders_holding(spark, location, _VERSION_GLOB, DONE_MARKER)
+    tables = [f"{folder}/{name}" for folder in folders]
+    return spark.read.schema(schema).parquet(*tables) if tables else empty_table(spark, schema)
+
+
 def read_days(
     spark: SparkSession, location: str, name: str, days: Iterable[date] | None = None, *, day_column: str = "dt"
 ) -> DataFrame:

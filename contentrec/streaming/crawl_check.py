@@ -10,6 +10,7 @@ from contentrec.functions.times import hour_start
 from contentrec.operators.checks import count_traffic, crawler_traffic
 from contentrec.sources import schemas
 from contentrec.sources.keyed import KeyedTable
+from contentrec.sources.scratch import materialize
 from contentrec.streaming.runner import FILES_PER_BATCH, file_stream, run
 
 _COUNTS = ("submitted", "delivered")
@@ -35,8 +36,8 @@ class CountingSink:
         if self.table.notes().get("batch_id") == batch_id:
             return
         key = list(self.table.key)
-        added = count_traffic(traffic, hour_start("at").alias("hour_start"))
-        counted = added.join(self.table.read().select(*key, F.struct(*_COUNTS).alias("before")), key, "left")
+        added = materialize(count_traffic(traffic, hour_start("at").alias("hour_start")))
+        counted = added.join(self.table.rows_for(added).select(*key, F.struct(*_COUNTS).alias("before")), key, "left")
         totals = ((F.col(name) + F.zeroifnull(f"before.{name}")).alias(name) for name in _COUNTS)
         self.table.upsert(counted.select(*key, *totals), batch_id=batch_id)
 

@@ -11,9 +11,9 @@ from contentrec.operators.categories import INGEST_HANDLERS
 from contentrec.operators.documents import winning_updates
 from contentrec.plans.ingest import Enricher, sort_pages
 from contentrec.session import side_by_side
-from contentrec.sources.feeds import CRAWL
+from contentrec.sources.feeds import CRAWL, Decoder, decode_crawl, json_payload
 from contentrec.sources.keyed import KeyedTable, document_store, url_ledger
-from contentrec.streaming.runner import FILES_PER_BATCH, feed_stream, run
+from contentrec.streaming.runner import FILES_PER_BATCH, feed_writer, run
 
 
 @dataclass(frozen=True)
@@ -28,17 +28,20 @@ class DocumentSink:
     ledger: KeyedTable
     enricher: Enricher
     batches: str
+    decoder: Decoder = json_payload
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        pages = sort_pages(records, self.ledger, self.enricher, self.batches, keep_unchanged=True, batch_id=batch_id)
+        decoded = decode_crawl(records, self.decoder)
+        known = self.ledger.rows_for(records)
+        pages = sort_pages(decoded, known, self.enricher, self.batches, keep_unchanged=True, batch_id=batch_id)
         side_by_side(
             self.store.spark,
             lambda: self.ledger.upsert(pages.where(F.col("status") == "new").select("url", "doc_id")),
-            lambda: self._store(self.enricher.enrich(pages.drop("status", "content_hash"))),
+            lambda: self._store(pages.drop("status", "content_hash")),
         )
 
-    def _store(self, updates: DataFrame) -> None:
-        self.store.upsert(winning_updates(updates, self.store.read(), ties_by_record=True))
+    def _store(self, pages: DataFrame) -> None:
+        self.store.upsert(winning_updates(self.enricher.enrich(pages), self.store.rows_for(pages), ties_by_record=True))
 
 
 def stream_documents(
@@ -50,11 +53,11 @@ def stream_documents(
     models: str,
     output: str,
     handlers: Sequence[str] = INGEST_HANDLERS,
-    as_text: bool = False,
+    decoder: Decoder = json_payload,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> None:
     """Attribute, categorise and store the crawl records that arrive in a folder, without a hash filter."""
     enricher = Enricher(spark, config, models, handlers)
-    sink = DocumentSink(document_store(spark, store), url_ledger(spark, ledger), enricher, f"{output}/batches")
-    run(feed_stream(spark, CRAWL, crawl, as_text, files_per_batch).writeStream.foreachBatch(sink), output, every)
+    sink = DocumentSink(document_store(spark, store), url_ledger(spark, ledger), enricher, f"{output}/batches", decoder)
+    run(feed_writer(spark, CRAWL, crawl, sink, files_per_batch), output, every)

@@ -1,31 +1,56 @@
 """Opening folders as streams, and running a stream either to its present end or for good."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from contentrec.sources.feeds import Feed, feed_lines
+from contentrec.sources.feeds import Feed
+from contentrec.sources.lines import FILE_LISTING
+from contentrec.sources.tables import folder_day
 
 # A backlog is worked off in batches of at most this many files, oldest first.
 FILES_PER_BATCH = 10_000
 
+# Spark skips files that are this much older than the newest it has seen. A backlog that is moved in keeps its
+# old times, so no file may ever be too old.
+_MAX_FILE_AGE = "365000d"
+
 _log = logging.getLogger(__name__)
 
 
+def _arrivals(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
+
+
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files of a folder as a stream. A file counts whenever it turns up, whatever its name."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files below a folder as a stream. A file counts whenever it turns up, whatever its name or age.
+
+    Files that lack the column ``dt`` take it from the day folder that they lie in.
+    """
+    rows = _arrivals(spark, schema, files_per_batch).parquet(folder)
+    return rows.withColumn("dt", F.coalesce("dt", folder_day())) if "dt" in rows.columns else rows
+
+
+def feed_writer(
+    spark: SparkSession, feed: Feed, folder: str, sink: Callable[[DataFrame, int], None], files_per_batch: int
+) -> DataStreamWriter:
+    """A stream that hands ``sink`` the rows of the files that arrive below a folder.
+
+    Only the files' names are streamed. Each batch of them is read as a batch job would read it, so streams know
+    the same formats and give every line the same id.
+    """
 
+    def read_batch(listing: DataFrame, batch_id: int) -> None:
+        paths = sorted(path for (path,) in listing.where(F.col("length") > 0).select("path").collect())
+        sink(feed.read_to_parse(spark, *paths), batch_id)
 
-def feed_stream(
-    spark: SparkSession, feed: Feed, folder: str, as_text: bool = False, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """A feed's rows from the Parquet files, or the text files, that arrive in a folder."""
-    if not as_text:
-        return file_stream(spark, folder, feed.schema, files_per_batch)
-    return feed.from_lines(feed_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)))
+    names = _arrivals(spark, FILE_LISTING, files_per_batch).load(folder, "binaryFile").select("path", "length")
+    return names.writeStream.foreachBatch(read_batch)
 
 
 def run(writer: DataStreamWriter, output: str, every: timedelta | None) -> None:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from contentrec.operators.tagging import TAGGED, Tagger
 from contentrec.plans.tagging import load_tagger, write_tagged
-from contentrec.sources.feeds import FEEDS, Feed, accepted
-from contentrec.sources.tables import empty_table
-from contentrec.sources.versions import history, publishing, read_together
-from contentrec.streaming.runner import FILES_PER_BATCH, feed_stream, run
+from contentrec.sources.feeds import Decoder, Feed, accepted, json_payload, named_feed
+from contentrec.sources.versions import history, publishing, read_appended, read_together
+from contentrec.streaming.runner import FILES_PER_BATCH, feed_writer, run
 
 
 @dataclass(frozen=True)
@@ -53,18 +52,16 @@ def tag_new_files(
     models: str,
     output: str,
     tag_models: str | None = None,
-    as_text: bool = False,
+    decoder: Decoder = json_payload,
     files_per_batch: int = FILES_PER_BATCH,
     every: timedelta | None = None,
 ) -> None:
     """Tag the ``crawl`` or ``partner`` files that no earlier run has tagged. Each feed has its own progress."""
-    tagger = load_tagger(spark, config, models, tag_models)
-    sink = TaggingSink(spark, FEEDS[feed], tagger, f"{output}/{feed}/batches")
-    stream = feed_stream(spark, FEEDS[feed], source, as_text, files_per_batch)
-    run(stream.writeStream.foreachBatch(sink), f"{output}/{feed}", every)
+    layout, tagger = named_feed(feed, decoder), load_tagger(spark, config, models, tag_models)
+    sink = TaggingSink(spark, layout, tagger, f"{output}/{feed}/batches")
+    run(feed_writer(spark, layout, source, sink, files_per_batch), f"{output}/{feed}", every)
 
 
 def read_tagged(spark: SparkSession, feed: str, output: str) -> DataFrame:
     """All the articles of a feed that :func:`tag_new_files` has tagged so far."""
-    versions = list(history(spark, f"{output}/{feed}/batches"))
-    return accepted(read_together(versions, "tagged") if versions else empty_table(spark, TAGGED))
+    return accepted(read_appended(spark, f"{output}/{feed}/batches", "tagged", TAGGED))

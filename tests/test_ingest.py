@@ -1,5 +1,6 @@
 """The ingest jobs must be safe to repeat and to stop at any point."""
 
+import base64
 from datetime import date
 
 import pytest
@@ -8,10 +9,11 @@ from contentrec.functions.times import NO_LIMIT
 from contentrec.plans import ingest
 from contentrec.queries.snapshot import AS_OF, Snapshot
 from contentrec.sources import schemas
+from contentrec.sources.feeds import python_decoder
 from contentrec.sources.files import IncompleteInput
 from contentrec.sources.keyed import KeyedTable, document_store, url_ledger
 from contentrec.sources.versions import published
-from tests.support import at, crawl_record, rows, table
+from tests.support import at, crawl_record, payload, rows, table
 
 
 class Site:
@@ -98,3 +100,22 @@ def test_reprocessing_twice_writes_nothing_the_second_time(spark, folders):
     arguments = (spark, data.working_store().location, *data.paths("config_lines", "model_weights"), AS_OF, NO_LIMIT)
     assert not ingest.reprocess_store(*arguments).isEmpty()
     assert ingest.reprocess_store(*arguments).isEmpty()
+
+
+def test_ingest_takes_the_callers_decoder(site):
+    def parse(content: bytes) -> dict:
+        title, paragraph = content.decode().split("|")
+        return {"title": title, "paragraphs": [paragraph]}
+
+    texts = enumerate(base64.b64encode(content).decode() for content in (b"Title|text", b"no bar"))
+    crawl = site.deliver(28, *(crawl_record(n, f"u{n}", at(28), "") | {"payload": text} for n, text in texts))
+    ingest.ingest_crawl(site.spark, crawl, *site.locations, decoder=python_decoder(parse))
+    assert rows(site.store.read(), "url", "title", "body") == [("u0", "Title", "text")]
+    assert rows(published(site.spark, site.locations[-1]).read("reject_counts")) == [("decode_failed", 1)]
+
+
+def test_the_later_of_two_versions_in_one_text_file_wins(site, tmp_path):
+    lines = (f"u{number % 5}\t{payload(title=f'v{number}', paragraphs=['p'])}\n" for number in range(50))
+    (tmp_path / "crawl").write_text("".join(lines))
+    ingest.upsert_crawl(site.spark, str(tmp_path / "crawl"), site.store.location, site.ledger.location)
+    assert rows(site.store.read(), "url", "title") == [(f"u{number}", f"v{45 + number}") for number in range(5)]

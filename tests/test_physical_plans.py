@@ -1,9 +1,12 @@
 """Properties of physical plans that decide whether a step still works on a large store."""
 
+import re
+from collections.abc import Iterator
+
 import pytest
 
 from contentrec.functions.times import DAY
-from contentrec.operators import documents, impressions, terms
+from contentrec.operators import documents, features, impressions, terms
 from contentrec.queries import categories
 from contentrec.queries.snapshot import AS_OF, LAST_DAY, Snapshot
 from contentrec.sources import schemas, tables
@@ -26,18 +29,56 @@ def plan(capsys):
     return explain
 
 
+def shuffles(details: str) -> list[str]:
+    """The columns that each shuffle of a formatted plan carries."""
+    return re.findall(r"\) Exchange\n(.*)", details)
+
+
+def scans(result) -> Iterator[list[str]]:
+    """For each file scan that is not broadcast, the names of the steps that its rows pass through."""
+
+    def walk(step, later: list[str]) -> Iterator[list[str]]:
+        if step.nodeName().startswith("Scan") and "BroadcastExchange" not in later:
+            yield later
+        for number in range(step.children().size()):
+            yield from walk(step.children().apply(number), [step.nodeName(), *later])
+
+    return walk(result._jdf.queryExecution().executedPlan().initialPlan(), [])
+
+
 def test_time_and_key_ranges_reach_the_scan(data, plan):
     assert "GreaterThan(updated_at" in plan(documents.recent_documents(data.documents(), AS_OF, DAY), "formatted")
     assert "LessThan(doc_id,240131)" in plan(documents.documents_in_key_range(data.documents(), LAST_DAY), "formatted")
 
 
-def test_one_day_of_impressions_reads_few_days_and_shuffles_once(data, plan):
+@pytest.mark.usefixtures("as_if_large")
+def test_one_day_of_impressions_reads_few_days_and_shuffles_each_dump_once(data, plan):
     logs = data.read("feature_dumps", schemas.FEATURE_DUMPS), data.read("session_logs", schemas.SESSION_LOGS)
     labelled = impressions.label_impressions(*logs, [LAST_DAY])
     details = plan(labelled, "formatted")
     assert "GreaterThanOrEqual(dt,2024-01-28)" in details and "EqualTo(dt,2024-01-30)" in details
     assert "feature_value" not in details
-    assert plan(labelled).count("Exchange") == 1
+    assert sum("dump#" in exchange for exchange in shuffles(details)) == 1 and "Generate" not in details
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_shuffles_only_its_own_rows_of_store_and_ledger(data):
+    for table in (data.working_store(), data.working_ledger()):
+        batch = table.upsert(table.upsert(table.read().limit(3)))
+        _, *stored = scans(batch.join(table.rows_for(batch), list(table.key), "left"))
+        assert stored and all(steps.index("BroadcastHashJoin") < steps.index("Exchange") for steps in stored)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sorted_postings_are_shuffled_only_once_more(data, plan):
+    details = plan(terms.inverted_index(terms.term_counts(data.documents(), [])), "formatted")
+    assert sum("doc_id#" in exchange or "postings#" in exchange for exchange in shuffles(details)) == 1
+
+
+def test_encoding_with_a_short_dictionary_needs_no_shuffle(data, plan):
+    samples = parse_samples(data.read("sample_lines", schemas.SAMPLE_LINES))
+    dictionary = data.spark.createDataFrame([("a", 5)], "feature_name string, feature_id bigint")
+    assert "Exchange" not in plan(features.encode(samples, dictionary))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from contentrec.sources import config, schemas
 from contentrec.sources.feeds import CRAWL, PARTNER, decode_crawl, json_payload
-from contentrec.sources.files import IncompleteInput
+from contentrec.sources.files import IncompleteInput, exists
 from contentrec.sources.hourly import mark_finished, scan_hours, write_hours
 from contentrec.sources.keyed import KeyedTable
 from contentrec.sources.neighbors import read_neighbor_lists
 from contentrec.sources.samples import read_samples
-from contentrec.sources.scratch import materialize, shared_folder
+from contentrec.sources.scratch import Workspace, materialize, shared_folder
 from contentrec.sources.versions import publish, published, publishing, read_days
 from tests.support import at, payload, rows, table
 
@@ -45,9 +45,10 @@ def test_a_rerun_replaces_only_its_own_days(spark, tmp_path):
         read_days(spark, str(tmp_path), "daily", [first, date(2024, 1, 9)])
 
 
-def test_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
+@pytest.mark.parametrize("upkeep", [{"max_changes": 2}, {"min_fold_bytes": 2000}])
+def test_keyed_table_keeps_the_newest_row_through_merging_and_folding(spark, tmp_path, upkeep):
     spark.createDataFrame([("a", 0), ("z", 0)], PAIRS).write.parquet(str(tmp_path / "plain"))
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), max_changes=2)
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), **upkeep)
     keyed.start_from(str(tmp_path / "plain"))
     expected = {"a": 0, "z": 0}
     for step, keys in enumerate(["ab", "bc", "cd", "a"], 1):
@@ -59,6 +60,24 @@ def test_keyed_table_keeps_the_newest_row_through_folding(spark, tmp_path):
         KeyedTable(spark, str(tmp_path / "plain"), PAIRS, ("key",)).upsert(keyed.read())
 
 
+def test_small_upserts_rewrite_no_untouched_file(spark, tmp_path):
+    numbers = spark.range(0, 400, numPartitions=4).select(F.format_string("%03d", "id"), F.lit(0)).toDF("key", "value")
+    numbers.write.parquet(str(tmp_path / "plain table"))
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), max_changes=8, min_fold_bytes=5000)
+    before = set(keyed.start_from(str(tmp_path / "plain table")).read().inputFiles())
+    for step in range(1, 21):
+        keyed.upsert(spark.sql(f"SELECT '{390 + step}' AS key, {step} AS value"))
+    assert len(before & set(keyed.read().inputFiles())) == 3
+    assert rows(keyed.read()) == [(f"{number:03}", max(number - 390, 0)) for number in range(411)]
+
+
+def test_work_tables_give_their_space_back(spark):
+    with Workspace(spark) as work:
+        numbers = work.table(spark.range(3))
+        kept, paths = materialize(numbers), numbers.inputFiles()
+    assert kept.count() == 3 and not any(exists(spark, path) for path in paths)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
@@ -102,6 +121,45 @@ def test_other_inputs_are_read_from_text_files(spark, tmp_path):
     assert rows(read_neighbor_lists(spark, str(tmp_path / "lists")), "doc_id", "edges.score") == [("a", [0.5])]
 
 
+@pytest.fixture
+def in_small_splits(spark):
+    """Read something as if its files were far larger than a task's share."""
+
+    def read(reader):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        try:
+            return reader()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    return read
+
+
+def test_lines_are_numbered_by_file_name_and_position_whatever_the_splits(spark, tmp_path, in_small_splits):
+    (tmp_path / "part-0").write_text("a\t0\t0\n" * 2)
+    (tmp_path / "part-1").write_text("".join(f"a\t{number}\t0\r\n" for number in range(3, 300)))
+
+    def read():
+        lists = read_neighbor_lists(spark, str(tmp_path))
+        return rows(lists, "line_id", "weight_1"), rows(PARTNER.read(spark, str(tmp_path)))
+
+    lists, articles = read()
+    assert in_small_splits(read) == (lists, articles)
+    assert sorted(lists) == [(1, "0"), (2, "0"), *((number, str(number)) for number in range(3, 300))]
+    assert len({line_id for line_id, *_ in articles}) == 299
+
+
+def test_sample_ids_do_not_depend_on_line_order_or_files(spark, tmp_path, in_small_splits):
+    lines = [f"r{number % 150}\t0\tx:1\n" for number in range(200)]
+    parts = {"one/dt=2024-01-30/a": lines, "other/2024-01-30/b": lines[:70], "other/2024-01-30/a": lines[:69:-1]}
+    for path, part in parts.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("".join(part))
+    samples = rows(read_samples(spark, str(tmp_path / "one")))
+    assert in_small_splits(lambda: rows(read_samples(spark, str(tmp_path / "other")))) == samples
+    assert len({sample_id for sample_id, *_ in samples}) == 200
+
+
 def test_no_payload_stops_the_decoder(spark):
     # Made-up payloads with a time beyond the calendar and with fields of the wrong types.
     odd = [payload(title="t", paragraphs=["p"], published=10**18), payload(title="t", paragraphs=7, published="x")]

@@ -1,8 +1,11 @@
 """Streams must give the same result however files, batches and runs are cut, and when a batch is replayed."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,16 +13,27 @@ from pyspark.errors import StreamingQueryException
 from contentrec.plans.tagging import tag_feed
 from contentrec.queries.snapshot import Snapshot
 from contentrec.sources import schemas
+from contentrec.sources.feeds import accepted
 from contentrec.sources.keyed import document_store, url_ledger
 from contentrec.sources.versions import history, read_together
 from contentrec.streaming import crawl_check, documents, impressions, tagging
 from tests.support import at, crawl_record, rows, table
 
 
+def backdate(folder: Path, days: int) -> None:
+    for file in folder.iterdir():
+        os.utime(file, (time.time(), time.time() - timedelta(days).total_seconds()))
+
+
 @pytest.fixture
 def land(spark, tmp_path):
+    """Deliver a file in a subfolder of its own, dated 30 days before the last one, like a backlog moved in."""
+    numbers = count()
+
     def write(name: str, schema: str, *records: dict) -> str:
-        table(spark, schema, *records).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        folder = tmp_path / name / f"delivery-{(number := next(numbers))}"
+        table(spark, schema, *records).coalesce(1).write.parquet(str(folder))
+        backdate(folder, 30 * number)
         return str(tmp_path / name)
 
     return write
@@ -70,14 +84,22 @@ def test_each_record_is_tagged_once_and_as_in_batch(spark, tmp_path, land, resou
     assert rows(spark.read.text(one_hour.path("lines"))) == [("\t".join(["a", *map(";".join, streamed[0][1:])]),)]
 
 
-def test_partner_text_files_are_tagged_as_they_arrive(spark, tmp_path, resources):
-    (tmp_path / "feed").mkdir()
-    for name in ("0010", "0020"):
-        (tmp_path / "feed" / name).write_text("p1\tAlpha\t<p>beta</p>\nshort\n")
-    output = str(tmp_path / "out")
-    tagging.tag_new_files(spark, "partner", str(tmp_path / "feed"), *resources, output, as_text=True, files_per_batch=1)
-    one, other = rows(tagging.read_tagged(spark, "partner", output), "article_id", "tags")
-    assert one == other and "Alpha" in one[1]
+@pytest.mark.parametrize("file_format", ["text", "sequence"])
+def test_every_line_of_late_files_is_tagged_as_in_batch(spark, tmp_path, resources, file_format):
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "out")
+    entries = [("p1", "Alpha\t<p>beta</p>"), ("short", ""), ("p1", "Alpha\t<p>beta</p>")]
+    for age, name in ((0, "2024-01-30"), (30, "2024-01-01 [late, again]")):
+        folder = tmp_path / "feed" / name
+        if file_format == "text":
+            folder.mkdir(parents=True)
+            (folder / "0010").write_text("".join(f"{key}\t{value}\n" for key, value in entries))
+        else:
+            spark.sparkContext.parallelize(entries, 1).saveAsSequenceFile(str(folder))
+        backdate(folder, age)
+        tagging.tag_new_files(spark, "partner", feed, *resources, output)
+    streamed = rows(tagging.read_tagged(spark, "partner", output))
+    assert len(streamed) == 4 and all("Alpha" in tags for *_, tags in streamed)
+    assert rows(accepted(tag_feed(spark, "partner", feed, *resources, f"{output}-batch").read("tagged"))) == streamed
 
 
 def test_late_and_replayed_versions_lose(spark, tmp_path, land, resources, stopped_and_resumed):
