@@ -8,14 +8,16 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from contentrec.functions.times import as_utc
 from contentrec.operators.categories import ALL_HANDLERS
 from contentrec.operators.checks import CheckFailed
-from contentrec.plans import clicks, corpus, ingest, monitoring, related, serving, tagging, training
+from contentrec.plans import aggregate, clicks, corpus, ingest, monitoring, related, serving, tagging, training
 from contentrec.session import start_session
+from contentrec.sources.feeds import Decoder
 from contentrec.sources.files import IncompleteInput
 from contentrec.sources.versions import Version
 from contentrec.streaming.crawl_check import check_crawl_hourly
@@ -37,6 +39,7 @@ JOBS = (
     ingest.reprocess_store,
     stream_documents,
     tagging.tag_feed,
+    tagging.tag_feed_hours,
     tag_new_files,
     tagging.train_section_classifiers,
     tagging.train_category_model,
@@ -62,6 +65,7 @@ JOBS = (
     related.export_neighbor_lists,
     related.cluster_duplicates,
     related.merge_neighbor_results,
+    aggregate.aggregate_corpus,
     serving.extract_documents,
     serving.extract_key_range,
     serving.export_tuples,
@@ -93,6 +97,7 @@ _MEANINGS = {
     "store": "the document store; a job that only reads it also takes a Parquet table",
     "ledger": "the map from URL to store key and last content hash",
     "crawl": "crawl records, as Parquet, key/value text or SequenceFiles",
+    "decoder": "module:function that turns a column of payload bytes into pages",
     "requests": "the URLs handed to the crawler, as Parquet",
     "feed": "crawl or partner",
     "source": "the feed's files",
@@ -101,7 +106,7 @@ _MEANINGS = {
     "handlers": f"category handlers in order, out of {', '.join(ALL_HANDLERS)}",
     "dumps": "the server's feature dumps, as Parquet",
     "sessions": "the log of exposures and clicks, as Parquet",
-    "samples": "labelled sample lines, as Parquet or as text in dt= folders",
+    "samples": "labelled sample lines, as Parquet or as text in day folders",
     "training": "the folder of the feature dictionary and the daily training data",
     "full_build": "the output of the last full build",
     "output": "a folder of the job's own, to which every run adds a version",
@@ -126,11 +131,13 @@ def timestamp(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
-_READERS = {date: date.fromisoformat, datetime: timestamp, timedelta: duration}
+_READERS = {date: date.fromisoformat, datetime: timestamp, timedelta: duration, Decoder: resolve_name}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    kind = parameter.annotation
+    if kind not in _READERS and typing.get_args(kind):
+        kind = typing.get_args(kind)[0]
     if kind is bool:
         settings = {"action": argparse.BooleanOptionalAction}
     else:
@@ -140,7 +147,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         settings |= {"required": True, "help": meaning}
     else:
-        settings |= {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
+        shown = getattr(parameter.default, "__name__", "%(default)s")
+        settings |= {"default": parameter.default, "help": f"{meaning} (default: {shown})"}
     command.add_argument("--" + parameter.name.replace("_", "-"), **settings)
 
 

@@ -94,9 +94,9 @@ def documents_in_key_range(store: DataFrame, day: date) -> DataFrame:
     return store.where((F.col("doc_id") >= start) & (F.col("doc_id") < stop))
 
 
-def with_fresh_versions(full: DataFrame, fresh: DataFrame) -> DataFrame:
+def with_fresh_versions(full: DataFrame, fresh: DataFrame, fresh_keys: DataFrame) -> DataFrame:
     """The fresh documents and those of the full set that they do not replace, marked by ``is_fresh``."""
-    kept = full.join(fresh.select("doc_id"), "doc_id", "left_anti").select(*fresh.columns)
+    kept = full.join(fresh_keys, "doc_id", "left_anti").select(*fresh.columns)
     return fresh.withColumn("is_fresh", F.lit(True)).unionByName(kept.withColumn("is_fresh", F.lit(False)))
 
 

@@ -16,8 +16,10 @@ from contentrec.operators.terms import TermIndex, document_weights, inverted_ind
 from contentrec.plans.ingest import ingest_crawl
 from contentrec.session import side_by_side
 from contentrec.sources.config import read_config, stop_words
+from contentrec.sources.feeds import Decoder, json_payload
 from contentrec.sources.files import IncompleteInput
 from contentrec.sources.keyed import read_documents
+from contentrec.sources.scratch import lookup_table, materialize
 from contentrec.sources.tables import spread
 from contentrec.sources.tuples import tuple_lines
 from contentrec.sources.versions import Version, publish, published, publishing
@@ -60,17 +62,17 @@ def _write_details(version: Version, documents: DataFrame, *side_results: str) -
 
 
 def _write_index(version: Version, index: DataFrame, min_documents: int) -> DataFrame:
-    written = version.write("index", index, sort_by=["index_key", "list_rank"])
+    written = version.write("index", index.sortWithinPartitions("index_key", "list_rank"))
     # If the index holds enough documents, the heads of its lists already do.
     _require_documents(written.where(F.col("list_rank") <= min_documents).select("doc_id").distinct(), min_documents)
     return written
 
 
-def _write_ruled_index(version: Version, documents: DataFrame, config: DataFrame, carry: str, minimum: int) -> None:
+def _write_ruled_index(version: Version, documents: DataFrame, config: DataFrame, minimum: int, *carry: str) -> None:
     statistics = serving.index_statistics(serving.postings_by_rules(documents, config))
     side_by_side(
         version.spark,
-        lambda: _write_index(version, serving.index_by_rules(documents, config, carry), minimum),
+        lambda: _write_index(version, serving.index_by_rules(documents, config, *carry), minimum),
         lambda: version.write("statistics", statistics),
     )
 
@@ -135,19 +137,29 @@ def build_serving_tables(
             spark,
             lambda: story_clusters(extracted, similarity_links(index_vectors(terms), NEAR_COPY_THRESHOLD)),
             lambda: version.write("forward", terms.forward()),
-            lambda: version.write("inverted", inverted_index(terms.counts), sort_by=["term", "block_no"]),
+            lambda: version.write("inverted", inverted_index(terms.counts)),
         )
         results = _with_side_results(document_weights(extracted, forward).join(stories, "doc_id"), side_results)
         merged = extracted.join(results, "doc_id", "left")
         documents = version.write("documents", attach_source(merged, settings).drop("matched_by"))
+        version.notes["side_results"] = results.drop("doc_id").columns
         side_by_side(
             spark,
-            lambda: _write_ruled_index(version, documents, settings, "cluster_id", min_documents),
-            lambda: _write_details(version, documents, *results.drop("doc_id").columns),
+            lambda: _write_ruled_index(version, documents, settings, min_documents, "cluster_id"),
+            lambda: _write_details(version, documents, *version.notes["side_results"]),
         )
     return version
 
 
+def _refreshed(full_build: Version, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fresh documents with the full build's side results, and all documents marked by ``is_fresh``."""
+    full, fresh_keys = full_build.read("documents"), lookup_table(fresh.select("doc_id"))
+    if side_results := full_build.notes.get("side_results"):
+        known = full.select("doc_id", *side_results).join(fresh_keys, "doc_id", "left_semi")
+        fresh = materialize(fresh.join(known, "doc_id", "left"))
+    return fresh, with_fresh_versions(full, fresh, fresh_keys)
+
+
 def refresh_serving_tables(
     spark: SparkSession,
     store: str,
@@ -158,15 +170,18 @@ def refresh_serving_tables(
     max_age: timedelta = FRESH_AGE,
     min_documents: int = MIN_DOCUMENTS,
 ) -> Version:
-    """Index the last full build's documents with the fresh ones; only those get details written."""
-    settings = read_config(spark, config)
-    fresh = recent_documents(read_documents(spark, store), as_of, max_age)
-    documents = with_fresh_versions(published(spark, full_build).read("documents"), fresh)
+    """Index the last full build's documents with the fresh ones; only those get details written.
+
+    A fresh document keeps the weights, cluster and other side results that the full build gave it. They are
+    null for one that the build did not hold.
+    """
+    settings, full = read_config(spark, config), published(spark, full_build)
+    fresh, documents = _refreshed(full, recent_documents(read_documents(spark, store), as_of, max_age))
     with publishing(spark, output) as version:
         side_by_side(
             spark,
-            lambda: _write_ruled_index(version, documents, settings, "is_fresh", min_documents),
-            lambda: _write_details(version, attach_source(fresh, settings)),
+            lambda: _write_ruled_index(version, documents, settings, min_documents, "cluster_id", "is_fresh"),
+            lambda: _write_details(version, attach_source(fresh, settings), *full.notes["side_results"]),
         )
     return version
 
@@ -182,10 +197,10 @@ def ingest_and_refresh(
     output: str,
     as_of: datetime,
     handlers: Sequence[str] = INGEST_HANDLERS,
-    require_marker: bool = True,
+    decoder: Decoder = json_payload,
 ) -> Version:
     """The hourly job: ingest a crawl and, only if that succeeds, refresh the serving tables."""
-    ingest_crawl(spark, crawl, store, ledger, config, models, f"{output}/ingest", handlers, require_marker)
+    ingest_crawl(spark, crawl, store, ledger, config, models, f"{output}/ingest", handlers, decoder)
     return refresh_serving_tables(spark, store, full_build, config, f"{output}/serving", as_of)
 
 
@@ -207,7 +222,7 @@ def refresh_freshness_index(
 ) -> Version:
     """Index the last batch's documents with the fresh ones, newest first; only those get details written."""
     fresh = recent_documents(read_documents(spark, store), as_of, max_age)
-    documents = with_fresh_versions(published(spark, full_build).read("documents"), fresh)
+    fresh, documents = _refreshed(published(spark, full_build), fresh)
     with publishing(spark, output) as version:
         side_by_side(
             spark,

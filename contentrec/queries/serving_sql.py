@@ -2,7 +2,7 @@
 
 from contentrec.queries.categories_sql import rules, sources
 from contentrec.queries.ingest_sql import STORE_AFTER_INGEST, STORE_AFTER_UPSERT
-from contentrec.queries.shared_sql import AS_OF, LAST_MIDNIGHT, joined_set, stories
+from contentrec.queries.shared_sql import AS_OF, LAST_MIDNIGHT, forward_index, joined_set, stories
 
 _RECENT = f"SELECT * FROM doc_store WHERE updated_at > {AS_OF} - INTERVAL (180 * 24) HOUR AND updated_at <= {AS_OF}"
 
@@ -74,6 +74,16 @@ WITH recent AS ({_RECENT}), chosen AS (SELECT * FROM recent JOIN ({stories("rece
 
 REFRESHED_SERVING_INDEX = f"WITH chosen AS ({_refreshed(_RECENT, STORE_AFTER_INGEST)}) {_index_by_rules('is_fresh')}"
 
+FRESH_DOCUMENT_INFO = f"""
+WITH recent AS ({_RECENT}), built AS (
+    SELECT doc_id, cluster_id, cluster_size, count(term) AS distinct_terms,
+        sqrt(coalesce(sum(weight * weight), 0)) AS l2_norm
+    FROM ({stories("recent", 0.9)}) LEFT JOIN ({forward_index("recent")}) USING (doc_id) GROUP BY ALL
+)
+SELECT doc_id, url, title, cluster_id, cluster_size, distinct_terms, l2_norm
+FROM ({STORE_AFTER_INGEST}) LEFT JOIN built USING (doc_id)
+WHERE updated_at > {LAST_MIDNIGHT} AND updated_at <= {AS_OF}"""
+
 FRESHNESS_INDEX = f"WITH chosen AS (FROM doc_store) {_index_by_age()}"
 
 REFRESHED_FRESHNESS_INDEX = f"""

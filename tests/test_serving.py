@@ -10,8 +10,9 @@ from pyspark import cloudpickle
 from contentrec.functions.text import document_text
 from contentrec.functions.times import DAY
 from contentrec.operators.documents import recent_documents
-from contentrec.plans import corpus, related, serving
+from contentrec.plans import aggregate, corpus, related, serving
 from contentrec.queries import corpus_sql, serving_sql
+from contentrec.queries.shared_sql import stories
 from contentrec.queries.snapshot import AS_OF, Snapshot
 from contentrec.sources.versions import published
 from tests.support import assert_matches_sql, rows
@@ -69,9 +70,10 @@ def test_too_few_documents_leave_the_last_set_in_place(data, full_build):
 def test_refreshing_an_unchanged_store_equals_the_full_build(data, full_build, tmp_path):
     store, config = data.paths("doc_store", "config_lines")
     refreshed = serving.refresh_serving_tables(data.spark, store, full_build, config, str(tmp_path), AS_OF)
-    full_index = published(data.spark, full_build).read("index")
-    assert rows(refreshed.read("index").drop("is_fresh")) == rows(full_index.drop("cluster_id"))
-    assert rows(refreshed.read("detail"), "doc_id") == rows(recent_documents(data.documents(), AS_OF, DAY), "doc_id")
+    full, fresh = published(data.spark, full_build), recent_documents(data.documents(), AS_OF, DAY)
+    assert rows(refreshed.read("index").drop("is_fresh")) == rows(full.read("index"))
+    for name in ("detail", "info"):
+        assert rows(refreshed.read(name)) == rows(full.read(name).join(fresh, "doc_id", "left_semi")) != []
 
 
 def test_related_lists_come_with_a_record_for_every_document(data, tmp_path):
@@ -81,3 +83,20 @@ def test_related_lists_come_with_a_record_for_every_document(data, tmp_path):
     assert rows(version.read("records"), "doc_id", "related.other_id") == expected
     assert version.read("cluster_edges").count() == sum((row[3] > 0.95) + (row[3] > 0.9) for row in listed)
     assert_matches_sql(version.read("weights"), corpus_sql.DOCUMENT_WEIGHTS, data.folder)
+
+
+def test_the_aggregate_job_merges_all_analyses_and_outlives_a_failed_one(data, tmp_path, monkeypatch):
+    locations = [*data.paths("doc_store", "config_lines"), str(tmp_path)]
+    merged = aggregate.aggregate_corpus(data.spark, *locations, AS_OF).read("documents")
+    recent = f"SELECT * FROM doc_store SEMI JOIN ({serving_sql.RECENT_DOCUMENTS}) USING (doc_id)"
+    for name, threshold in (("cluster1", 0.95), ("cluster2", 0.9)):
+        linked = f"SELECT doc_id, if(cluster_size > 1, cluster_id, NULL) {name} FROM ({stories('recent', threshold)})"
+        assert_matches_sql(merged.select("doc_id", name), f"WITH recent AS ({recent}) {linked}", data.folder)
+    assert merged.where("(distinct_terms > 0) <> (mixture IS NOT NULL)").isEmpty()
+    for name in aggregate.SIDE_RESULTS:
+        assert not published(data.spark, f"{tmp_path}/{name}").read("records").isEmpty()
+
+    for analysis in ("index_vectors", "topic_mixtures", "document_embeddings"):
+        monkeypatch.setattr(aggregate, analysis, lambda _: 1 / 0)
+    again = aggregate.aggregate_corpus(data.spark, *locations, AS_OF)
+    assert again.notes["stale"] == ["terms", "topics", "embeddings"] and rows(again.read("documents")) == rows(merged)
