@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best fit, keeping apart those that must not meet.
 
 Only the pieces' sizes are packed. They are dealt by a hash into groups of bounded size, which spreads a hot
-source or a crowd of copies evenly. A group starts with its largest duplicate cluster, whose pieces need a
+source or a crowd of copies evenly. A group starts with its large duplicate clusters, whose pieces need a
 bin each anyway, and goes on from the longest piece to the shortest. Each goes into the fullest bin that has
 room for it and no conflict with it. The texts are joined to their places afterwards.
 """
@@ -25,6 +25,8 @@ from contentrec.sources.scratch import materialize
 
 PIECES_PER_GROUP = 8192
 
+_MIN_CROWD = 16
+
 
 @dataclass(frozen=True)
 class SourceRules:
@@ -122,7 +124,8 @@ def _placements(
     carried = ["doc_id", "source", "first_word", "n_words", "text_key"]
 
     def pack(group: pa.Table) -> pa.Table:
-        is_crowded = pc.is_in(group["cluster"], pc.mode(group["cluster"]).field("mode"))
+        clusters, pieces = pc.value_counts(group["cluster"].drop_null()).flatten()
+        is_crowded = pc.is_in(group["cluster"], clusters.filter(pc.greater_equal(pieces, _MIN_CROWD)))
         order = dict(is_crowded="descending", n_words="descending", row_id="ascending", first_word="ascending")
         group = group.append_column("is_crowded", is_crowded).sort_by(list(order.items()))
         columns = (group[name].to_pylist() for name in ("n_words", "source", "cluster"))

@@ -51,9 +51,10 @@ def test_each_source_gives_its_target(spark, folder, documents):
     assert taken.total() == pytest.approx(1.5 * sum(row["size"] for row in mixed), abs=len(taken))
 
 
-def test_sequences_are_nearly_full(spark, folder, documents):
-    lengths = [length for length, in rows(queries.packed_sequences(spark, folder), "n_words")]
-    assert 0.95 * 2048 * len(lengths) < sum(lengths) == sum(len(words(row["text"])) for row in documents.values())
+def test_sequences_are_nearly_full(spark):
+    lengths = [length for (length,) in rows(queries.packed_sequences(spark, data_folder("sf0.01")), "n_words")]
+    all_words = sum(len(words(row["text"])) for row in shared_table("documents", "sf0.01"))
+    assert 0.95 * 2048 * len(lengths) < sum(lengths) == all_words
 
 
 def test_the_model_beats_word_counts_on_held_out_texts(spark):
