@@ -42,7 +42,7 @@ def _inputs() -> Column:
 def margins(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, class_label, margin)`` wherever a label has a bias or a weight for one of the ``terms``."""
     inputs = documents.select(key, F.explode(_inputs()).alias("term"))
-    matched = join_lookup(inputs, weights, "term", "inner", salt_by=[key])
+    matched = join_lookup(inputs, weights, ["term"], salt_by=[key])
     return matched.groupBy(key, "class_label").agg(F.sum("weight").alias("margin"))
 
 

@@ -112,7 +112,7 @@ def _ids_by_join(samples: DataFrame, dictionary: DataFrame) -> DataFrame:
     entries = samples.select(*others, F.posexplode_outer("features").alias("at", "entry"))
     entries = entries.withColumn("feature_name", F.col("entry.feature_name"))
     found = F.when(F.isnotnull("at"), F.struct("at", "entry", "feature_id"))
-    gathered = join_lookup(entries, dictionary, "feature_name", "left", salt_by=others).groupBy(*others)
+    gathered = join_lookup(entries, dictionary, ["feature_name"], "left", salt_by=others).groupBy(*others)
     listed = gathered.agg(F.sort_array(F.collect_list(found)).alias("found"))
     return listed.select(*others, F.col("found.entry").alias("features"), F.col("found.feature_id").alias("ids"))
 

@@ -111,14 +111,16 @@ def with_salt(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size:
     return _salted(rows, _hot_keys(totals, keys, size), keys, F.pmod(F.xxhash64(salt_by), "salts"))
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, *, salt_by: Sequence[str]) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
+) -> DataFrame:
     """Join rows to a stored table: by broadcast if it is small, and otherwise with their hot keys salted."""
     if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = materialize(_hot_keys(rows.groupBy(key).count(), [key], "count"))
-    copies = _salted(table, hot, [key], F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    dealt = _salted(rows, hot, [key], F.pmod(F.xxhash64(*salt_by), "salts"))
-    return dealt.join(copies, [key, "salt"], how).drop("salt")
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = materialize(_hot_keys(rows.groupBy(*keys).count(), keys, "count"))
+    copies = _salted(table, hot, keys, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    dealt = _salted(rows, hot, keys, F.pmod(F.xxhash64(*salt_by), "salts"))
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def join_salted(rows: DataFrame, totals: DataFrame, keys: Sequence[str], *, size: str, salt_by: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_salted_join_is_whole_and_splits_the_hot_key(spark, monkeypatch):
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salts(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     table = spark.range(-2, 100).select(F.floor(F.col("id") / 2).alias("key"), F.col("id").alias("value"))
-    joined = join_lookup(skewed(spark), table, "key", "left", salt_by=["id"])
+    joined = join_lookup(skewed(spark), table, ["key"], "left", salt_by=["id"])
     placed = rows(joined.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in placed] == rows(skewed(spark).join(table, "key", "left"))
     assert max(Counter(row[-1] for row in placed).values()) < len(placed) / 3
