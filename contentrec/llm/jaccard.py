@@ -14,6 +14,7 @@ Shingles are compared as 64-bit hashes.
 from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from contentrec.llm.rows import numbered, unpacked, with_components
 from contentrec.llm.tallies import sum_over_tasks
 from contentrec.llm.words import split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
-from contentrec.operators.skew import ROWS_PER_SALT
+from contentrec.operators.skew import ROWS_PER_SALT, join_lookup
 from contentrec.sources.scratch import Workspace, lookup_table, materialize
+from contentrec.sources.tables import empty_table
 
 SKETCH_CELLS = 2**22
 
@@ -146,8 +148,9 @@ class _PrefixJoin:
 
         worded = self.profiles.where(F.col("size") > 0)
         repeated = worded.groupBy("digest").agg(F.min("row_id").alias("node"), F.max("row_id").alias("last"))
-        firsts = work.lookup(repeated.where(F.col("node") < F.col("last")).drop("last"))
-        self.members = worded.join(firsts, "digest", "left").withColumn("node", F.coalesce("node", "row_id"))
+        firsts = work.table(repeated.where(F.col("node") < F.col("last")).drop("last"))
+        members = join_lookup(worded, firsts, ["digest"], "left", salt_by=["row_id"])
+        self.members = members.withColumn("node", F.coalesce("node", "row_id"))
         self.postings = work.table(self._shared_postings(self.members.where(F.col("node") == F.col("row_id"))))
 
     def _sizes_fit(self, one: Column, other: Column) -> Column:
@@ -195,34 +198,32 @@ class _PrefixJoin:
         centres = self.postings.groupBy("shingle").agg(
             F.min_by("node", centrality).alias("other_node"), F.min("position").alias("other_position")
         )
-        met = self.postings.join(self.work.lookup(centres), "shingle").where(F.col("node") != F.col("other_node"))
+        met = join_lookup(self.postings, self.work.table(centres), ["shingle"], salt_by=["node"])
+        met = met.where(F.col("node") != F.col("other_node"))
         first_meeting = [F.min(name).alias(name) for name in ("position", "other_position")]
         pairs = self.work.table(met.groupBy("node", "other_node").agg(*first_meeting))
         both = F.stack(F.lit(2), "node", "position", "other_node", "other_position").alias("node", "position")
         ends = self.work.table(self._described(pairs.select(both)))
-        compared = pairs.join(ends, ["node", "position"]).join(_as_other(ends), ["other_node", "other_position"])
-        return self._distinct_pairs(compared.where(self._passes_filters()))
+        centred = join_lookup(pairs, _as_other(ends), ["other_node", "other_position"], salt_by=["node"])
+        return self._distinct_pairs(centred.join(ends, ["node", "position"]).where(self._passes_filters()))
 
     def unconnected_pairs(self, groups: DataFrame) -> DataFrame:
         """All candidates whose ends are not in one of the ``(node, group)``. Long posting lists are salted."""
-        groups = self.work.lookup(groups)
-
-        def with_group(rows: DataFrame) -> DataFrame:
-            return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-
-        shares = with_group(self.postings).groupBy("shingle", "group").count().groupBy("shingle")
+        postings = self.postings.join(self.work.lookup(groups), "node", "left")
+        postings = postings.withColumn("group", F.coalesce("group", "node"))
+        shares = postings.groupBy("shingle", "group").count().groupBy("shingle")
         contested = shares.agg(
             F.count("*").alias("groups"),
             F.max_by("group", "count").alias("largest"),
-            F.ceil(F.sum("count") / ROWS_PER_SALT).alias("salts"),
+            F.ceil(F.sum("count") / ROWS_PER_SALT).alias("blocks"),
         )
-        contested = self.work.lookup(contested.where(F.col("groups") > 1).drop("groups"))
-        described = self._described(self.postings.join(contested, "shingle", "left_semi"))
-        holders = self.work.table(with_group(described).join(contested, "shingle"))
+        contested = self.work.table(contested.where(F.col("groups") > 1).drop("groups"))
+        places = self.work.table(join_lookup(postings, contested, ["shingle"], salt_by=["node"]))
+        holders = self.work.table(self._described(places).join(places.drop("shingle", "size"), ["node", "position"]))
 
         probes = holders.where(F.col("group") != F.col("largest"))
-        probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        others = _as_other(holders.withColumn("salt", F.pmod(F.xxhash64("node"), "salts")), "shingle", "salt")
+        probes = probes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        others = _as_other(holders.withColumn("salt", F.pmod(F.xxhash64("node"), "blocks")), "shingle", "salt")
         one_way = (F.col("other_group") == F.col("largest")) | (F.col("group") < F.col("other_group"))
         may_be_first = F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True))
         met = probes.join(others, ["shingle", "salt"])
@@ -246,7 +247,8 @@ class _PrefixJoin:
         texts = self.texts.join(involved, "row_id", "left_semi")
         sets = self.work.table(texts.mapInArrow(shingle, "node bigint, set array<bigint>"))
         sets = sets.withColumn("size", F.size("set").cast("bigint"))
-        compared = pairs.join(sets, "node").join(_as_other(sets), "other_node")
+        compared = join_lookup(pairs, sets, ["node"], salt_by=["other_node"])
+        compared = join_lookup(compared, _as_other(sets), ["other_node"], salt_by=["node"])
         overlap = F.size(F.array_intersect("set", "other_set")).cast("bigint")
         measured = self.work.table(compared.withColumn("overlap", overlap).drop("set", "other_set"))
         jaccard = F.col("overlap") / (F.col("size") + F.col("other_size") - F.col("overlap"))
@@ -279,6 +281,32 @@ def jaccard_components(
     return _components(numbered(documents, "doc_id"), shingle_words, threshold, sketch_cells).drop("row_id")
 
 
+class JaccardPairs(NamedTuple):
+    """The result of :func:`jaccard_pairs`. Rows with equal sets form a class, which is named by its first row.
+
+    ``members``  ``(doc_id, class_id)`` for every row that has words.
+    ``pairs``    ``(class_id, other_class_id, jaccard)`` for every link between two classes, the smaller first.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_pairs(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_cells: int = SKETCH_CELLS
+) -> JaccardPairs:
+    """All links of :func:`jaccard_components`, with copies not spelled out.
+
+    A class's id is that of its first row if all ids are unique and not null, and otherwise that row's rank.
+    """
+    spark = documents.sparkSession
+    with Workspace(spark) as work:
+        join = _PrefixJoin(numbered(documents, "doc_id"), shingle_words, threshold, sketch_cells, work)
+        links = join.verified(work.table(join.unconnected_pairs(empty_table(spark, "node bigint, group bigint"))))
+        members = join.members.select("doc_id", F.col("node").alias("class_id"))
+        return JaccardPairs(materialize(members), materialize(links.toDF("class_id", "other_class_id", "jaccard")))
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_cells: int = SKETCH_CELLS
 ) -> DataFrame:

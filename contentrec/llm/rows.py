@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.operators.components import clusters
-from contentrec.operators.skew import rank_within
+from contentrec.operators.skew import join_lookup, rank_within
 from contentrec.sources.scratch import materialize
 
 
@@ -42,8 +42,11 @@ def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFr
     ``links`` has two columns, both holding a ``row_id`` of ``rows``.
     """
     firsts = clusters(links, *links.columns).select(F.col("node").alias("row_id"), "cluster_id")
-    names = rows.select(F.col("row_id").alias("cluster_id"), F.col(id_column).alias("component_id"))
-    placed = rows.join(firsts.join(names, "cluster_id", "left"), "row_id", "left")
-    kept = F.coalesce("cluster_id", "row_id") == F.col("row_id")
-    component = F.when(kept, F.col(id_column)).otherwise(F.col("component_id"))
-    return placed.select(*rows.columns, component.alias("component_id"), kept.alias("kept"))
+    placed = rows.join(firsts, "row_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "row_id"))
+    # Usually every row's number is its id, and nothing has to be looked up.
+    renumbered = rows.where(~F.col(id_column).eqNullSafe(F.col("row_id"))).select("row_id", F.struct(id_column))
+    names = materialize(renumbered.toDF("cluster_id", "first"))
+    component = F.when(F.isnull("first"), F.col("cluster_id")).otherwise(F.col("first")[id_column])
+    return join_lookup(placed, names, ["cluster_id"], "left", salt_by=["row_id"]).select(
+        *rows.columns, component.alias("component_id"), (F.col("cluster_id") == F.col("row_id")).alias("kept")
+    )

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.llm.arrays import gaps, let, running
+from contentrec.functions.lists import let
+from contentrec.llm.arrays import gaps, running
 from contentrec.llm.rows import packed, unpacked
 from contentrec.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from contentrec.sources.scratch import lookup_table

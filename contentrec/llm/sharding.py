@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contentrec.llm.arrays import let, powers_of_two
+from contentrec.functions.lists import let
+from contentrec.llm.arrays import powers_of_two
 from contentrec.llm.rows import numbered, unpacked
 
 BUCKET_BYTES = 4 * 2**20

@@ -25,6 +25,8 @@ from contentrec.llm.graph import Graph, GraphSettings, beam_search, build_edges,
 from contentrec.llm.rows import numbered, with_components
 from contentrec.llm.tallies import sum_over_tasks
 from contentrec.llm.vectors import as_matrix, closeness, is_usable, kmeans, unit_rows
+from contentrec.operators.skew import join_lookup
+from contentrec.operators.tiles import fingerprint
 from contentrec.session import task_count
 from contentrec.sources.scratch import Workspace, materialize
 
@@ -213,8 +215,7 @@ def embedding_components(
     arithmetic that grows with its square, in blocks, since its links are counted exactly.
     """
     rows = numbered(vectors.select("vec_id", "embedding"), "vec_id").select("row_id", "row.*")
-    content = F.struct(F.xxhash64("embedding").alias("long_hash"), F.hash("embedding").alias("short_hash"))
-    usable = rows.where(is_usable(F.col("embedding"))).withColumn("content", content)
+    usable = rows.where(is_usable(F.col("embedding"))).select("*", fingerprint("embedding"))
     with Workspace(vectors.sparkSession) as work:
         equal = usable.groupBy("content").agg(
             F.min("row_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
@@ -223,7 +224,8 @@ def embedding_components(
         links, recall = _audited_links(nodes.drop("content"), threshold, settings, work)
         totals = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
         totals = totals.select("content", "node", (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"))
-        members = work.table(usable.join(work.lookup(totals), "content").select("row_id", "node", "n_links"))
+        members = join_lookup(usable.select("row_id", "content"), work.table(totals), ["content"], salt_by=["row_id"])
+        members = work.table(members.drop("content"))
         counted = rows.join(members, "row_id", "left").select("row_id", "vec_id", "n_links").fillna({"n_links": 0})
         forest = links.select("node", "root").union(members.select("row_id", "node"))
         grouped = with_components(counted, "vec_id", forest).drop("row_id")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from contentrec.llm import jaccard
-from contentrec.llm.jaccard import drop_near_duplicates, jaccard_components
+from contentrec.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.support import ascii_lower, document, frame, odd_documents, prose, words
 from tests.support import rows
 
@@ -47,6 +47,16 @@ def test_components_equal_brute_force(spark, as_if_large, width, threshold, voca
     assert rows(found) == brute_force(corpus, width, threshold)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    corpus = edited_families(300)
+    sets = {row["doc_id"]: frozenset(words(ascii_lower(row["text"]))) for row in corpus if row["text"]}
+    classes = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    links = {tuple(sorted((classes[a], classes[b]))): len(a & b) / len(a | b) for a, b in combinations(classes, 2)}
+    members, pairs = jaccard_pairs(frame(spark, corpus), shingle_words=1, threshold=0.75)
+    assert sorted(rows(members)) == [(doc_id, classes[shingles]) for doc_id, shingles in sets.items()]
+    assert sorted(rows(pairs)) == sorted((*pair, index) for pair, index in links.items() if index >= 0.75)
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked_and_one_row_stays(spark):
     texts = ["a b c d", "A B C D E", "a b c x y", "É", "é", None, None]
     documents = frame(spark, [document(number, text) for number, text in enumerate(texts)])
