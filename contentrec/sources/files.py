@@ -101,7 +101,12 @@ def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None
         raise FileExistsError(path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
-    return lambda: file_system.delete(folder, True)
+
+    def remove() -> None:
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+    return remove
 
 
 def completion_tag(spark: SparkSession, folder: str) -> str:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from contentrec.sources.tables import broadcast_if_small
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_batch_workspace: ContextVar["Workspace | None"] = ContextVar("batch_workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -37,7 +42,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,6 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the table lets later steps
     read single columns and tells the planner its true size.
     """
+    if workspace := _batch_workspace.get():
+        return workspace.table(rows)
     return _written(rows, temporary_folder(rows.sparkSession, "step"))
 
 
@@ -78,3 +85,14 @@ class Workspace:
     def lookup(self, rows: DataFrame) -> DataFrame:
         """As :func:`lookup_table`."""
         return broadcast_if_small(self.table(rows))
+
+
+@contextmanager
+def one_batch(spark: SparkSession) -> Iterator[None]:
+    """Let whatever is materialized inside the block last only that long, so that a stream piles nothing up."""
+    with Workspace(spark) as workspace:
+        before = _batch_workspace.set(workspace)
+        try:
+            yield
+        finally:
+            _batch_workspace.reset(before)

@@ -11,7 +11,7 @@ from contentrec.operators.checks import count_traffic, crawler_traffic
 from contentrec.sources import schemas
 from contentrec.sources.keyed import KeyedTable
 from contentrec.sources.scratch import materialize
-from contentrec.streaming.runner import FILES_PER_BATCH, file_stream, run
+from contentrec.streaming.runner import FILES_PER_BATCH, each_batch, file_stream, run
 
 _COUNTS = ("submitted", "delivered")
 
@@ -55,4 +55,4 @@ def check_crawl_hourly(
         file_stream(spark, requests, schemas.CRAWL_REQUESTS, files_per_batch),
         file_stream(spark, crawl, schemas.CRAWL_RECORDS, files_per_batch),
     )
-    run(traffic.writeStream.foreachBatch(CountingSink(hourly_counts(spark, output))), output, every)
+    run(each_batch(traffic, CountingSink(hourly_counts(spark, output))), output, every)

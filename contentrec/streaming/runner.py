@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from contentrec.sources.feeds import Feed
 from contentrec.sources.lines import FILE_LISTING
+from contentrec.sources.scratch import one_batch
 from contentrec.sources.tables import folder_day
 
 # A backlog is worked off in batches of at most this many files, oldest first.
@@ -36,6 +37,16 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return rows.withColumn("dt", F.coalesce("dt", folder_day())) if "dt" in rows.columns else rows
 
 
+def each_batch(stream: DataFrame, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every micro-batch to a sink, and give back the working space that it used."""
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        with one_batch(stream.sparkSession):
+            sink(rows, batch_id)
+
+    return stream.writeStream.foreachBatch(handle)
+
+
 def feed_writer(
     spark: SparkSession, feed: Feed, folder: str, sink: Callable[[DataFrame, int], None], files_per_batch: int
 ) -> DataStreamWriter:
@@ -50,7 +61,7 @@ def feed_writer(
         sink(feed.read_to_parse(spark, *paths), batch_id)
 
     names = _arrivals(spark, FILE_LISTING, files_per_batch).load(folder, "binaryFile").select("path", "length")
-    return names.writeStream.foreachBatch(read_batch)
+    return each_batch(names, read_batch)
 
 
 def run(writer: DataStreamWriter, output: str, every: timedelta | None) -> None:

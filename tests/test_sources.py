@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from contentrec.session import side_by_side
 from contentrec.sources import config, schemas
 from contentrec.sources.feeds import CRAWL, PARTNER, decode_crawl, json_payload
 from contentrec.sources.files import IncompleteInput, exists
@@ -13,7 +14,7 @@ from contentrec.sources.hourly import mark_finished, scan_hours, write_hours
 from contentrec.sources.keyed import KeyedTable
 from contentrec.sources.neighbors import read_neighbor_lists
 from contentrec.sources.samples import read_samples
-from contentrec.sources.scratch import Workspace, materialize, shared_folder
+from contentrec.sources.scratch import Workspace, materialize, one_batch, shared_folder
 from contentrec.sources.versions import publish, published, publishing, read_days
 from tests.support import at, payload, rows, table
 
@@ -75,6 +76,8 @@ def test_work_tables_give_their_space_back(spark):
     with Workspace(spark) as work:
         numbers = work.table(spark.range(3))
         kept, paths = materialize(numbers), numbers.inputFiles()
+    with one_batch(spark):
+        paths += side_by_side(spark, lambda: materialize(kept).inputFiles())[0]
     assert kept.count() == 3 and not any(exists(spark, path) for path in paths)
 
 
