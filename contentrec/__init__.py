@@ -7,6 +7,7 @@
 ``plans``      whole batch jobs, from input locations to published outputs
 ``streaming``  the jobs that follow arriving files
 ``queries``    every job and step, ready to run on one folder of Parquet tables
+``llm``        optional steps that turn a corpus into training data for language models
 """
 
 import sys
