@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.llm.arrays import let
+from contentrec.functions.lists import let
 from contentrec.llm.rows import numbered
 from contentrec.llm.words import word_count, words_of
 from contentrec.session import task_count
@@ -102,7 +102,7 @@ def best_fit(
 
 def _text_key() -> Column:
     """Equal only for rows with the same id and text, whose texts can stand in for each other."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), F.crc32("text").alias("checksum"))
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"), F.crc32("text"))
 
 
 def _placements(
