@@ -21,6 +21,10 @@ SETTINGS = {
     ),
     # A job that runs batch after batch generates far more classes than the default hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, tasks look for every generated class over the network first. These jobs add no classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes every plan for its listeners each time that it adapts it.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
