@@ -38,7 +38,7 @@ class HourRange:
     statuses: dict[str, str]
 
     @classmethod
-    def survey(cls, spark: SparkSession, root: str, start: datetime, end: datetime) -> "HourRange":
+    def between(cls, spark: SparkSession, root: str, start: datetime, end: datetime) -> "HourRange":
         """Look at the hours from ``start`` up to, not including, ``end``, and at no other folder."""
 
         def status(hour: str) -> str:
@@ -82,7 +82,7 @@ def scan_hours(
     spark: SparkSession, root: str, schema: str, start: datetime, end: datetime, *, strict: bool = False
 ) -> HourlyScan:
     """Read the finished hours of a range of Parquet folders as one table. With ``strict`` any other is an error."""
-    hours = HourRange.survey(spark, root, start, end)
+    hours = HourRange.between(spark, root, start, end)
     if strict and hours.gaps():
         raise files.IncompleteInput(f"in {root}: {', '.join(hours.gaps())}")
     folders, with_hour = hours.finished_folders(), f"{schema}, hour string"
