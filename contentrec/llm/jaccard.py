@@ -236,6 +236,8 @@ class _PrefixJoin:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """``(node, other_node, jaccard)`` for the pairs that reach the threshold. Only their texts are shingled."""
+        if pairs.isEmpty():
+            return pairs.withColumn("jaccard", F.lit(0.0))
         involved = self.work.lookup(pairs.select(F.explode(F.array("node", "other_node")).alias("row_id")).distinct())
         width = self.width
 

@@ -105,15 +105,17 @@ def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
 def _matches(text: Column, number: int, rule: Rule) -> Column:
     """The spans of a rule, or null. A match's place follows from the lengths of all that lies before it."""
 
+    def span(end: Column, match: Column) -> Column:
+        return F.struct(end - F.length(match), F.lit(number), end, F.lit(rule.kind))
+
     def locate(matches: Column) -> Column:
         before = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running(F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
-        spans = F.zip_with(ends, matches, lambda end, match: F.struct(end - F.length(match), F.lit(number), end, kind))
-        long_enough = F.zip_with(spans, values, lambda span, value: F.when(F.length(value) >= rule.min_length, span))
+        spans = F.zip_with(ends, matches, span)
+        long_enough = F.zip_with(spans, values, lambda found, value: F.when(F.length(value) >= rule.min_length, found))
         return F.when(F.size(matches) > 0, F.array_compact(long_enough).cast(_SPANS))
 
-    kind = F.lit(rule.kind)
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
 
 

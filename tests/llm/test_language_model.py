@@ -58,7 +58,7 @@ def test_probabilities_of_all_texts_add_up_to_no_more_than_one(spark):
     training = [document(number, texts[number * number % 15]) for number in range(3000)]
     model = train_language_model(frame(spark, training))
     scores = rows(score_documents(frame(spark, [document(0, text) for text in texts]), model), "score")
-    assert 0.95 < sum(10**score for score, in scores) <= 1
+    assert 0.95 < sum(10**score for (score,) in scores) <= 1
 
 
 def test_empty_tables(spark):

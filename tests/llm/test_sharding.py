@@ -33,7 +33,7 @@ def test_written_shards_are_even_and_hold_every_odd_row(spark, tmp_path):
     documents = frame(spark, CORPUS[:90] + odd_documents())
     written = write_shards(documents, str(tmp_path / "shards"), shards=8)
     assert rows(written, *documents.columns) == rows(documents)
-    sizes = Counter(shard for shard, in rows(written, "shard"))
+    sizes = Counter(shard for (shard,) in rows(written, "shard"))
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) == 1
     assert set(rows(written, "shard", "slot")) == {(shard, slot) for shard in sizes for slot in range(sizes[shard])}
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
