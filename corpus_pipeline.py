@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
+    python corpus_pipeline.py FOLDER OUTPUT
+
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every row counts as a document,
+even if its id is null or repeated; whole texts are read however long they are; and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +17,52 @@ from contentrec.llm.jaccard import drop_near_duplicates
 from contentrec.llm.language_id import keep_identified, train_language_code
 from contentrec.llm.queries import production_mix, production_sequences, read_documents
 from contentrec.llm.secret_scan import redact_secrets
+from contentrec.session import start_session
 from contentrec.sources.scratch import materialize
 from contentrec.sources.tables import spread
 
 
-def _remeasured(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date with texts that a stage may have changed."""
+def _remeasuring(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that edits texts, and bring ``n_chars`` up to date where it did."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return edit(docs)
+    edited = edit(docs.withColumn("n_chars", F.struct("n_chars", F.xxhash64("text").alias("text_hash"))))
+    is_unchanged = F.xxhash64("text") == F.col("n_chars.text_hash")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return edited.withColumn("n_chars", F.when(is_unchanged, F.col("n_chars.n_chars")).otherwise(length))
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop texts that are null, letterless or ambiguous."""
+    """Learn the languages from the rows that have a ``lang``, and drop texts that are null, letterless or ambiguous.
+
+    A row without a ``lang`` is judged by its text like any other. If no row has one, none is kept.
+    """
     return keep_identified(spread(docs), train_language_code(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by five-word shingles with a Jaccard index of 0.8, keep the one with the smallest id."""
+    """Of documents linked by five-word shingles with a Jaccard index of 0.8, keep the one with the smallest id.
+
+    A null id sorts last, one of several equal rows stays, and so do all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a marker. All documents stay."""
-    return _remeasured(redact_secrets(docs))
+    """Replace every secret with a marker. All rows stay, and those without a secret or a text are unchanged."""
+    return _remeasuring(docs, redact_secrets)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, shorten or leave out documents so that each source gives its target number of words."""
-    return _remeasured(production_mix(docs).documents())
+    """Repeat, shorten or leave out documents so that each source gives its target number of words.
+
+    A repeat keeps its id. Null is a source of its own, and texts without words are left out.
+    """
+    return _remeasuring(docs, lambda rows: production_mix(rows).documents())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, with the repeats of a document in different ones."""
+    """Pack all words into sequences. A long text is cut into several, and equal texts never share one."""
     return production_sequences(docs)
 
 
@@ -62,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new location for the sequences")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.folder).write.parquet(options.output)
