@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, flattened, offsets, owners, ranges
-from contentrec.llm.arrays import gaps, let, spans_between
+from contentrec.functions.lists import let
+from contentrec.llm.arrays import gaps, spans_between
 from contentrec.llm.rows import numbered, unpacked
 from contentrec.llm.suffix_automaton import Automaton, build_automaton
 from contentrec.llm.words import split_words, text_batches, window_hashes, words_of
@@ -34,7 +35,8 @@ HOT_ANCHOR = 1024
 _SAMPLED_HOLDERS = 32
 _WORDS_PER_ROUTE = 256
 _LANE_SHARDS = 4
-_HOLDERS = pa.list_(pa.struct({"row_id": pa.int64(), "doc_id": pa.int64(), "start": pa.int32()}))
+_TEXT_BYTES_PER_CUT = 8 * 2**20
+_READERS = pa.list_(pa.struct({"row_id": pa.int64(), "doc_id": pa.int64(), "start": pa.int32()}))
 
 
 def _anchor_runs(texts: DataFrame, width: int) -> DataFrame:
@@ -83,7 +85,10 @@ def _joined_up(runs: Column) -> Column:
 
 
 def _routes(texts: DataFrame, width: int, hot_anchor: int) -> DataFrame:
-    """``(row_id, stretches)``: the windows that another row may have too, and their route; null if hot."""
+    """``(row_id, stretches)``: the windows that another row may have too, and their route; null if hot.
+
+    A stretch ``is_first`` if no earlier row has its anchors.
+    """
     runs = _anchor_runs(texts, width).join(F.broadcast(_hot_anchors(texts, width, hot_anchor)), "anchor", "left")
     is_hot = F.col("is_hot").isNotNull()
     runs = runs.withColumn("anchor", F.when(is_hot, F.xxhash64("row_id", "start")).otherwise(F.col("anchor")))
@@ -93,46 +98,59 @@ def _routes(texts: DataFrame, width: int, hot_anchor: int) -> DataFrame:
     routed = runs.withColumns(
         {
             "route": F.when(~is_hot, F.xxhash64(first_row, F.floor(first_start / _WORDS_PER_ROUTE))),
+            "is_first": ~is_hot & (first_row == F.col("row_id")),
             "is_shared": is_hot | (first_row != F.last("row_id").over(holders)),
         }
     )
-    collected = F.sort_array(F.collect_list(F.struct("start", "end", "route")))
-    by_row = routed.where("is_shared").select("row_id", "start", "end", "route").repartition("row_id").groupBy("row_id")
-    return by_row.agg(let(collected, _joined_up).alias("stretches"))
+    shared = routed.where("is_shared").select("row_id", F.struct("start", "end", "route", "is_first").alias("run"))
+    by_row = shared.repartition("row_id").groupBy("row_id")
+    return by_row.agg(let(F.sort_array(F.collect_list("run")), _joined_up).alias("stretches"))
 
 
 def _passages(routed: DataFrame, width: int) -> DataFrame:
-    """``(route, words, holders)``. A passage that several rows of a batch hold is sent once."""
+    """``(route, words, doc_id, readers)``: a passage, its first document, and the rows that may have to lose it.
+
+    A passage that several rows of a batch hold is sent once.
+    """
+
+    def pieces(text: np.ndarray, start: int, end: int, route: int | None) -> Iterator[tuple[int, bytes, int]]:
+        passage = text[start : end + width - 1]
+        if route is not None:
+            yield route, passage.tobytes(), start
+        else:
+            for at, own_route in enumerate(window_hashes(passage, width).tolist(), start):
+                yield own_route, text[at : at + width].tobytes(), at
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            words, holders = split_words(batch["text"], lower=False), defaultdict(list)
+        for batch in text_batches(batches, _TEXT_BYTES_PER_CUT):
+            words, first, readers = split_words(batch["text"], lower=False), {}, defaultdict(list)
             texts = np.split(words.hashes(), np.cumsum(words.counts))
-            for row, text in zip(batch.drop_columns("text").to_pylist(), texts):
-                for start, end, route in map(dict.values, row["stretches"]):
-                    passage = text[start : end + width - 1]
-                    if route is not None:
-                        holders[route, passage.tobytes()].append((row["row_id"], row["doc_id"], start))
-                        continue
-                    for at, own_route in enumerate(window_hashes(passage, width).tolist(), start):
-                        holders[own_route, text[at : at + width].tobytes()].append((row["row_id"], row["doc_id"], at))
-            routes, passages = zip(*holders)
-            yield pa.record_batch({"route": routes, "words": passages, "holders": pa.array(holders.values(), _HOLDERS)})
+            rows = (row.values() for row in batch.select(["row_id", "doc_id", "stretches"]).to_pylist())
+            for (row_id, doc_id, stretches), text in zip(rows, texts):
+                for *stretch, is_first in map(dict.values, stretches):
+                    for route, passage, start in pieces(text, *stretch):
+                        first[route, passage] = min(first.get((route, passage), doc_id), doc_id)
+                        if not is_first:
+                            readers[route, passage].append((row_id, doc_id, start))
+            routes, passages = zip(*first)
+            listed = pa.array([readers[passage] for passage in first], _READERS)
+            yield pa.record_batch({"route": routes, "words": passages, "doc_id": [*first.values()], "readers": listed})
 
-    holder = "struct<row_id: bigint, doc_id: bigint, start: int>"
-    return routed.mapInArrow(cut, f"route bigint, words binary, holders array<{holder}>")
+    reader = "struct<row_id: bigint, doc_id: bigint, start: int>"
+    return routed.mapInArrow(cut, f"route bigint, words binary, doc_id bigint, readers array<{reader}>")
 
 
 def _automata(passages: DataFrame, tasks: int) -> DataFrame:
-    """``(shard, automaton)`` over each shard's distinct passages."""
+    """``(shard, automaton)`` over those of a shard's distinct passages whose route has a later reader."""
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        words = [np.frombuffer(passage, np.int64) for passage in shard["words"].to_pylist()]
-        automaton = build_automaton(words, shard["doc_id"].to_pylist())
-        return pa.table({"shard": shard["shard"][:1], "automaton": [automaton]})
+        rows = shard.to_pandas().sort_values("doc_id")
+        needed = rows[rows["doc_id"] < rows.groupby("route")["last_id"].transform("max")]
+        words = [np.frombuffer(passage, np.int64) for passage in needed["words"]]
+        return pa.table({"shard": shard["shard"][:1], "automaton": [build_automaton(words, needed["doc_id"].tolist())]})
 
-    distinct = passages.groupBy("shard", "words").agg(F.min(F.array_min("holders.doc_id")).alias("doc_id"))
+    last_id = F.max(F.greatest("doc_id", F.array_max("readers.doc_id"))).alias("last_id")
+    distinct = passages.groupBy("shard", "route", "words").agg(F.min("doc_id").alias("doc_id"), last_id)
     return distinct.repartition(tasks, "shard").groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
 
 
@@ -140,14 +158,15 @@ def _repeated_spans(lanes: DataFrame, width: int) -> DataFrame:
     """``(row_id, spans)``: each lane's passages, streamed through its automaton."""
 
     def spans_of(automaton: Automaton, passages: pa.StructArray) -> pa.RecordBatch:
-        words = (np.frombuffer(passage, np.int64) for passage in passages.field("words").to_pylist())
+        distinct = passages.field("words").dictionary_encode()
+        words = (np.frombuffer(passage, np.int64) for passage in distinct.dictionary.to_pylist())
         firsts = [automaton.first_holders(passage, width) for passage in words]
-        holders, copies = flattened(passages.field("holders"))
-        row_id, doc_id, start = (field.to_numpy() for field in holders.flatten())
-        windows, passage = np.array([len(part) for part in firsts]), owners(copies)
-        holder = owners(windows[passage])
-        is_repeat = np.concatenate(firsts)[ranges(offsets(windows)[passage], windows[passage])] < doc_id[holder]
-        row, window = row_id[holder][is_repeat], ranges(start, windows[passage])[is_repeat].astype(np.int32)
+        readers, copies = flattened(passages.field("readers"))
+        row_id, doc_id, start = (field.to_numpy() for field in readers.flatten())
+        windows, passage = np.array([len(part) for part in firsts]), np.repeat(distinct.indices.to_numpy(), copies)
+        reader = owners(windows[passage])
+        is_repeat = np.concatenate(firsts)[ranges(offsets(windows)[passage], windows[passage])] < doc_id[reader]
+        row, window = row_id[reader][is_repeat], ranges(start, windows[passage])[is_repeat].astype(np.int32)
         order = np.lexsort((window, row))
         row, window = row[order], window[order]
         is_head = (row != np.roll(row, 1)) | (window > np.roll(window, 1) + width) | (np.arange(len(row)) == 0)
@@ -172,12 +191,13 @@ def _find_spans(texts: DataFrame, width: int, shard_words: int, hot_anchor: int)
         passages = passages.withColumn("shard", F.pmod("route", F.lit(shards)))
         automata = work.lookup(_automata(passages, tasks))
 
-        # A shard whose passages have very many holders is read in several lanes.
-        load = F.sum(F.col("size") * F.size("holders")) / (_LANE_SHARDS * shard_words)
-        laned = passages.join(work.lookup(passages.groupBy("shard").agg(F.ceil(load).alias("lanes"))), "shard")
-        laned = laned.withColumn("lane", F.pmod(F.xxhash64(F.col("holders")[0]["row_id"]), "lanes"))
+        # A shard whose passages have very many readers is read in several lanes.
+        read = passages.where(F.size("readers") > 0)
+        load = F.sum((F.col("size") - width + 1) * F.size("readers")) / (_LANE_SHARDS * shard_words)
+        laned = read.join(work.lookup(read.groupBy("shard").agg(F.ceil(load).alias("lanes"))), "shard")
+        laned = laned.withColumn("lane", F.pmod(F.xxhash64(F.col("readers")[0]["row_id"]), "lanes"))
         lanes = laned.repartition(tasks, "shard", "lane").groupBy("shard", "lane")
-        lanes = lanes.agg(F.collect_list(F.struct("words", "holders")).alias("passages"))
+        lanes = lanes.agg(F.collect_list(F.struct("words", "readers")).alias("passages"))
         spans = _repeated_spans(lanes.join(automata, "shard"), width).groupBy("row_id")
         return lookup_table(spans.agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")))
 

@@ -17,7 +17,7 @@ def build_automaton(passages: Sequence[np.ndarray], doc_ids: Iterable[int]) -> b
 
     Each state remembers the document that made it, which is then the first to hold the state's substrings.
     """
-    symbols, alphabet = pd.factorize(np.concatenate(passages))
+    symbols, alphabet = pd.factorize(np.concatenate([np.empty(0, np.int64), *passages]))
     moves, link, length, first = [{}], [-1], [0], [NOWHERE]
 
     def add_state(own_moves: dict, own_link: int, own_length: int, doc_id: int) -> int:

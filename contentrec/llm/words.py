@@ -28,11 +28,11 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
-def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterable[pa.RecordBatch], size: int = _TEXT_BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """The rows in batches whose column ``text`` is small enough to be blown up into arrays of numbers."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        for piece in slices(sizes + _BYTES_PER_ROW, _TEXT_BYTES_PER_BATCH):
+        for piece in slices(sizes + _BYTES_PER_ROW, size):
             yield batch[piece]
 
 
