@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from contentrec.batches import as_lists, flattened, offsets, owners, slices
 from contentrec.llm.rows import numbered, unpacked, with_components
 from contentrec.llm.tallies import sum_over_tasks
-from contentrec.llm.words import split_words, text_batches, window_hashes
+from contentrec.llm.words import prefer_small_arrow_batches, split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
 from contentrec.operators.skew import ROWS_PER_SALT, join_lookup
 from contentrec.sources.scratch import Workspace, lookup_table, materialize
@@ -142,6 +142,7 @@ class _PrefixJoin:
     def __init__(self, records: DataFrame, width: int, threshold: float, cells: int, work: Workspace):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
+        prefer_small_arrow_batches(records.sparkSession)
         self.width, self.threshold, self.work = width, Fraction(threshold).limit_denominator(10**6), work
         self.texts = records.select("row_id", F.col("row.doc_id").cast("bigint").alias("doc_id"), "row.text")
         self.profiles = work.table(_profiles(self.texts, width, self.threshold, cells))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import offsets
 from contentrec.llm.rows import packed, unpacked
+from contentrec.llm.words import prefer_small_arrow_batches
 from contentrec.operators.skew import top_within
 from contentrec.session import task_count
 
@@ -134,6 +135,7 @@ def decode(margins: np.ndarray, code: np.ndarray, reliability: np.ndarray) -> np
 
 
 def _judged(documents: DataFrame, model: LanguageCode, min_lead: float) -> DataFrame:
+    prefer_small_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("language string, score double, lead double")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, offsets, ranges
 from contentrec.llm.tallies import sum_over_tasks
-from contentrec.llm.words import Words, split_words, string_hashes, text_batches
+from contentrec.llm.words import Words, prefer_small_arrow_batches, split_words, string_hashes, text_batches
 from contentrec.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.1
@@ -187,6 +187,7 @@ def train_language_model(
     hashed into ``2 ** table_bits`` rows. Up to ``lexicon_words`` common words are broadcast, and the counts of
     all others are joined. A null text counts as empty, and repeated rows count again.
     """
+    prefer_small_arrow_batches(documents.sparkSession)
     texts = documents.select("text")
     partial = texts.mapInArrow(_count_tokens, "word binary, ending bigint, count bigint")
     counts = materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")))
@@ -211,6 +212,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the log10 probability of the whole text. ``unigram_score`` is that under the smoothed counts
     alone, and ``n_known`` counts the tokens seen in training. A null or empty text is just the end token.
     """
+    prefer_small_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from contentrec.functions.lists import let
 from contentrec.llm.arrays import gaps, spans_between
 from contentrec.llm.rows import numbered, unpacked
 from contentrec.llm.suffix_automaton import Automaton, build_automaton
-from contentrec.llm.words import split_words, text_batches, window_hashes, words_of
+from contentrec.llm.words import prefer_small_arrow_batches, split_words, text_batches, window_hashes, words_of
 from contentrec.operators.skew import MAX_HOT_KEYS
 from contentrec.session import task_count
 from contentrec.sources.scratch import Workspace, lookup_table
@@ -183,6 +183,7 @@ def _repeated_spans(lanes: DataFrame, width: int) -> DataFrame:
 
 
 def _find_spans(texts: DataFrame, width: int, shard_words: int, hot_anchor: int) -> DataFrame:
+    prefer_small_arrow_batches(texts.sparkSession)
     with Workspace(texts.sparkSession) as work:
         routes = work.lookup(_routes(texts, width, hot_anchor))
         passages = work.table(_passages(texts.join(routes, "row_id"), width).withColumn("size", F.length("words") / 8))

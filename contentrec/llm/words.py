@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.batches import flattened, slices
@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _TEXT_BYTES_PER_BATCH = 2 * 2**20
 _BYTES_PER_ROW = 64
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def words_of(text: Column | str) -> Column:
@@ -28,6 +29,15 @@ def word_count(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("bigint")
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python 8 MB at a time, unless the session has chosen a size.
+
+    A batch exists several times over outside the executor's heap, where Spark does not account for it.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = _TEXT_BYTES_PER_BATCH) -> Iterator[pa.RecordBatch]:
     """The rows in batches whose column ``text`` is small enough to be blown up into arrays of numbers."""
     for batch in batches:
