@@ -7,7 +7,8 @@ double precision. An audit compares some vectors with brute force, and widens th
 
 A cluster's centre joins one centre for each half of the coordinates, so a bounded sample gives millions of
 clusters (Babenko and Lempitsky, 2012). An oversized cluster is cut into pieces that are searched pairwise.
-Links never leave a task: it returns their counts and a forest that connects the same vectors.
+Links never leave a task: it returns their counts and a forest that connects the same vectors. In a large crowd
+of near-copies, the core within half the threshold's angle of its centre is all linked, and is only counted.
 """
 
 import math
@@ -33,6 +34,7 @@ from contentrec.sources.scratch import Workspace, materialize
 _FIRST_BEAM = 32
 _WIDEST_BEAM = 128
 _MAX_OVERLAP = 64
+_MIN_CROWD = 8
 _VALUES_PER_BATCH = 2**21
 
 
@@ -64,21 +66,56 @@ def _nearest_clusters(points: np.ndarray, codebooks: list[np.ndarray], overlap:
     return cluster[line, np.argsort(-total, axis=1)[:, :overlap]]
 
 
-def _memberships(nodes: DataFrame, codebooks: list[np.ndarray], settings: DedupSettings, work: Workspace) -> DataFrame:
-    """``(cluster, piece, pieces, node, copies, vector, clusters)`` for each cluster of each node."""
-    shared, width = nodes.sparkSession.sparkContext.broadcast(codebooks), sum(book.shape[1] for book in codebooks)
-    overlap = settings.overlap
+def _core_cosine(threshold: float) -> float:
+    """Two vectors at least this close to the same centre are linked."""
+    return math.cos(math.acos(threshold) / 2) + 1e-9
+
+
+def _crowd_centres(points: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres of the crowds among a few points, so far apart that no link joins two cores."""
+    is_near, centres = points @ points.T >= _core_cosine(threshold), np.empty((0, points.shape[1]))
+    far_apart = math.cos(min(2 * math.acos(threshold), math.pi))
+    sizes = is_near.sum(axis=1)
+    for point in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= _MIN_CROWD)]:
+        centre = unit_rows(points[is_near[point]].sum(axis=0, keepdims=True))
+        if (centres @ centre.T < far_apart).all():
+            centres = np.vstack([centres, centre])
+    return centres
+
+
+def _placed(
+    nodes: DataFrame, codebooks: list[np.ndarray], crowds: np.ndarray, threshold: float, overlap: int
+) -> DataFrame:
+    """The nodes with their ``clusters``, and the ``crowd`` in whose core they lie, if any."""
+    shared, width = nodes.sparkSession.sparkContext.broadcast((codebooks, crowds)), crowds.shape[1]
     values_per_row = len(codebooks[0]) + min(overlap, len(codebooks[0])) ** 2
 
-    @F.arrow_udf("array<bigint>")
-    def assign(vectors: pa.Array) -> pa.Array:
-        points = unit_rows(as_matrix(vectors, width))
+    @F.arrow_udf("clusters array<bigint>, crowd bigint")
+    def place(vectors: pa.Array) -> pa.Array:
+        (books, centres), points = shared.value, unit_rows(as_matrix(vectors, width))
         batches = slices(np.full(len(points), values_per_row), _VALUES_PER_BATCH)
-        return rows_as_lists(np.vstack([_nearest_clusters(points[batch], shared.value, overlap) for batch in batches]))
+        clusters = rows_as_lists(np.vstack([_nearest_clusters(points[batch], books, overlap) for batch in batches]))
+        in_core = points @ centres.T >= _core_cosine(threshold)
+        crowd = pa.array(in_core @ np.arange(len(centres)), mask=~in_core.any(axis=1))
+        return pa.record_batch({"clusters": clusters, "crowd": crowd}).to_struct_array()
 
-    members = work.table(nodes.withColumn("clusters", assign("vector"))).withColumn("cluster", F.explode("clusters"))
-    pieces = work.lookup(members.groupBy("cluster").agg(F.ceil(F.count("*") / settings.shard_rows).alias("pieces")))
-    return members.join(pieces, "cluster").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces"))
+    return nodes.withColumn("place", place("vector")).select(*nodes.columns, "place.*")
+
+
+def _core_links(placed: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, n_links, root)`` for the links within each crowd's core."""
+    cores = work.lookup(placed.groupBy("crowd").agg(F.sum("copies").alias("rows"), F.min("node").alias("root")))
+    return placed.join(cores, "crowd").select("node", (F.col("rows") - F.col("copies")).alias("n_links"), "root")
+
+
+def _memberships(placed: DataFrame, shard_rows: int, work: Workspace) -> DataFrame:
+    """Each node in each ``cluster``, with its ``piece``. The first ``graphs`` pieces hold the nodes outside cores."""
+    members, in_core = placed.withColumn("cluster", F.explode("clusters")), F.isnotnull("crowd")
+    graphs, cores = (F.ceil(F.count_if(kind) / shard_rows) for kind in (~in_core, in_core))
+    sizes = members.groupBy("cluster").agg(graphs.alias("graphs"), (graphs + cores).alias("pieces"))
+    core_piece = F.col("graphs") + F.pmod(F.xxhash64("node"), F.col("pieces") - F.col("graphs"))
+    piece = F.when(in_core, core_piece).otherwise(F.pmod(F.xxhash64("node"), "graphs"))
+    return members.join(work.lookup(sizes.where(F.col("graphs") > 0)), "cluster").withColumn("piece", piece)
 
 
 def _united_lists(members: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
@@ -111,7 +148,9 @@ def _in_range(graph: Graph, points: np.ndarray, queries: np.ndarray, hints: np.n
 
 
 def _search_piece(targets: pa.Table, probes: pa.Table, width: int, threshold: float) -> pa.Table:
-    """``(node, n_links, root)`` for the links between a piece and the probes from one piece of its cluster."""
+    """``(node, n_links, root)`` for the links between a piece and a later one of its cluster, or itself."""
+    is_own_piece = len(targets) > 0 and targets["piece"][0] == targets["probe_piece"][0]
+    probes = targets if is_own_piece else probes
     rows = pa.concat_tables([side.sort_by("node") for side in (targets, probes)])
     size, node, copies = len(targets), rows["node"].to_numpy(), rows["copies"].to_numpy()
     counts, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -124,7 +163,6 @@ def _search_piece(targets: pa.Table, probes: pa.Table, width: int, threshold: fl
         # A pair is counted in the lowest of the clusters that it shares, and from one side only.
         clusters = flattened(rows["clusters"])[0].to_numpy().reshape(len(rows), -1)
         earlier = np.where(clusters < rows["cluster"][0].as_py(), clusters, -1 - root[:, None])
-        is_own_piece = rows["piece"][0] == rows["piece"][size]
 
         for batch in slices(np.full(len(probes), size + _WIDEST_BEAM * width), _VALUES_PER_BATCH):
             probe = np.arange(size, len(rows))[batch]
@@ -140,10 +178,14 @@ def _search_piece(targets: pa.Table, probes: pa.Table, width: int, threshold: fl
     return pa.table({"node": node, "n_links": counts, "root": node[root]}).filter(counts > 0)
 
 
-def _links(members: DataFrame, width: int, threshold: float, settings: GraphSettings, work: Workspace) -> DataFrame:
-    listed = members.join(work.lookup(_united_lists(members, width, settings)), "node")
-    tile = ["cluster", "target_piece", "probe_piece"]
-    piece, later, earlier = F.col("piece"), F.sequence("piece", F.col("pieces") - 1), F.sequence(F.lit(0), "piece")
+def _searched_links(
+    members: DataFrame, width: int, threshold: float, settings: GraphSettings, work: Workspace
+) -> DataFrame:
+    """The links that each piece's graph gives to that piece and to the later ones of its cluster."""
+    listed = members.join(work.lookup(_united_lists(members.where(F.isnull("crowd")), width, settings)), "node", "left")
+    tile, piece = ["cluster", "target_piece", "probe_piece"], F.col("piece")
+    later = F.when(F.isnull("crowd"), F.sequence(piece, F.col("pieces") - 1))
+    earlier = F.when(piece > 0, F.sequence(F.lit(0), F.least(piece, F.col("graphs")) - 1))
     sides = [
         listed.withColumn("target_piece", target).withColumn("probe_piece", probe)
         for target, probe in ((piece, F.explode(later)), (F.explode(earlier), piece))
@@ -154,7 +196,7 @@ def _links(members: DataFrame, width: int, threshold: float, settings: GraphSett
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
         return _search_piece(own, others, width, threshold)
 
-    return work.table(targets.cogroup(probes).applyInArrow(search, "node bigint, n_links bigint, root bigint"))
+    return targets.cogroup(probes).applyInArrow(search, "node bigint, n_links bigint, root bigint")
 
 
 def _true_link_counts(nodes: DataFrame, audited: pa.Table, width: int, threshold: float) -> np.ndarray:
@@ -189,12 +231,16 @@ def _audited_links(
     audited, sampled_points = sample[: settings.audit_rows], unit_rows(as_matrix(sample["vector"], width))
     truth = _true_link_counts(nodes, audited, width, threshold)
     audit = F.broadcast(spark.createDataFrame(pa.table({"node": audited["node"], "truth": truth})))
+    crowds = _crowd_centres(sampled_points[: settings.audit_rows], threshold)
 
     while True:
         # Clusters are aimed at two thirds of a piece, so that few of them have to be cut.
         clusters = math.ceil(1.5 * count * settings.overlap / settings.shard_rows)
         codebooks = _codebooks(sampled_points, clusters if clusters > settings.overlap else 1)
-        links = _links(_memberships(nodes, codebooks, settings, work), width, threshold, settings.graph, work)
+        placed = work.table(_placed(nodes, codebooks, crowds, threshold, settings.overlap))
+        members = _memberships(placed, settings.shard_rows, work)
+        searched = _searched_links(members, width, threshold, settings.graph, work)
+        links = work.table(searched.union(_core_links(placed, work)))
         found = links.join(audit, "node").agg(F.sum(F.try_divide("n_links", "truth"))).first()[0] or 0
         recall = found / np.count_nonzero(truth) if truth.any() else 1.0
         if recall >= settings.recall or settings.overlap >= _MAX_OVERLAP:
@@ -211,8 +257,7 @@ def embedding_components(
     named by its smallest id, null last, and the row with that id is kept. ``audit_recall`` is the mean share of
     their true links that the audited vectors found. A vector that is null, empty or zero, or has a null or
     non-finite component, is linked with nothing; one shorter than others is padded with zeros. Equal vectors,
-    repeated rows among them, are always linked and searched for once. A crowd of distinct near-copies costs
-    arithmetic that grows with its square, in blocks, since its links are counted exactly.
+    repeated rows among them, are always linked and searched for once.
     """
     rows = numbered(vectors.select("vec_id", "embedding"), "vec_id").select("row_id", "row.*")
     usable = rows.where(is_usable(F.col("embedding"))).select("*", fingerprint("embedding"))

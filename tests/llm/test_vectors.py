@@ -70,7 +70,8 @@ def planted_vectors():
     generator = np.random.default_rng(2)
     alone = generator.normal(size=(900, 24))
     crowd, copies = near(generator, np.tile(alone[0], (600, 1)), 0.25), np.tile(alone[1], (50, 1))
-    vectors = single_precision(alone, near(generator, alone[:300], 0.4), crowd, copies)
+    tight = near(generator, np.tile(alone[[0, 2]], (450, 1)), 0.05)
+    vectors = single_precision(alone, near(generator, alone[:300], 0.4), crowd, copies, tight)
     linked = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     return vectors, linked.sum(axis=1), lowest_connected(len(vectors), *np.nonzero(linked))
 
