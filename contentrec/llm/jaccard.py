@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, flattened, offsets, owners, slices
 from contentrec.llm.rows import numbered, unpacked, with_components
+from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
 from contentrec.llm.tallies import sum_over_tasks
-from contentrec.llm.words import prefer_small_arrow_batches, split_words, text_batches, window_hashes
+from contentrec.llm.words import split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
 from contentrec.operators.skew import ROWS_PER_SALT, join_lookup
 from contentrec.sources.scratch import Workspace, lookup_table, materialize
@@ -259,7 +260,7 @@ class _PrefixJoin:
 
 
 def _components(records: DataFrame, shingle_words: int, threshold: float, sketch_cells: int) -> DataFrame:
-    with Workspace(records.sparkSession) as work:
+    with Workspace(records.sparkSession) as work, prompt_shuffle_cleanup(records.sparkSession):
         join = _PrefixJoin(records, shingle_words, threshold, sketch_cells, work)
         central = work.table(join.central_pairs())
         links = join.verified(central).drop("jaccard")
@@ -303,7 +304,7 @@ def jaccard_pairs(
     A class's id is that of its first row if all ids are unique and not null, and otherwise that row's rank.
     """
     spark = documents.sparkSession
-    with Workspace(spark) as work:
+    with Workspace(spark) as work, prompt_shuffle_cleanup(spark):
         join = _PrefixJoin(numbered(documents, "doc_id"), shingle_words, threshold, sketch_cells, work)
         links = join.verified(work.table(join.unconnected_pairs(empty_table(spark, "node bigint, group bigint"))))
         members = join.members.select("doc_id", F.col("node").alias("class_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import offsets
 from contentrec.llm.rows import packed, unpacked
-from contentrec.llm.words import prefer_small_arrow_batches
+from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.operators.skew import top_within
 from contentrec.session import task_count
 

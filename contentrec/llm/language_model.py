@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, offsets, ranges
+from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.llm.tallies import sum_over_tasks
-from contentrec.llm.words import Words, prefer_small_arrow_batches, split_words, string_hashes, text_batches
+from contentrec.llm.words import Words, split_words, string_hashes, text_batches
 from contentrec.sources.scratch import materialize
 
 PSEUDO_COUNT = 0.1

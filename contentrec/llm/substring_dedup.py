@@ -23,11 +23,13 @@ from contentrec.batches import as_lists, flattened, offsets, owners, ranges
 from contentrec.functions.lists import let
 from contentrec.llm.arrays import gaps, spans_between
 from contentrec.llm.rows import numbered, unpacked
+from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
 from contentrec.llm.suffix_automaton import Automaton, build_automaton
-from contentrec.llm.words import prefer_small_arrow_batches, split_words, text_batches, window_hashes, words_of
+from contentrec.llm.words import split_words, text_batches, window_hashes, words_of
 from contentrec.operators.skew import MAX_HOT_KEYS
 from contentrec.session import task_count
 from contentrec.sources.scratch import Workspace, lookup_table
+from contentrec.sources.tables import is_small
 
 SHARD_WORDS = 250_000
 HOT_ANCHOR = 1024
@@ -154,6 +156,14 @@ def _automata(passages: DataFrame, tasks: int) -> DataFrame:
     return distinct.repartition(tasks, "shard").groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
 
 
+def _with_automata(lanes: DataFrame, automata: DataFrame, widths: DataFrame) -> DataFrame:
+    """Give each lane its shard's automaton, without moving the lanes again."""
+    if is_small(automata):
+        return lanes.join(F.broadcast(automata), "shard")
+    copies = automata.join(widths, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return lanes.join(copies, ["shard", "lane"])
+
+
 def _repeated_spans(lanes: DataFrame, width: int) -> DataFrame:
     """``(row_id, spans)``: each lane's passages, streamed through its automaton."""
 
@@ -184,22 +194,22 @@ def _repeated_spans(lanes: DataFrame, width: int) -> DataFrame:
 
 def _find_spans(texts: DataFrame, width: int, shard_words: int, hot_anchor: int) -> DataFrame:
     prefer_small_arrow_batches(texts.sparkSession)
-    with Workspace(texts.sparkSession) as work:
+    with Workspace(texts.sparkSession) as work, prompt_shuffle_cleanup(texts.sparkSession):
         routes = work.lookup(_routes(texts, width, hot_anchor))
         passages = work.table(_passages(texts.join(routes, "row_id"), width).withColumn("size", F.length("words") / 8))
         shards = math.ceil((passages.agg(F.sum("size")).first()[0] or 1) / shard_words)
         tasks = max(shards, task_count(texts.sparkSession))
         passages = passages.withColumn("shard", F.pmod("route", F.lit(shards)))
-        automata = work.lookup(_automata(passages, tasks))
+        automata = work.table(_automata(passages, tasks))
 
         # A shard whose passages have very many readers is read in several lanes.
         read = passages.where(F.size("readers") > 0)
         load = F.sum((F.col("size") - width + 1) * F.size("readers")) / (_LANE_SHARDS * shard_words)
-        laned = read.join(work.lookup(read.groupBy("shard").agg(F.ceil(load).alias("lanes"))), "shard")
-        laned = laned.withColumn("lane", F.pmod(F.xxhash64(F.col("readers")[0]["row_id"]), "lanes"))
-        lanes = laned.repartition(tasks, "shard", "lane").groupBy("shard", "lane")
-        lanes = lanes.agg(F.collect_list(F.struct("words", "readers")).alias("passages"))
-        spans = _repeated_spans(lanes.join(automata, "shard"), width).groupBy("row_id")
+        widths = work.lookup(read.groupBy("shard").agg(F.ceil(load).alias("lanes")))
+        lane = F.pmod(F.xxhash64(F.col("readers")[0]["row_id"]), "lanes")
+        laned = read.join(widths, "shard").withColumn("lane", lane).repartition(tasks, "shard", "lane")
+        lanes = laned.groupBy("shard", "lane").agg(F.collect_list(F.struct("words", "readers")).alias("passages"))
+        spans = _repeated_spans(_with_automata(lanes, automata, widths), width).groupBy("row_id")
         return lookup_table(spans.agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans")))
 
 
