@@ -12,6 +12,9 @@ from contentrec.sources.tables import is_small
 ROWS_PER_SALT = 1_000
 _SALTS_PER_TASK = 8
 
+# A table of many short rows takes some ten times its stored size once it is broadcast, so it gets a lower limit.
+_LOOKUP_SHARE = 0.25
+
 # Spark's increasing ids start at a multiple of this number in every partition.
 _POSITIONS_PER_PARTITION = 2**33
 
@@ -115,7 +118,7 @@ def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
 ) -> DataFrame:
     """Join rows to a stored table: by broadcast if it is small, and otherwise with their hot keys salted."""
-    if is_small(table):
+    if is_small(table, _LOOKUP_SHARE):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = materialize(_hot_keys(rows.groupBy(*keys).count(), keys, "count"))
     copies = _salted(table, hot, keys, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

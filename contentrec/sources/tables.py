@@ -49,9 +49,9 @@ def fits_broadcast(size: float) -> bool:
     return size <= MAX_BROADCAST_FILE_BYTES
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether the files that a lookup table is distilled from are small enough to broadcast."""
-    return fits_broadcast(_file_bytes(lookup, _MAX_BROADCAST_FILES))
+def is_small(lookup: DataFrame, share: float = 1.0) -> bool:
+    """Whether the files that a lookup table is distilled from stay within a share of the broadcast limit."""
+    return fits_broadcast(_file_bytes(lookup, _MAX_BROADCAST_FILES) / share)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
