@@ -7,13 +7,13 @@ room for it and no conflict with it. The texts are joined to their places afterw
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +72,12 @@ class _OpenBins:
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int, rules: SourceRules
+    sizes: Sequence[int], sources: Sequence, clusters: Sequence[Collection], capacity: int, rules: SourceRules
 ) -> Iterator[tuple[int, int]]:
-    """For each piece in turn, the number of its bin and its offset there. A null cluster conflicts with none."""
+    """For each piece in turn, the number of its bin and its offset there. It may be in any number of clusters."""
     source_bits = {source: 1 << place for place, source in enumerate(dict.fromkeys(sources))}
-    cluster_bits = {cluster: 1 << place for place, cluster in enumerate(dict.fromkeys(clusters))} | {None: 0}
+    shared = (cluster for cluster, pieces in Counter(chain.from_iterable(clusters)).items() if pieces > 1)
+    cluster_bits = {cluster: 1 << place for place, cluster in enumerate(shared)}
     rivals = defaultdict(int)
     for one, other in rules.apart:
         rivals[one] |= source_bits.get(other, 0)
@@ -84,10 +85,11 @@ def best_fit(
     max_sources = rules.max_sources or len(source_bits)
 
     bins, opened = _OpenBins(), 0
-    for size, source, cluster in zip(sizes, sources, clusters):
-        source_bit, cluster_bit, rival_bits = source_bits[source], cluster_bits[cluster], rivals[source]
+    for size, source, own_clusters in zip(sizes, sources, clusters):
+        source_bit, rival_bits = source_bits[source], rivals[source]
+        own_bits = sum(cluster_bits.get(cluster, 0) for cluster in set(own_clusters))
         for chosen in bins.successors(size):
-            conflicts = chosen.clusters & cluster_bit or chosen.sources & rival_bits
+            conflicts = chosen.clusters & own_bits or chosen.sources & rival_bits
             if not conflicts and (chosen.sources | source_bit).bit_count() <= max_sources:
                 bins.remove(chosen)
                 break
@@ -96,7 +98,7 @@ def best_fit(
         yield chosen.number, capacity - chosen.room
         chosen.room -= size
         chosen.sources |= source_bit
-        chosen.clusters |= cluster_bit
+        chosen.clusters |= own_bits
         bins.add(chosen)
 
 
@@ -106,10 +108,11 @@ def _text_key() -> Column:
 
 
 def _placements(
-    documents: DataFrame, capacity: int, rules: SourceRules, cluster: str | None, pieces_per_group: int
+    documents: DataFrame, capacity: int, rules: SourceRules, clusters: Sequence[str], pieces_per_group: int
 ) -> DataFrame:
-    cluster_key = F.when(F.col(cluster or "text").isNotNull(), F.xxhash64(cluster or "text"))
-    measures = {"cluster": cluster_key, "text_key": _text_key(), "size": word_count("text")}
+    keys = F.array(*(F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in clusters))
+    cluster_keys = F.array_compact(keys.cast("array<bigint>"))
+    measures = {"clusters": cluster_keys, "text_key": _text_key(), "size": word_count("text")}
     sized = documents.select("doc_id", "source", *(measure.alias(name) for name, measure in measures.items()))
     worded = materialize(sized).where(F.col("size") > 0)
     groups = math.ceil((worded.agg(F.sum(F.ceil(F.col("size") / capacity))).first()[0] or 1) / pieces_per_group)
@@ -124,11 +127,12 @@ def _placements(
     carried = ["doc_id", "source", "first_word", "n_words", "text_key"]
 
     def pack(group: pa.Table) -> pa.Table:
-        clusters, pieces = pc.value_counts(group["cluster"].drop_null()).flatten()
-        is_crowded = pc.is_in(group["cluster"], clusters.filter(pc.greater_equal(pieces, _MIN_CROWD)))
+        memberships = group["clusters"].to_pylist()
+        crowds = {key for key, count in Counter(chain.from_iterable(memberships)).items() if count >= _MIN_CROWD}
+        is_crowded = pa.array([not crowds.isdisjoint(own) for own in memberships])
         order = dict(is_crowded="descending", n_words="descending", row_id="ascending", first_word="ascending")
         group = group.append_column("is_crowded", is_crowded).sort_by(list(order.items()))
-        columns = (group[name].to_pylist() for name in ("n_words", "source", "cluster"))
+        columns = (group[name].to_pylist() for name in ("n_words", "source", "clusters"))
         bins, offsets = np.array(list(best_fit(*columns, capacity, rules)), np.int64).T
         placed = group.select(carried).append_column("sequence_id", [bins * groups + group["group"][0].as_py()])
         return placed.append_column("offset", [offsets])
@@ -156,14 +160,15 @@ def pack_sequences(
     documents: DataFrame,
     capacity: int = 2048,
     rules: SourceRules = SourceRules(),
-    cluster: str | None = None,
+    clusters: Sequence[str] = ("text", "doc_id"),
     pieces_per_group: int = PIECES_PER_GROUP,
 ) -> DataFrame:
     """Sequences of at most ``capacity`` words: ``(sequence_id, n_words)`` and, for their pieces in order, the
     lists ``doc_ids``, ``sources``, ``first_words``, ``lengths`` and ``texts``.
 
-    No sequence holds two pieces of one duplicate cluster. That is the column named by ``cluster``, where null
-    means none, or else the text itself. A null source is a source like any other.
+    No sequence holds two pieces of one duplicate cluster: of rows that agree in any of the columns ``clusters``,
+    where null agrees with nothing. By default that parts equal texts, and a document from the excerpts that mixing
+    makes of it. Add a column of component ids to part near-copies too. A null source is a source like any other.
 
     A document that fits stays whole, with its text unchanged. A longer one is cut into full sequences and a
     rest, with single spaces between the words. A text without words has nothing to pack. Repeated rows are
@@ -171,7 +176,7 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one word")
-    placements = _placements(documents, capacity, rules, cluster, pieces_per_group)
+    placements = _placements(documents, capacity, rules, clusters, pieces_per_group)
     filled = placements.join(_piece_texts(documents, capacity), ["text_key", "first_word"])
     lists = dict(doc_ids="doc_id", sources="source", first_words="first_word", lengths="n_words", texts="text")
     pieces = F.sort_array(F.collect_list(F.struct("offset", *lists.values())))

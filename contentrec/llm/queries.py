@@ -47,7 +47,7 @@ def production_mix(documents: DataFrame) -> Mixture:
 
 
 def production_sequences(documents: DataFrame) -> DataFrame:
-    """Sequences of 2,048 words, each from at most four sources and with no text twice."""
+    """Sequences of 2,048 words, each from at most four sources and with no text or document twice."""
     return pack_sequences(documents, capacity=2048, rules=SourceRules(max_sources=4))
 
 

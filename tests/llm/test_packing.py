@@ -16,12 +16,13 @@ CORPUS = [document(number, prose(number, number * 7 % 130), source=f"s{number %
 @pytest.mark.parametrize("rules", [SourceRules(), SourceRules(2), SourceRules(3, [("a", None), ("b", "b")])])
 def test_each_piece_goes_to_the_tightest_compatible_bin(rules):
     chooser, bins = random.Random(2), []
-    pieces = [tuple(map(chooser.choice, (range(1, 21), [*"abcd", None], [0, 0, 1, 2, None]))) for _ in range(400)]
+    memberships = [{0}, {0}, {1}, {2}, {1, 3}, {2, 3}, set()]
+    pieces = [tuple(map(chooser.choice, (range(1, 21), [*"abcd", None], memberships))) for _ in range(400)]
 
     def fits(held):
         sizes, sources, clusters = zip(*held)
         is_apart = any({sources[-1], source} == set(pair) for source in sources[:-1] for pair in rules.apart)
-        is_copy = clusters[-1] is not None and clusters[-1] in clusters[:-1]
+        is_copy = any(clusters[-1] & others for others in clusters[:-1])
         return sum(sizes) <= 20 and len(set(sources)) <= (rules.max_sources or 9) and not is_apart and not is_copy
 
     for piece, (number, offset) in zip(pieces, best_fit(*zip(*pieces), 20, rules), strict=True):
@@ -53,13 +54,20 @@ def test_sequences_hold_every_word_once_and_no_copies_together(spark, as_if_larg
 def test_a_cluster_column_keeps_its_members_apart_under_any_partitioning(spark):
     def packed(corpus, partitions):
         documents = frame(spark, corpus, partitions=partitions).withColumn("size", F.col("doc_id") % 7)
-        return rows(pack_sequences(documents, 400, cluster="size", pieces_per_group=100), "sequence_id", "doc_ids")
+        return rows(pack_sequences(documents, 400, clusters=["size"], pieces_per_group=100), "sequence_id", "doc_ids")
 
     sequences = packed(CORPUS, 1)
     assert sequences == packed(CORPUS[::-1], 6)
     assert all(len({doc_id % 7 for doc_id in doc_ids}) == len(doc_ids) for _, doc_ids in sequences)
 
 
+def test_a_document_meets_neither_its_excerpt_nor_its_copy(spark):
+    texts = [(1, "a b c d"), (1, "b c"), (2, "a b c d"), (None, "x"), (None, "y")]
+    documents = frame(spark, [document(doc_id, text) for doc_id, text in texts])
+    assert rows(pack_sequences(documents, 100), "doc_ids") == [([1],), ([2, 1, None, None],)]
+    assert rows(pack_sequences(documents, 100, clusters=[]), "n_words") == [(12,)]
+
+
 @pytest.mark.parametrize("corpus", [[], [document(1, None), document(2, "")]])
 def test_without_words_there_are_no_sequences(spark, corpus):
     assert rows(pack_sequences(frame(spark, corpus))) == []
