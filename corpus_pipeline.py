@@ -62,7 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all words into sequences. A long text is cut into several, and equal texts never share one."""
+    """Pack all words into sequences. A long text is cut into several, and equal texts or ids never share one."""
     return production_sequences(docs)
 
 
