@@ -8,6 +8,7 @@ import pytest
 
 from contentrec.llm import jaccard
 from contentrec.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
+from contentrec.operators import skew
 from tests.llm.support import ascii_lower, document, frame, odd_documents, prose, words
 from tests.support import rows
 
@@ -47,6 +48,14 @@ def test_components_equal_brute_force(spark, as_if_large, width, threshold, voca
     assert rows(found) == brute_force(corpus, width, threshold)
 
 
+def test_shuffled_and_salted_joins_keep_the_same_rows(spark, without_broadcasts, monkeypatch):
+    for module in (jaccard, skew):
+        monkeypatch.setattr(module, "ROWS_PER_SALT", 4)
+    corpus = edited_families(50)
+    kept = [(doc_id,) for doc_id, _, _, is_kept in brute_force(corpus, 5, 0.8) if is_kept]
+    assert sorted(rows(drop_near_duplicates(frame(spark, corpus), sketch_cells=1024), "doc_id")) == sorted(kept)
+
+
 def test_pairs_hold_every_link_between_different_sets(spark):
     corpus = edited_families(300)
     sets = {row["doc_id"]: frozenset(words(ascii_lower(row["text"]))) for row in corpus if row["text"]}

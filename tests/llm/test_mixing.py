@@ -35,7 +35,7 @@ def test_shards_draw_in_proportion_and_meet_the_quotas_exactly():
     assert 0 < np.abs(counts[:10, 0] - 600).max() < 80
 
 
-def test_blocks_hold_the_documents_words_and_reach_the_targets(spark, as_if_large):
+def test_blocks_hold_the_documents_words_and_reach_the_targets(spark, without_broadcasts):
     corpus = CORPUS + odd_documents()
     mixture = mix_sources(frame(spark, corpus), WEIGHTS, budget=0.15, block_words=32, shard_blocks=50)
     sizes, blocks = records(mixture.sizes), records(mixture.blocks)
