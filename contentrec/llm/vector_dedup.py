@@ -33,7 +33,6 @@ from contentrec.sources.scratch import Workspace, materialize
 
 _FIRST_BEAM = 32
 _WIDEST_BEAM = 128
-_MAX_OVERLAP = 64
 _MIN_CROWD = 8
 _VALUES_PER_BATCH = 2**21
 
@@ -42,7 +41,8 @@ class DedupSettings(NamedTuple):
     """How the search is laid out, and how good it has to be.
 
     Centres are fitted on ``sample_rows`` vectors. Each vector joins ``overlap`` clusters, sized for pieces of
-    ``shard_rows``. The overlap doubles until ``audit_rows`` vectors find ``recall`` of their true links.
+    ``shard_rows``. The overlap doubles until ``audit_rows`` vectors find ``recall`` of their true links. Once it
+    has reached ``max_overlap``, ``min_recall`` will do, and less than that is an error.
     """
 
     graph: GraphSettings = GraphSettings(degree=24, beam=32)
@@ -51,6 +51,8 @@ class DedupSettings(NamedTuple):
     sample_rows: int = 32768
     audit_rows: int = 2048
     recall: float = 0.97
+    max_overlap: int = 64
+    min_recall: float = 0.9
 
 
 def _codebooks(sample: np.ndarray, clusters: int) -> list[np.ndarray]:
@@ -243,8 +245,11 @@ def _audited_links(
         links = work.table(searched.union(_core_links(placed, work)))
         found = links.join(audit, "node").agg(F.sum(F.try_divide("n_links", "truth"))).first()[0] or 0
         recall = found / np.count_nonzero(truth) if truth.any() else 1.0
-        if recall >= settings.recall or settings.overlap >= _MAX_OVERLAP:
+        is_widest = settings.overlap >= settings.max_overlap
+        if recall >= settings.recall or (is_widest and recall >= settings.min_recall):
             return links, recall
+        if is_widest:
+            raise RuntimeError(f"the audited recall is only {recall:.3f}; raise shard_rows or max_overlap")
         settings = settings._replace(overlap=2 * settings.overlap)
 
 

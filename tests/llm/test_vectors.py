@@ -76,7 +76,7 @@ def planted_vectors():
     return vectors, linked.sum(axis=1), lowest_connected(len(vectors), *np.nonzero(linked))
 
 
-def test_links_are_counted_once_across_overlapping_and_split_clusters(spark, as_if_large):
+def test_links_are_counted_once_across_overlapping_and_split_clusters(spark, without_broadcasts):
     vectors, true_links, true_component = planted_vectors()
     settings = DedupSettings(shard_rows=400, overlap=1, sample_rows=1000, audit_rows=500, recall=0.98)
     found = embedding_components(vector_frame(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
@@ -86,6 +86,12 @@ def test_links_are_counted_once_across_overlapping_and_split_clusters(spark, as_
     assert (kept == (component == ids)).all() and 0.98 <= recall[0] <= 1
 
 
+def test_a_search_that_misses_too_many_links_is_an_error(spark):
+    vectors = vector_frame(spark, list(enumerate(np.random.default_rng(3).normal(size=(600, 5)).tolist())))
+    with pytest.raises(RuntimeError, match="audited recall"):
+        embedding_components(vectors, 0.9, DedupSettings(shard_rows=40, overlap=1, max_overlap=1))
+
+
 def test_components_with_repeats_and_unusable_vectors(spark):
     chain = [(4, [1.0, 0.0]), (2, [3.0, 1.0]), (7, [1.0, 0.8]), (7, [1.0, 0.8]), (None, [5.0]), (1, [-1.0, 0.0])]
     found = embedding_components(vector_frame(spark, chain + unusable_vectors() + [(9000, None)]))
