@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import offsets
+from contentrec.batches import offsets, slices
 from contentrec.llm.rows import packed, unpacked
 from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.operators.skew import top_within
@@ -29,6 +29,7 @@ _CODES_TRIED = 100
 _STEPS = 60
 _STEP_SIZE = 8.0
 _MOMENTUM = 0.9
+_TEXT_BYTES_PER_BLOCK = 2**18
 
 
 class LanguageCode(NamedTuple):
@@ -62,21 +63,35 @@ def _ngram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return features, np.sqrt(counts / len(hashed), dtype=np.float32)
 
 
+def _feature_rows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and values of several texts end to end, and how many each text has."""
+    features, values = zip(*map(_ngram_features, texts))
+    return np.concatenate(features), np.concatenate(values), np.array([len(part) for part in features])
+
+
 def _fit_bit(texts: list[bytes], language: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One bit's weights, and per language the mean probability that it gives to the right side."""
-    features, values = zip(*map(_ngram_features, texts))
-    lengths = np.array([len(part) for part in features])
-    features, values, starts = np.concatenate(features).astype(np.intp), np.concatenate(values), offsets(lengths)[:-1]
+    # The gradient is added up block by block, since its temporary arrays are several times the features' size.
+    parts = slices(np.array([len(text) for text in texts]), _TEXT_BYTES_PER_BLOCK)
+    blocks = [(part, *_feature_rows(texts[part])) for part in parts]
     examples = np.bincount(language, minlength=len(sides))
     side, importance = sides[language], 1 / (examples[language] * len(sides))
 
     def chance_of_error(weights: np.ndarray) -> np.ndarray:
-        return 0.5 - 0.5 * np.tanh(side * np.add.reduceat(weights[features] * values, starts) / 2)
+        margins = [
+            np.add.reduceat(weights.take(features) * values, offsets(lengths)[:-1])
+            for _, features, values, lengths in blocks
+        ]
+        return 0.5 - 0.5 * np.tanh(side * np.concatenate(margins) / 2)
 
     weights, velocity = np.zeros((2, 2**_FEATURE_BITS), np.float32)
     for _ in range(_STEPS):
-        pull = np.repeat(side * importance * chance_of_error(weights), lengths) * values
-        velocity = _MOMENTUM * velocity + _STEP_SIZE * np.bincount(features, pull, len(weights))
+        pull = side * importance * chance_of_error(weights)
+        gradient = sum(
+            np.bincount(features, np.repeat(pull[part], lengths) * values, len(weights))
+            for part, features, values, lengths in blocks
+        )
+        velocity = _MOMENTUM * velocity + _STEP_SIZE * gradient
         weights += velocity
     return weights, np.bincount(language, 1 - chance_of_error(weights), len(sides)) / examples
 
@@ -145,7 +160,7 @@ def _judged(documents: DataFrame, model: LanguageCode, min_lead: float) -> DataF
         chances = np.zeros((len(texts), len(languages) + 2))
         if languages and texts.null_count < len(texts):
             features = (_ngram_features(text.as_py()) for text in texts.drop_null())
-            margins = np.array([values @ weights[places] for places, values in features])
+            margins = np.array([values @ weights.take(places, axis=0) for places, values in features])
             chances[texts.is_valid().to_numpy(zero_copy_only=False), 1:-1] = decode(margins, code, reliability)
         second, best = np.sort(chances)[:, -2:].T
         names = pa.array([UNDETERMINED, *languages]).take(chances.argmax(axis=1))
