@@ -1,13 +1,15 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A token's probability is factored into its class, its subclass within the class, and the token within the
-subclass (after Goodman, 2001). Common words have a subclass of their own, and all others share one by their
-ending. Class and subclass are softmaxes over hashed n-gram and skip features of the tokens before. The last
-factor comes from the exact count of every word, so the vocabulary has no limit.
+A token's probability is factored into classes (after Goodman, 2001), down to a binary tree in which every word
+seen in training is a leaf of its own. The path to it chooses the word's ending, then its band of counts, and
+then the word within that class. Every choice is a softmax over hashed n-gram and skip features of the very
+words before, however rare they are. Their endings give further features to back off to. Each ending has one more
+leaf, for the words that were never seen.
 
 Tokens are the words with A to Z in lower case, and then one end token.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,46 +22,61 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import as_lists, offsets, ranges
-from contentrec.llm.settings import prefer_small_arrow_batches
-from contentrec.llm.tallies import sum_over_tasks
-from contentrec.llm.words import Words, split_words, string_hashes, text_batches
-from contentrec.sources.scratch import materialize
+from contentrec.batches import as_lists, flattened, offsets, owners, ranges, rows_as_lists, slices
+from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
+from contentrec.llm.tallies import stripes_over_tasks
+from contentrec.llm.words import Words, scrambled, split_words, string_hashes, text_batches
+from contentrec.operators.skew import rank_within
+from contentrec.sources.scratch import Workspace, materialize
 
 PSEUDO_COUNT = 0.1
 
 # Each feature reads the tokens this far back: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# These read only the tokens' endings, which say something even after a word that is new.
+BACKOFF_FEATURES = ((1,), (1, 2))
 
+_N_FEATURES = len(FEATURES) + len(BACKOFF_FEATURES)
 _END = b""
-_FANOUT = 16
-_OWN_SUBCLASSES = _FANOUT**2 // 2
-_ENDINGS = _FANOUT**2 - _OWN_SUBCLASSES
-_CONTEXT_WORDS = 1024
+_ENDINGS = 128
+# A word's band is the number of binary digits of its count, or 0 if unseen. Its class is ``ending * _BANDS + band``.
+_BANDS = 64
+# A leaf is ``place * _CLASSES + class``. The n words of a class have the places n to 2n - 1 of a binary heap.
+_CLASSES = _ENDINGS * _BANDS
+_OTHERS = "others array<struct<word: binary, histories: array<int>>>"
 
 _STEP_SIZE = 0.5
 _DAMPING = 8.0
-_TOKENS_PER_GRADIENT = 2_000_000
-_TOKENS_PER_BATCH = 2**17
+_WEIGHTS_PER_GRADIENT_TOKEN = 4
+_MAX_TOKENS_PER_GRADIENT = 2**23
+_CHOICES_PER_BATCH = 2**15
 _COUNTS_PER_FLUSH = 2**20
 
 
 class Lexicon(NamedTuple):
-    """What every task knows of the vocabulary: the commonest words, in order, and each subclass's total."""
+    """The commonest words, which every task knows. The counts and leaves of the others are joined."""
 
     words: pa.Array
     counts: np.ndarray
-    masses: np.ndarray
+    leaves: np.ndarray
+
+
+class ClassTree(NamedTuple):
+    """For each class its path, as the bits after a leading one, and the counted log odds of each turn on it."""
+
+    codes: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``counts`` is the table of all ``(word, count)``; the rest is bounded in size."""
+    """A trained model. ``counts`` is the table of all ``(word, count, leaf)``; the rest is bounded in size."""
 
     counts: DataFrame
     n_tokens: int
     n_distinct: int
     lexicon: Lexicon
+    tree: ClassTree
     weights: np.ndarray
 
 
@@ -71,14 +88,18 @@ def _tokens(texts: pa.Array) -> Words:
 
 def _endings(words: pa.Array) -> np.ndarray:
     endings = pc.binary_slice(words, -3).dictionary_encode()
-    return (string_hashes(endings.dictionary) % _ENDINGS).astype(np.int64)[endings.indices.to_numpy()]
+    return string_hashes(endings.dictionary)[endings.indices.to_numpy()]
+
+
+def _ending_buckets(words: pa.Array) -> np.ndarray:
+    return (_endings(words) % _ENDINGS).astype(np.int64)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         sums = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
         words = sums["word"].combine_chunks()
-        return pa.table({"word": words, "ending": _endings(words), "count": sums["count_sum"]}).to_batches()
+        return pa.table({"word": words, "ending": _ending_buckets(words), "count": sums["count_sum"]}).to_batches()
 
     held = []
     for batch in text_batches(batches):
@@ -91,120 +112,208 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from merged(held)
 
 
-class _Predictor:
-    """The model inside a task."""
-
-    def __init__(self, lexicon: tuple, weights: np.ndarray):
-        words, counts, masses = lexicon
-        self.weights, self.masses, self.counts = weights, masses, np.append(counts, 0)
-        self.known = pd.Index(words.to_numpy(zero_copy_only=False))
-        by_class = masses.reshape(_FANOUT, _FANOUT)
-        # One column for the choice of the class, and one for the choice within each class.
-        shares = np.column_stack([by_class.sum(axis=1), by_class.T]) + 1e-12
-        self.priors = np.log(shares / shares.sum(axis=0)).astype(np.float32)
-
-    def encode(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's rank in the lexicon or -1, its subclass, and a hash for each feature of its history."""
-        rank = self.known.get_indexer(tokens.vocabulary.to_numpy(zero_copy_only=False))
-        ending = _endings(tokens.vocabulary)
-
-        def own_or_ending(limit: int) -> np.ndarray:
-            return np.where((rank >= 0) & (rank < limit), rank, limit + ending)[tokens.ids]
-
-        context = (own_or_ending(_CONTEXT_WORDS) + 1).astype(np.uint32)
-        position = ranges(np.zeros_like(tokens.counts), tokens.counts)
-        earlier = {back: np.roll(context, back) * (position >= back) for back in set().union(*FEATURES)}
-        histories = np.empty((len(FEATURES), len(context)), np.uint32)
-        for number, (history, distances) in enumerate(zip(histories, FEATURES)):
-            history[:] = number + 1 << 16
+def _histories(tokens: Words) -> np.ndarray:
+    """For each feature, a hash of what it reads before each token."""
+    position, histories = ranges(np.zeros_like(tokens.counts), tokens.counts), []
+    for hashes, features in ((tokens.hashes(), FEATURES), (_endings(tokens.vocabulary)[tokens.ids], BACKOFF_FEATURES)):
+        earlier = {back: np.roll(hashes, back) * (position >= back) for back in set().union(*features)}
+        for distances in features:
+            history = np.uint64(len(histories) + 1)
             for back in distances:
-                history[:] = (history + earlier[back]) * np.uint32(0x9E3779B1)
-        return rank[tokens.ids], own_or_ending(_OWN_SUBCLASSES), histories
-
-    def choices(self, subclass: np.ndarray, histories: np.ndarray) -> Iterator[tuple]:
-        """For each stretch of tokens and both softmaxes: the stretch, its table rows, outcomes and predictions."""
-        shift = 33 - self.weights.shape[1].bit_length()
-        for start in range(0, len(subclass), _TOKENS_PER_BATCH):
-            stretch = slice(start, start + _TOKENS_PER_BATCH)
-            word_class, within = np.divmod(subclass[stretch], _FANOUT)
-            for node, outcome in ((np.zeros_like(word_class), word_class), (word_class + 1, within)):
-                mixed = (histories[:, stretch] ^ node.astype(np.uint32)) * np.uint32(0x85EBCA6B)
-                rows = (mixed >> shift).astype(np.intp)
-                chances = np.empty((_FANOUT, len(node)), np.float32)
-                for chance, prior, weights in zip(chances, self.priors, self.weights):
-                    np.exp(prior[node] + weights.take(rows, mode="wrap").sum(axis=0), out=chance)
-                chances /= chances.sum(axis=0)
-                yield stretch, rows, outcome, chances
-
-
-def _feature_counts(texts: DataFrame, lexicon, weights: np.ndarray) -> np.ndarray:
-    """How often each weight's event happened, and how often the model expected it: the gradient's two terms."""
-    current = texts.sparkSession.sparkContext.broadcast(weights)
-    shape, table_rows = weights.shape, weights.shape[1]
+                history = (history + earlier[back]) * np.uint64(0x9E3779B97F4A7C15)
+            histories.append((history >> 32).astype(np.int32))
+    return np.stack(histories)
+
+
+def _listed_histories(lists: pa.Array) -> np.ndarray:
+    return flattened(lists)[0].to_numpy().reshape(-1, _N_FEATURES).T
+
+
+def _depths(codes: np.ndarray) -> np.ndarray:
+    return np.searchsorted(1 << np.arange(63), codes, side="right") - 1
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], known: pd.Index) -> Iterator[tuple]:
+    """Each batch of texts with its tokens, their ranks in the lexicon or -1, and their histories."""
+    for batch in text_batches(batches):
+        tokens = _tokens(batch["text"])
+        rank = known.get_indexer(tokens.vocabulary.to_numpy(zero_copy_only=False))
+        yield batch, tokens, rank[tokens.ids], _histories(tokens)
+
+
+def _index(lexicon: Lexicon) -> pd.Index:
+    return pd.Index(lexicon.words.to_numpy(zero_copy_only=False))
+
+
+def _others(tokens: Words, rank: np.ndarray, histories: np.ndarray) -> pa.Array:
+    """For each text, its tokens outside the lexicon."""
+    is_other = rank < 0
+    fields = {"word": tokens.vocabulary.take(tokens.ids[is_other]), "histories": rows_as_lists(histories.T[is_other])}
+    lengths = np.add.reduceat(is_other, offsets(tokens.counts)[:-1], dtype=np.int64)
+    return as_lists(pa.record_batch(fields).to_struct_array(), lengths)
+
+
+def _paths(leaves: np.ndarray, tree: ClassTree, table_size: int) -> tuple[np.ndarray, ...]:
+    """The length of each leaf's path, and for all their choices the node's hash, the turn (1 or -1) and its odds."""
+    place, word_class = np.divmod(leaves, _CLASSES)
+    codes = (tree.codes[word_class] - 1 << _depths(place)) + place
+    lengths = _depths(codes)
+    leaf, depth = owners(lengths), ranges(np.zeros_like(lengths), lengths)
+    child = codes[leaf] >> lengths[leaf] - depth - 1
+    # The nodes of four levels get neighbouring weights, which are then fetched from memory together.
+    node, level = child >> 1, depth & 3
+    top = node >> level
+    hashes = (scrambled(top).view(np.int64) ^ node - (top - 1 << level)) & table_size - 1
+    return lengths, hashes, (2 * (child & 1) - 1).astype(np.float32), tree.odds[word_class[leaf], depth]
+
+
+def _choices(leaves: np.ndarray, histories: np.ndarray, tree: ClassTree, weights: np.ndarray) -> Iterator[tuple]:
+    """For each stretch of tokens: how many choices each makes, and the choices' table slots, turns and log odds."""
+    path, distinct = pd.factorize(leaves)
+    lengths, nodes, turns, priors = _paths(distinct, tree, len(weights))
+    starts, lengths = offsets(lengths)[path], lengths[path]
+    for stretch in slices(lengths, _CHOICES_PER_BATCH):
+        choice = ranges(starts[stretch], lengths[stretch])
+        slots = np.repeat(histories[:, stretch].astype(np.intp) & len(weights) - 1, lengths[stretch], axis=1)
+        slots ^= nodes[choice]
+        turn = turns[choice]
+        yield lengths[stretch], slots, turn, priors[choice] + turn * weights.take(slots, mode="wrap").sum(axis=0)
+
+
+def _log_chances(leaves: np.ndarray, histories: np.ndarray, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
+    """The log10 probability of each token."""
+    logs = [np.zeros(0)]
+    for lengths, _, _, odds in _choices(leaves, histories, tree, weights):
+        logs.append(np.bincount(owners(lengths), np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds))), len(lengths)))
+    return np.concatenate(logs) / math.log(10)
+
+
+def _step(rows: DataFrame, shared, weights: np.ndarray, log_evidence: np.ndarray) -> None:
+    """Move the weights along the gradient of the rows, which are texts or single tokens outside the lexicon."""
+    current = rows.sparkSession.sparkContext.broadcast(weights)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        predictor = _Predictor(lexicon.value, current.value)
-        observed, expected = counts = np.zeros((2, *shape))
-        for batch in text_batches(batches):
-            _, subclass, histories = predictor.encode(_tokens(batch["text"]))
-            for _, rows, outcome, chances in predictor.choices(subclass, histories):
-                np.add.at(observed.ravel(), (outcome * table_rows + rows).ravel(), 1.0)
-                for sums, chance in zip(expected, chances):
-                    precise = chance.astype(np.float64)
-                    for feature_rows in rows:
-                        np.add.at(sums, feature_rows, precise)
-        return counts.ravel()
-
-    total = sum_over_tasks(texts, tally, 2 * weights.size).reshape(2, *shape)
-    current.unpersist()
-    return total
+        (lexicon, tree), table = shared.value, current.value.astype(np.float32)
+        # A weight's errors are added up with their signs in the real part, and without in the imaginary one.
+        known, errors = _index(lexicon), np.zeros(len(table), np.complex64)
+
+        def add(leaves: np.ndarray, histories: np.ndarray) -> None:
+            for _, slots, turn, odds in _choices(leaves, histories, tree, table):
+                error = (turn + 1j) * ((1 - np.tanh(odds / 2)) / 2)
+                for feature_slots in slots:
+                    np.add.at(errors, feature_slots, error)
+
+        for batch in batches:
+            joined = batch.filter(batch["leaf"].is_valid())
+            add(joined["leaf"].to_numpy(), _listed_histories(joined["histories"]))
+            for _, _, rank, histories in _encoded([batch.filter(batch["leaf"].is_null())], known):
+                add(lexicon.leaves[rank[rank >= 0]], histories[:, rank >= 0])
+        return errors.view(np.float32)
+
+    for start, sums in stripes_over_tasks(rows, tally, 2 * len(weights)):
+        stripe = slice(start // 2, (start + len(sums)) // 2)
+        evidence = np.expm1(log_evidence[stripe], dtype=np.float32) + sums[1::2]
+        weights[stripe] += _STEP_SIZE * sums[::2] / (evidence + _DAMPING)
+        log_evidence[stripe] = np.log1p(evidence)
+    current.destroy()
+
+
+def _huffman_paths(masses: pd.Series) -> dict[int, list[tuple[int, float]]]:
+    """For each key, the bit and the log odds of every turn that leads to it."""
+    paths, heap = {key: [] for key in masses.index}, sorted((mass, [key]) for key, mass in masses.items())
+    while len(heap) > 1:
+        pair = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, (mass, keys) in enumerate(pair):
+            for key in keys:
+                paths[key].insert(0, (bit, math.log(mass / pair[1 - bit][0])))
+        heapq.heappush(heap, (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
+    return paths
+
+
+def _class_tree(summary: pd.DataFrame) -> ClassTree:
+    masses = dict(zip(summary["class"], summary["tokens"] + PSEUDO_COUNT * summary["words"]))
+    masses = pd.Series(masses | dict.fromkeys(range(0, _CLASSES, _BANDS), PSEUDO_COUNT)).sort_index()
+    by_ending = masses.groupby(masses.index // _BANDS)
+    codes, odds = np.ones(_CLASSES, np.int64), np.zeros((_CLASSES, 63), np.float32)
+    for ending, to_ending in _huffman_paths(by_ending.sum()).items():
+        for word_class, to_band in _huffman_paths(by_ending.get_group(ending)).items():
+            for depth, (bit, log_odds) in enumerate(to_ending + to_band):
+                codes[word_class], odds[word_class, depth] = 2 * codes[word_class] + bit, log_odds
+    return ClassTree(codes, odds)
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, count, leaf)`` for every word."""
+    partial = texts.mapInArrow(_count_tokens, "word binary, ending bigint, count bigint")
+    counts = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+    with Workspace(texts.sparkSession) as work:
+        classed = work.table(counts.withColumn("class", F.col("ending") * _BANDS + F.length(F.bin("count"))))
+        ranked = rank_within(classed, ["class"], [F.desc("count"), "word"])
+        place = F.col("list_size") + F.col("list_rank") - 1
+        return materialize(ranked.select("word", "count", (place * _CLASSES + F.col("class")).alias("leaf")))
 
 
 def _lexicon(counts: DataFrame, summary: pd.DataFrame, max_words: int) -> Lexicon:
     """Takes the words above the lowest power of two that leaves at most ``max_words`` of them."""
-    words_from = summary.groupby("digits")["words"].sum().sort_index(ascending=False).cumsum()
+    words_from = summary.groupby(summary["class"] % _BANDS)["words"].sum().sort_index(ascending=False).cumsum()
     too_rare = max(words_from.index[words_from > max_words], default=0)
     common = counts.where(F.col("count") >= 2 ** int(too_rare)).toArrow()
-    common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    own_counts, own_endings = (common[name].to_numpy()[:_OWN_SUBCLASSES] for name in ("count", "ending"))
+    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), common["leaf"].to_numpy())
 
-    masses = np.zeros(_FANOUT**2)
-    masses[: len(own_counts)] = own_counts + PSEUDO_COUNT
-    shared = masses[_OWN_SUBCLASSES:]
-    # Each ending keeps one pseudo-count for the words that were never seen.
-    shared += PSEUDO_COUNT
-    np.add.at(shared, summary["ending"].to_numpy(), (summary["tokens"] + PSEUDO_COUNT * summary["words"]).to_numpy())
-    np.subtract.at(shared, own_endings, own_counts + PSEUDO_COUNT)
-    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), masses)
+
+def _table_bits(summary: pd.DataFrame, tree: ClassTree) -> int:
+    """Enough for a weight per feature of every choice in the corpus, even if no n-gram occurs twice."""
+    choices = _depths(tree.codes[summary["class"].to_numpy()]) + np.log2(summary["words"])
+    return int(_N_FEATURES * (choices * summary["tokens"]).sum()).bit_length()
 
 
 def train_language_model(
-    documents: DataFrame, updates: int = 4, table_bits: int = 16, lexicon_words: int = 2**18
+    documents: DataFrame,
+    updates: int = 4,
+    table_bits: int | None = None,
+    lexicon_words: int = 2**18,
+    max_table_bits: int = 24,
 ) -> LanguageModel:
-    """Count every token of the documents' ``text``, and fit the weights in one more pass over all of them.
+    """Count every token of the documents' ``text``, and fit the weights on all of them.
 
     The texts are dealt by hash into ``updates`` parts. The executors add up the gradient of one part, and the
-    weights take a step scaled by the counts seen so far. Partitioning affects only the rounding. Features are
-    hashed into ``2 ** table_bits`` rows. Up to ``lexicon_words`` common words are broadcast, and the counts of
-    all others are joined. A null text counts as empty, and repeated rows count again.
+    weights take a step scaled by the errors seen so far. Partitioning affects only the rounding, and so does
+    ``lexicon_words``: up to so many common words are broadcast, and all others are joined. A null text counts as
+    empty, and repeated rows count again.
+
+    Features are hashed into ``2 ** table_bits`` weights. By default the table grows with the corpus's n-grams up
+    to ``2 ** max_table_bits``, since a task needs 14 bytes for each weight. No feature is dropped beyond that,
+    but more of them share a weight.
     """
-    prefer_small_arrow_batches(documents.sparkSession)
-    texts = documents.select("text")
-    partial = texts.mapInArrow(_count_tokens, "word binary, ending bigint, count bigint")
-    counts = materialize(partial.groupBy("word", "ending").agg(F.sum("count").alias("count")))
-    by_size = counts.groupBy("ending", F.length(F.bin("count")).alias("digits"))
-    summary = by_size.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow().to_pandas()
-    n_tokens, lexicon = int(summary["tokens"].sum()), _lexicon(counts, summary, lexicon_words)
-
-    shared_lexicon = documents.sparkSession.sparkContext.broadcast(tuple(lexicon))
-    weights, evidence = np.zeros((2, _FANOUT, 2**table_bits), np.float32)
-    tasks = max(1, math.ceil(n_tokens / max(updates, 1) / _TOKENS_PER_GRADIENT))
-    for update in range(updates):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).coalesce(tasks)
-        observed, expected = _feature_counts(part, shared_lexicon, weights)
-        evidence += (observed + expected) / 2
-        weights += _STEP_SIZE * (observed - expected) / (evidence + _DAMPING)
-    return LanguageModel(counts.drop("ending"), n_tokens, int(summary["words"].sum()), lexicon, weights)
+    spark = documents.sparkSession
+    prefer_small_arrow_batches(spark)
+    texts = documents.select("text", F.pmod(F.xxhash64("text"), F.lit(max(updates, 1))).alias("part"))
+    with Workspace(spark) as work, prompt_shuffle_cleanup(spark):
+        counts = _word_counts(texts.select("text"))
+        by_class = counts.groupBy((F.col("leaf") % _CLASSES).alias("class"))
+        summary = by_class.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow().to_pandas()
+        lexicon, tree = _lexicon(counts, summary, lexicon_words), _class_tree(summary)
+        n_tokens, shared = int(summary["tokens"].sum()), spark.sparkContext.broadcast((lexicon, tree))
+
+        def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, *encoded in _encoded(batches, _index(shared.value[0])):
+                yield pa.record_batch({"part": batch["part"], "others": _others(*encoded)})
+
+        has_others = F.lit(len(lexicon.words) < int(summary["words"].sum()))
+        others = texts.where(has_others).mapInArrow(list_others, f"part bigint, {_OTHERS}")
+        others = others.select("part", F.inline("others")).join(counts, "word").select("part", "leaf", "histories")
+        rows = texts.unionByName(work.table(others), allowMissingColumns=True)
+
+        bits = min(_table_bits(summary, tree), max_table_bits) if table_bits is None else table_bits
+        # Both tables are kept in half precision, which the evidence would outgrow without a logarithm.
+        weights, log_evidence = np.zeros(2**bits, np.float16), np.zeros(2**bits, np.float16)
+        # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
+        part_tokens, cores = n_tokens / max(updates, 1), spark.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(part_tokens * _WEIGHTS_PER_GRADIENT_TOKEN / len(weights)))
+        tasks = max(1, tasks, math.ceil(part_tokens / _MAX_TOKENS_PER_GRADIENT))
+        for update in range(updates):
+            _step(rows.where(F.col("part") == update).coalesce(tasks), shared, weights, log_evidence)
+    return LanguageModel(counts, n_tokens, int(summary["words"].sum()), lexicon, tree, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -214,34 +323,44 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     alone, and ``n_known`` counts the tokens seen in training. A null or empty text is just the end token.
     """
     prefer_small_arrow_batches(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.weights))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictor = _Predictor(*shared.value)
-        for batch in text_batches(batches):
-            tokens = _tokens(batch["text"])
-            rank, subclass, histories = predictor.encode(tokens)
-            context = -np.log10(predictor.masses[subclass])
-            for stretch, _, outcome, chances in predictor.choices(subclass, histories):
-                context[stretch] += np.log10(chances[outcome, np.arange(len(outcome))])
-            is_common, starts = rank >= 0, offsets(tokens.counts)[:-1]
-            n_common = np.add.reduceat(is_common, starts, dtype=np.int64)
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    shared, table = broadcast((model.lexicon, model.tree)), broadcast(model.weights)
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (lexicon, tree), weights = shared.value, table.value.astype(np.float32)
+        for batch, tokens, rank, histories in _encoded(batches, _index(lexicon)):
+            text, common = owners(tokens.counts)[rank >= 0], rank[rank >= 0]
+            chances = _log_chances(lexicon.leaves[common], histories[:, rank >= 0], tree, weights)
+            log_counts = np.log10(lexicon.counts[common] + PSEUDO_COUNT)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": tokens.counts,
-                    "n_common": n_common,
-                    "common": np.add.reduceat(np.log10(predictor.counts[rank] + PSEUDO_COUNT) * is_common, starts),
-                    "context": np.add.reduceat(context, starts),
-                    "others": as_lists(tokens.vocabulary.take(tokens.ids[~is_common]), tokens.counts - n_common),
+                    "n_common": np.bincount(text, minlength=len(batch)),
+                    "common": np.bincount(text, log_counts, len(batch)).astype(np.float64),
+                    "common_score": np.bincount(text, chances, len(batch)).astype(np.float64),
+                    "others": _others(tokens, rank, histories),
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, n_common bigint, common double, context double, others array<binary>"
-    partial = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(score, schema)
+    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (_, tree), weights = shared.value, table.value.astype(np.float32)
+        for batch in batches:
+            unseen_leaves = _CLASSES + _ending_buckets(batch["word"]) * _BANDS
+            leaves = pc.coalesce(batch["leaf"], pa.array(unseen_leaves)).to_numpy()
+            chances = _log_chances(leaves, _listed_histories(batch["histories"]), tree, weights)
+            yield pa.record_batch({"row_id": batch["row_id"], "count": batch["count"], "score": chances})
+
+    schema = f"doc_id bigint, n_tokens bigint, n_common bigint, common double, common_score double, {_OTHERS}"
+    partial = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(score_common, schema)
     partial = materialize(partial.withColumn("row_id", F.monotonically_increasing_id()))
-    rare = partial.select("row_id", F.explode("others").alias("word")).join(model.counts, "word").groupBy("row_id")
-    rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare"))
+    rare = partial.select("row_id", F.inline("others")).join(model.counts, "word", "left")
+    rare = rare.mapInArrow(score_rare, "row_id bigint, count bigint, score double")
+    rare = rare.groupBy("row_id").agg(
+        F.count("count").alias("n_rare"),
+        F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare"),
+        F.sum("score").alias("rare_score"),
+    )
 
     n_known = F.col("n_common") + F.zeroifnull("n_rare")
     log_counts = F.col("common") + F.zeroifnull("rare") + (F.col("n_tokens") - n_known) * math.log10(PSEUDO_COUNT)
@@ -251,5 +370,5 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         n_known.alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (log_counts + F.col("context")).alias("score"),
+        (F.col("common_score") + F.zeroifnull("rare_score")).alias("score"),
     )

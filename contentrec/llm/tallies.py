@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from contentrec.sources.scratch import Workspace
+
 _STRIPE = 2**16
 _STRIPES = "start bigint, kind string, numbers binary"
 
@@ -25,12 +27,7 @@ def _sums(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return sums
 
 
-def sum_over_tasks(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the vectors that ``tally`` makes of each task's rows. Integers must not be negative.
-
-    The vectors are cut into stripes that are added on the executors, so only the one sum is collected.
-    """
-
+def _summed_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> DataFrame:
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
@@ -42,8 +39,24 @@ def sum_over_tasks(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]],
         for start, numbers in _sums(batches).items():
             yield _stripe(start, numbers)
 
-    stripes = rows.mapInArrow(tally_task, _STRIPES).repartition("start").mapInArrow(add_stripes, _STRIPES)
+    return rows.mapInArrow(tally_task, _STRIPES).repartition("start").mapInArrow(add_stripes, _STRIPES)
+
+
+def sum_over_tasks(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the vectors that ``tally`` makes of each task's rows. Integers must not be negative.
+
+    The vectors are cut into stripes that are added on the executors, so only the one sum is collected.
+    """
     total = np.zeros(size)
-    for start, numbers in _sums(stripes.toArrow().to_batches()).items():
+    for start, numbers in _sums(_summed_stripes(rows, tally, size).toArrow().to_batches()).items():
         total[start : start + _STRIPE] = numbers
     return total
+
+
+def stripes_over_tasks(
+    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """As :func:`sum_over_tasks`, but one ``(start, stripe)`` at a time, so that a large sum is never held whole."""
+    with Workspace(rows.sparkSession) as work:
+        for start, kind, numbers in work.table(_summed_stripes(rows, tally, size)).toLocalIterator():
+            yield start, np.frombuffer(numbers, kind)

@@ -53,6 +53,21 @@ def test_word_order_is_learned_whatever_the_partitioning(spark):
     assert again == [pytest.approx(natural, rel=1e-4), pytest.approx(jumbled, rel=1e-4)]
 
 
+def test_word_order_is_learned_among_uncommon_words_with_one_ending(spark):
+    # The words are made up. Each of the 1,100 fillers is commoner than any word of the pairs.
+    fillers = " ".join(f"w{number}" for number in range(1100))
+    training = [document(seed, f"{fillers} f{seed}") for seed in range(100)]
+    training += [document(seed, f"f{seed} a{pair}ing b{pair}ing") for seed in range(80) for pair in range(8)]
+    texts = ["f1 a0ing b0ing", "f1 a0ing b7ing", "f1 a7ing b0ing", "f1 b0ing a0ing"]
+    scored = frame(spark, [document(*row) for row in enumerate(texts)])
+    models = [train_language_model(frame(spark, training), lexicon_words=size) for size in (2**18, 0)]
+    broadcast, joined = (rows(score_documents(scored, model)) for model in models)
+    natural, *altered = broadcast
+    assert all(row[3] == pytest.approx(natural[3]) and row[4] < natural[4] - 0.3 for row in altered)
+    assert joined == [pytest.approx(row, rel=1e-4) for row in broadcast]
+    assert models[0].counts.select("leaf").distinct().count() == models[0].n_distinct
+
+
 def test_probabilities_of_all_texts_add_up_to_no_more_than_one(spark):
     texts = [" ".join(f"{number:b}"[1:]) for number in range(1, 2**10)]
     training = [document(number, texts[number * number % 15]) for number in range(3000)]
