@@ -4,6 +4,7 @@ Every distinct vector joins its few nearest clusters. Each cluster gets a graph,
 lists from all its clusters are united. Then each vector is searched for in its clusters, from their medoids
 and from its own list, with a beam that doubles while half of it lies in range. What is found is verified in
 double precision. An audit compares some vectors with brute force, and widens the overlap if links are missing.
+It judges vectors with few links apart from the members of crowds, whose links are far easier to find.
 
 A cluster's centre joins one centre for each half of the coordinates, so a bounded sample gives millions of
 clusters (Babenko and Lempitsky, 2012). An oversized cluster is cut into pieces that are searched pairwise.
@@ -13,12 +14,13 @@ of near-copies, the core within half the threshold's angle of its centre is all
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, flattened, lowest_connected, owners, rows_as_lists, slices
@@ -34,6 +36,7 @@ from contentrec.sources.scratch import Workspace, materialize
 _FIRST_BEAM = 32
 _WIDEST_BEAM = 128
 _MIN_CROWD = 8
+_FEW_LINKS, _MANY_LINKS, _IN_CORE = range(3)
 _VALUES_PER_BATCH = 2**21
 
 
@@ -41,8 +44,10 @@ class DedupSettings(NamedTuple):
     """How the search is laid out, and how good it has to be.
 
     Centres are fitted on ``sample_rows`` vectors. Each vector joins ``overlap`` clusters, sized for pieces of
-    ``shard_rows``. The overlap doubles until ``audit_rows`` vectors find ``recall`` of their true links. Once it
-    has reached ``max_overlap``, ``min_recall`` will do, and less than that is an error.
+    ``shard_rows``. The audit draws ``audit_rows`` vectors, and goes on until ``sparse_rows`` of them lie outside
+    the cores of crowds and have few links, or none is left. The overlap doubles until those, the vectors with many
+    links, and those in cores each find ``recall`` of their true links. Once it has reached ``max_overlap``,
+    ``min_recall`` will do, and less than that is an error.
     """
 
     graph: GraphSettings = GraphSettings(degree=24, beam=32)
@@ -53,6 +58,7 @@ class DedupSettings(NamedTuple):
     recall: float = 0.97
     max_overlap: int = 64
     min_recall: float = 0.9
+    sparse_rows: int = 512
 
 
 def _codebooks(sample: np.ndarray, clusters: int) -> list[np.ndarray]:
@@ -201,39 +207,73 @@ def _searched_links(
     return targets.cogroup(probes).applyInArrow(search, "node bigint, n_links bigint, root bigint")
 
 
-def _true_link_counts(nodes: DataFrame, audited: pa.Table, width: int, threshold: float) -> np.ndarray:
-    """By brute force, with how many rows of other vectors each audited node is linked."""
-    known = (unit_rows(as_matrix(audited["vector"], width)), audited["node"].to_numpy())
-    shared = nodes.sparkSession.sparkContext.broadcast(known)
+def _true_link_counts(nodes: DataFrame, audited: np.ndarray, points: np.ndarray, threshold: float) -> np.ndarray:
+    """By brute force, with how many other vectors each audited node is linked, and with how many rows of them."""
+    shared, width = nodes.sparkSession.sparkContext.broadcast((points, audited)), points.shape[1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         points, own = shared.value
-        counts = np.zeros(len(points), np.int64)
+        counts = np.zeros((2, len(points)), np.int64)
         for batch in batches:
             for rows in (batch[piece] for piece in slices(np.full(len(batch), len(points)), _VALUES_PER_BATCH)):
-                one, other = np.nonzero(points @ unit_rows(as_matrix(rows["vector"], width)).T >= threshold)
-                np.add.at(counts, one, rows["copies"].to_numpy()[other] * (rows["node"].to_numpy()[other] != own[one]))
-        return counts
-
-    return sum_over_tasks(nodes, count, len(audited))
+                linked = points @ unit_rows(as_matrix(rows["vector"], width)).T >= threshold
+                one, other = np.divmod(np.flatnonzero(linked), len(rows))
+                is_other = rows["node"].to_numpy()[other] != own[one]
+                counts[0] += np.bincount(one[is_other], minlength=len(points))
+                np.add.at(counts[1], one, rows["copies"].to_numpy()[other] * is_other)
+        return counts.ravel()
+
+    totals = sum_over_tasks(nodes, count, 2 * len(audited)).reshape(2, -1)
+    shared.destroy()
+    return totals
+
+
+def _draw() -> Column:
+    """A node's place in a random order, from 0 to 1."""
+    return F.xxhash64("node", F.lit("sample")) / 2.0**64 + 0.5
+
+
+def _audit(nodes: DataFrame, count: int, crowds: np.ndarray, threshold: float, settings: DedupSettings) -> DataFrame:
+    """``(node, truth, kind)`` for a uniform sample of each kind of linked node; ``truth`` counts its linked rows."""
+    samples = {kind: [] for kind in (_FEW_LINKS, _MANY_LINKS, _IN_CORE)}
+    start, size, room = 0.0, max(settings.audit_rows, 1), max(settings.audit_rows, settings.sparse_rows)
+    while start <= 1 and len(samples[_FEW_LINKS]) < max(settings.sparse_rows, 1):
+        end = start + size / count
+        drawn = nodes.where((_draw() >= start) & (_draw() < end)).withColumn("draw", _draw()).toArrow().sort_by("draw")
+        if len(drawn):
+            node, points = drawn["node"].to_numpy(), unit_rows(as_matrix(drawn["vector"], crowds.shape[1]))
+            partners, truth = _true_link_counts(nodes, node, points, threshold)
+            in_core = (points @ crowds.T >= _core_cosine(threshold)).any(axis=1)
+            kinds = np.select([in_core, partners >= _MIN_CROWD], [_IN_CORE, _MANY_LINKS], _FEW_LINKS)
+            for kind, sample in samples.items():
+                taken = np.flatnonzero((kinds == kind) & (partners > 0))[: room - len(sample)]
+                sample.extend((int(node[row]), int(truth[row]), kind) for row in taken)
+        start, size = end, max(size, min(4 * size, settings.sample_rows))
+    audited = pd.DataFrame(chain(*samples.values()), columns=["node", "truth", "kind"]).astype(np.int64)
+    return nodes.sparkSession.createDataFrame(pa.Table.from_pandas(audited, preserve_index=False))
+
+
+def _lowest_recall(links: DataFrame, audit: DataFrame) -> float | None:
+    """The mean share of their true links that the audited nodes found, for the kind that found the least."""
+    found = links.join(F.broadcast(audit), "node").groupBy("kind").agg(F.sum(F.col("n_links") / F.col("truth")))
+    shares, sizes = dict(found.collect()), audit.groupBy("kind").count().collect()
+    return min((round(shares.get(kind, 0) / size, 9) for kind, size in sizes), default=None)
 
 
 def _audited_links(
     nodes: DataFrame, threshold: float, settings: DedupSettings, work: Workspace
-) -> tuple[DataFrame, float]:
-    """The links, and the recall that the audit measured for them."""
+) -> tuple[DataFrame, float | None]:
+    """The links, and the recall that the audit measured for them, if there was any link to audit."""
     spark = nodes.sparkSession
     count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return spark.createDataFrame([], "node bigint, n_links bigint, root bigint"), 1.0
+        return spark.createDataFrame([], "node bigint, n_links bigint, root bigint"), None
     # Only about twice as many vectors as are needed reach the sort.
-    draw = F.xxhash64("node", F.lit("sample")) / 2.0**64 + 0.5
-    drawn = nodes.where(draw < (2 * settings.sample_rows + 50) / count)
-    sample = drawn.orderBy(draw).limit(settings.sample_rows).toArrow()
-    audited, sampled_points = sample[: settings.audit_rows], unit_rows(as_matrix(sample["vector"], width))
-    truth = _true_link_counts(nodes, audited, width, threshold)
-    audit = F.broadcast(spark.createDataFrame(pa.table({"node": audited["node"], "truth": truth})))
+    drawn = nodes.where(_draw() < (2 * settings.sample_rows + 50) / count)
+    sample = drawn.orderBy(_draw()).limit(settings.sample_rows).toArrow()
+    sampled_points = unit_rows(as_matrix(sample["vector"], width))
     crowds = _crowd_centres(sampled_points[: settings.audit_rows], threshold)
+    audit = _audit(nodes, count, crowds, threshold, settings)
 
     while True:
         # Clusters are aimed at two thirds of a piece, so that few of them have to be cut.
@@ -243,10 +283,9 @@ def _audited_links(
         members = _memberships(placed, settings.shard_rows, work)
         searched = _searched_links(members, width, threshold, settings.graph, work)
         links = work.table(searched.union(_core_links(placed, work)))
-        found = links.join(audit, "node").agg(F.sum(F.try_divide("n_links", "truth"))).first()[0] or 0
-        recall = found / np.count_nonzero(truth) if truth.any() else 1.0
+        recall = _lowest_recall(links, audit)
         is_widest = settings.overlap >= settings.max_overlap
-        if recall >= settings.recall or (is_widest and recall >= settings.min_recall):
+        if recall is None or recall >= settings.recall or (is_widest and recall >= settings.min_recall):
             return links, recall
         if is_widest:
             raise RuntimeError(f"the audited recall is only {recall:.3f}; raise shard_rows or max_overlap")
@@ -260,7 +299,8 @@ def embedding_components(
 
     Rows are linked if their cosine is found to be at least ``threshold``, and never below it. A component is
     named by its smallest id, null last, and the row with that id is kept. ``audit_recall`` is the mean share of
-    their true links that the audited vectors found. A vector that is null, empty or zero, or has a null or
+    their true links that the audited vectors found, for the kind that found the least (see :class:`DedupSettings`);
+    it is null if no two different vectors are linked. A vector that is null, empty or zero, or has a null or
     non-finite component, is linked with nothing; one shorter than others is padded with zeros. Equal vectors,
     repeated rows among them, are always linked and searched for once.
     """
@@ -279,4 +319,4 @@ def embedding_components(
         counted = rows.join(members, "row_id", "left").select("row_id", "vec_id", "n_links").fillna({"n_links": 0})
         forest = links.select("node", "root").union(members.select("row_id", "node"))
         grouped = with_components(counted, "vec_id", forest).drop("row_id")
-        return materialize(grouped.withColumn("audit_recall", F.lit(recall)))
+        return materialize(grouped.withColumn("audit_recall", F.lit(recall).cast("double")))

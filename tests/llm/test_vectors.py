@@ -86,6 +86,26 @@ def test_links_are_counted_once_across_overlapping_and_split_clusters(spark, wit
     assert (kept == (component == ids)).all() and 0.98 <= recall[0] <= 1
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    generator = np.random.default_rng(4)
+    alone = unit_rows(generator.normal(size=(1200, 64)))
+    originals, aside = alone[1:41], generator.normal(size=(40, 64))
+    aside = unit_rows(aside - originals * (aside * originals).sum(axis=1, keepdims=True))
+    crowd = near(generator, np.tile(alone[0], (2000, 1)), 0.005)
+    vectors = single_precision(alone, 0.91 * originals + np.sqrt(1 - 0.91**2) * aside, crowd)
+    is_paired = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.9).sum(axis=1) == 2
+    settings = DedupSettings(shard_rows=400, overlap=2, audit_rows=100)
+    found = embedding_components(vector_frame(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
+    _, links, _, _, recall = map(np.array, zip(*sorted(rows(found))))
+    assert is_paired.sum() == 80 and links[is_paired].mean() >= 0.97
+    assert recall[0] == pytest.approx(links[is_paired].mean())
+
+
+def test_recall_is_null_without_a_link_to_audit(spark):
+    found = embedding_components(vector_frame(spark, list(enumerate(np.eye(3).tolist()))))
+    assert rows(found, "audit_recall") == [(None,)] * 3 and dict(found.dtypes)["audit_recall"] == "double"
+
+
 def test_a_search_that_misses_too_many_links_is_an_error(spark):
     vectors = vector_frame(spark, list(enumerate(np.random.default_rng(3).normal(size=(600, 5)).tolist())))
     with pytest.raises(RuntimeError, match="audited recall"):
