@@ -3,6 +3,7 @@
 Where a step's real output is text, the query returns a digest of it that is easy to compare between runs.
 """
 
+from collections.abc import Sequence
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,13 @@ from contentrec.llm.language_model import score_documents, train_language_model
 from contentrec.llm.mixing import Mixture, mix_sources
 from contentrec.llm.neighbours import build_index, neighbours_of
 from contentrec.llm.packing import SourceRules, pack_sequences
+from contentrec.llm.rows import numbered, unpacked
 from contentrec.llm.secret_scan import BASE_RULES, find_secrets
 from contentrec.llm.sharding import write_shards
 from contentrec.llm.substring_dedup import remove_repeated_passages
 from contentrec.llm.vector_dedup import embedding_components
 from contentrec.llm.words import words_of
-from contentrec.sources.scratch import temporary_folder
+from contentrec.sources.scratch import lookup_table, temporary_folder
 from contentrec.sources.tables import spread
 
 
@@ -46,9 +48,9 @@ def production_mix(documents: DataFrame) -> Mixture:
     return mix_sources(documents, lambda sources: dict(zip(sources, cycle([3, 1, 2]))), budget=1.5, max_epochs=2)
 
 
-def production_sequences(documents: DataFrame) -> DataFrame:
-    """Sequences of 2,048 words, each from at most four sources and with no text or document twice."""
-    return pack_sequences(documents, capacity=2048, rules=SourceRules(max_sources=4))
+def production_sequences(documents: DataFrame, clusters: Sequence[str] = ("text", "doc_id")) -> DataFrame:
+    """Sequences of 2,048 words, each from at most four sources and with no value of the ``clusters`` twice."""
+    return pack_sequences(documents, capacity=2048, rules=SourceRules(max_sources=4), clusters=clusters)
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,8 +104,13 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as :func:`production_sequences`."""
-    return production_sequences(_texts(spark, sf_dir))
+    """All documents as :func:`production_sequences`, with near copies (five-word shingles, 0.8) kept apart too."""
+    records = numbered(_texts(spark, sf_dir).select("doc_id", "text", "source"), "doc_id")
+    texts = records.select(F.col("row_id").alias("doc_id"), "row.text")
+    groups = jaccard_components(texts, shingle_words=5, threshold=0.8)
+    copies = lookup_table(groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_id"), "component_id"))
+    grouped = unpacked(records.join(copies, "row_id", "left"), component_id=F.coalesce("component_id", "row_id"))
+    return production_sequences(grouped, clusters=("text", "doc_id", "component_id"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

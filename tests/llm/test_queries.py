@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from contentrec.llm import queries, queries_sql
 from contentrec.sources.scratch import materialize
-from tests.llm.support import document, frame, odd_documents, records, shared_table, words
+from tests.llm.support import document, frame, odd_documents, prose, records, shared_table, words
 from tests.support import assert_matches_sql, data_folder, rows
 
 
@@ -57,6 +57,15 @@ def test_sequences_are_nearly_full(spark):
     assert 0.95 * 2048 * len(lengths) < sum(lengths) == all_words
 
 
+def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
+    texts = [f"{prose(1, 100)} edit{number}" for number in range(3)] + [prose(2, 100)]
+    corpus = frame(spark, [document(*row) for row in zip([1, 2, None, 4], texts)])
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = [row["texts"] for row in records(queries.packed_sequences(spark, str(tmp_path)))]
+    assert sorted(text for sequence in sequences for text in sequence) == sorted(texts)
+    assert [len(set(sequence) & set(texts[:3])) for sequence in sequences] == [1, 1, 1]
+
+
 def test_the_model_beats_word_counts_on_held_out_texts(spark):
     scored = records(queries.language_model_scores(spark, data_folder("sf0.01")))
     held_out = [row for row in scored if row["held_out"]]
