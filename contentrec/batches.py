@@ -1,10 +1,12 @@
 """Small numpy helpers for the steps that work on Arrow batches of lists inside a task."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
@@ -34,6 +36,22 @@ def rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def as_blobs(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """As :func:`as_lists`, but each list is one binary value, which Spark moves without looking into it."""
+    bounds = offsets(lengths) * (numbers.itemsize * math.prod(numbers.shape[1:]))
+    buffers = [None, pa.array(bounds, pa.int32()).buffers()[1], pa.py_buffer(numbers.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`as_blobs`, read-only. Strings give their UTF-8 bytes, and null counts as empty."""
+    whole = blobs.cast(pa.large_binary()).fill_null(b"")
+    whole = whole.combine_chunks() if isinstance(whole, pa.ChunkedArray) else whole
+    _, starts, content = whole.buffers()
+    bounds = np.frombuffer(starts, np.int64)[whole.offset : whole.offset + len(whole) + 1]
+    return np.frombuffer(memoryview(content)[bounds[0] : bounds[-1]], kind), np.diff(bounds) // np.dtype(kind).itemsize
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + length)`` over all pairs."""
     bounds = offsets(lengths)
