@@ -9,6 +9,8 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contentrec.llm.fill_in_middle import fill_in_middle, frame_documents, restored
+from contentrec.llm.frames import sha256_of
 from contentrec.llm.jaccard import jaccard_components
 from contentrec.llm.language_id import identify_languages, train_language_code
 from contentrec.llm.language_model import score_documents, train_language_model
@@ -19,9 +21,10 @@ from contentrec.llm.rows import numbered, unpacked
 from contentrec.llm.secret_scan import BASE_RULES, find_secrets
 from contentrec.llm.sharding import write_shards
 from contentrec.llm.substring_dedup import remove_repeated_passages
+from contentrec.llm.tiered_packing import BYTES_PER_ID, pack_in_tiers
 from contentrec.llm.vector_dedup import embedding_components
 from contentrec.llm.words import words_of
-from contentrec.sources.scratch import lookup_table, temporary_folder
+from contentrec.sources.scratch import lookup_table, materialize, temporary_folder
 from contentrec.sources.tables import spread
 
 
@@ -159,3 +162,30 @@ def shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each vector's group and number of links, linking those with a cosine of 0.9 or more."""
     return embedding_components(_embeddings(spark, sf_dir), threshold=0.9)
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the documents as frames and cut nine in ten for infilling; digests of each output and of its way back."""
+    stored = materialize(frame_documents(_texts(spark, sf_dir).select("doc_id", "text")))
+    return fill_in_middle(stored, seed=1, cut_percent=90, spm_percent=20).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        sha256_of("output").alias("output_sha256"),
+        sha256_of(restored("output", "form")).alias("restored_sha256"),
+    )
+
+
+def tiered_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of the documents' token ids in sequences of 128, 512 or 2,048, with a checksum of its ids there."""
+
+    def with_checksum(piece: Column) -> Column:
+        first, size = (piece["offset"] * BYTES_PER_ID + 1).cast("int"), (piece["length"] * BYTES_PER_ID).cast("int")
+        return piece.withField("ids_crc32", F.crc32(F.substring("token_ids", first, size)))
+
+    sequences = pack_in_tiers(read_documents(spark, sf_dir), end_id=1, windows=(128, 512, 2048))
+    return sequences.select("*", F.inline(F.transform("pieces", with_checksum))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window", "step", "replica"
+    )

@@ -1,4 +1,4 @@
-"""The results of the exact duplicate queries, stated plainly in DuckDB SQL."""
+"""The results of the exact queries, stated plainly in DuckDB SQL."""
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -46,3 +46,27 @@ reached AS (
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
 """
+
+INFILLING_DIGESTS = """
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+           [CAST('0x' || substr(sha256('1:' || doc_id), first, 8) AS BIGINT) FOR first IN [1, 9, 17, 25]] AS draws
+    FROM documents
+),
+cut AS (
+    SELECT doc_id, whole, len(units) AS n, list_sort([draw % (len(units) + 1) FOR draw IN draws[:2]]) AS cuts,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(units[:cuts[1]], ''), '') AS head,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS tail
+    FROM texts
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from contentrec.llm import queries, queries_sql
+from contentrec.llm.token_ids import read_tokenizer
 from contentrec.sources.scratch import materialize
 from tests.llm.support import document, frame, odd_documents, prose, records, shared_table, words
 from tests.support import assert_matches_sql, data_folder, rows
@@ -28,6 +30,22 @@ def test_exact_duplicate_queries_equal_their_sql(spark, folder):
     assert_matches_sql(queries.shingle_groups(spark, folder), queries_sql.SHINGLE_GROUPS, folder)
 
 
+def test_infilling_digests_equal_their_sql(spark, folder):
+    assert_matches_sql(queries.infilling_examples(spark, folder), queries_sql.INFILLING_DIGESTS, folder)
+
+
+def test_tiered_pieces_have_the_checksums_of_their_ids_and_hardly_any_padding(spark, folder, documents):
+    tokenizer, pieces = Tokenizer.from_str(read_tokenizer()), records(queries.tiered_sequences(spark, folder))
+    ids = {key: [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 1] for key, row in documents.items()}
+    filled = Counter()
+    for piece in pieces:
+        own = ids[piece["doc_id"]][piece["start"] : piece["start"] + piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(np.array(own, "<u4")) and len(own) == piece["length"]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert filled.total() == sum(map(len, ids.values()))
+    assert sum(length not in (128, 512, 2048) for length in filled.values()) <= 1
+
+
 def test_shards_hold_every_text(spark, folder, documents):
     texts = {doc_id: row["text"].encode() for doc_id, row in documents.items()}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
