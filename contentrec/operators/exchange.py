@@ -6,6 +6,7 @@ answers in the same order. So a key travels once per block however often it occu
 broadcast or collected, and more data only means more blocks and more shards.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +40,22 @@ def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.ascontiguousarray(sums.T), place
 
 
+def state_row(block: int, state: dict) -> pa.Table:
+    """A block's own arrays as a row without a shard, to be written beside its bundles."""
+    nothing = {"shard": pa.nulls(1, pa.int64()), "keys": pa.nulls(1, pa.binary())}
+    return pa.table({"block": [block], **nothing, "values": [pickle.dumps(state, pickle.HIGHEST_PROTOCOL)]})
+
+
+def state_in(values: pa.Scalar) -> dict:
+    """The arrays in the ``values`` of such a row."""
+    return pickle.loads(values.as_buffer())
+
+
+def states_and_bundles(written: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two kinds of rows that blocks write."""
+    return written.where(F.isnull("shard")).select("block", "values"), written.where(F.isnotnull("shard"))
+
+
 def received(answers: pa.Table, kind: DTypeLike) -> np.ndarray:
     """All answers to one block, in the order of the keys that it sent."""
     return from_blobs(answers.sort_by("shard")["values"], kind)[0]
