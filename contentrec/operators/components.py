@@ -3,7 +3,8 @@
 Each task merges what its own share of the edges connects. A node that several tasks have seen ties
 their local roots together, which gives a smaller graph to treat in the same way. Roots are chosen by
 a hash, so even a chain in id order shrinks by a constant factor per pass, and the edges of a hub may
-lie in any number of tasks. The last pass is the one whose edges fit a single share.
+lie in any number of tasks. Every graph gets at least one such pass; what is left of it once its edges
+fit a single share is settled there.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import lowest_connected
 from contentrec.operators.skew import join_salted, with_salt
+from contentrec.session import task_count
 from contentrec.sources.scratch import materialize
 
 EDGES_PER_SHARE = 1_000_000
@@ -37,7 +39,7 @@ def _dealt_by_node(edges: DataFrame) -> DataFrame:
     """A node's edges stay together, which contracts the most, unless it is a hub."""
     both_ways = edges.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
     salted = with_salt(both_ways, both_ways.groupBy("one").count(), ["one"], size="count", salt_by="other")
-    return salted.hint("rebalance", "one", "salt")
+    return salted.repartition(task_count(edges.sparkSession), "one", "salt")
 
 
 def _local_roots(edges: DataFrame, seed: int, edges_per_share: int) -> DataFrame:
@@ -79,14 +81,13 @@ def clusters(links: DataFrame, one: str, other: str, edges_per_share: int = EDGE
 
     Links have no direction. A cluster is named by its smallest node.
     """
-    edges = links.select(one, other).toDF("one", "other").where(F.col("one") != F.col("other"))
+    edges = materialize(links.select(one, other).toDF("one", "other").where(F.col("one") != F.col("other")))
     forests = []
     for seed in range(MAX_PASSES):
-        edges = materialize(edges)
+        forests.append(materialize(_local_roots(_dealt_by_node(edges), seed, edges_per_share)))
+        edges = materialize(_edges_between_roots(forests[-1]))
         if edges.count() < edges_per_share:
             break
-        forests.append(materialize(_local_roots(_dealt_by_node(edges), seed, edges_per_share)))
-        edges = _edges_between_roots(forests[-1])
     else:
         raise RuntimeError(f"the clusters were not settled after {MAX_PASSES} passes")
 
