@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +61,18 @@ def _usable_pages(spark: SparkSession, ledger: str, decoder: Decoder, *crawls: s
 
 
 def create_store(spark: SparkSession, documents: str, known_urls: str, store: str, ledger: str) -> None:
-    """Start a store and a ledger from existing Parquet tables, which are neither copied nor changed."""
-    document_store(spark, store).start_from(documents)
-    url_ledger(spark, ledger).start_from(known_urls)
+    """Start a store and a ledger from existing Parquet tables, by writing them once into buckets by key."""
+    side_by_side(
+        spark,
+        lambda: document_store(spark, store).start_from(documents),
+        lambda: url_ledger(spark, ledger).start_from(known_urls),
+    )
+
+
+def rebucket_store(spark: SparkSession, store: str, ledger: str, buckets: int | None = None) -> None:
+    """Rewrite a store and a ledger that have outgrown their buckets, by default into buckets of 128 MB."""
+    tables = document_store(spark, store), url_ledger(spark, ledger)
+    side_by_side(spark, *(partial(table.rebucket, buckets) for table in tables))
 
 
 def load_rules(spark: SparkSession, config: str, output: str) -> Version:

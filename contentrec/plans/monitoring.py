@@ -85,7 +85,7 @@ def monitor_growth(
 
     With ``since``, catches up on a series of checks. A check that is in the log keeps its entry.
     """
-    table = KeyedTable(spark, log, "checked_at timestamp, row_count bigint", ("checked_at",))
+    table = KeyedTable(spark, log, "checked_at timestamp, row_count bigint", ("checked_at",), min_buckets=1)
     first, last = as_utc(since or as_of), as_utc(as_of)
     sizes = checks.store_sizes(read_documents(spark, store), first, last, every)
     table.upsert(sizes.join(table.read(), "checked_at", "left_anti"))

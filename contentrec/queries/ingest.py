@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined, sorted_set
 from contentrec.functions.times import DAY, is_recent
-from contentrec.plans import ingest
+from contentrec.plans import ingest, lookup
 from contentrec.queries.snapshot import AS_OF, Snapshot
 
 REPROCESS_AGE = 30 * DAY
@@ -58,12 +58,12 @@ def upsert_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store after the whole ingest job, with what happened to each document."""
     data = Snapshot(spark, sf_dir)
-    store = data.working_store()
+    store, ledger = data.working_tables()
     written = ingest.ingest_crawl(
         spark,
         data.path("crawl_records"),
         store.location,
-        data.working_ledger().location,
+        ledger.location,
         *data.paths("config_lines", "model_weights"),
         data.output("ingest"),
     )
@@ -87,3 +87,10 @@ def reprocess_store(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.zeroifnull("added_count").cast("bigint").alias("added_count"),
         "updated_at",
     )
+
+
+def lookup_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the store held for each day's requested URLs, while each day's deliveries were merged into it."""
+    data = Snapshot(spark, sf_dir)
+    tables = (table.location for table in data.working_tables())
+    return lookup.look_up_daily(spark, *data.paths("crawl_requests", "crawl_records"), *tables, data.output("lookups"))

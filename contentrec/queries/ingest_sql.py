@@ -89,3 +89,23 @@ SELECT doc_id, reprocessed, {joined_set("list_concat(m.categories, given)")} AS
         - coalesce(len(list_distinct(m.categories)), 0) AS added_count,
     updated_at
 FROM marked m LEFT JOIN ({ingest_categories("chosen")}) USING (doc_id)"""
+
+# A lookup sees the latest version merged before its day. Of versions with one time, the one merged last wins.
+DAILY_LOOKUPS = f"""
+WITH crawled AS (
+    SELECT *, {utc_day("arrived_at")} AS merged_on FROM ({USABLE_RECORDS}) JOIN ({STORE_KEYS}) USING (url)
+), keys AS (
+    SELECT url, doc_id, min(merged_on) AS merged_on FROM crawled WHERE is_new GROUP BY ALL
+    UNION ALL SELECT url, doc_id, DATE '0001-01-01' FROM url_ledger
+), versions AS (
+    SELECT doc_id, title, body, fetched_at AS updated_at, merged_on, record_id FROM crawled
+    UNION ALL SELECT doc_id, title, body, updated_at, DATE '0001-01-01', 0 FROM doc_store
+)
+SELECT request_day, r.url,
+    CASE WHEN k.doc_id IS NULL THEN 'unknown' WHEN v.doc_id IS NULL THEN 'gone' ELSE 'found' END AS status,
+    k.doc_id, title, body, updated_at
+FROM (SELECT DISTINCT {utc_day("submitted_at")} AS request_day, url FROM crawl_requests) r
+LEFT JOIN keys k ON k.url = r.url AND k.merged_on < request_day
+LEFT JOIN versions v ON v.doc_id = k.doc_id AND v.merged_on < request_day
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY request_day, r.url ORDER BY updated_at DESC, v.merged_on DESC, record_id DESC)"""

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from contentrec.functions.times import DAY, midnight
+from contentrec.session import side_by_side
 from contentrec.sources.config import read_config, stop_words
 from contentrec.sources.keyed import KeyedTable, document_store, read_documents, url_ledger
 from contentrec.sources.scratch import new_location
@@ -62,3 +63,7 @@ class Snapshot:
     def working_ledger(self) -> KeyedTable:
         """A ledger that starts with the known URLs and may be updated."""
         return url_ledger(self.spark, self.output("ledger")).start_from(self.path("url_ledger"))
+
+    def working_tables(self) -> list[KeyedTable]:
+        """Both of them, the store first."""
+        return side_by_side(self.spark, self.working_store, self.working_ledger)

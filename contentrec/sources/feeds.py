@@ -5,7 +5,7 @@ Neither parser loses a row. One that cannot be used gets a ``reject_reason`` ins
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,12 +152,14 @@ class Feed:
     articles: Callable[[DataFrame], DataFrame]
 
     def read(self, spark: SparkSession, *locations: str) -> DataFrame:
-        """The feed's rows from the Parquet files, text files or SequenceFiles at or below the locations."""
-        if not locations:
-            return empty_table(spark, self.schema)
-        if files.file_format(spark, *locations) == "parquet":
-            return spark.read.schema(self.schema).parquet(*map(files.as_glob, locations), recursiveFileLookup=True)
-        return self.from_lines(_feed_lines(read_lines(spark, *locations)))
+        """The feed's rows from any mix of Parquet files, text files and SequenceFiles at or below the locations."""
+        parts = [
+            spark.read.schema(self.schema).parquet(*map(files.as_glob, paths), recursiveFileLookup=True)
+            if file_format == "parquet"
+            else self.from_lines(_feed_lines(read_lines(spark, file_format, paths)))
+            for file_format, paths in (files.by_format(spark, *locations) if locations else {}).items()
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, self.schema)
 
     def read_to_parse(self, spark: SparkSession, *locations: str) -> DataFrame:
         """The same rows, spread over all cores."""

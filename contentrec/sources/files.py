@@ -1,14 +1,22 @@
 """Listing folders and keeping small marker files on any file system that Spark can read."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_EMPTY = "empty"
 # The first bytes of the binary formats that inputs come in; anything else is text.
-_MAGIC_BYTES = {b"PAR1": "parquet", b"SEQ\x06": "sequence"}
+_MAGIC_BYTES = {b"PAR1": "parquet", b"SEQ\x06": "sequence", b"": _EMPTY}
+
+_FILES_OPENED_AT_ONCE = 16
 
 
 class IncompleteInput(Exception):
@@ -25,6 +33,12 @@ def _status(spark: SparkSession, path: str):
     return file_system.getFileStatus(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -143,14 +157,35 @@ def is_partitioned(spark: SparkSession, path: str) -> bool:
     return bool(re.match("/[^/]*=[^/]*/", _first_data_file(spark, path) or ""))
 
 
-def file_format(spark: SparkSession, *paths: str) -> str:
-    """``parquet``, ``sequence`` or ``text``, judged by the first data file at or below the paths."""
-    for path in paths:
-        if (below := _first_data_file(spark, path)) is not None:
-            file_system, file = _resolve(spark, path + below)
-            stream = file_system.open(file)
-            try:
-                return _MAGIC_BYTES.get(bytes(stream.readNBytes(4)), "text")
-            finally:
-                stream.close()
-    return "parquet"
+def _format_of(spark: SparkSession, path: str) -> str:
+    """``parquet``, ``sequence`` or ``text``. A file is opened unless it is named like Parquet."""
+    if path.endswith(".parquet"):
+        return "parquet"
+    file_system, file = _resolve(spark, path)
+    stream = file_system.open(file)
+    try:
+        return _MAGIC_BYTES.get(bytes(stream.readNBytes(4)), "text")
+    finally:
+        stream.close()
+
+
+def by_format(spark: SparkSession, *paths: str) -> dict[str, list[str]]:
+    """The files with content at or below the paths, by format. If they all have one, the paths stand for them."""
+    try:
+        listing = spark.read.load(list(map(as_glob, paths)), "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        raise IncompleteInput(str(error)) from error
+    found, names = defaultdict(list), sorted(map(unquote, listing.inputFiles()))
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        for name, its_format in zip(names, pool.map(partial(_format_of, spark), names)):
+            found[its_format].append(name)
+    found.pop(_EMPTY, None)
+    return dict(found) if len(found) > 1 else dict.fromkeys(found, list(paths))
+
+
+def file_format(spark: SparkSession, path: str) -> str:
+    """The format of a table, all of whose files must have the same one. Without any, it counts as Parquet."""
+    first, *others = by_format(spark, path) or ["parquet"]
+    if others:
+        raise ValueError(f"{path} mixes files of the formats {', '.join(sorted([first, *others]))}")
+    return first

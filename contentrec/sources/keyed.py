@@ -1,129 +1,154 @@
-"""Tables with one row per key that jobs update in small steps: the document store and the ledger."""
+"""Tables with one row per key that jobs look up and update: the document store and the ledger.
 
-import json
-from collections.abc import Callable
+A table is Parquet, bucketed and sorted by its key in Spark's own way, with a folder for each bucket. An update
+publishes a version that holds the buckets it has rewritten, and notes which version holds each of the others::
+
+    store/v00000001/rows/bucket=0/  bucket=1/  bucket=2/
+    store/v00000002/rows/bucket=1/
+
+So a batch reads and writes only the buckets of its keys, and however large it is, only the batch is shuffled.
+"""
+
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contentrec.sources import files, schemas
 from contentrec.sources.scratch import lookup_table
-from contentrec.sources.tables import empty_table
+from contentrec.sources.tables import empty_table, read_table
 from contentrec.sources.versions import Version, latest, publishing, version_names
 
+BUCKET_BYTES = 128 * 2**20
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that lasts for the block. Spark knows of buckets only through its catalog."""
+    name = f"contentrec_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table plus the changes published since, of which the newest wins for each key.
+    """A bucketed table. A plain Parquet table at the ``location`` can be read too, though not updated.
 
-    An update writes only the changed rows, so its cost does not grow with the table. Beyond ``max_changes``
-    sets of changes, the newest sets are merged with each other. Only once the changes exceed both
-    ``min_fold_bytes`` and ``fold_share`` of the table are they folded into it, and that rewrites just the files
-    that hold a changed key. Folded files are sorted by key, so keys of one period come to share few files.
+    Rows are bucketed by the first column of the ``key``, into at least ``min_buckets``.
     """
 
     spark: SparkSession
     location: str
     schema: str
     key: tuple[str, ...]
-    max_changes: int = 16
-    fold_share: float = 0.1
-    min_fold_bytes: int = 64 * 2**20
+    min_buckets: int = 16
 
     def start_from(self, table: str) -> "KeyedTable":
-        """Take a plain Parquet table, which is neither copied nor changed, as the first content."""
-        if any(self._parts()):
+        """Write a plain Parquet table, which is left as it is, into buckets as the first content."""
+        if self._is_plain() or self.notes():
             raise FileExistsError(f"{self.location} already holds a table")
-        with publishing(self.spark, self.location) as version:
-            self._set_table(version, [table], files.total_size(self.spark, table))
+        rows = read_table(self.spark, files.as_glob(table), self.schema)
+        self._publish_whole(rows, files.total_size(self.spark, table))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. They stay the same when the table is updated afterwards."""
-        return self._merged(*self._parts())
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``. While those are few, no other row is shuffled."""
-        keys = lookup_table(wanted.select(*self.key).distinct())
-        return self._merged(*self._parts(), narrow=lambda rows: rows.join(keys, list(self.key), "left_semi"))
+    def rebucket(self, buckets: int | None = None) -> None:
+        """Rewrite the table into so many buckets, or into as many as its present size calls for."""
+        size = sum(files.total_size(self.spark, f"{self.location}/{folder}") for folder in self._folders())
+        self._publish_whole(self.read(), size, buckets)
 
     def notes(self) -> dict:
         """What the last update recorded about itself."""
         version = latest(self.spark, self.location)
         return version.notes if version else {}
 
+    def read(self) -> DataFrame:
+        """The current rows. They stay the same when the table is updated afterwards."""
+        paths = [self.location] if self._is_plain() else [f"{self.location}/{folder}" for folder in self._folders()]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(files.as_glob, paths))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, from their buckets alone and without shuffling those."""
+        keys, homes = lookup_table(wanted.select(*self.key).dropna().distinct().to(self._key_schema())), self._homes()
+        stored = self.read() if self._is_plain() else self._bucketed(homes, self._buckets_of(keys, len(homes)))
+        return stored.join(keys, list(self.key), "left_semi")
+
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows, one per key, all or none. Returns them as written, extra columns too."""
-        if self._is_plain():
-            raise ValueError(f"{self.location} is a plain table; start a keyed table from it elsewhere")
-        last = self.notes()
-        with publishing(self.spark, self.location, table=last.get("table"), **notes) as version:
-            written = version.write("changes", rows.sortWithinPartitions(*self.key))
-            changes = version.notes["changes"] = last.get("changes", []) + [self._measured(version, "changes")]
-            table_bytes = (last.get("table") or {}).get("bytes", 0)
-            if sum(size for _, size in changes) > max(self.min_fold_bytes, self.fold_share * table_bytes):
-                self._fold(version, [path for path, _ in changes], table_bytes)
-            elif len(changes) > self.max_changes:
-                self._merge_newest(version, changes)
+        homes = self._homes()
+        with self._publishing(notes) as version:
+            written = version.write("changes", rows)
+            changes = written.to(StructType.fromDDL(self.schema))
+            touched, dealt = self._buckets_of(changes, len(homes)), changes.repartition(len(homes), self.key[0])
+            # Joined bucket by bucket, each is read and written by one task, so its files do not multiply.
+            replaced = dealt.select(*self.key).hint("shuffle_hash")
+            kept = self._bucketed(homes, touched).join(replaced, list(self.key), "left_anti")
+            version.notes["homes"] = self._write(version, kept.unionByName(dealt), homes) if touched else homes
         return written
 
-    def _measured(self, version: Version, name: str) -> tuple[str, int]:
-        return version.path(name), files.total_size(self.spark, version.path(name))
-
-    def _set_table(self, version: Version, paths: list[str], size: int) -> None:
-        """The list of files is kept apart, since every later marker refers to it."""
-        files.create_text(self.spark, version.path("files.json"), json.dumps(paths))
-        version.notes |= {"table": {"files": version.path("files.json"), "bytes": size}, "changes": []}
-
-    def _merge_newest(self, version: Version, changes: list) -> None:
-        """Merge the newest sets up to one that outweighs them, so that a row is merged only a few times."""
-        merging = [changes.pop(-2), changes.pop()]
-        while changes and changes[-1][1] <= sum(size for _, size in merging):
-            merging.insert(0, changes.pop())
-        version.write("merged", self._merged([], [path for path, _ in merging]).sortWithinPartitions(*self.key))
-        changes.append(self._measured(version, "merged"))
-
-    def _fold(self, version: Version, changes: list[str], table_bytes: int) -> None:
-        table, touched, untouched = self._parts()[0], [], []
-        if table:
-            changed = lookup_table(self._scan(changes).select(*self.key, F.lit(1).alias("changed")).distinct())
-            keys = self._scan(table).select(*self.key, "_metadata.file_path").join(changed, list(self.key), "left")
-            for path, changed_rows in keys.groupBy("file_path").agg(F.count("changed")).collect():
-                (touched if changed_rows else untouched).append(unquote(path))
-        version.write("folded", self._merged(touched, changes), sort_by=self.key)
-        folded, size = self._measured(version, "folded")
-        replaced = sum(files.size(self.spark, path) for path in touched)
-        self._set_table(version, [*sorted(untouched), folded], table_bytes - replaced + size)
-
     def _is_plain(self) -> bool:
         return not any(version_names(self.spark, self.location)) and files.has_content(self.spark, self.location)
 
-    def _parts(self) -> tuple[list[str], list[str]]:
-        """The paths of the table, and those of the sets of changes from oldest to newest."""
+    def _publishing(self, notes: dict):
         if self._is_plain():
-            return [self.location], []
-        notes = self.notes()
-        table = json.loads(files.read_text(self.spark, notes["table"]["files"])) if notes.get("table") else []
-        return table, [path for path, _ in notes.get("changes", [])]
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(files.as_glob, paths))
-
-    def _merged(
-        self, table: list[str], changes: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        base = narrow(self._scan(table)) if table else empty_table(self.spark, self.schema)
-        if not changes:
-            return base
-        sets = [narrow(self._scan([path])) for path in changes]
-        numbered = (rows.withColumn("change_no", F.lit(number)) for number, rows in enumerate(sets))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        newest = stacked.groupBy(*self.key).agg(F.max_by(F.struct(*base.columns), "change_no").alias("row"))
-        untouched = base.join(stacked.select(*self.key), list(self.key), "left_anti")
-        return (sets[0] if len(sets) == 1 else newest.select("row.*")).unionByName(untouched)
+            raise ValueError(f"{self.location} is a plain table; start a keyed table from it elsewhere")
+        return publishing(self.spark, self.location, **notes)
+
+    def _key_schema(self) -> StructType:
+        return StructType([StructType.fromDDL(self.schema)[name] for name in self.key])
+
+    def _homes(self) -> list[str | None]:
+        """For each bucket, the version that holds its rows, if it has any."""
+        return self.notes().get("homes", [None] * self.min_buckets)
+
+    def _folders(self) -> list[str]:
+        return [f"{home}/rows/bucket={bucket}" for bucket, home in enumerate(self._homes()) if home]
+
+    def _bucket(self, count: int) -> Column:
+        """The bucket that Spark gives a row."""
+        return F.pmod(F.hash(self.key[0]), F.lit(count))
+
+    def _buckets_of(self, rows: DataFrame, count: int) -> list[int]:
+        return rows.agg(F.collect_set(self._bucket(count))).first()[0]
+
+    def _bucketed(self, homes: list[str | None], buckets: Iterable[int]) -> DataFrame:
+        """The rows of some buckets, as a table whose layout the planner knows."""
+        held = defaultdict(list)
+        for bucket in sorted(buckets):
+            held[homes[bucket]].append(str(bucket))
+        folders = ",".join(f"{home}/rows/bucket={{{','.join(own)}}}" for home, own in held.items() if home)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        path = f"{files.as_glob(files.qualified(self.spark, self.location))}/{{{folders}}}"
+        literal = path.replace("\\", "\\\\").replace("'", "\\'")
+        layout = f"CLUSTERED BY ({self.key[0]}) SORTED BY ({', '.join(self.key)}) INTO {len(homes)} BUCKETS"
+        with _catalog_name(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} ({self.schema}) USING parquet {layout} LOCATION '{literal}'")
+            return self.spark.table(name)
+
+    def _write(self, version: Version, rows: DataFrame, homes: list[str | None]) -> list[str | None]:
+        """Write whole buckets into a version, and return where every bucket lies after that."""
+        writer = rows.withColumn("bucket", self._bucket(len(homes))).write.partitionBy("bucket")
+        with _catalog_name(self.spark) as name:
+            path = files.qualified(self.spark, version.path("rows"))
+            writer.bucketBy(len(homes), self.key[0]).sortBy(*self.key).saveAsTable(name, "parquet", path=path)
+        written = set(files.names_descending(self.spark, version.path("rows"), "bucket=*"))
+        return [version.name if f"bucket={bucket}" in written else home for bucket, home in enumerate(homes)]
+
+    def _publish_whole(self, rows: DataFrame, size: int, buckets: int | None = None) -> None:
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        count = buckets or min(max(self.min_buckets, math.ceil(size / BUCKET_BYTES)), most)
+        with self._publishing(self.notes()) as version:
+            version.notes["homes"] = self._write(version, rows.repartition(count, self.key[0]), [None] * count)
 
 
 def document_store(spark: SparkSession, location: str) -> KeyedTable:

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentrec.sources import files
-from contentrec.sources.scratch import lookup_table, materialize
+from contentrec.sources.scratch import lookup_table
 
 # Spark's table of whole files. It opens none of them as long as their content is not selected.
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(map(files.as_glob, paths)), recursiveFileLookup=True).select(
+    lines = spark.read.text(list(map(files.as_glob, paths)), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
     )
+    # Each query would split the files anew, by the cores there are just then. An RDD keeps its splits.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
 
 
 def _sequence_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -44,17 +46,16 @@ def _sequence_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.join(lookup_table(times), "path", "left")
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``(path, modified_at, line_no, overall_no, raw_line)`` for the files at or below the paths.
+def read_lines(spark: SparkSession, file_format: str, paths: Sequence[str], count_through: bool = False) -> DataFrame:
+    """``(path, modified_at, line_no, raw_line)`` for the ``text`` or ``sequence`` files at or below the paths.
 
-    ``line_no`` counts from 1 within a file, and ``overall_no`` through all files in the order of their names.
-    Neither depends on how Spark splits the files. An entry of a SequenceFile is its key, a tab and its value.
+    ``line_no`` counts from 1 within each file or, with ``count_through``, through all in the order of their names.
+    It does not depend on how Spark splits the files: a first pass counts each split's lines, and the lines
+    themselves are neither copied nor shuffled. An entry of a SequenceFile is its key, a tab and its value.
     """
-    reader = _sequence_lines if files.file_format(spark, *paths) == "sequence" else _text_lines
-    # Positions hold only for one way of splitting the files, so they are written down before they are used twice.
-    lines = materialize(reader(spark, paths))
-    blocks = lines.groupBy("path", "block").agg(F.max("position").alias("last"), F.count("*").alias("length"))
-    orders = {"line_no": Window.partitionBy("path").orderBy("block"), "overall_no": Window.orderBy("path", "block")}
-    shifts = blocks.withColumns({name: F.sum("length").over(order) - F.col("last") for name, order in orders.items()})
-    numbers = ((F.col(name) + F.col("position")).alias(name) for name in orders)
-    return lines.join(lookup_table(shifts), ["path", "block"]).select("path", "modified_at", *numbers, "raw_line")
+    lines = {"sequence": _sequence_lines, "text": _text_lines}[file_format](spark, paths)
+    splits = lines.groupBy("path", "block").agg(F.max("position").alias("last"), F.count("*").alias("length"))
+    order = Window.orderBy("path", "block") if count_through else Window.partitionBy("path").orderBy("block")
+    shifts = splits.select("path", "block", (F.sum("length").over(order) - F.col("last")).alias("shift"))
+    line_no = (F.col("shift") + F.col("position")).alias("line_no")
+    return lines.join(lookup_table(shifts), ["path", "block"]).select("path", "modified_at", line_no, "raw_line")

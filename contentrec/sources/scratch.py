@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -71,6 +71,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._folder = new_location(spark, "work")
         self._remove = files.create_temporary_folder(spark, self._folder)
+        self._remove_last: dict[str, Callable[[], None]] = {}
 
     def __enter__(self) -> "Workspace":
         return self
@@ -82,6 +83,15 @@ class Workspace:
         """As :func:`materialize`."""
         return _written(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def replacing(self, name: str, rows: DataFrame) -> DataFrame:
+        """As :meth:`table`, for a loop: the table last written under this name gives its space back."""
+        folder, remove_last = f"{self._folder}/{uuid.uuid4().hex}", self._remove_last.get(name)
+        self._remove_last[name] = files.create_temporary_folder(rows.sparkSession, folder)
+        written = _written(rows, folder)
+        if remove_last:
+            remove_last()
+        return written
+
     def lookup(self, rows: DataFrame) -> DataFrame:
         """As :func:`lookup_table`."""
         return broadcast_if_small(self.table(rows))

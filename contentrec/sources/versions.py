@@ -37,6 +37,11 @@ class Version:
     notes: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        """The name of its folder below the output location."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """Where the named table or file lies."""
         return f"{self.folder}/{name}"

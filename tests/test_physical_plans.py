@@ -11,6 +11,7 @@ from contentrec.queries import categories
 from contentrec.queries.snapshot import AS_OF, LAST_DAY, Snapshot
 from contentrec.sources import schemas, tables
 from contentrec.sources.feeds import accepted, decode_crawl
+from contentrec.sources.keyed import KeyedTable
 from contentrec.sources.samples import parse_samples
 from tests.support import rows
 
@@ -62,11 +63,22 @@ def test_one_day_of_impressions_reads_few_days_and_shuffles_each_dump_once(data,
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_small_batch_shuffles_only_its_own_rows_of_store_and_ledger(data):
-    for table in (data.working_store(), data.working_ledger()):
-        batch = table.upsert(table.upsert(table.read().limit(3)))
-        _, *stored = scans(batch.join(table.rows_for(batch), list(table.key), "left"))
-        assert stored and all(steps.index("BroadcastHashJoin") < steps.index("Exchange") for steps in stored)
+@pytest.mark.parametrize("broadcast_bytes", [0, tables.MAX_BROADCAST_FILE_BYTES])
+def test_no_batch_shuffles_store_or_ledger_before_it_has_picked_its_rows(data, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_FILE_BYTES", broadcast_bytes)
+    for table in data.working_tables():
+        batch = table.upsert(table.read().limit(3))
+        stored, *_ = scans(table.rows_for(batch))
+        assert any("Join" in step for step in stored) and "Exchange" not in stored
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_shuffles_only_the_changes(data, monkeypatch):
+    store, write, merges = data.working_store(), KeyedTable._write, []
+    monkeypatch.setattr(KeyedTable, "_write", lambda *given: merges.append(given[2]) or write(*given))
+    store.upsert(store.read())
+    stored, *changes = scans(*merges)
+    assert "Exchange" not in stored and all(steps.count("Exchange") == 1 for steps in changes)
 
 
 @pytest.mark.usefixtures("as_if_large")

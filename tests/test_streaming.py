@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from contentrec.plans.tagging import tag_feed
 from contentrec.queries.snapshot import Snapshot
 from contentrec.sources import schemas
-from contentrec.sources.feeds import accepted
+from contentrec.sources.feeds import CRAWL, accepted
 from contentrec.sources.keyed import document_store, url_ledger
 from contentrec.sources.versions import history, read_together
 from contentrec.streaming import crawl_check, documents, impressions, tagging
@@ -102,6 +102,20 @@ def test_every_line_of_late_files_is_tagged_as_in_batch(spark, tmp_path, resourc
     assert rows(accepted(tag_feed(spark, "partner", feed, *resources, f"{output}-batch").read("tagged"))) == streamed
 
 
+@pytest.mark.parametrize("names", ["abc", "bca", "cab"])
+def test_a_delivery_of_mixed_formats_loses_no_record(spark, tmp_path, resources, names):
+    text, sequence, parquet = (tmp_path / "feed" / name for name in names)
+    records = [crawl_record(number, f"url{number}", at(29), "Alpha") for number in range(9)]
+    pairs = [(record["url"], record["payload"]) for record in records]
+    table(spark, schemas.CRAWL_RECORDS, *records[:3]).write.parquet(str(parquet))
+    spark.sparkContext.parallelize(pairs[3:6], 1).saveAsSequenceFile(str(sequence))
+    text.write_text("".join(f"{url}\t{payload}\n" for url, payload in pairs[6:]))
+    (tmp_path / "feed" / "0-empty").touch()
+    tagging.tag_new_files(spark, "crawl", f"{tmp_path}/feed", *resources, f"{tmp_path}/out")
+    streamed, in_batch = tagging.read_tagged(spark, "crawl", f"{tmp_path}/out"), CRAWL.read(spark, f"{tmp_path}/feed")
+    assert rows(streamed, "url") == rows(in_batch, "url") == [(url,) for url, _ in pairs]
+
+
 def test_late_and_replayed_versions_lose(spark, tmp_path, land, resources, stopped_and_resumed):
     store, ledger = document_store(spark, str(tmp_path / "store")), url_ledger(spark, str(tmp_path / "ledger"))
 
