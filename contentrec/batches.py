@@ -65,6 +65,13 @@ def slices(costs: np.ndarray, budget: float) -> Iterator[slice]:
         yield from map(slice, [0, *cuts], [*cuts, len(costs)])
 
 
+def sums_per_list(entries: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each list's flattened entries, which may be rows of a matrix; zero for an empty list."""
+    sums = np.zeros((len(lengths), *entries.shape[1:]), entries.dtype)
+    sums[lengths > 0] = np.add.reduceat(entries, offsets(lengths)[:-1][lengths > 0])
+    return sums
+
+
 def best_per_group(groups: np.ndarray, scores: np.ndarray, tie_break: np.ndarray, k: int) -> np.ndarray:
     """The indexes of each group's ``k`` best entries, by group and then by score to six decimals."""
     order = np.lexsort((tie_break, -np.round(scores, 6), groups))

@@ -1,119 +1,96 @@
 """The click model: boosted decision trees for logistic loss over encoded samples."""
 
-import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from contentrec.functions.lists import let, place_in, unpack
+from contentrec.batches import rows_as_lists
+from contentrec.models.boosting import boost
+from contentrec.models.descent import logistic
+from contentrec.models.trees import NODE, Boosting, SparseRows, as_records, as_table
 from contentrec.operators.features import is_positive
 from contentrec.sources import files
-from contentrec.sources.scratch import shared_folder
 
-TREE_COUNT = 30
-MAX_DEPTH = 8
-STEP_SIZE = 0.2
+_OF_SPLITS = ("feature_id", "threshold", "missing_left", "gain")
 
-# Against fitting noise, a split must leave this many samples on either side and lower the variance by this much.
-MIN_LEAF = 30
-MIN_GAIN = 0.005
 
-# The tree learner keeps split points for every column on each executor.
-MAX_COLUMNS = 100_000
-
-
-def _with_vector(encoded: DataFrame, feature_ids: list[int]) -> DataFrame:
-    """Add a sparse ``vector``, with a column per listed id. Ids may have gaps or be huge, so they are no positions."""
-
-    def entry(feature: Column) -> Column:
-        column = place_in(feature_ids, "bigint", feature["feature_id"])
-        return F.struct(column.alias("column"), feature["feature_value"].alias("value"))
-
-    def sparse(entries: Column) -> Column:
-        size = F.lit(max(len(feature_ids), 1))
-        fields = {"type": F.lit(0), "size": size, "indices": entries["column"], "values": entries["value"]}
-        return F.struct(F.struct(*(field.alias(name) for name, field in fields.items())).alias("vector"))
-
-    known = F.filter(F.transform("features", entry), lambda item: item["column"].isNotNull())
-    # No built-in function makes a sparse vector, but the JSON reader makes one from its stored fields.
-    read_back = F.from_json(F.to_json(let(known, sparse)), StructType().add("vector", VectorUDT()))
-    return encoded.select("*", unpack(read_back))
+def _readable(number: int, tree: np.ndarray) -> Iterator[str]:
+    yield f"Tree {number}"
+    nodes = sorted(tree.tolist(), key=lambda node: f"{node[0]:b}")
+    for node_id, feature_id, threshold, missing_left, gain, cover, leaf_value in nodes:
+        split = f"feature {feature_id} < {threshold!r}{' or missing' * missing_left}, gain {gain:.6g}"
+        choice = split if np.isnan(leaf_value) else f"leaf {leaf_value:.6g}"
+        yield f"{'  ' * node_id.bit_length()}{node_id}: {choice}, cover {cover:.6g}"
 
 
 @dataclass(frozen=True)
 class ClickModel:
-    """The trees, and the feature id behind each of their columns. All other features are ignored."""
+    """The trees. Features that none of them splits on are ignored."""
 
-    trees: GBTClassificationModel
-    feature_ids: list[int]
+    trees: list[np.ndarray]
 
     @classmethod
-    def fit(
-        cls,
-        encoded: DataFrame,
-        tree_count: int = TREE_COUNT,
-        max_depth: int = MAX_DEPTH,
-        step_size: float = STEP_SIZE,
-        min_leaf: int = MIN_LEAF,
-        min_gain: float = MIN_GAIN,
-    ) -> "ClickModel":
-        """Learn from written samples with a ``label`` and encoded ``features``. Every feature gets a column."""
-        if encoded.isEmpty():
-            raise ValueError("there are no samples to train on")
-        present = encoded.select(F.explode("features.feature_id")).distinct().take(MAX_COLUMNS + 1)
-        if len(present) > MAX_COLUMNS:
-            raise ValueError(f"the samples have more than {MAX_COLUMNS} features")
-        feature_ids = sorted(feature_id for (feature_id,) in present)
-
-        # Boosting cuts its growing lineage with checkpoints, for which the folder must be known.
-        shared_folder(encoded.sparkSession)
-        learner = GBTClassifier(
-            featuresCol="vector",
-            maxIter=tree_count,
-            maxDepth=max_depth,
-            stepSize=step_size,
-            minInstancesPerNode=min_leaf,
-            minInfoGain=min_gain,
-            seed=0,
-        )
-        examples = _with_vector(encoded, feature_ids).select("vector", is_positive().cast("double").alias("label"))
-        return cls(learner.fit(examples), feature_ids)
+    def fit(cls, encoded: DataFrame, settings: Boosting = Boosting()) -> "ClickModel":
+        """Learn from written samples with a ``label`` and encoded ``features``, however many different ones."""
+        return cls(boost(encoded.withColumn("label", is_positive().cast("int")), settings))
+
+    def _margins(self) -> Column:
+        """A sample's log odds after each tree."""
+        trees = self.trees
+
+        @F.arrow_udf("array<double>")
+        def margins(features: pa.Array) -> pa.Array:
+            return rows_as_lists(np.cumsum(list(SparseRows(features).leaf_values(trees)), axis=0).T)
+
+        return margins("features")
 
     def score(self, encoded: DataFrame, result: str = "click_score") -> DataFrame:
         """Add the probability of a click, which is not corrected for thinning."""
-        scored = self.trees.transform(_with_vector(encoded, self.feature_ids))
-        return scored.select(*encoded.columns, vector_to_array("probability")[1].alias(result))
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def chance(features: pa.Array) -> pa.Array:
+            return pa.array(logistic(sum(SparseRows(features).leaf_values(trees))))
+
+        return encoded.withColumn(result, chance("features"))
 
     def staged_scores(self, encoded: DataFrame, *carry: str) -> DataFrame:
         """For each sample and ``boost_round``, a ``score`` that orders samples as that many trees do."""
-        scored, steps = _with_vector(encoded, self.feature_ids), []
-        for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights)):
-            scored = tree.transform(scored, {tree.featuresCol: "vector", tree.predictionCol: f"tree_{number}"})
-            steps.append(F.col(f"tree_{number}") * weight)
-        staged = scored.select(*carry, F.posexplode(F.array(*accumulate(steps))).alias("boost_round", "score"))
+        staged = encoded.select(*carry, F.posexplode_outer(self._margins()).alias("boost_round", "score"))
         return staged.withColumn("boost_round", F.col("boost_round") + 1)
 
+    def dump(self, spark: SparkSession) -> DataFrame:
+        """One row per ``boost_round`` and ``node_id``. What a split or a leaf does not have is null."""
+        rounds = np.repeat(np.arange(1, len(self.trees) + 1, dtype=np.int32), list(map(len, self.trees)))
+        nodes = spark.createDataFrame(as_table(np.concatenate(self.trees)).add_column(0, "boost_round", [rounds]))
+        is_split = F.isnan("leaf_value")
+        of_splits = {name: F.when(is_split, F.col(name)) for name in _OF_SPLITS}
+        return nodes.withColumns(of_splits | {"leaf_value": F.when(~is_split, F.col("leaf_value"))})
+
+    @classmethod
+    def from_dump(cls, dump: DataFrame) -> "ClickModel":
+        """The inverse of :meth:`dump`."""
+        nodes = dump.fillna({"feature_id": 0, "missing_left": False}).toArrow()
+        nodes = as_records(nodes.sort_by([("boost_round", "ascending"), ("node_id", "ascending")]), NODE)
+        return cls(np.split(nodes, np.flatnonzero(nodes["node_id"] == 1)[1:]))
+
     def importances(self, spark: SparkSession) -> DataFrame:
-        """``(feature_id, importance)``: each column's share of the gain of all splits."""
-        shares = self.trees.featureImportances.toArray()[: len(self.feature_ids)]
-        table = pa.table({"feature_id": self.feature_ids, "importance": shares})
-        return spark.createDataFrame(table, "feature_id bigint, importance double")
+        """``(feature_id, importance)``: each chosen feature's share of the gain of all splits."""
+        total = sum(np.nansum(tree["gain"]) for tree in self.trees)
+        by_feature = self.dump(spark).dropna(subset="gain").groupBy("feature_id")
+        return by_feature.agg(F.try_divide(F.sum("gain"), F.lit(float(total))).alias("importance"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the trees, their columns' feature ids, and a dump for people to read."""
-        self.trees.save(f"{folder}/trees")
-        files.create_text(spark, f"{folder}/feature_ids.json", json.dumps(self.feature_ids))
-        files.create_text(spark, f"{folder}/trees.txt", self.trees.toDebugString)
+        """Write the dump, and the same trees as text for people to read."""
+        self.dump(spark).coalesce(1).write.parquet(f"{folder}/trees")
+        lines = (line for number, tree in enumerate(self.trees, 1) for line in _readable(number, tree))
+        files.create_text(spark, f"{folder}/trees.txt", "".join(f"{line}\n" for line in lines))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ClickModel":
         """Read what :meth:`save` wrote."""
-        feature_ids = json.loads(files.read_text(spark, f"{folder}/feature_ids.json"))
-        return cls(GBTClassificationModel.load(f"{folder}/trees"), feature_ids)
+        return cls.from_dump(spark.read.parquet(f"{folder}/trees"))

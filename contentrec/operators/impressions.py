@@ -84,3 +84,13 @@ def with_model_features(samples: DataFrame, dense: Sequence[str] = DENSE_FEATURE
         lambda entry: entry["feature_name"].isNotNull() & is_finite(entry["feature_value"]),
     )
     return samples.withColumn("features", last_per_key(usable, "feature_name"))
+
+
+def with_identity_features(samples: DataFrame) -> DataFrame:
+    """Add the features ``user:ID``, ``item:ID`` and ``pair:USER:ITEM``, each with the value 1."""
+    identities = {"user": ["user_id"], "item": ["item_id"], "pair": ["user_id", "item_id"]}
+    added = (
+        F.struct(F.concat_ws(":", F.lit(kind), *ids).alias("feature_name"), F.lit(1.0).alias("feature_value"))
+        for kind, ids in identities.items()
+    )
+    return samples.withColumn("features", last_per_key(F.concat("features", F.array(*added)), "feature_name"))

@@ -4,19 +4,29 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contentrec.models.clicks import MAX_DEPTH, MIN_GAIN, MIN_LEAF, STEP_SIZE, TREE_COUNT, ClickModel
+from contentrec.models.clicks import ClickModel
+from contentrec.models.trees import Boosting
 from contentrec.operators.auc import exact_auc
 from contentrec.operators.checks import require
 from contentrec.operators.features import encode, is_positive, training_days
+from contentrec.operators.impressions import with_identity_features
 from contentrec.operators.skew import rank_within
-from contentrec.plans.training import build_training_days, read_dictionary, read_training_days, samples_from_logs
+from contentrec.plans.training import (
+    build_training_days,
+    publish_dictionary,
+    read_dictionary,
+    read_training_days,
+    samples_from_logs,
+)
 from contentrec.session import side_by_side
 from contentrec.sources.scratch import materialize
 from contentrec.sources.versions import Version, publish, published, publishing
 
+_USUAL = Boosting()
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,6 +34,18 @@ def _thinned(spark: SparkSession, training: str, days: Sequence[date]) -> DataFr
     return read_training_days(spark, training, "encoded", days).where("kept").select("dt", "label", "features")
 
 
+def _require_alike(model: ClickModel, loaded: ClickModel, samples: DataFrame) -> None:
+    scores = loaded.score(model.score(samples, "fitted"), "loaded").select("fitted", "loaded")
+    require(scores, F.col("fitted").eqNullSafe(F.col("loaded")), "the saved model scores differently")
+
+
+def _write_test(version: Version, model: ClickModel, encoded: DataFrame, day: date) -> None:
+    """Write the ``scores`` of a test day's samples, and their ``auc``."""
+    scores = version.write("scores", model.score(encoded).drop("features"))
+    outcomes = scores.select(F.col("click_score").alias("score"), is_positive().alias("is_positive"))
+    _log.info("AUC on %s: %s", day, version.write("auc", exact_auc(outcomes)).first().auc)
+
+
 def _save_checked(version: Version, model: ClickModel, samples: DataFrame, dictionary: DataFrame) -> ClickModel:
     """Save model and dictionary, and fail unless the model loads again and scores the samples alike."""
     side_by_side(
@@ -32,8 +54,7 @@ def _save_checked(version: Version, model: ClickModel, samples: DataFrame, dicti
         lambda: version.write("dictionary", dictionary),
     )
     loaded = ClickModel.load(version.spark, version.path("model"))
-    scores = loaded.score(model.score(samples, "fitted"), "loaded").select("fitted", "loaded")
-    require(scores, F.col("fitted").eqNullSafe(F.col("loaded")), "the saved model scores differently")
+    _require_alike(model, loaded, samples)
     return loaded
 
 
@@ -55,17 +76,18 @@ def measure_click_model(
     training: str,
     output: str,
     day: date,
-    tree_count: int = TREE_COUNT,
-    max_depth: int = MAX_DEPTH,
-    step_size: float = STEP_SIZE,
-    min_leaf: int = MIN_LEAF,
-    min_gain: float = MIN_GAIN,
+    tree_count: int = _USUAL.tree_count,
+    max_depth: int = _USUAL.max_depth,
+    step_size: float = _USUAL.step_size,
+    min_gain: float = _USUAL.min_gain,
+    min_cover: float = _USUAL.min_cover,
 ) -> Version:
     """Train on the two days before ``day`` and publish the ``auc`` on them and on ``day`` after every tree."""
     samples = _thinned(spark, training, training_days(day)).withColumns(
         {"data_split": F.when(F.col("dt") == day, "test").otherwise("train"), "is_positive": is_positive()}
     )
-    model = ClickModel.fit(samples.where(F.col("dt") < day), tree_count, max_depth, step_size, min_leaf, min_gain)
+    settings = Boosting(tree_count, max_depth, step_size, min_gain, min_cover)
+    model = ClickModel.fit(samples.where(F.col("dt") < day), settings)
     keys = ["boost_round", "data_split"]
     measured = exact_auc(model.staged_scores(samples, "data_split", "is_positive"), keys)
     expected = spark.range(1, tree_count + 1).select(F.col("id").cast("int"), F.explode(F.lit(["train", "test"])))
@@ -78,11 +100,11 @@ def train_click_model(
     training: str,
     output: str,
     day: date,
-    tree_count: int = TREE_COUNT,
-    max_depth: int = MAX_DEPTH,
-    step_size: float = STEP_SIZE,
-    min_leaf: int = MIN_LEAF,
-    min_gain: float = MIN_GAIN,
+    tree_count: int = _USUAL.tree_count,
+    max_depth: int = _USUAL.max_depth,
+    step_size: float = _USUAL.step_size,
+    min_gain: float = _USUAL.min_gain,
+    min_cover: float = _USUAL.min_cover,
 ) -> Version:
     """Train the production model on the three days up to ``day``.
 
@@ -91,7 +113,7 @@ def train_click_model(
     """
     days, dictionary = training_days(day), read_dictionary(spark, training)
     samples = _thinned(spark, training, days)
-    model = ClickModel.fit(samples, tree_count, max_depth, step_size, min_leaf, min_gain)
+    model = ClickModel.fit(samples, Boosting(tree_count, max_depth, step_size, min_gain, min_cover))
 
     def write_importance() -> None:
         names = read_training_days(spark, training, "counts", days).select("feature_name")
@@ -118,8 +140,55 @@ def logs_to_click_model(
     samples, dictionary = _thinned(spark, training, earlier_days), read_dictionary(spark, training)
     with publishing(spark, output) as version:
         model = _save_checked(version, ClickModel.fit(samples), samples, dictionary)
-        encoded = encode(test_samples, dictionary, skip_unknown=True)
-        scores = version.write("scores", model.score(encoded).drop("features"))
-        outcomes = scores.select(F.col("click_score").alias("score"), is_positive().alias("is_positive"))
-        _log.info("AUC on %s: %s", day, version.write("auc", exact_auc(outcomes)).first().auc)
+        _write_test(version, model, encode(test_samples, dictionary, skip_unknown=True), day)
+    return version
+
+
+def _keyed_by_name(samples: DataFrame) -> DataFrame:
+    """Samples encoded by their names' hashes, which needs no join and keeps names apart that share a hand-kept id."""
+
+    def keyed(feature: Column) -> Column:
+        key = F.xxhash64(feature["feature_name"]).alias("feature_id")
+        return F.struct(key, feature["feature_value"].alias("feature_value"))
+
+    return samples.withColumn("features", F.transform("features", keyed))
+
+
+def train_sparse_click_trees(
+    spark: SparkSession,
+    dumps: str,
+    sessions: str,
+    config: str,
+    training: str,
+    output: str,
+    days: Sequence[date],
+    test_day: date,
+    tree_count: int = _USUAL.tree_count,
+    max_depth: int = _USUAL.max_depth,
+    step_size: float = _USUAL.step_size,
+    min_gain: float = _USUAL.min_gain,
+    min_cover: float = _USUAL.min_cover,
+) -> Version:
+    """Boost trees on all impressions of some ``days``, with a feature for every user, video and pair of the two.
+
+    Publishes the ``trees``, one row per node and with feature names, together with the extended ``dictionary``, and
+    only if they load and score like the fitted ones. Beside them go the test day's ``scores`` and ``auc``.
+    """
+    samples = materialize(with_identity_features(samples_from_logs(spark, dumps, sessions, [*days, test_day])))
+    known, encoded = samples.where(F.col("dt").isin(*days)), _keyed_by_name(samples)
+    names = known.select(F.explode("features.feature_name").alias("feature_name")).distinct()
+    settings = Boosting(tree_count, max_depth, step_size, min_gain, min_cover)
+    model, _ = side_by_side(
+        spark,
+        lambda: ClickModel.fit(_keyed_by_name(known), settings),
+        lambda: publish_dictionary(materialize(names), config, f"{training}/dictionary"),
+    )
+    with publishing(spark, output) as version:
+        dictionary, key = version.write("dictionary", read_dictionary(spark, training)), F.xxhash64("feature_name")
+        dump = model.dump(spark).withColumnRenamed("feature_id", "key")
+        chosen = dictionary.withColumn("key", key).join(F.broadcast(dump), "key", "left_semi")
+        written = version.write("trees", dump.join(chosen, "key", "left").drop("key"))
+        loaded = ClickModel.from_dump(written.withColumn("feature_id", key))
+        _require_alike(model, loaded, encoded)
+        _write_test(version, loaded, encoded.where(F.col("dt") == test_day), test_day)
     return version

@@ -38,7 +38,7 @@ def read_training_days(spark: SparkSession, training: str, name: str, days: Sequ
     return read_days(spark, f"{training}/days", name, days)
 
 
-def _publish_dictionary(
+def publish_dictionary(
     names: DataFrame, config: str, output: str, order: Sequence[str] = ("feature_name",)
 ) -> Version:
     """Extend the last published dictionary, or at first the hand-kept one, by a run's names."""
@@ -117,7 +117,7 @@ def build_training_days(
 
     def write_encoded() -> None:
         names = coverage.groupBy("feature_name").agg(F.min("dt").alias("first_day"))
-        dictionary = _publish_dictionary(names, config, f"{training}/dictionary", ["first_day", "feature_name"])
+        dictionary = publish_dictionary(names, config, f"{training}/dictionary", ["first_day", "feature_name"])
         encoded = features.encode(samples.where("kept"), dictionary.read("dictionary"))
         encoded = version.write("encoded", encoded, partition_by=["dt"])
         version.write_lines("lines", encoded.select("dt", features.sparse_line()), partition_by=["dt"])
@@ -146,7 +146,7 @@ def extend_dictionary(spark: SparkSession, samples: str, config: str, training:
     Publishes the full ``dictionary``, this run's subset ``run_dictionary``, and its ``run_names`` as text.
     """
     names = read_samples(spark, samples).select(F.explode("features.feature_name").alias("feature_name"))
-    return _publish_dictionary(materialize(names.distinct()), config, f"{training}/dictionary")
+    return publish_dictionary(materialize(names.distinct()), config, f"{training}/dictionary")
 
 
 def encode_sample_lines(
@@ -171,7 +171,7 @@ def encode_sample_lines(
     chosen = read_samples(spark, samples, only=is_needed) if only_training_rows else parsed
     with publishing(spark, f"{training}/days") as version:
         counts = version.write("counts", features.feature_counts(parsed), partition_by=["dt"])
-        dictionary = _publish_dictionary(counts.select("feature_name").distinct(), config, f"{training}/dictionary")
+        dictionary = publish_dictionary(counts.select("feature_name").distinct(), config, f"{training}/dictionary")
         encoded = features.encode(chosen.drop("request_id"), dictionary.read("dictionary")).withColumn("kept", is_kept)
         encoded = version.write("encoded", encoded, partition_by=["dt"])
         version.write_lines("lines", encoded.select("dt", features.sparse_line("value_text")), partition_by=["dt"])

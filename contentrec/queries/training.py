@@ -153,3 +153,13 @@ def logs_to_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     locations = [*data.paths(*_LOGS, "config_lines"), data.output("training"), data.output("click-model")]
     scores = clicks.logs_to_click_model(spark, *locations, LAST_DAY).read("scores")
     return scores.select("user_id", "request_id", "item_id", "label", "click_score")
+
+
+def sparse_click_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node of thirty trees over the two days before the last, with users and videos among their features."""
+    data = Snapshot(spark, sf_dir)
+    locations = [*data.paths(*_LOGS, "config_lines"), data.output("training"), data.output("click-trees")]
+    *days, test_day = features.training_days(LAST_DAY)
+    nodes = clicks.train_sparse_click_trees(spark, *locations, days, test_day).read("trees")
+    of_splits = ("feature_name", "threshold", "missing_left", "gain")
+    return nodes.select("boost_round", "node_id", *of_splits, "cover", "leaf_value")
