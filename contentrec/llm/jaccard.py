@@ -1,8 +1,9 @@
 """An exact Jaccard self-join on word shingles, by prefix filtering (after Xiao and others, 2008).
 
-Every document sorts its shingles rarest first. Two that reach the threshold must then share a shingle in a
-short prefix, so only prefixes are shuffled. Documents that meet on one pass the length, positional and
-suffix filters, and what is left is verified on the whole sets, once for each pair.
+Every document sorts its shingles rarest first, by their counts over all documents. Two that reach the threshold
+must then share a shingle in a short prefix, so only those prefix shingles are joined that have a second holder.
+Documents that meet on one pass the length, positional and suffix filters, and what is left is verified on the
+whole sets, once for each pair.
 
 Three things keep crowds of copies from costing the square of their size. Equal sets are joined as one. Each
 holder of a shingle is first tried against that shingle's most central holder only. And after that only pairs
@@ -11,6 +12,7 @@ that are not yet connected are looked at, which changes no component.
 Shingles are compared as 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
@@ -24,15 +26,17 @@ from pyspark.sql import functions as F
 from contentrec.batches import as_lists, flattened, offsets, owners, slices
 from contentrec.llm.rows import numbered, unpacked, with_components
 from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
-from contentrec.llm.tallies import sum_over_tasks
 from contentrec.llm.words import split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
+from contentrec.operators.exchange import BUNDLES, Exchange, dealt_groups, received
 from contentrec.operators.skew import ROWS_PER_SALT, join_lookup
 from contentrec.sources.scratch import Workspace, lookup_table, materialize
 from contentrec.sources.tables import empty_table
 
-SKETCH_CELLS = 2**22
+BLOCK_BYTES = 4 * 2**20
 
+_BYTES_PER_ROW = 256
+_BLOCKS_PER_SHARD = 2
 _SIGNATURE_WORDS = 16
 _SUFFIX = [f"suffix_{word}" for word in range(_SIGNATURE_WORDS)]
 _MIN_CROWD = 200
@@ -67,46 +71,61 @@ def _list_column(arrays: list[np.ndarray]) -> pa.Array:
     return as_lists(np.concatenate(arrays), np.array([len(array) for array in arrays]))
 
 
-def _profiles(texts: DataFrame, width: int, threshold: Fraction, cells: int) -> DataFrame:
-    """For each row its set's size, digest, signature and prefix. The prefix's first ``n_rare`` are not crowded.
+def _block_sets(block: pa.Table, width: int) -> list[np.ndarray]:
+    return [shingles for batch in text_batches(block.to_batches()) for shingles in _shingle_sets(batch["text"], width)]
 
-    Any order that all documents agree on gives the exact result, so frequencies come from a sketch of fixed
-    size. It is never below a shingle's true number of holders.
+
+def _prefix(shingles: np.ndarray, holders: np.ndarray, threshold: Fraction) -> tuple:
+    """How many shingles no other row has, the rest of the prefix, the signature from there on, and the position
+    from which the prefix is crowded.
     """
+    length = len(shingles) * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+    n_own = np.count_nonzero(holders == 1)
+    if n_own >= length:
+        return n_own, shingles[:0], None, length
+    rarest = np.argsort(holders, kind="stable")
+    shared = shingles[rarest[n_own:]]
+    return n_own, shared[: length - n_own], _signature(shared), np.count_nonzero(holders[rarest[:length]] <= _MIN_CROWD)
+
+
+def _profiles(texts: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+    """For each row its set's ``size`` and ``digest``, and its :func:`_prefix`.
+
+    Blocks of texts exchange how many holders they have of each shingle. Any order that all documents agree on gives
+    the exact result, so half of a hash will do for that: a count may be too high, but never too low.
+    """
+    size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
+    count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(count)))
+    exchange = Exchange(math.ceil(count / _BLOCKS_PER_SHARD), key_kind=np.uint32)
+
+    def announce(block: pa.Table) -> pa.Table:
+        shingles, holders = np.unique(np.concatenate(_block_sets(block, width)), return_counts=True)
+        # Unlike a short integer, a float cannot wrap around when the counts are added.
+        return exchange.bundles(block["block"][0].as_py(), shingles, holders.astype(np.float32))
+
+    def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sets = _block_sets(block, width)
+        sizes, place = np.array(list(map(len, sets))), np.unique(np.concatenate(sets), return_inverse=True)[1]
+        holders = np.split(received(answers, np.float32)[place], offsets(sizes)[1:-1])
+        n_own, prefixes, signatures, n_rare = zip(*(_prefix(*own, threshold) for own in zip(sets, holders)))
+        return pa.table(
+            {
+                "row_id": block["row_id"],
+                "doc_id": block["doc_id"],
+                "size": sizes,
+                "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
+                "n_own": np.array(n_own, np.int64),
+                "prefix": _list_column(prefixes),
+                "signature": pa.array(signatures, pa.binary()),
+                "n_rare": np.array(n_rare, np.int64),
+            }
+        )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        holders = np.zeros(cells, np.uint32)
-        for batch in text_batches(batches):
-            np.add.at(holders, np.concatenate(_shingle_sets(batch["text"], width)) % cells, np.uint32(1))
-        return holders
-
-    counts = sum_over_tasks(texts.select("text"), count, cells)
-    sketch = texts.sparkSession.sparkContext.broadcast(counts.astype(np.min_scalar_type(int(counts.max()))))
-    crowd = 2 * counts.mean() + _MIN_CROWD
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets, prefixes, rare = _shingle_sets(batch["text"], width), [], []
-            for shingles in sets:
-                holders = sketch.value[shingles % cells]
-                may_lack = len(shingles) * (threshold.denominator - threshold.numerator) // threshold.denominator
-                rarest = np.argsort(holders, kind="stable")[: may_lack + 1]
-                prefixes.append(shingles[rarest])
-                rare.append(np.count_nonzero(holders[rarest] <= crowd))
-            yield pa.record_batch(
-                {
-                    "row_id": batch["row_id"],
-                    "doc_id": batch["doc_id"],
-                    "size": [len(shingles) for shingles in sets],
-                    "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
-                    "signature": [_signature(shingles) for shingles in sets],
-                    "prefix": _list_column(prefixes),
-                    "n_rare": np.array(rare, np.int64),
-                }
-            )
-
-    described = "size bigint, digest binary, signature binary, prefix array<bigint>, n_rare bigint"
-    return texts.mapInArrow(describe, f"row_id bigint, doc_id bigint, {described}")
+    counted = exchange.summed(dealt_groups(blocks, "block", count).applyInArrow(announce, BUNDLES), np.float32)
+    answered = dealt_groups(blocks, "block", count).cogroup(dealt_groups(counted, "block", count))
+    described = "size bigint, digest binary, n_own bigint, prefix array<bigint>, signature binary, n_rare bigint"
+    return answered.applyInArrow(describe, f"row_id bigint, doc_id bigint, {described}")
 
 
 def _describe_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +140,7 @@ def _describe_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             flips[word, np.arange(len(shingles)) + 1] = 1 << bit
             flipped = np.bitwise_xor.accumulate(flips, axis=1)
             start = offsets(lengths)[row]
-            place = start + positions.to_numpy()
+            place = start + positions.to_numpy() - rows["n_own"].to_numpy()[row]
             whole = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<i8").reshape(len(rows), -1)
             columns = {
                 "node": rows["node"].take(row),
@@ -140,13 +159,13 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 class _PrefixJoin:
     """The tables of one join. A node is the first row with a given set of shingles."""
 
-    def __init__(self, records: DataFrame, width: int, threshold: float, cells: int, work: Workspace):
+    def __init__(self, records: DataFrame, width: int, threshold: float, block_bytes: int, work: Workspace):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("the threshold must lie in (0, 1], and a shingle must have a word")
         prefer_small_arrow_batches(records.sparkSession)
         self.width, self.threshold, self.work = width, Fraction(threshold).limit_denominator(10**6), work
         self.texts = records.select("row_id", F.col("row.doc_id").cast("bigint").alias("doc_id"), "row.text")
-        self.profiles = work.table(_profiles(self.texts, width, self.threshold, cells))
+        self.profiles = work.table(_profiles(self.texts, width, self.threshold, block_bytes))
 
         worded = self.profiles.where(F.col("size") > 0)
         repeated = worded.groupBy("digest").agg(F.min("row_id").alias("node"), F.max("row_id").alias("last"))
@@ -179,7 +198,8 @@ class _PrefixJoin:
 
         A crowded shingle is taken as shared without looking, so its holders need not meet.
         """
-        postings = nodes.select("node", "size", "n_rare", F.posexplode("prefix").alias("position", "shingle"))
+        postings = nodes.select("node", "size", "n_own", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
+        postings = postings.withColumn("position", (F.col("n_own") + F.col("place")).cast("int"))
         postings = postings.withColumn("salt", F.when(F.col("position") >= F.col("n_rare"), F.col("node")))
         by_size = Window.partitionBy("shingle", "salt").orderBy("size")
         below, above = (self._sizes_fit(F.col("size"), step("size", 1, 0).over(by_size)) for step in (F.lag, F.lead))
@@ -189,10 +209,10 @@ class _PrefixJoin:
     def _described(self, places: DataFrame) -> DataFrame:
         """What the filters need to know of each distinct ``(node, position)``."""
         wanted = self.work.lookup(places.groupBy("node").agg(F.collect_set("position").alias("positions")))
-        known = self.profiles.select(F.col("row_id").alias("node"), "size", "prefix", "signature").join(wanted, "node")
+        known = self.profiles.select(F.col("row_id").alias("node"), "size", "n_own", "prefix", "signature")
         suffix = ", ".join(f"{name} bigint" for name in _SUFFIX)
         schema = f"node bigint, size bigint, position int, shingle bigint, previous bigint, {suffix}"
-        return known.mapInArrow(_describe_places, schema)
+        return known.join(wanted, "node").mapInArrow(_describe_places, schema)
 
     def central_pairs(self) -> DataFrame:
         """Candidates that pair each holder of a shingle with the one that has the fewest rarer shingles."""
@@ -259,9 +279,9 @@ class _PrefixJoin:
         return measured.where(self._is_enough(F.col("overlap"))).select("node", "other_node", jaccard.alias("jaccard"))
 
 
-def _components(records: DataFrame, shingle_words: int, threshold: float, sketch_cells: int) -> DataFrame:
+def _components(records: DataFrame, shingle_words: int, threshold: float, block_bytes: int) -> DataFrame:
     with Workspace(records.sparkSession) as work, prompt_shuffle_cleanup(records.sparkSession):
-        join = _PrefixJoin(records, shingle_words, threshold, sketch_cells, work)
+        join = _PrefixJoin(records, shingle_words, threshold, block_bytes, work)
         central = work.table(join.central_pairs())
         links = join.verified(central).drop("jaccard")
         groups = clusters(links, "node", "other_node").select("node", F.col("cluster_id").alias("group"))
@@ -272,17 +292,18 @@ def _components(records: DataFrame, shingle_words: int, threshold: float, sketch
 
 
 def jaccard_components(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_cells: int = SKETCH_CELLS
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row.
 
     Two rows are linked if the Jaccard index of their sets of shingles, with A to Z in lower case, is at least
     ``threshold``. A component is named by its smallest id, and the row with that id is kept. A text with fewer
     words than a shingle is one shingle; a null text, or one without words, is linked with nothing. Repeated
-    rows are copies like any others, and a null id sorts last. More ``sketch_cells`` tell rare shingles apart
-    better in a large corpus; they change the work but never the result.
+    rows are copies like any others, and a null id sorts last. A very long text is shingled whole, and makes its
+    block of about ``block_bytes`` that much larger; blocks never change the result. Other columns are ignored,
+    whatever their names, and an empty table gives an empty one.
     """
-    return _components(numbered(documents, "doc_id"), shingle_words, threshold, sketch_cells).drop("row_id")
+    return _components(numbered(documents, "doc_id"), shingle_words, threshold, block_bytes).drop("row_id")
 
 
 class JaccardPairs(NamedTuple):
@@ -297,7 +318,7 @@ class JaccardPairs(NamedTuple):
 
 
 def jaccard_pairs(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_cells: int = SKETCH_CELLS
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> JaccardPairs:
     """All links of :func:`jaccard_components`, with copies not spelled out.
 
@@ -305,16 +326,16 @@ def jaccard_pairs(
     """
     spark = documents.sparkSession
     with Workspace(spark) as work, prompt_shuffle_cleanup(spark):
-        join = _PrefixJoin(numbered(documents, "doc_id"), shingle_words, threshold, sketch_cells, work)
+        join = _PrefixJoin(numbered(documents, "doc_id"), shingle_words, threshold, block_bytes, work)
         links = join.verified(work.table(join.unconnected_pairs(empty_table(spark, "node bigint, group bigint"))))
         members = join.members.select("doc_id", F.col("node").alias("class_id"))
         return JaccardPairs(materialize(members), materialize(links.toDF("class_id", "other_class_id", "jaccard")))
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_cells: int = SKETCH_CELLS
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows that :func:`jaccard_components` keeps, with all their columns."""
     records = numbered(documents, "doc_id")
-    dropped = _components(records, shingle_words, threshold, sketch_cells).where(~F.col("kept")).select("row_id")
+    dropped = _components(records, shingle_words, threshold, block_bytes).where(~F.col("kept")).select("row_id")
     return unpacked(records.join(lookup_table(dropped), "row_id", "left_anti"))

@@ -1,30 +1,29 @@
 """Packing documents into training sequences by best fit, keeping apart those that must not meet.
 
-Only the pieces' sizes are packed. They are dealt by a hash into groups of bounded size, which spreads a hot
-source or a crowd of copies evenly. A group starts with its large duplicate clusters, whose pieces need a
-bin each anyway, and goes on from the longest piece to the shortest. Each goes into the fullest bin that has
-room for it and no conflict with it. The texts are joined to their places afterwards.
+Documents are dealt by a hash into blocks of bounded size, which spreads a hot source or a crowd of copies
+evenly. A block starts with its large duplicate clusters, whose pieces need a bin each anyway, and goes on from
+the longest piece to the shortest. Each goes into the fullest bin that has room for it and no conflict with it.
 """
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.functions.lists import let
-from contentrec.llm.rows import numbered
-from contentrec.llm.words import word_count, words_of
-from contentrec.session import task_count
-from contentrec.sources.scratch import materialize
+from contentrec.batches import as_lists, offsets
+from contentrec.llm.blocks import Block, for_each_block
+from contentrec.llm.settings import prefer_small_arrow_batches
 
-PIECES_PER_GROUP = 8192
+BLOCK_ROWS = 8192
 
+_BLOCK_BYTES = 16 * 2**20
+_SEQUENCES_PER_BATCH = 256
 _MIN_CROWD = 16
 
 
@@ -102,58 +101,39 @@ def best_fit(
         bins.add(chosen)
 
 
-def _text_key() -> Column:
-    """Equal only for rows with the same id and text, whose texts can stand in for each other."""
-    return F.concat_ws(":", "doc_id", F.xxhash64("text"), F.crc32("text"))
-
-
-def _placements(
-    documents: DataFrame, capacity: int, rules: SourceRules, clusters: Sequence[str], pieces_per_group: int
-) -> DataFrame:
-    keys = F.array(*(F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in clusters))
-    cluster_keys = F.array_compact(keys.cast("array<bigint>"))
-    measures = {"clusters": cluster_keys, "text_key": _text_key(), "size": word_count("text")}
-    sized = documents.select("doc_id", "source", *(measure.alias(name) for name, measure in measures.items()))
-    worded = materialize(sized).where(F.col("size") > 0)
-    groups = math.ceil((worded.agg(F.sum(F.ceil(F.col("size") / capacity))).first()[0] or 1) / pieces_per_group)
-    starts = F.explode(F.sequence(F.lit(0), F.col("row.size") - 1, F.lit(capacity)))
-    pieces = numbered(worded, "doc_id").select("row_id", "row.*", starts.alias("first_word"))
-    pieces = pieces.withColumns(
-        {
-            "n_words": F.least(F.col("size") - F.col("first_word"), F.lit(capacity)),
-            "group": F.pmod(F.xxhash64("row_id", "first_word"), F.lit(groups)),
-        }
-    )
-    carried = ["doc_id", "source", "first_word", "n_words", "text_key"]
-
-    def pack(group: pa.Table) -> pa.Table:
-        memberships = group["clusters"].to_pylist()
-        crowds = {key for key, count in Counter(chain.from_iterable(memberships)).items() if count >= _MIN_CROWD}
-        is_crowded = pa.array([not crowds.isdisjoint(own) for own in memberships])
-        order = dict(is_crowded="descending", n_words="descending", row_id="ascending", first_word="ascending")
-        group = group.append_column("is_crowded", is_crowded).sort_by(list(order.items()))
-        columns = (group[name].to_pylist() for name in ("n_words", "source", "clusters"))
-        bins, offsets = np.array(list(best_fit(*columns, capacity, rules)), np.int64).T
-        placed = group.select(carried).append_column("sequence_id", [bins * groups + group["group"][0].as_py()])
-        return placed.append_column("offset", [offsets])
-
-    schema = pieces.select(*carried).schema.toNullable().add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(task_count(documents.sparkSession), "group").groupBy("group").applyInArrow(pack, schema)
-
-
-def _piece_texts(documents: DataFrame, capacity: int) -> DataFrame:
-    """``(text_key, first_word, text)``, once for repeated rows."""
-
-    def cut(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words), F.lit(capacity))
-        pieces = F.transform(starts, lambda start: F.array_join(F.slice(words, start, capacity), " "))
-        return F.when(F.size(words) > capacity, pieces)
-
-    may_be_long = F.octet_length("text") > 2 * capacity
-    texts = F.coalesce(F.when(may_be_long, let(words_of("text"), cut)), F.array("text"))
-    pieces = documents.select(_text_key().alias("text_key"), F.posexplode_outer(texts).alias("number", "piece"))
-    pieces = pieces.select("text_key", (F.col("number").cast("bigint") * capacity).alias("first_word"), "piece")
-    return pieces.groupBy("text_key", "first_word").agg(F.first("piece").alias("text"))
+def _pieces(texts: pa.ChunkedArray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """The row, first word, number of words and text of every piece."""
+    for row, stored in enumerate(texts.cast(pa.binary())):
+        text = stored.as_py() or b""
+        words = text.split()
+        for first in range(0, len(words), capacity):
+            piece = text if len(words) <= capacity else b" ".join(words[first : first + capacity])
+            yield row, first, min(len(words) - first, capacity), piece
+
+
+def _sequences(block: Block, capacity: int, rules: SourceRules) -> Iterator[pa.RecordBatch]:
+    pieces = list(_pieces(block.rows["text"], capacity))
+    if not pieces:
+        return
+    sources, clusters = block.rows["source"].to_pylist(), block.rows["clusters"].to_pylist()
+    members = Counter(key for row, *_ in pieces for key in clusters[row])
+    is_crowded = [any(members[key] >= _MIN_CROWD for key in own) for own in clusters]
+    rows, first_words, lengths, texts = zip(*sorted(pieces, key=lambda piece: (-is_crowded[piece[0]], -piece[2])))
+    places = best_fit(lengths, [sources[row] for row in rows], [clusters[row] for row in rows], capacity, rules)
+    bins = np.array([number for number, _ in places])
+    order, counts = np.argsort(bins, kind="stable"), np.bincount(bins)
+    rows, first_words, lengths = np.array([rows, first_words, lengths])[:, order]
+    lists = {
+        "doc_ids": block.rows["doc_id"].take(rows).combine_chunks(),
+        "sources": block.rows["source"].take(rows).combine_chunks(),
+        "first_words": first_words,
+        "lengths": lengths,
+        "texts": pa.array([texts[piece] for piece in order], pa.binary()).view(pa.string()),
+    }
+    n_words = np.add.reduceat(lengths, offsets(counts)[:-1])
+    columns = {"sequence_id": block.unique(np.arange(len(counts))), "n_words": n_words}
+    columns |= {name: as_lists(entries, counts) for name, entries in lists.items()}
+    yield from pa.table(columns).to_batches(_SEQUENCES_PER_BATCH)
 
 
 def pack_sequences(
@@ -161,7 +141,7 @@ def pack_sequences(
     capacity: int = 2048,
     rules: SourceRules = SourceRules(),
     clusters: Sequence[str] = ("text", "doc_id"),
-    pieces_per_group: int = PIECES_PER_GROUP,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Sequences of at most ``capacity`` words: ``(sequence_id, n_words)`` and, for their pieces in order, the
     lists ``doc_ids``, ``sources``, ``first_words``, ``lengths`` and ``texts``.
@@ -172,15 +152,15 @@ def pack_sequences(
 
     A document that fits stays whole, with its text unchanged. A longer one is cut into full sequences and a
     rest, with single spaces between the words. A text without words has nothing to pack. Repeated rows are
-    each packed. Ties go by id, and the result does not depend on partitioning.
+    each packed. Ties go by id, and the result does not depend on partitioning. Other columns are ignored,
+    whatever their names, and an empty table gives no sequences.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one word")
-    placements = _placements(documents, capacity, rules, clusters, pieces_per_group)
-    filled = placements.join(_piece_texts(documents, capacity), ["text_key", "first_word"])
-    lists = dict(doc_ids="doc_id", sources="source", first_words="first_word", lengths="n_words", texts="text")
-    pieces = F.sort_array(F.collect_list(F.struct("offset", *lists.values())))
-    sequences = filled.repartition("sequence_id").groupBy("sequence_id")
-    return sequences.agg(F.sum("n_words").alias("n_words"), pieces.alias("pieces")).select(
-        "sequence_id", "n_words", *(F.col("pieces")[field].alias(name) for name, field in lists.items())
-    )
+    prefer_small_arrow_batches(documents.sparkSession)
+    keys = F.array(*(F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name)) for name in clusters))
+    rows = documents.select("doc_id", "source", "text", F.array_compact(keys.cast("array<bigint>")).alias("clusters"))
+    types = dict(rows.dtypes)
+    schema = f"""sequence_id bigint, n_words bigint, doc_ids array<{types["doc_id"]}>, sources array<{types["source"]}>,
+        first_words array<bigint>, lengths array<bigint>, texts array<string>"""
+    return for_each_block(rows, partial(_sequences, capacity=capacity, rules=rules), schema, block_rows, _BLOCK_BYTES)

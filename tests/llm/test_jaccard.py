@@ -1,10 +1,14 @@
 """The prefix-filtered Jaccard join against brute force."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from contentrec.llm import jaccard
 from contentrec.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_pairs
@@ -44,7 +48,7 @@ def edited_families(vocabulary):
 @pytest.mark.parametrize(("width", "threshold", "vocabulary"), [(3, 0.9, 5000), (5, 0.8, 50), (2, 0.6, 12)])
 def test_components_equal_brute_force(spark, as_if_large, width, threshold, vocabulary):
     corpus = edited_families(vocabulary) + (odd_documents() if width == 3 else [])
-    found = jaccard_components(frame(spark, corpus), width, threshold, sketch_cells=vocabulary)
+    found = jaccard_components(frame(spark, corpus), width, threshold, block_bytes=20_000)
     assert rows(found) == brute_force(corpus, width, threshold)
 
 
@@ -53,7 +57,7 @@ def test_shuffled_and_salted_joins_keep_the_same_rows(spark, without_broadcasts,
         monkeypatch.setattr(module, "ROWS_PER_SALT", 4)
     corpus = edited_families(50)
     kept = [(doc_id,) for doc_id, _, _, is_kept in brute_force(corpus, 5, 0.8) if is_kept]
-    assert sorted(rows(drop_near_duplicates(frame(spark, corpus), sketch_cells=1024), "doc_id")) == sorted(kept)
+    assert sorted(rows(drop_near_duplicates(frame(spark, corpus), block_bytes=5000), "doc_id")) == sorted(kept)
 
 
 def test_pairs_hold_every_link_between_different_sets(spark):
@@ -84,5 +88,15 @@ def test_a_crowd_of_near_copies_is_verified_once_per_member(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 3 * len(crowd)
 
 
+def test_prefixes_are_rarest_first_however_many_blocks_there_are(spark):
+    corpus = [document(seed, f"{prose(seed, 30, 4000)} {prose(seed, 30, 40)}") for seed in range(300)]
+    holders = Counter(word for row in corpus for word in set(words(row["text"])))
+    hashes = dict(zip(np.concatenate(jaccard._shingle_sets(pa.array(list(holders)), 1)).tolist(), holders.values()))
+    texts = frame(spark, corpus).select(F.col("doc_id").alias("row_id"), "doc_id", "text")
+    for doc_id, n_own, prefix in rows(jaccard._profiles(texts, 1, Fraction(1, 2), 2000), "doc_id", "n_own", "prefix"):
+        counts = sorted(holders[word] for word in set(words(corpus[doc_id]["text"])))
+        assert n_own == counts.count(1) and list(map(hashes.get, prefix)) == counts[n_own : len(counts) // 2 + 1]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(frame(spark, [])).count() == 0

@@ -35,7 +35,7 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(rules):
 
 def test_sequences_hold_every_word_once_and_no_copies_together(spark, as_if_large):
     corpus = CORPUS + odd_documents() + [document(1000 + number, "the same") for number in range(150)]
-    sequences = records(pack_sequences(frame(spark, corpus), 100, SourceRules(max_sources=3), pieces_per_group=400))
+    sequences = records(pack_sequences(frame(spark, corpus), 100, SourceRules(max_sources=3), block_rows=160))
     packed, expected = Counter(), Counter()
     for sequence in sequences:
         assert sum(sequence["lengths"]) == sequence["n_words"] <= 100 and len(set(sequence["sources"])) <= 3
@@ -54,7 +54,7 @@ def test_sequences_hold_every_word_once_and_no_copies_together(spark, as_if_larg
 def test_a_cluster_column_keeps_its_members_apart_under_any_partitioning(spark):
     def packed(corpus, partitions):
         documents = frame(spark, corpus, partitions=partitions).withColumn("size", F.col("doc_id") % 7)
-        return rows(pack_sequences(documents, 400, clusters=["size"], pieces_per_group=100), "sequence_id", "doc_ids")
+        return rows(pack_sequences(documents, 400, clusters=["size"], block_rows=100), "sequence_id", "doc_ids")
 
     sequences = packed(CORPUS, 1)
     assert sequences == packed(CORPUS[::-1], 6)
