@@ -3,8 +3,9 @@
 Every distinct vector joins its few nearest clusters. Each cluster gets a graph, and a vector's adjacency
 lists from all its clusters are united. Then each vector is searched for in its clusters, from their medoids
 and from its own list, with a beam that doubles while half of it lies in range. What is found is verified in
-double precision. An audit compares some vectors with brute force, and widens the overlap if links are missing.
-It judges vectors with few links apart from the members of crowds, whose links are far easier to find.
+double precision. An audit compares a bounded sample with brute force, and widens the overlap if links are missing.
+It judges vectors with few links apart from the members of crowds, whose links are far easier to find. Since a
+sample may hold no link at all, probes that lie just within the threshold of a vector are searched for as well.
 
 A cluster's centre joins one centre for each half of the coordinates, so a bounded sample gives millions of
 clusters (Babenko and Lempitsky, 2012). An oversized cluster is cut into pieces that are searched pairwise.
@@ -14,7 +15,7 @@ of near-copies, the core within half the threshold's angle of its centre is all
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -38,16 +39,21 @@ _WIDEST_BEAM = 128
 _MIN_CROWD = 8
 _FEW_LINKS, _MANY_LINKS, _IN_CORE = range(3)
 _VALUES_PER_BATCH = 2**21
+# A probe lies at this share of the threshold's angle from its vector.
+_PROBE_ANGLE = 0.99
+# Crowds are looked for around one in this many sampled vectors.
+_SEED_SPACING = 4
 
 
 class DedupSettings(NamedTuple):
     """How the search is laid out, and how good it has to be.
 
     Centres are fitted on ``sample_rows`` vectors. Each vector joins ``overlap`` clusters, sized for pieces of
-    ``shard_rows``. The audit draws ``audit_rows`` vectors, and goes on until ``sparse_rows`` of them lie outside
-    the cores of crowds and have few links, or none is left. The overlap doubles until those, the vectors with many
-    links, and those in cores each find ``recall`` of their true links. Once it has reached ``max_overlap``,
-    ``min_recall`` will do, and less than that is an error.
+    ``shard_rows``. The audit draws ``audit_rows`` vectors at a time until ``sparse_rows`` of them lie outside the
+    cores of crowds and have few links, but never more than ``max_audit_rows``. The overlap doubles until those, the
+    vectors with many links, and those in cores each find ``recall`` of their true links, and until ``min_recall``
+    of ``probe_rows`` probes find their vector. Once it has reached ``max_overlap``, ``min_recall`` will do for all,
+    and less than that is an error.
     """
 
     graph: GraphSettings = GraphSettings(degree=24, beam=32)
@@ -59,6 +65,8 @@ class DedupSettings(NamedTuple):
     max_overlap: int = 64
     min_recall: float = 0.9
     sparse_rows: int = 512
+    max_audit_rows: int = 8192
+    probe_rows: int = 512
 
 
 def _codebooks(sample: np.ndarray, clusters: int) -> list[np.ndarray]:
@@ -80,17 +88,33 @@ def _core_cosine(threshold: float) -> float:
 
 
 def _crowd_centres(points: np.ndarray, threshold: float) -> np.ndarray:
-    """The centres of the crowds among a few points, so far apart that no link joins two cores."""
-    is_near, centres = points @ points.T >= _core_cosine(threshold), np.empty((0, points.shape[1]))
-    far_apart = math.cos(min(2 * math.acos(threshold), math.pi))
-    sizes = is_near.sum(axis=1)
-    for point in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= _MIN_CROWD)]:
-        centre = unit_rows(points[is_near[point]].sum(axis=0, keepdims=True))
-        if (centres @ centre.T < far_apart).all():
-            centres = np.vstack([centres, centre])
+    """The centres of the crowds in a sample, so far apart that no link joins two cores."""
+    rough, centres = points.astype(np.float32), np.empty((0, points.shape[1]))
+    core, far_apart = _core_cosine(threshold), math.cos(min(2 * math.acos(threshold), math.pi))
+    seeds = rough[::_SEED_SPACING]
+    batches = slices(np.full(len(seeds), len(points)), _VALUES_PER_BATCH)
+    sizes = np.concatenate([np.count_nonzero(seeds[batch] @ rough.T >= core, axis=1) for batch in batches])
+    for seed in seeds[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes >= _MIN_CROWD)]]:
+        if (centres @ seed < core).all():
+            centre = unit_rows(points[rough @ seed >= core].sum(axis=0, keepdims=True))
+            if (centres @ centre.T < far_apart).all():
+                centres = np.vstack([centres, centre])
     return centres
 
 
+def _probes(sample: pa.Table, crowds: np.ndarray, threshold: float, count: int) -> pa.Table:
+    """For some sampled nodes outside the cores, a ``vector`` that is only just linked with theirs."""
+    points = unit_rows(as_matrix(sample["vector"], crowds.shape[1]))
+    outside = (row for row, point in enumerate(points) if (crowds @ point < _core_cosine(threshold)).all())
+    chosen = np.fromiter(islice(outside, count), np.int64)
+    origins, angle = points[chosen], _PROBE_ANGLE * math.acos(threshold)
+    aside = np.random.default_rng(0).normal(size=origins.shape)
+    aside -= origins * (aside * origins).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-12)
+    vectors = rows_as_lists((math.cos(angle) * origins + math.sin(angle) * aside).astype(np.float32))
+    return pa.table({"node": sample["node"].take(chosen), "vector": vectors})
+
+
 def _placed(
     nodes: DataFrame, codebooks: list[np.ndarray], crowds: np.ndarray, threshold: float, overlap: int
 ) -> DataFrame:
@@ -116,14 +140,19 @@ def _core_links(placed: DataFrame, work: Workspace) -> DataFrame:
     return placed.join(cores, "crowd").select("node", (F.col("rows") - F.col("copies")).alias("n_links"), "root")
 
 
-def _memberships(placed: DataFrame, shard_rows: int, work: Workspace) -> DataFrame:
-    """Each node in each ``cluster``, with its ``piece``. The first ``graphs`` pieces hold the nodes outside cores."""
-    members, in_core = placed.withColumn("cluster", F.explode("clusters")), F.isnotnull("crowd")
+def _memberships(placed: DataFrame, probes: DataFrame, shard_rows: int, work: Workspace) -> list[DataFrame]:
+    """Each node in each ``cluster``, with its ``piece``. The first ``graphs`` pieces hold the nodes outside cores.
+
+    The same for the probes, each of which goes to the piece that would hold its node.
+    """
+    members, visitors = (side.withColumn("cluster", F.explode("clusters")) for side in (placed, probes))
+    in_core = F.isnotnull("crowd")
     graphs, cores = (F.ceil(F.count_if(kind) / shard_rows) for kind in (~in_core, in_core))
     sizes = members.groupBy("cluster").agg(graphs.alias("graphs"), (graphs + cores).alias("pieces"))
+    sizes = work.lookup(sizes.where(F.col("graphs") > 0))
     core_piece = F.col("graphs") + F.pmod(F.xxhash64("node"), F.col("pieces") - F.col("graphs"))
     piece = F.when(in_core, core_piece).otherwise(F.pmod(F.xxhash64("node"), "graphs"))
-    return members.join(work.lookup(sizes.where(F.col("graphs") > 0)), "cluster").withColumn("piece", piece)
+    return [side.join(sizes, "cluster").withColumn("piece", piece) for side in (members, visitors)]
 
 
 def _united_lists(members: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
@@ -155,56 +184,65 @@ def _in_range(graph: Graph, points: np.ndarray, queries: np.ndarray, hints: np.n
     return linked
 
 
-def _search_piece(targets: pa.Table, probes: pa.Table, width: int, threshold: float) -> pa.Table:
-    """``(node, n_links, root)`` for the links between a piece and a later one of its cluster, or itself."""
-    is_own_piece = len(targets) > 0 and targets["piece"][0] == targets["probe_piece"][0]
-    probes = targets if is_own_piece else probes
-    rows = pa.concat_tables([side.sort_by("node") for side in (targets, probes)])
+def _search_piece(targets: pa.Table, visitors: pa.Table, width: int, threshold: float) -> pa.Table:
+    """``(node, n_links, root, is_probed)`` for the links between a piece and a later one of its cluster, or itself.
+
+    The visitors of a piece that is searched for itself are probes, and ``is_probed`` marks the nodes that theirs found.
+    """
+    is_own_piece = len(targets) > 0 and targets["piece"][0] == targets["query_piece"][0]
+    queries = targets if is_own_piece else visitors
+    rows = pa.concat_tables([side.sort_by("node") for side in (targets, queries)], promote_options="permissive")
     size, node, copies = len(targets), rows["node"].to_numpy(), rows["copies"].to_numpy()
-    counts, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    if size and len(probes):
+    counts, root, is_probed = np.zeros(len(rows), np.int64), np.arange(len(rows)), np.zeros(len(rows), bool)
+    if size and len(queries):
         points = unit_rows(as_matrix(rows["vector"], width))
         listed, lengths = flattened(rows["neighbours"])
         place = pd.Index(node[:size]).get_indexer(listed)
         edges = edge_matrix(len(rows), owners(lengths)[place >= 0], place[place >= 0])
         graph = searchable(points[:size], edges[:size])
+        if is_own_piece and len(visitors):
+            probes, no_hints = unit_rows(as_matrix(visitors["vector"], width)), np.empty((len(visitors), 0), np.int32)
+            is_own_node = visitors["node"].to_numpy()[:, None] == node[:size]
+            is_probed[:size] = (_in_range(graph, points[:size], probes, no_hints, threshold) & is_own_node).any(axis=0)
         # A pair is counted in the lowest of the clusters that it shares, and from one side only.
         clusters = flattened(rows["clusters"])[0].to_numpy().reshape(len(rows), -1)
         earlier = np.where(clusters < rows["cluster"][0].as_py(), clusters, -1 - root[:, None])
 
-        for batch in slices(np.full(len(probes), size + _WIDEST_BEAM * width), _VALUES_PER_BATCH):
-            probe = np.arange(size, len(rows))[batch]
-            linked = _in_range(graph, points[:size], points[probe], edges[probe], threshold)
+        for batch in slices(np.full(len(queries), size + _WIDEST_BEAM * width), _VALUES_PER_BATCH):
+            query = np.arange(size, len(rows))[batch]
+            linked = _in_range(graph, points[:size], points[query], edges[query], threshold)
             one, other = np.nonzero(np.tril(linked, batch.start - 1) if is_own_piece else linked)
-            one = probe[one]
+            one = query[one]
             for own_cluster in earlier.T:
                 is_first = (earlier[other] != own_cluster[one, None]).all(axis=1)
                 one, other = one[is_first], other[is_first]
             np.add.at(counts, one, copies[other])
             np.add.at(counts, other, copies[one])
             root = lowest_connected(len(rows), root[one], root[other])[root]
-    return pa.table({"node": node, "n_links": counts, "root": node[root]}).filter(counts > 0)
+    found = pa.table({"node": node, "n_links": counts, "root": node[root], "is_probed": is_probed})
+    return found.filter((counts > 0) | is_probed)
 
 
 def _searched_links(
-    members: DataFrame, width: int, threshold: float, settings: GraphSettings, work: Workspace
+    members: DataFrame, probes: DataFrame, width: int, threshold: float, settings: GraphSettings, work: Workspace
 ) -> DataFrame:
     """The links that each piece's graph gives to that piece and to the later ones of its cluster."""
     listed = members.join(work.lookup(_united_lists(members.where(F.isnull("crowd")), width, settings)), "node", "left")
-    tile, piece = ["cluster", "target_piece", "probe_piece"], F.col("piece")
+    tile, piece = ["cluster", "target_piece", "query_piece"], F.col("piece")
     later = F.when(F.isnull("crowd"), F.sequence(piece, F.col("pieces") - 1))
     earlier = F.when(piece > 0, F.sequence(F.lit(0), F.least(piece, F.col("graphs")) - 1))
-    sides = [
-        listed.withColumn("target_piece", target).withColumn("probe_piece", probe)
-        for target, probe in ((piece, F.explode(later)), (F.explode(earlier), piece))
-    ]
-    tasks = task_count(members.sparkSession)
-    targets, probes = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides)
+
+    def in_tiles(rows: DataFrame, target: Column, query: Column) -> DataFrame:
+        return rows.withColumn("target_piece", target).withColumn("query_piece", query)
+
+    visiting = in_tiles(listed, F.explode(earlier), piece).unionByName(in_tiles(probes, piece, piece), True)
+    sides, tasks = (in_tiles(listed, piece, F.explode(later)), visiting), task_count(members.sparkSession)
+    targets, visitors = (side.toDF(*side.columns).repartition(tasks, *tile).groupBy(*tile) for side in sides)
 
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
         return _search_piece(own, others, width, threshold)
 
-    return targets.cogroup(probes).applyInArrow(search, "node bigint, n_links bigint, root bigint")
+    return targets.cogroup(visitors).applyInArrow(search, "node bigint, n_links bigint, root bigint, is_probed boolean")
 
 
 def _true_link_counts(nodes: DataFrame, audited: np.ndarray, points: np.ndarray, threshold: float) -> np.ndarray:
@@ -228,27 +266,26 @@ def _true_link_counts(nodes: DataFrame, audited: np.ndarray, points: np.ndarray,
     return totals
 
 
-def _draw() -> Column:
-    """A node's place in a random order, from 0 to 1."""
-    return F.xxhash64("node", F.lit("sample")) / 2.0**64 + 0.5
+def _sample(nodes: DataFrame, count: int, size: int) -> pa.Table:
+    """At most ``size`` of the ``count`` nodes, in a random order. Only about twice as many reach the sort."""
+    draw = F.xxhash64("node", F.lit("sample")) / 2.0**64 + 0.5
+    return nodes.where(draw < (2 * size + 50) / count).orderBy(draw).limit(size).toArrow()
 
 
 def _audit(nodes: DataFrame, count: int, crowds: np.ndarray, threshold: float, settings: DedupSettings) -> DataFrame:
     """``(node, truth, kind)`` for a uniform sample of each kind of linked node; ``truth`` counts its linked rows."""
     samples = {kind: [] for kind in (_FEW_LINKS, _MANY_LINKS, _IN_CORE)}
-    start, size, room = 0.0, max(settings.audit_rows, 1), max(settings.audit_rows, settings.sparse_rows)
-    while start <= 1 and len(samples[_FEW_LINKS]) < max(settings.sparse_rows, 1):
-        end = start + size / count
-        drawn = nodes.where((_draw() >= start) & (_draw() < end)).withColumn("draw", _draw()).toArrow().sort_by("draw")
-        if len(drawn):
-            node, points = drawn["node"].to_numpy(), unit_rows(as_matrix(drawn["vector"], crowds.shape[1]))
-            partners, truth = _true_link_counts(nodes, node, points, threshold)
-            in_core = (points @ crowds.T >= _core_cosine(threshold)).any(axis=1)
-            kinds = np.select([in_core, partners >= _MIN_CROWD], [_IN_CORE, _MANY_LINKS], _FEW_LINKS)
-            for kind, sample in samples.items():
-                taken = np.flatnonzero((kinds == kind) & (partners > 0))[: room - len(sample)]
-                sample.extend((int(node[row]), int(truth[row]), kind) for row in taken)
-        start, size = end, max(size, min(4 * size, settings.sample_rows))
+    room = max(settings.audit_rows, settings.sparse_rows)
+    for drawn in _sample(nodes, count, settings.max_audit_rows).combine_chunks().to_batches(settings.audit_rows):
+        node, points = drawn["node"].to_numpy(), unit_rows(as_matrix(drawn["vector"], crowds.shape[1]))
+        partners, truth = _true_link_counts(nodes, node, points, threshold)
+        in_core = (points @ crowds.T >= _core_cosine(threshold)).any(axis=1)
+        kinds = np.select([in_core, partners >= _MIN_CROWD], [_IN_CORE, _MANY_LINKS], _FEW_LINKS)
+        for kind, sample in samples.items():
+            taken = np.flatnonzero((kinds == kind) & (partners > 0))[: room - len(sample)]
+            sample.extend((int(node[row]), int(truth[row]), kind) for row in taken)
+        if len(samples[_FEW_LINKS]) >= settings.sparse_rows:
+            break
     audited = pd.DataFrame(chain(*samples.values()), columns=["node", "truth", "kind"]).astype(np.int64)
     return nodes.sparkSession.createDataFrame(pa.Table.from_pandas(audited, preserve_index=False))
 
@@ -262,47 +299,52 @@ def _lowest_recall(links: DataFrame, audit: DataFrame) -> float | None:
 
 def _audited_links(
     nodes: DataFrame, threshold: float, settings: DedupSettings, work: Workspace
-) -> tuple[DataFrame, float | None]:
-    """The links, and the recall that the audit measured for them, if there was any link to audit."""
+) -> tuple[DataFrame, float | None, float | None]:
+    """The links, the recall of the audited ones if there are any, and that of the probes if there are any."""
     spark = nodes.sparkSession
     count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return spark.createDataFrame([], "node bigint, n_links bigint, root bigint"), None
-    # Only about twice as many vectors as are needed reach the sort.
-    drawn = nodes.where(_draw() < (2 * settings.sample_rows + 50) / count)
-    sample = drawn.orderBy(_draw()).limit(settings.sample_rows).toArrow()
+        return spark.createDataFrame([], "node bigint, n_links bigint, root bigint"), None, None
+    sample = _sample(nodes, count, settings.sample_rows)
     sampled_points = unit_rows(as_matrix(sample["vector"], width))
-    crowds = _crowd_centres(sampled_points[: settings.audit_rows], threshold)
+    crowds = _crowd_centres(sampled_points, threshold)
     audit = _audit(nodes, count, crowds, threshold, settings)
+    probes = _probes(sample, crowds, threshold, settings.probe_rows if threshold < 1 else 0)
 
     while True:
         # Clusters are aimed at two thirds of a piece, so that few of them have to be cut.
-        clusters = math.ceil(1.5 * count * settings.overlap / settings.shard_rows)
-        codebooks = _codebooks(sampled_points, clusters if clusters > settings.overlap else 1)
+        clusters = max(math.ceil(1.5 * count * settings.overlap / settings.shard_rows), settings.overlap + 1)
+        codebooks = _codebooks(sampled_points, clusters)
         placed = work.table(_placed(nodes, codebooks, crowds, threshold, settings.overlap))
-        members = _memberships(placed, settings.shard_rows, work)
-        searched = _searched_links(members, width, threshold, settings.graph, work)
-        links = work.table(searched.union(_core_links(placed, work)))
+        visiting = _placed(spark.createDataFrame(probes), codebooks, crowds[:0], threshold, settings.overlap)
+        members = _memberships(placed, work.table(visiting), settings.shard_rows, work)
+        searched = _searched_links(*members, width, threshold, settings.graph, work)
+        links = work.table(searched.unionByName(_core_links(placed, work), allowMissingColumns=True))
         recall = _lowest_recall(links, audit)
+        probed = links.where("is_probed").select("node").distinct().count() / len(probes) if len(probes) else None
+        lowest = min((share for share in (recall, probed) if share is not None), default=1)
         is_widest = settings.overlap >= settings.max_overlap
-        if recall is None or recall >= settings.recall or (is_widest and recall >= settings.min_recall):
-            return links, recall
+        if lowest >= settings.min_recall and (is_widest or recall is None or recall >= settings.recall):
+            return links, recall, probed
         if is_widest:
-            raise RuntimeError(f"the audited recall is only {recall:.3f}; raise shard_rows or max_overlap")
+            raise RuntimeError(f"the audited recall is only {lowest:.3f}; raise shard_rows or max_overlap")
         settings = settings._replace(overlap=2 * settings.overlap)
 
 
 def embedding_components(
     vectors: DataFrame, threshold: float = 0.9, settings: DedupSettings = DedupSettings()
 ) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept, audit_recall)`` for every row of ``(vec_id, embedding)``.
+    """``(vec_id, n_links, component_id, kept, audit_recall, probe_recall)`` for every row of ``(vec_id, embedding)``.
 
     Rows are linked if their cosine is found to be at least ``threshold``, and never below it. A component is
     named by its smallest id, null last, and the row with that id is kept. ``audit_recall`` is the mean share of
     their true links that the audited vectors found, for the kind that found the least (see :class:`DedupSettings`);
-    it is null if no two different vectors are linked. A vector that is null, empty or zero, or has a null or
-    non-finite component, is linked with nothing; one shorter than others is padded with zeros. Equal vectors,
-    repeated rows among them, are always linked and searched for once.
+    it is null if none of them is linked with a different vector. ``probe_recall`` is the share of the probes that
+    found their vector, and null if all vectors lie in cores.
+
+    A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing; one shorter
+    than others is padded with zeros. Equal vectors, repeated rows among them, are always linked and searched for
+    once. Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     rows = numbered(vectors.select("vec_id", "embedding"), "vec_id").select("row_id", "row.*")
     usable = rows.where(is_usable(F.col("embedding"))).select("*", fingerprint("embedding"))
@@ -311,7 +353,7 @@ def embedding_components(
             F.min("row_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")
         )
         nodes = work.table(equal)
-        links, recall = _audited_links(nodes.drop("content"), threshold, settings, work)
+        links, *recalls = _audited_links(nodes.drop("content"), threshold, settings, work)
         totals = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("others")), "node", "left")
         totals = totals.select("content", "node", (F.col("copies") - 1 + F.zeroifnull("others")).alias("n_links"))
         members = join_lookup(usable.select("row_id", "content"), work.table(totals), ["content"], salt_by=["row_id"])
@@ -319,4 +361,5 @@ def embedding_components(
         counted = rows.join(members, "row_id", "left").select("row_id", "vec_id", "n_links").fillna({"n_links": 0})
         forest = links.select("node", "root").union(members.select("row_id", "node"))
         grouped = with_components(counted, "vec_id", forest).drop("row_id")
-        return materialize(grouped.withColumn("audit_recall", F.lit(recall).cast("double")))
+        measured = (F.lit(recall).cast("double") for recall in recalls)
+        return materialize(grouped.withColumns(dict(zip(("audit_recall", "probe_recall"), measured))))

@@ -3,10 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contentrec.batches import lowest_connected
+from contentrec.batches import lowest_connected, rows_as_lists
+from contentrec.llm import vector_dedup
 from contentrec.llm.graph import GraphSettings, robust_prune
 from contentrec.llm.neighbours import build_index, neighbours_of, search
 from contentrec.llm.vector_dedup import DedupSettings, embedding_components
@@ -80,7 +82,7 @@ def test_links_are_counted_once_across_overlapping_and_split_clusters(spark, wit
     vectors, true_links, true_component = planted_vectors()
     settings = DedupSettings(shard_rows=400, overlap=1, sample_rows=1000, audit_rows=500, recall=0.98)
     found = embedding_components(vector_frame(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
-    ids, links, component, kept, recall = map(np.array, zip(*sorted(rows(found))))
+    ids, links, component, kept, recall, _ = map(np.array, zip(*sorted(rows(found))))
     assert (links <= true_links).all() and (links[true_links > 0] / true_links[true_links > 0]).mean() >= 0.97
     assert (true_component[component] == true_component).all() and (component == true_component).mean() >= 0.98
     assert (kept == (component == ids)).all() and 0.98 <= recall[0] <= 1
@@ -96,11 +98,28 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     is_paired = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.9).sum(axis=1) == 2
     settings = DedupSettings(shard_rows=400, overlap=2, audit_rows=100)
     found = embedding_components(vector_frame(spark, list(enumerate(vectors.tolist()))), 0.9, settings)
-    _, links, _, _, recall = map(np.array, zip(*sorted(rows(found))))
+    _, links, _, _, recall, _ = map(np.array, zip(*sorted(rows(found))))
     assert is_paired.sum() == 80 and links[is_paired].mean() >= 0.97
     assert recall[0] == pytest.approx(links[is_paired].mean())
 
 
+def test_the_audit_of_clean_vectors_is_bounded_and_still_measures_a_recall(spark, monkeypatch):
+    audited, compare = [], vector_dedup._true_link_counts
+    monkeypatch.setattr(vector_dedup, "_true_link_counts", lambda *given: audited.extend(given[1]) or compare(*given))
+    points = single_precision(np.random.default_rng(5).normal(size=(40_000, 48)))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": rows_as_lists(points)}))
+    [(links, recall, probed)] = set(rows(embedding_components(vectors), "n_links", "audit_recall", "probe_recall"))
+    assert len(audited) == DedupSettings().max_audit_rows and (links, recall) == (0, None) and 0.9 <= probed <= 1
+
+
+def test_a_crowd_of_one_row_in_five_hundred_gets_a_core():
+    generator = np.random.default_rng(6)
+    alone = generator.normal(size=(DedupSettings().sample_rows, 64))
+    crowd = unit_rows(near(generator, np.tile(alone[0], (len(alone) // 500, 1)), 0.02))
+    [centre] = vector_dedup._crowd_centres(generator.permutation(np.vstack([unit_rows(alone), crowd])), 0.9)
+    assert (crowd @ centre >= vector_dedup._core_cosine(0.9)).all()
+
+
 def test_recall_is_null_without_a_link_to_audit(spark):
     found = embedding_components(vector_frame(spark, list(enumerate(np.eye(3).tolist()))))
     assert rows(found, "audit_recall") == [(None,)] * 3 and dict(found.dtypes)["audit_recall"] == "double"
@@ -117,5 +136,5 @@ def test_components_with_repeats_and_unusable_vectors(spark):
     found = embedding_components(vector_frame(spark, chain + unusable_vectors() + [(9000, None)]))
     linked = [(2, 4, 2, True), (4, 2, 2, False), (7, 2, 2, False), (7, 2, 2, False), (None, 2, 2, False)]
     alone = [(vec_id, 0, vec_id, True) for vec_id in (1, 9000, *range(9000, 9006))]
-    assert rows(found.drop("audit_recall")) == sorted(linked + alone, key=repr)
+    assert rows(found.drop("audit_recall", "probe_recall")) == sorted(linked + alone, key=repr)
     assert rows(embedding_components(vector_frame(spark, []))) == []
