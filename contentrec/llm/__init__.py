@@ -2,10 +2,13 @@
 
 Cleaning     ``language_id``, ``secret_scan``, ``language_model``
 Duplicates   ``jaccard``, ``substring_dedup``, ``vector_dedup``
-Search       ``neighbours``
-Assembling   ``mixing``, ``packing``, ``sharding``
+Search       ``neighbours``, ``hard_negatives``
+Assembling   ``mixing``, ``fill_in_middle``, ``packing``, ``tiered_packing``, ``sharding``
+
+Documents have a ``doc_id`` and a ``text``; vectors have a ``vec_id`` and an ``embedding``. Ids are integers. The
+steps that only carry them along (``language_id``, ``language_model``, ``fill_in_middle`` and both kinds of packing)
+also take strings, which the others refuse with a ``TypeError``.
 
-Documents have an integer ``doc_id`` and a ``text``; vectors have an integer ``vec_id`` and an ``embedding``.
 Every row counts as a document of its own, even if its id is null or repeated. Columns that a step does not
 use are never read by it, whatever their names, and a column that it adds replaces one of the same name.
 An empty table gives an empty result.

@@ -96,7 +96,8 @@ def _fit_bit(texts: list[bytes], language: np.ndarray, sides: np.ndarray) -> tup
     return weights, np.bincount(language, 1 - chance_of_error(weights), len(sides)) / examples
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null for null."""
     return text.rlike(r"\p{L}")
 
 
@@ -116,7 +117,7 @@ def train_language_code(documents: DataFrame, sample_size: int = 3000) -> Langua
     The bits are fitted side by side on at most ``sample_size`` distinct whole texts, shared equally among the
     languages and chosen by hash. More than ``MAX_LANGUAGES`` is an error.
     """
-    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    labelled = documents.select("lang", "text").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
@@ -167,7 +168,7 @@ def _judged(documents: DataFrame, model: LanguageCode, min_lead: float) -> DataF
         return pa.record_batch({"language": names, "score": best, "lead": best - second}).to_struct_array()
 
     text = F.col("row.text")
-    judged = packed(documents).withColumn("verdict", predict(F.when(_has_letter(text), text.cast("binary"))))
+    judged = packed(documents).withColumn("verdict", predict(F.when(has_letter(text), text.cast("binary"))))
     return judged.withColumn("is_ambiguous", (F.col("verdict.lead") < min_lead) | (F.col("verdict.score") == 0))
 
 
@@ -177,6 +178,7 @@ def identify_languages(documents: DataFrame, model: LanguageCode, min_lead: floa
     A text is ambiguous if its best language leads the next by less than ``min_lead``; a tie goes to the
     language that sorts first. Only the text is read, all of it, and each row is judged alone. A text that is
     null or has no letter is ``und`` with score 0 and ambiguous, as is every text if no language was learned.
+    Other columns stay, unless they have the name of an added one, and an empty table gives an empty one.
     """
     return unpacked(
         _judged(documents, model, min_lead),

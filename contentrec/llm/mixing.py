@@ -227,7 +227,8 @@ def mix_sources(
     Each gives exactly its target, rounded to a word, so only the last block of an epoch can be short.
 
     Texts without words give nothing, long ones span several blocks, and repeated rows each count. The same
-    rows and arguments give the same mix under any partitioning. More than ``MAX_SOURCES`` is an error.
+    rows and arguments give the same mix under any partitioning. More than ``MAX_SOURCES`` is an error. Other
+    columns play no part, whatever their names, and an empty table gives an empty mix.
     """
     spark = documents.sparkSession
     records = numbered(documents, "doc_id")

@@ -155,7 +155,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, beam: int = 128, reca
 
     Ranks start at 1 and ties go to the smaller id, null last. There are fewer rows only if the index has fewer.
     Each task compares some of its queries with brute force, and widens the beam until they reach ``recall``.
-    Unusable query vectors get no rows, and a repeated query gets its list again.
+    Unusable query vectors get no rows, and a repeated query gets its list again. Other columns are ignored, whatever
+    their names, and an empty index or an empty table of queries gives no rows.
     """
     return _search(index, _usable_rows(queries), k, beam, recall, indexed=False)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from contentrec.operators.components import clusters
 from contentrec.operators.skew import join_lookup, rank_within
@@ -21,12 +22,20 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(row.alias("row")).select("row.*")
 
 
+def require_integer_ids(rows: DataFrame, id_column: str) -> None:
+    """Refuse ids of any other type before a job has started."""
+    id_type = rows.select(id_column).schema[0].dataType
+    if not isinstance(id_type, IntegralType | NullType):
+        raise TypeError(f"{id_column} must be an integer, such as a key's xxhash64, not {id_type.simpleString()}")
+
+
 def numbered(rows: DataFrame, id_column: str) -> DataFrame:
     """``(row, row_id)``: each row, packed, with a unique number that sorts like its id.
 
     Ids that are unique and not null serve as they are. Otherwise the rows are counted off by id, null
     last, and then by content, so the numbers do not depend on how the input is laid out.
     """
+    require_integer_ids(rows, id_column)
     by_id = packed(rows).withColumn("row_id", F.col("row")[id_column].cast("bigint"))
     total, distinct = by_id.agg(F.count("*"), F.count_distinct("row_id")).first()
     if total == distinct:

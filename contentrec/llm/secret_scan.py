@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contentrec.functions.lists import let
 from contentrec.llm.arrays import gaps, running
-from contentrec.llm.rows import packed, unpacked
+from contentrec.llm.rows import packed, require_integer_ids, unpacked
 from contentrec.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from contentrec.sources.scratch import lookup_table
 
@@ -74,6 +74,7 @@ def trigram_index(documents: DataFrame) -> DataFrame:
     Trigrams are those of printable ASCII without spaces, in lower case. Write the index down to try new
     rules later. Used directly, it is built only for the trigrams that are asked for.
     """
+    require_integer_ids(documents, "doc_id")
     runs = F.explode_outer(F.split(F.lower("text"), "[^!-~]+"))
     pieces = documents.where(F.col("doc_id").isNotNull()).select("doc_id", runs.alias("run"))
     starts = pieces.where(F.octet_length("run") >= 3).select(
@@ -146,7 +147,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, index: Dat
     A span is a whole match, in code points from 0 with the end excluded. Each rule gives its leftmost
     matches that do not overlap, while those of different rules may. Null and empty texts have an empty list.
     Each row is judged by its own whole text, so ids may repeat; a row without an id cannot be indexed and is
-    scanned with every rule. ``index`` may be a stored :func:`trigram_index` of the same documents.
+    scanned with every rule. ``index`` may be a stored :func:`trigram_index` of the same documents. Other columns
+    stay, except that one named ``secrets`` is replaced, and an empty table gives an empty one.
     """
     return unpacked(_with_spans(documents, rules, index), secrets=F.col("spans"))
 

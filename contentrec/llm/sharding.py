@@ -75,7 +75,8 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The same rows and arguments give the same result, however
     the input is partitioned. Every row is placed, whether its text or id is null, empty or repeated, and
-    copies are scattered like any other rows. A very long text only makes its own bucket larger.
+    copies are scattered like any other rows. A very long text only makes its own bucket larger. Other columns
+    stay, except that any named ``shard`` or ``slot`` is replaced, and an empty table gives an empty one.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

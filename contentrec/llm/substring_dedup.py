@@ -222,7 +222,9 @@ def remove_repeated_passages(
     Runs are judged on the input and compared exactly, case included. A text that loses words has the rest
     joined by single spaces; all others, null and empty ones among them, are unchanged. Repeats within one
     document stay, as do those between rows with the same id. A row without an id neither loses words nor
-    makes others lose them. ``shard_words`` and ``hot_anchor`` bound a task's work and change no result.
+    makes others lose them. ``shard_words`` and ``hot_anchor`` bound a task's work and change no result. A very
+    long text is read whole, so a task's memory follows the longest. Other columns stay, unless they have the
+    name of an added one, and an empty table gives an empty one.
     """
     if min_words < 1:
         raise ValueError("a passage must have at least one word")

@@ -8,19 +8,22 @@ even if its id is null or repeated; whole texts are read however long they are;
 """
 
 import argparse
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.llm.jaccard import drop_near_duplicates
-from contentrec.llm.language_id import keep_identified, train_language_code
+from contentrec.llm.language_id import LanguageCode, has_letter, keep_identified, train_language_code
 from contentrec.llm.queries import production_mix, production_sequences, read_documents
 from contentrec.llm.secret_scan import redact_secrets
 from contentrec.session import start_session
 from contentrec.sources.scratch import materialize
 from contentrec.sources.tables import spread
 
+_log = logging.getLogger(__name__)
+
 
 def _remeasuring(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that edits texts, and bring ``n_chars`` up to date where it did."""
@@ -32,12 +35,20 @@ def _remeasuring(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Dat
     return edited.withColumn("n_chars", F.when(is_unchanged, F.col("n_chars.n_chars")).otherwise(length))
 
 
-def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a ``lang``, and drop texts that are null, letterless or ambiguous.
+def keep_clear_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageCode | None = None
+) -> DataFrame:
+    """Drop the texts that are null, letterless or of ambiguous language.
 
-    A row without a ``lang`` is judged by its text like any other. If no row has one, none is kept.
+    Unless a trained ``model`` is given, the languages are learned from the rows that have a ``lang``, and a row
+    without one is judged by its text like any other. If no row has one, nothing can be called ambiguous: every
+    text with a letter stays, and a warning says so.
     """
-    return keep_identified(spread(docs), train_language_code(docs))
+    model = model or train_language_code(docs)
+    if not model.languages:
+        _log.warning("no document has a language to learn from, so only texts without letters are dropped")
+        return docs.where(has_letter(F.col("text")))
+    return keep_identified(spread(docs), model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,4 +99,4 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new location for the sequences")
     options = parser.parse_args()
-    run(start_session("corpus pipeline"), options.folder).write.parquet(options.output)
+    run(start_session("corpus stages"), options.folder).write.parquet(options.output)

@@ -1,6 +1,7 @@
 """Language identification by output codes."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,6 +41,19 @@ def test_many_languages_are_told_apart_though_one_is_rare_and_one_text_is_a_crow
     assert all(row["lang_pred"] == row["lang"] for row in records(identify_languages(frame(spark, held_out), model)))
 
 
+def test_predictions_equal_a_plain_decoding_of_the_trained_bits(spark):
+    corpus = [document(seed, made_up_text(seed % 3, seed), f"l{seed % 3}") for seed in range(60)]
+    model = train_language_code(frame(spark, corpus[:45]))
+    for row in records(identify_languages(frame(spark, corpus[45:]), model)):
+        padded = f" {row['text']} ".encode()
+        ngrams = [padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1)]
+        counts = Counter(int.from_bytes(ngram) * 0x9E3779B1 % 2**32 >> 15 for ngram in ngrams)
+        margins = sum((count / len(ngrams)) ** 0.5 * model.weights[feature] for feature, count in counts.items())
+        losses = np.average(np.log1p(np.exp(-model.codewords * margins)), axis=1, weights=model.reliability)
+        assert row["lang_pred"] == model.languages[losses.argmin()]
+        assert row["lang_score"] == pytest.approx(np.exp(-2 * losses.min()) / np.exp(-2 * losses).sum(), rel=1e-4)
+
+
 def test_odd_rows_and_ambiguous_texts(spark):
     training = [document(seed, made_up_text(seed % 2, seed), "xy"[seed % 2]) for seed in range(100)]
     ignored = [document(1, None, "z"), document(2, "123", "z"), document(3, made_up_text(5, 5), None)]

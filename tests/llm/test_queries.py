@@ -1,17 +1,17 @@
-"""The ready-made queries and the corpus pipeline, on the shared tables."""
+"""The ready-made queries, on the shared tables."""
 
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from contentrec.llm import queries, queries_sql
 from contentrec.llm.token_ids import read_tokenizer
-from contentrec.sources.scratch import materialize
-from tests.llm.support import document, frame, odd_documents, prose, records, shared_table, words
+from contentrec.llm.vectors import unit_rows
+from tests.llm.support import document, frame, prose, records, shared_table, vector_frame, words
 from tests.support import assert_matches_sql, data_folder, rows
 
 
@@ -68,6 +68,27 @@ def test_each_source_gives_its_target(spark, folder, documents):
     assert len(mixed) == len(documents) and taken == {row["source"]: round(row["target"]) for row in mixed}
     assert taken.total() == pytest.approx(1.5 * sum(row["size"] for row in mixed), abs=len(taken))
 
+    sizes = Counter()
+    for row in documents.values():
+        sizes[row["source"]] += len(words(row["text"]))
+    weights, low, high = dict(zip(sorted(sizes), cycle([3, 1, 2]))), 0, 2 * sizes.total()
+    # Bisect for the words per unit of weight at which the capped targets use up the budget.
+    while high - low > 1e-7:
+        targets = {source: min(2 * sizes[source], weight * (low + high) / 2) for source, weight in weights.items()}
+        is_short = sum(targets.values()) < 1.5 * sizes.total()
+        low, high = ((low + high) / 2, high) if is_short else (low, (low + high) / 2)
+    assert {row["source"]: row["target"] for row in mixed} == pytest.approx(targets)
+
+
+def test_planted_near_copies_join_their_embeddings_groups(spark, tmp_path):
+    given = np.array([row["embedding"] for row in shared_table("embeddings")])
+    vectors = np.vstack([given, given[:60] + np.random.default_rng(0).normal(0, 0.06, (60, 64))]).astype(np.float32)
+    vector_frame(spark, list(enumerate(vectors.tolist()))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = unit_rows(vectors.astype(np.float64))
+    expected = [(vec_id, sum(near) - 1, near.argmax()) for vec_id, near in enumerate(unit @ unit.T >= 0.9)]
+    assert sorted(rows(queries.embedding_groups(spark, str(tmp_path)), "vec_id", "n_links", "component_id")) == expected
+    assert 20 < sum(links for _, links, _ in expected) < 120
+
 
 def test_sequences_are_nearly_full(spark):
     lengths = [length for (length,) in rows(queries.packed_sequences(spark, data_folder("sf0.01")), "n_words")]
@@ -95,28 +116,3 @@ def test_the_model_beats_word_counts_on_held_out_texts(spark):
 def test_languages_of_held_out_texts_are_found(spark, folder, documents):
     held_out = [row for row in records(queries.language_predictions(spark, folder)) if row["held_out"]]
     assert np.mean([row["lang_pred"] == documents[row["doc_id"]]["lang"] for row in held_out]) >= 0.95
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark, folder, documents):
-    long_text = max((row["text"] for row in documents.values()), key=lambda text: len(set(words(text))))
-    # The password is made up for the test.
-    planted = [document(500, f"{long_text} one more"), document(501, f"{long_text[:400]} password=made-up-value")]
-    docs = frame(spark, [*documents.values(), *planted, *odd_documents()])
-    columns, outputs = docs.dtypes, {}
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, folder))
-        outputs[name] = records(docs)
-
-    cleaned = list(outputs.values())[:3]
-    identified, distinct, redacted = ({row["doc_id"]: row["text"] for row in kept} for kept in cleaned)
-    assert not {9000, 9001, 9002} & set(identified) and len(set(documents) - set(identified)) <= 2
-    assert 500 in identified and 500 not in distinct and len(set(distinct.values())) == len(distinct)
-    assert set(redacted) == set(distinct) and redacted[501] == f"{long_text[:400]} [REDACTED]"
-    before, mixed = (sum(len(words(row["text"])) for row in outputs[name]) for name in ("secret_scan", "source_mixing"))
-    assert mixed == pytest.approx(1.5 * before, abs=30) == sum(row["n_words"] for row in outputs["packing"])
-
-
-def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
-    frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

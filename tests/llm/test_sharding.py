@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,24 @@ def test_the_order_is_random_and_follows_only_the_seed(spark):
     assert max(Counter(first[number] // 500 for number in range(0, 2000, 3)).values()) < 210
 
 
+def test_the_whole_placement_equals_a_plain_two_pass_shuffle(spark):
+    def seeded_hash(*fields):
+        state = 42
+        for field in (np.int32(5), *fields):
+            state = xxhash.xxh64_intdigest(field.tobytes(), state)
+        return int(np.uint64(state).astype(np.int64))
+
+    buckets = [[] for _ in range(64)]
+    for number in range(len(CORPUS)):
+        buckets[seeded_hash(np.int64(number)) % 64].append(number)
+    for bucket, held in enumerate(buckets):
+        for place in reversed(range(len(held))):
+            draw = seeded_hash(np.int64(bucket), np.int32(place)) % (place + 1)
+            held[place], held[draw] = held[draw], held[place]
+    expected = [(*divmod(position, 500), number) for position, number in enumerate(sum(buckets, []))]
+    assert sorted(rows(shuffle_into_shards(frame(spark, CORPUS), 4, seed=5), "shard", "slot", "doc_id")) == expected
+
+
 def test_few_or_no_rows_and_a_column_that_is_replaced(spark, tmp_path):
     assert write_shards(frame(spark, []), str(tmp_path / "none"), shards=8).count() == 0
     placed = shuffle_into_shards(frame(spark, CORPUS[:3]).withColumn("slot", F.lit("mine")), shards=8)
