@@ -1,11 +1,13 @@
 """Reports and checks on the feeds, the store and the training data."""
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from contentrec.functions.lists import unpack
 from contentrec.functions.times import instant, utc_day
 from contentrec.functions.urls import host_as_written
 
@@ -41,18 +43,48 @@ def count_traffic(traffic: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def reject_counts(articles: DataFrame) -> DataFrame:
-    """The ``record_count`` and ``day_share`` of each ``outcome`` among one feed's distinct inputs."""
-    inputs = articles.select(
-        "source_id",
-        utc_day("arrived_at").alias("arrival_day"),
-        F.coalesce("reject_reason", F.lit("accepted")).alias("outcome"),
-    ).distinct()
-    counts = inputs.groupBy("arrival_day", "outcome").agg(F.count("*").alias("record_count"))
+def _day_and_outcome() -> list[Column]:
+    return [utc_day("arrived_at").alias("arrival_day"), F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")]
+
+
+def _with_day_share(counts: DataFrame) -> DataFrame:
     day_total = F.sum("record_count").over(Window.partitionBy("arrival_day"))
     return counts.withColumn("day_share", F.col("record_count") / day_total)
 
 
+def reject_counts(articles: DataFrame) -> DataFrame:
+    """The ``record_count`` and ``day_share`` of each ``outcome`` among one feed's distinct inputs."""
+    inputs = articles.select("source_id", *_day_and_outcome()).distinct()
+    return _with_day_share(inputs.groupBy("arrival_day", "outcome").agg(F.count("*").alias("record_count")))
+
+
+class OutcomeCounter:
+    """Takes :func:`reject_counts` of distinct inputs while they are being written, so that nothing is read twice.
+
+    An observed metric cannot be grouped, so the pairs of day and outcome go into a sketch of frequent items. That
+    is exact as long as it has room for all of them; if it has not, the written rows are counted after all.
+    """
+
+    def __init__(self, max_pairs: int = 10_000):
+        self._observation, self._max_pairs = Observation(), max_pairs
+
+    def watching(self, articles: DataFrame) -> DataFrame:
+        """The same rows, to be written once."""
+        paired = articles.withColumn("pair", F.to_json(F.struct(*_day_and_outcome())))
+        pairs = F.to_json(F.expr(f"approx_top_k(pair, {self._max_pairs}, {2 * self._max_pairs})"))
+        return paired.observe(self._observation, pairs.alias("pairs"), F.count("*").alias("rows")).drop("pair")
+
+    def reject_counts(self, written: DataFrame) -> DataFrame:
+        """The counts, once the rows have been written."""
+        seen = self._observation.get
+        if sum(pair["count"] for pair in json.loads(seen.get("pairs") or "[]")) != seen.get("rows"):
+            return reject_counts(written)
+        pairs = F.from_json(F.lit(seen["pairs"]), "array<struct<item: string, count: bigint>>")
+        pair = F.from_json("item", "arrival_day date, outcome string")
+        counts = written.sparkSession.range(1, numPartitions=1).select(F.inline(pairs))
+        return _with_day_share(counts.select(unpack(pair), F.col("count").alias("record_count")))
+
+
 def check_freshness(updates: DataFrame, limits: DataFrame, as_of: datetime) -> DataFrame:
     """The ``last_update`` and ``status`` of each ``(dataset, limit_minutes)``: ok, stale or missing.
 

@@ -6,20 +6,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from contentrec.operators.checks import OutcomeCounter, reject_counts
 from contentrec.session import side_by_side
-from contentrec.sources import config, schemas
+from contentrec.sources import config, schemas, scratch
 from contentrec.sources.feeds import CRAWL, PARTNER, decode_crawl, json_payload
 from contentrec.sources.files import IncompleteInput, exists
 from contentrec.sources.hourly import mark_finished, scan_hours, write_hours
-from contentrec.sources.keyed import KeyedTable
+from contentrec.sources.lines import read_lines
 from contentrec.sources.neighbors import read_neighbor_lists
 from contentrec.sources.samples import read_samples
 from contentrec.sources.scratch import Workspace, materialize, one_batch, shared_folder
 from contentrec.sources.versions import publish, published, publishing, read_days
 from tests.support import at, payload, rows, table
 
-PAIRS = "key string, value int"
-
 
 def test_a_stopped_run_leaves_the_last_version_in_place(spark, tmp_path):
     location = str(tmp_path)
@@ -46,32 +45,6 @@ def test_a_rerun_replaces_only_its_own_days(spark, tmp_path):
         read_days(spark, str(tmp_path), "daily", [first, date(2024, 1, 9)])
 
 
-@pytest.mark.parametrize("upkeep", [{"max_changes": 2}, {"min_fold_bytes": 2000}])
-def test_keyed_table_keeps_the_newest_row_through_merging_and_folding(spark, tmp_path, upkeep):
-    spark.createDataFrame([("a", 0), ("z", 0)], PAIRS).write.parquet(str(tmp_path / "plain"))
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), **upkeep)
-    keyed.start_from(str(tmp_path / "plain"))
-    expected = {"a": 0, "z": 0}
-    for step, keys in enumerate(["ab", "bc", "cd", "a"], 1):
-        keyed.upsert(spark.createDataFrame([(key, step) for key in keys], PAIRS))
-        expected |= dict.fromkeys(keys, step)
-        assert rows(keyed.read()) == sorted(expected.items())
-    assert rows(spark.read.parquet(str(tmp_path / "plain"))) == [("a", 0), ("z", 0)]
-    with pytest.raises(ValueError, match="plain table"):
-        KeyedTable(spark, str(tmp_path / "plain"), PAIRS, ("key",)).upsert(keyed.read())
-
-
-def test_small_upserts_rewrite_no_untouched_file(spark, tmp_path):
-    numbers = spark.range(0, 400, numPartitions=4).select(F.format_string("%03d", "id"), F.lit(0)).toDF("key", "value")
-    numbers.write.parquet(str(tmp_path / "plain table"))
-    keyed = KeyedTable(spark, str(tmp_path / "keyed"), PAIRS, ("key",), max_changes=8, min_fold_bytes=5000)
-    before = set(keyed.start_from(str(tmp_path / "plain table")).read().inputFiles())
-    for step in range(1, 21):
-        keyed.upsert(spark.sql(f"SELECT '{390 + step}' AS key, {step} AS value"))
-    assert len(before & set(keyed.read().inputFiles())) == 3
-    assert rows(keyed.read()) == [(f"{number:03}", max(number - 390, 0)) for number in range(411)]
-
-
 def test_work_tables_give_their_space_back(spark):
     with Workspace(spark) as work:
         numbers = work.table(spark.range(3))
@@ -152,6 +125,32 @@ def test_lines_are_numbered_by_file_name_and_position_whatever_the_splits(spark,
     assert len({line_id for line_id, *_ in articles}) == 299
 
 
+def test_numbering_lines_copies_none_and_outlasts_a_change_of_splits(spark, tmp_path, in_small_splits, monkeypatch):
+    (tmp_path / "lines").write_text("".join(f"{number}\n" for number in range(1, 1000)))
+    written, write = [], scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda rows, folder: written.extend(rows.columns) or write(rows, folder))
+    lines = read_lines(spark, "text", [str(tmp_path)])
+    assert in_small_splits(lambda: lines.where("line_no = raw_line").count()) == 999 and "raw_line" not in written
+
+
+def test_a_table_of_mixed_formats_is_refused(spark, tmp_path):
+    (tmp_path / "a").write_text("a\t0\t0\n")
+    table(spark, schemas.NEIGHBOR_LINES, {"line_id": 1}).write.parquet(f"{tmp_path}/b")
+    with pytest.raises(ValueError, match="parquet, text"):
+        read_neighbor_lists(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("inputs, max_pairs, is_read_again", [(60, 100, False), (60, 4, True), (0, 100, False)])
+def test_rejects_are_counted_while_the_rows_are_written(spark, inputs, max_pairs, is_read_again):
+    arrival, reason = F.timestamp_seconds(F.col("id") * 9999), F.when(F.col("id") % 3 == 0, "decode_failed")
+    articles = spark.range(inputs).select("id", arrival, reason).toDF("source_id", "arrived_at", "reject_reason")
+    counter = OutcomeCounter(max_pairs)
+    written = materialize(counter.watching(articles.distinct()))
+    counts = counter.reject_counts(written)
+    assert rows(counts) == rows(reject_counts(articles)) and counts.dtypes == reject_counts(articles).dtypes
+    assert bool(inputs and counts.inputFiles()) == is_read_again
+
+
 def test_sample_ids_do_not_depend_on_line_order_or_files(spark, tmp_path, in_small_splits):
     lines = [f"r{number % 150}\t0\tx:1\n" for number in range(200)]
     parts = {"one/dt=2024-01-30/a": lines, "other/2024-01-30/b": lines[:70], "other/2024-01-30/a": lines[:69:-1]}
