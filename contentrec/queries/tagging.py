@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from contentrec.functions import predictions, text
 from contentrec.functions.lists import joined
 from contentrec.functions.times import midnight
-from contentrec.models.linear import LinearModel, margins, read_weights
+from contentrec.models.linear import margins, read_weights
 from contentrec.operators import checks
 from contentrec.operators.tagging import CATEGORY_CANDIDATES, TAG_CANDIDATES
 from contentrec.operators.terms import with_terms
@@ -46,7 +46,7 @@ def _new_documents(data: Snapshot) -> DataFrame:
 
 
 def _best_categories(documents: DataFrame, models: str) -> DataFrame:
-    model = LinearModel(read_weights(documents.sparkSession, models, tagging.CATEGORY_MODEL))
+    model = tagging.load_classifier(documents.sparkSession, models, tagging.CATEGORY_MODEL)
     scored = model.with_best_labels(documents, "doc_id", CATEGORY_CANDIDATES)
     listed = scored.select("doc_id", F.posexplode("predictions").alias("at", "prediction"))
     return listed.select("doc_id", (F.col("at") + 1).cast("bigint").alias("list_rank"), "prediction.*")
@@ -129,6 +129,13 @@ def train_section_classifiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("assigned", F.col("margin") > 0)
 
 
+def fit_section_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The maximum-margin term weights of each section over the whole store, as the ingest jobs load them."""
+    data = Snapshot(spark, sf_dir)
+    inputs = data.paths("doc_store", "config_lines")
+    return tagging.fit_section_weights(spark, *inputs, data.output("section-weights"), SECTIONS).read("weights")
+
+
 def train_category_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each new document's five best categories, under a model trained on the older documents."""
     data = Snapshot(spark, sf_dir)
@@ -142,7 +149,7 @@ def train_tag_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Snapshot(spark, sf_dir)
     models = data.output("tag-model")
     tagging.train_tag_model(spark, data.path("doc_store"), models, TRAINING_CUTOFF)
-    model = LinearModel(read_weights(spark, models, tagging.TAG_MODEL))
+    model = tagging.load_classifier(spark, models, tagging.TAG_MODEL)
     scored = model.with_best_labels(with_terms(_new_documents(data), ()), "doc_id", TAG_CANDIDATES)
     ranked = F.transform("predictions", lambda item, at: item.withField("model_rank", (at + 1).cast("bigint")))
     chosen = scored.select("doc_id", F.inline(predictions.select_tags(ranked, F.col("title"))))
