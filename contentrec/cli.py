@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame
 from contentrec.functions.times import as_utc
 from contentrec.operators.categories import ALL_HANDLERS
 from contentrec.operators.checks import CheckFailed
-from contentrec.plans import aggregate, clicks, corpus, ingest, monitoring, related, serving, tagging, training
+from contentrec.plans import (
+    aggregate,
+    clicks,
+    corpus,
+    ingest,
+    lookup,
+    monitoring,
+    related,
+    search,
+    serving,
+    tagging,
+    training,
+)
 from contentrec.session import start_session
 from contentrec.sources.feeds import Decoder
 from contentrec.sources.files import IncompleteInput
@@ -27,6 +39,7 @@ from contentrec.streaming.tagging import tag_new_files
 
 JOBS = (
     ingest.create_store,
+    ingest.rebucket_store,
     ingest.load_rules,
     ingest.decode_records,
     ingest.filter_changed,
@@ -38,10 +51,13 @@ JOBS = (
     ingest.categorize_documents,
     ingest.reprocess_store,
     stream_documents,
+    lookup.look_up,
+    lookup.look_up_daily,
     tagging.tag_feed,
     tagging.tag_feed_hours,
     tag_new_files,
     tagging.train_section_classifiers,
+    tagging.fit_section_weights,
     tagging.train_category_model,
     tagging.train_tag_model,
     corpus.annotate_documents,
@@ -52,12 +68,14 @@ JOBS = (
     corpus.export_corpus,
     corpus.embed_documents,
     corpus.learn_topics,
+    corpus.infer_documents,
     corpus.relate_keywords,
     corpus.relate_keywords_by_topic,
     corpus.load_hot_lists,
     corpus.find_hot_topics,
     related.build_related_lists,
-    related.build_search_index,
+    search.build_search_index,
+    search.search_articles,
     related.relate_fresh_documents,
     related.relate_by_topics,
     related.relate_by_embedding,
@@ -85,6 +103,7 @@ JOBS = (
     clicks.measure_click_model,
     clicks.train_click_model,
     clicks.logs_to_click_model,
+    clicks.train_sparse_click_trees,
     monitoring.report_crawl,
     check_crawl_hourly,
     monitoring.monitor_freshness,
@@ -98,7 +117,7 @@ _MEANINGS = {
     "ledger": "the map from URL to store key and last content hash",
     "crawl": "crawl records, as Parquet, key/value text or SequenceFiles",
     "decoder": "module:function that turns a column of payload bytes into pages",
-    "requests": "the URLs handed to the crawler, as Parquet",
+    "requests": "the requested URLs, as Parquet",
     "feed": "crawl or partner",
     "source": "the feed's files",
     "config": "a folder of hand-kept text files, or a Parquet table of their lines",
@@ -108,6 +127,7 @@ _MEANINGS = {
     "sessions": "the log of exposures and clicks, as Parquet",
     "samples": "labelled sample lines, as Parquet or as text in day folders",
     "training": "the folder of the feature dictionary and the daily training data",
+    "search_index": "the output of build-search-index",
     "full_build": "the output of the last full build",
     "output": "a folder of the job's own, to which every run adds a version",
     "as_of": "an ISO 8601 time, UTC unless it names a zone",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.batches import rows_as_lists
+from contentrec.functions.lists import unpack
 from contentrec.models.boosting import boost
 from contentrec.models.descent import logistic
 from contentrec.models.trees import NODE, Boosting, SparseRows, as_records, as_table
@@ -56,7 +57,9 @@ class ClickModel:
         def chance(features: pa.Array) -> pa.Array:
             return pa.array(logistic(sum(SparseRows(features).leaf_values(trees))))
 
-        return encoded.withColumn(result, chance("features"))
+        # Spark cannot hand the encoder's lambdas to Python, so the features are first made a column of their own.
+        settled = encoded.select(*encoded.drop("features").columns, unpack(F.struct("features")))
+        return settled.withColumn(result, chance("features"))
 
     def staged_scores(self, encoded: DataFrame, *carry: str) -> DataFrame:
         """For each sample and ``boost_round``, a ``score`` that orders samples as that many trees do."""

@@ -1,6 +1,6 @@
 """Jobs that analyse the text of the whole store: term indexes, topics, embeddings, keywords and trends."""
 
-from datetime import date
+from datetime import date, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
 from contentrec.functions.text import document_text
-from contentrec.models.embeddings import DIMENSIONS, document_embeddings
+from contentrec.functions.times import instant
+from contentrec.models.embeddings import DIMENSIONS, Contexts, fit_word_vectors, infer_embeddings
 from contentrec.models.external import apply_model
-from contentrec.models.topics import TOPIC_COUNT, dominant_topic, topic_mixtures
+from contentrec.models.topics import TOPIC_COUNT, Sampling, dominant_topic, fit_topics, infer_mixtures, ranked_terms
 from contentrec.operators import keywords, terms
 from contentrec.operators.terms import TermIndex
+from contentrec.session import side_by_side
 from contentrec.sources.config import hot_lists, read_config, stop_words
 from contentrec.sources.keyed import read_documents
 from contentrec.sources.scratch import materialize
 from contentrec.sources.tables import spread
-from contentrec.sources.versions import Version, publish, publishing
+from contentrec.sources.versions import Version, publish, published, publishing
 
 
-def read_texts(spark: SparkSession, store: str, config: str) -> tuple[DataFrame, list[str]]:
-    """The store's documents, ready to be tokenised, and the stop words."""
-    return spread(read_documents(spark, store), "doc_id"), stop_words(read_config(spark, config))
+def read_up_to(spark: SparkSession, store: str, as_of: datetime | None = None) -> DataFrame:
+    """The store's documents, or those written up to ``as_of``, ready to be tokenised."""
+    documents = spread(read_documents(spark, store), "doc_id")
+    return documents.where(F.col("updated_at") <= instant(as_of)) if as_of else documents
+
+
+def read_texts(
+    spark: SparkSession, store: str, config: str, as_of: datetime | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Those documents, and the stop words."""
+    return read_up_to(spark, store, as_of), stop_words(read_config(spark, config))
 
 
 def annotate_documents(spark: SparkSession, store: str, output: str, loader: str, annotation_type: str) -> Version:
@@ -59,41 +69,78 @@ def build_document_weights(spark: SparkSession, store: str, config: str, output:
     return publish(output, "weights", terms.document_weights(documents, TermIndex.build(documents, stop).forward()))
 
 
-def _write_corpus(version: Version, store: str) -> DataFrame:
-    return version.write("corpus", terms.article_corpus(spread(read_documents(version.spark, store), "doc_id")))
+def write_corpus(version: Version, store: str, as_of: datetime | None = None) -> DataFrame:
+    """Write each document's tokens as ``corpus``."""
+    return version.write("corpus", terms.article_corpus(read_up_to(version.spark, store, as_of)))
 
 
 def export_corpus(spark: SparkSession, store: str, output: str) -> Version:
     """Publish each document's tokens as the table ``corpus`` and as text ``lines`` of id and tokens."""
     with publishing(spark, output) as version:
-        corpus = _write_corpus(version, store)
+        corpus = write_corpus(version, store)
         version.write_lines("lines", corpus.select(F.concat_ws("\t", "doc_id", joined("tokens", " "))))
     return version
 
 
-def write_embeddings(version: Version, store: str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Write the training ``corpus`` and the ``embeddings`` learned from it."""
-    corpus = _write_corpus(version, store)
-    return version.write("embeddings", document_embeddings(corpus, dimensions))
+def write_embeddings(version: Version, corpus: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Write the ``word_vectors`` learned from a written corpus, and its documents' ``embeddings``."""
+    learned, version.notes["dimensions"] = fit_word_vectors(corpus, Contexts(dimensions)), dimensions
+    version.write("word_vectors", learned.model)
+    return version.write("embeddings", learned.documents)
+
+
+def embed_documents(
+    spark: SparkSession, store: str, output: str, dimensions: int = DIMENSIONS, as_of: datetime | None = None
+) -> Version:
+    """Learn and publish ``word_vectors``, and ``embeddings`` for all documents with text, or those up to ``as_of``."""
+    with publishing(spark, output) as version:
+        write_embeddings(version, write_corpus(version, store, as_of), dimensions)
+    return version
+
+
+def write_mixtures(version: Version, documents: DataFrame, stop: list[str], topics: int = TOPIC_COUNT) -> DataFrame:
+    """Write the ``topic_counts`` of every term, learned from the documents, and their topic ``mixtures``."""
+    learned = fit_topics(terms.with_terms(documents, stop), Sampling(topics))
+    version.notes |= {"topics": topics, "stop_words": stop}
+    version.write("topic_counts", learned.model)
+    return version.write("mixtures", learned.documents)
+
 
+def learn_topics(
+    spark: SparkSession, store: str, config: str, output: str, topics: int = TOPIC_COUNT, as_of: datetime | None = None
+) -> Version:
+    """Learn topics from all documents, or from those up to ``as_of``.
 
-def embed_documents(spark: SparkSession, store: str, output: str, dimensions: int = DIMENSIONS) -> Version:
-    """Learn and publish ``embeddings``, a vector for every document that has text."""
+    Publishes the ``mixtures`` of those that have terms, and each topic's ranked ``topic_terms``.
+    """
     with publishing(spark, output) as version:
-        write_embeddings(version, store, dimensions)
+        write_mixtures(version, *read_texts(spark, store, config, as_of), topics)
+        version.write("topic_terms", ranked_terms(version.read("topic_counts")))
     return version
 
 
-def write_mixtures(version: Version, store: str, config: str, topics: int = TOPIC_COUNT) -> DataFrame:
-    """Write the topic ``mixtures`` learned from the store."""
-    documents = terms.with_terms(*read_texts(version.spark, store, config))
-    return version.write("mixtures", topic_mixtures(documents, topics))
+def infer_documents(
+    spark: SparkSession, store: str, topic_model: str, embedding_model: str, output: str, since: datetime | None = None
+) -> Version:
+    """Publish ``mixtures`` and ``embeddings`` for fresh documents from the last build's models, without a refit.
+
+    ``topic_model`` and ``embedding_model`` are the outputs of the jobs that learned them, and stay as they are.
+    With ``since``, only the store's documents written after it count as fresh.
+    """
+    fresh, topics, vectors = read_up_to(spark, store), published(spark, topic_model), published(spark, embedding_model)
+    if since:
+        fresh = fresh.where(F.col("updated_at") > instant(since))
+
+    def write_fresh_mixtures() -> None:
+        with_terms = terms.with_terms(fresh, topics.notes["stop_words"])
+        version.write("mixtures", infer_mixtures(topics.read("topic_counts"), topics.notes["topics"], with_terms))
 
+    def write_fresh_embeddings() -> None:
+        corpus = terms.article_corpus(fresh)
+        version.write("embeddings", infer_embeddings(vectors.read("word_vectors"), vectors.notes["dimensions"], corpus))
 
-def learn_topics(spark: SparkSession, store: str, config: str, output: str, topics: int = TOPIC_COUNT) -> Version:
-    """Learn and publish ``mixtures``, the topic shares of every document that has terms."""
     with publishing(spark, output) as version:
-        write_mixtures(version, store, config, topics)
+        side_by_side(spark, write_fresh_mixtures, write_fresh_embeddings)
     return version
 
 
@@ -107,9 +154,10 @@ def relate_keywords_by_topic(
     spark: SparkSession, store: str, config: str, output: str, topics: int = TOPIC_COUNT
 ) -> Version:
     """Publish keyword ``relations`` within each learned topic; an article counts for its dominant one."""
+    texts = read_texts(spark, store, config)
     with publishing(spark, output) as version:
-        topic_of = write_mixtures(version, store, config, topics).select("doc_id", dominant_topic().alias("topic"))
-        extracted = keywords.textrank_keywords(*read_texts(spark, store, config)).join(topic_of, "doc_id")
+        topic_of = write_mixtures(version, *texts, topics).select("doc_id", dominant_topic().alias("topic"))
+        extracted = keywords.textrank_keywords(*texts).join(topic_of, "doc_id")
         version.write("relations", keywords.keyword_relations(extracted, within=["topic"]))
     return version
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentrec.functions.lists import joined
+from contentrec.functions.times import midnight
 from contentrec.operators import keywords, terms
 from contentrec.plans import corpus
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
+from contentrec.session import side_by_side
 
 
 def text_job_locations(spark: SparkSession, sf_dir: str, purpose: str) -> list[str]:
@@ -55,12 +57,33 @@ def topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixtures.select("doc_id", F.posexplode("mixture").alias("topic", "topic_share"))
 
 
+def topic_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of twenty learned topics is about: all its terms, ranked by their occurrences in it."""
+    return corpus.learn_topics(spark, *text_job_locations(spark, sf_dir, "topics")).read("topic_terms")
+
+
 def embed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A vector of 64 numbers for every document that has text, learned from the store."""
     data = Snapshot(spark, sf_dir)
     return corpus.embed_documents(spark, data.path("doc_store"), data.output("embeddings")).read("embeddings")
 
 
+def infer_fresh_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's topic shares and embedding, those of the last day from models of the older ones alone."""
+    data, built_at = Snapshot(spark, sf_dir), midnight(LAST_DAY)
+    (store, config, topics), vectors = text_job_locations(spark, sf_dir, "topics"), data.output("embeddings")
+    built = side_by_side(
+        spark,
+        lambda: corpus.learn_topics(spark, store, config, topics, as_of=built_at),
+        lambda: corpus.embed_documents(spark, store, vectors, as_of=built_at),
+    )
+    inferred = corpus.infer_documents(spark, store, topics, vectors, data.output("inferred"), since=built_at)
+    documents = data.documents().select("doc_id", (F.col("updated_at") > built_at).alias("is_fresh"))
+    for old, name in zip(built, ("mixtures", "embeddings")):
+        documents = documents.join(old.read(name).union(inferred.read(name)), "doc_id", "left")
+    return documents.withColumnRenamed("mixture", "topic_shares")
+
+
 def textrank_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's ten most central terms in the graph of its adjacent terms."""
     data = Snapshot(spark, sf_dir)

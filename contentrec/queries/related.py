@@ -9,12 +9,15 @@ from contentrec.operators import related as lists
 from contentrec.operators import term_similarity
 from contentrec.operators.terms import TermIndex
 from contentrec.operators.vector_similarity import nearest_by_vector
-from contentrec.plans import related
+from contentrec.plans import related, search
 from contentrec.queries.corpus import text_job_locations
 from contentrec.queries.snapshot import AS_OF, Snapshot
 from contentrec.sources import schemas
+from contentrec.sources.config import hot_lists
+from contentrec.sources.feeds import PARTNER, accepted, parse_partner_lines
 from contentrec.sources.neighbors import read_neighbor_lists
 
+_TERM_LIST = ("doc_id", "other_id", "cosine", "score_milli", "list_rank")
 _LEARNED_LIST = ("doc_id", "other_id", "list_rank", "cosine", "score_milli")
 
 
@@ -81,7 +84,22 @@ def story_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def build_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each article, up to twenty others to show beside it, with near-copies at the end."""
     neighbors = related.build_related_lists(spark, *text_job_locations(spark, sf_dir, "related")).read("neighbors")
-    return neighbors.select("doc_id", "other_id", "cosine", "score_milli", "list_rank")
+    return neighbors.select(*_TERM_LIST)
+
+
+def related_lists_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same lists by the linear search for very large stores, in which a weak neighbour may yield to a weaker."""
+    built = related.build_related_lists(spark, *text_job_locations(spark, sf_dir, "related"), exact=False)
+    return built.read("neighbors").select(*_TERM_LIST)
+
+
+def search_term_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exactly the twenty best stored articles for every trending phrase and every partner headline."""
+    data = Snapshot(spark, sf_dir)
+    index = search.build_search_index(spark, *text_job_locations(spark, sf_dir, "search-index"))
+    headlines = accepted(parse_partner_lines(PARTNER.read(spark, data.path("partner_articles")))).select("title")
+    queries = hot_lists(data.config()).select("phrase").union(headlines).toDF("query_text")
+    return search.best_articles(index, queries, k=20)
 
 
 def cluster_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,18 +114,18 @@ def related_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = Snapshot(spark, sf_dir)
     store, given_lists, config = data.paths("doc_store", "neighbor_lines", "config_lines")
     index = data.output("search-index")
-    related.build_search_index(spark, store, config, index, AS_OF - DAY)
-    built = related.relate_fresh_documents(spark, store, index, given_lists, config, data.output("related"), AS_OF)
+    search.build_search_index(spark, store, config, index, AS_OF - DAY)
+    built = related.relate_fresh_documents(spark, store, index, given_lists, data.output("related"), AS_OF)
     return built.read("neighbors").drop("score_milli")
 
 
 def related_by_vector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each given vector's twenty nearest others by cosine, exactly."""
-    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding", probes=None)
+    return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding", exact=True)
 
 
 def related_by_vector_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each given vector's twenty nearest others among those in the cells closest to it."""
+    """Each given vector's twenty nearest others among those in the hash buckets that it probes."""
     return nearest_by_vector(_given_vectors(spark, sf_dir), "vec_id", "embedding")
 
 

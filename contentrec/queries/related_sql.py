@@ -1,5 +1,6 @@
 """What the similarity queries return, in DuckDB SQL. Every search here is by brute force."""
 
+from contentrec.queries.corpus_sql import HOT_LISTS
 from contentrec.queries.shared_sql import (
     AS_OF,
     LAST_MIDNIGHT,
@@ -12,6 +13,7 @@ from contentrec.queries.shared_sql import (
     terms,
     unit_vectors,
 )
+from contentrec.queries.tagging_sql import PARTNER_ARTICLES
 
 NEIGHBOR_EDGES = f"""
 WITH lines AS (
@@ -95,6 +97,14 @@ FROM ({unit_vectors(_FRESH_WEIGHTS)}) a JOIN ({unit_vectors("FROM known")}) b US
 
 EXACT_FRESH_RELATED_LISTS = f"SELECT * FROM ({_nearest(_FRESH_COSINES)}) WHERE cosine > 0"
 
+_SEARCH_COSINES = f"""
+WITH asked AS (SELECT phrase FROM ({HOT_LISTS}) UNION SELECT title FROM ({PARTNER_ARTICLES})),
+fresh AS (SELECT phrase AS doc_id, phrase AS title, '' AS body FROM asked), known AS ({forward_index("doc_store")})
+SELECT a.doc_id, b.doc_id AS other_id, sum(a.unit * b.unit) AS cosine
+FROM ({unit_vectors(_FRESH_WEIGHTS)}) a JOIN ({unit_vectors("FROM known")}) b USING (term) GROUP BY ALL"""
+
+BEST_ARTICLES = f"SELECT doc_id AS query_text, other_id AS doc_id, cosine, list_rank FROM ({_nearest(_SEARCH_COSINES)})"
+
 _VECTOR_COSINES = """
 WITH usable AS (
     SELECT vec_id, CAST(embedding AS DOUBLE[]) AS entries FROM embeddings

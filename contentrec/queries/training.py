@@ -162,4 +162,4 @@ def sparse_click_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     *days, test_day = features.training_days(LAST_DAY)
     nodes = clicks.train_sparse_click_trees(spark, *locations, days, test_day).read("trees")
     of_splits = ("feature_name", "threshold", "missing_left", "gain")
-    return nodes.select("boost_round", "node_id", *of_splits, "cover", "leaf_value")
+    return nodes.select("boost_round", F.col("node_id").cast("int"), *of_splits, "cover", "leaf_value")

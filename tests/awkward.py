@@ -250,7 +250,9 @@ class Maker(Random):
                 for number, line in enumerate(lines, 1)
             ],
             "model_weights": self.model_weights(),
-            "embeddings": [{"vec_id": number, "embedding": self.embedding()} for number in range(120)],
+            "embeddings": [
+                {"vec_id": number, "embedding": self.embedding(), "label": number % 3 or None} for number in range(120)
+            ],
             "pages": [{"page_id": number, "url": "u", "html": self.maybe(self.html())} for number in range(60)],
         }
 

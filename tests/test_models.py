@@ -1,5 +1,6 @@
 """Models must find signal that the tests plant, and show it on rows that they were not trained on."""
 
+from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -11,11 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from contentrec.models import blocks
 from contentrec.models.bayes import fit_multiclass, fit_one_against_rest
 from contentrec.models.clicks import ClickModel
-from contentrec.models.embeddings import document_embeddings
-from contentrec.models.linear import LinearModel, read_weights
-from contentrec.models.topics import topic_mixtures
+from contentrec.models.embeddings import Contexts, fit_word_vectors, infer_embeddings
+from contentrec.models.linear import BIAS, LinearModel, read_weights
+from contentrec.models.margin import fit_margins
+from contentrec.models.ngrams import NgramModel, NgramTraining, fit_ngram_model
+from contentrec.models.topics import Sampling, fit_topics, infer_mixtures
+from contentrec.models.trees import Boosting
 from contentrec.operators.checks import CheckFailed
 from contentrec.operators.terms import with_terms
 from contentrec.plans import clicks
@@ -23,6 +28,7 @@ from contentrec.plans.training import encode_sample_lines, read_training_days
 from contentrec.queries import corpus, related, tagging, training
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
 from contentrec.session import side_by_side
+from contentrec.sources.scratch import materialize
 from contentrec.sources.versions import published
 from tests.support import assert_same_table, at, rows
 
@@ -30,11 +36,14 @@ DOCUMENT_COUNT = 600
 
 LEARNERS = (
     tagging.train_section_classifiers,
+    tagging.fit_section_weights,
     tagging.train_category_model,
     tagging.train_tag_model,
     tagging.tag_with_trained_models,
     corpus.topic_model,
+    corpus.topic_terms,
     corpus.embed_documents,
+    corpus.infer_fresh_documents,
     corpus.keyword_relations_by_topic,
     training.measure_click_model,
     training.logs_to_click_model,
@@ -152,6 +161,78 @@ def test_topic_shares_sum_to_one(learned):
     assert all(min(mixture) >= 0 and sum(mixture) == pytest.approx(1, abs=1e-9) for mixture in shares.values())
 
 
+def test_topics_hold_every_occurrence_and_lead_with_the_words_of_one_theme(learned, planted):
+    bodies = pq.read_table(f"{planted}/doc_store.parquet")["body"].drop_null().to_pylist()
+    listed, totals = defaultdict(list), Counter()
+    for topic, term, count, rank in learned[corpus.topic_terms].orderBy("topic", "list_rank").collect():
+        listed[topic].append((-count, term))
+        totals[term] += count
+        assert rank == len(listed[topic])
+    assert totals == Counter(" ".join(bodies).lower().split())
+    assert all(terms == sorted(terms) for terms in listed.values())
+    leading = [[term[:3] for _, term in terms if not term.startswith("general")][:5] for terms in listed.values()]
+    pure = {themes[0] for themes in leading if len(set(themes)) == 1}
+    assert pure == {name[:3].lower() for name in tagging.SECTIONS}
+
+
+def test_fresh_documents_land_beside_the_older_ones_of_their_theme(learned):
+    for column in ("topic_shares", "embedding"):
+        described = rows(learned[corpus.infer_fresh_documents], "doc_id", "is_fresh", column)
+        keys, is_fresh, vectors = map(np.array, zip(*(row for row in described if int(row[0]) < 9000)))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        nearest = keys[~is_fresh][(vectors[is_fresh] @ vectors[~is_fresh].T).argmax(axis=1)]
+        assert list(map(theme, nearest)) == list(map(theme, keys[is_fresh])) and len(nearest) == DOCUMENT_COUNT // 5
+        assert ("9000", True, None) in described
+    assert rows(learned[corpus.infer_fresh_documents].where("doc_id = '9001'"), "topic_shares") == [([0.05] * 20,)]
+
+
+def test_a_saved_model_describes_a_text_exactly_as_its_fit_did(spark, planted, monkeypatch):
+    documents = materialize(with_terms(Snapshot(spark, planted).documents(), []).withColumn("tokens", F.col("terms")))
+    monkeypatch.setattr(blocks, "WORDS_PER_BLOCK", 3000)
+    briefly = Sampling(5, cluster_rounds=1, rounds=1)
+    fits = fit_topics(documents, briefly), fit_word_vectors(documents, Contexts(5, rounds=1))
+    for (model, described), infer in zip(fits, (infer_mixtures, infer_embeddings)):
+        assert rows(infer(model, 5, documents.where("doc_id > '88'"))) == rows(described.where("doc_id > '88'"))
+
+
+def test_section_weights_come_close_to_the_least_loss(learned, planted):
+    stored = pq.read_table(f"{planted}/doc_store.parquet").to_pylist()
+    texts = [{*(row["body"] or "").lower().split(), BIAS} for row in stored]
+    terms = sorted(set().union(*texts))
+    fitted = {row[1:3]: row[3] for row in rows(learned[tagging.fit_section_weights])}
+    inputs = np.array([[term in text for term in terms] for text in texts], float)
+    signs = np.array([[2.0 * row["categories"][0].startswith(name) - 1 for name in tagging.SECTIONS] for row in stored])
+
+    def losses(weights):
+        return (1 - signs * (inputs @ weights)).clip(0).mean(axis=0) + 0.005 * (weights**2).sum(axis=0)
+
+    # Plain subgradient descent, run for long enough, stands in for the least loss.
+    best = np.zeros((len(terms), len(tagging.SECTIONS)))
+    for step in range(1, 5001):
+        best += (inputs.T @ (signs * (signs * (inputs @ best) < 1)) / len(texts) / 0.01 - best) / step
+    weights = np.array([[fitted.get((name, term), 0) for name in tagging.SECTIONS] for term in terms])
+    assert (losses(weights) <= 1.05 * losses(best) + 0.002).all()
+
+
+def test_ngrams_tell_apart_texts_that_differ_only_in_word_order(spark):
+    def text(number):
+        filler = [f"w{word}" for word in Random(number // 2).sample(range(40), 6)]
+        return [*filler[:3], *["dog", "bites", "man"][:: 1 - 2 * (number % 2)], *filler[3:]]
+
+    labelled = [(number, text(number), [["usual", "news"][number % 2]]) for number in range(300)]
+    examples = spark.createDataFrame(labelled, "doc_id int, terms array<string>, labels array<string>")
+    known, unseen = examples.where("doc_id < 200"), examples.where("doc_id >= 200")
+    for model, right in ((NgramModel(fit_ngram_model(known)), 100), (LinearModel(fit_multiclass(known)), 50)):
+        assert model.with_best_labels(unseen, "doc_id", 1).where("predictions.class_label = labels").count() == right
+
+
+def test_without_examples_there_are_no_weights_and_no_labels(spark):
+    texts = spark.createDataFrame([(1, ["x"], ["a"])], "doc_id int, terms array<string>, labels array<string>")
+    assert rows(fit_margins(texts.limit(0), ["a"])) == []
+    model = NgramModel(fit_ngram_model(texts.limit(0), NgramTraining(rounds=1)))
+    assert rows(model.with_best_labels(texts, "doc_id", 5), "predictions") == [([],)]
+
+
 def test_every_document_with_tokens_has_an_embedding(learned):
     vectors = dict(rows(learned[corpus.embed_documents]))
     matrix = np.array(list(vectors.values()))
@@ -160,9 +241,11 @@ def test_every_document_with_tokens_has_an_embedding(learned):
 
 def test_a_corpus_without_shared_words_still_gets_its_rows(spark):
     documents = spark.createDataFrame([("a", ["x"], ["x"])], "doc_id string, terms array<string>, tokens array<string>")
-    ((_, embedding),), ((_, mixture),) = rows(document_embeddings(documents, 3)), rows(topic_mixtures(documents, 4))
-    assert np.abs(embedding) == pytest.approx([1, 0, 0]) and sum(mixture) == pytest.approx(1)
-    assert rows(document_embeddings(documents.limit(0))) == rows(topic_mixtures(documents.limit(0))) == []
+    learners = [partial(fit_word_vectors, settings=Contexts(3, rounds=1))]
+    learners += [partial(fit_topics, settings=Sampling(4, cluster_rounds=1, rounds=1))]
+    ((_, embedding),), ((_, mixture),) = (rows(fit(documents).documents) for fit in learners)
+    assert np.linalg.norm(embedding) == pytest.approx(1) and sum(mixture) == pytest.approx(1)
+    assert [rows(part) for fit in learners for part in fit(documents.limit(0))] == [[]] * 4
 
 
 def test_a_small_language_is_learned_beside_twenty_thousand_commoner_terms(spark):
@@ -171,7 +254,8 @@ def test_a_small_language_is_learned_beside_twenty_thousand_commoner_terms(spark
     small = [[f"small{number % 2}-{random.randrange(30)}" for _ in range(20)] for number in range(24)]
     corpus_table = pa.table({"doc_id": [f"{number:03}" for number in range(424)], "terms": small + large})
     documents = spark.createDataFrame(corpus_table).withColumn("tokens", F.col("terms"))
-    for vectors in (document_embeddings(documents, 8), topic_mixtures(documents, 8)):
+    fits = partial(fit_word_vectors, documents, Contexts(8)), partial(fit_topics, documents, Sampling(8))
+    for _, vectors in side_by_side(spark, *fits):
         matrix = np.array([vector for _, vector in rows(vectors)])
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         nearest = (matrix[:24] @ matrix.T - 2 * np.eye(24, 424)).argmax(axis=1)
@@ -192,7 +276,7 @@ def test_a_rare_feature_can_carry_the_click_model(spark):
 
     schema = "label int, features array<struct<feature_id: bigint, feature_value: double>>"
     samples = spark.createDataFrame(map(sample, range(8000)), schema)
-    model = ClickModel.fit(samples, tree_count=2, max_depth=2)
+    model = ClickModel.fit(samples, Boosting(tree_count=2, max_depth=2))
     assert dict(rows(model.importances(spark)))[10**12] > 0.9
     by_feature_count = model.score(samples).groupBy(F.size("features"))
     assert rows(by_feature_count.agg(F.avg("click_score") > 0.5)) == [(1, False), (2, True)]

@@ -96,7 +96,7 @@ def test_the_aggregate_job_merges_all_analyses_and_outlives_a_failed_one(data, t
     for name in aggregate.SIDE_RESULTS:
         assert not published(data.spark, f"{tmp_path}/{name}").read("records").isEmpty()
 
-    for analysis in ("index_vectors", "topic_mixtures", "document_embeddings"):
-        monkeypatch.setattr(aggregate, analysis, lambda _: 1 / 0)
+    for analysis in ("index_vectors", "write_mixtures", "write_embeddings"):
+        monkeypatch.setattr(aggregate, analysis, lambda *_: 1 / 0)
     again = aggregate.aggregate_corpus(data.spark, *locations, AS_OF)
     assert again.notes["stale"] == ["terms", "topics", "embeddings"] and rows(again.read("documents")) == rows(merged)

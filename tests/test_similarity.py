@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from contentrec.batches import lowest_connected
+from contentrec.batches import lowest_connected, rows_as_lists
 from contentrec.operators.sparse_cosine import links_above, matches_above, one_possible_match, sketches
 from contentrec.operators.term_similarity import SimilarDocuments, index_vectors, nearest_by_terms, similarity_links
 from contentrec.operators.terms import TermIndex
@@ -15,6 +15,7 @@ from contentrec.plans.related import cluster_stories
 from contentrec.queries import related, related_sql
 from contentrec.queries.shared_sql import cosines as all_cosines
 from contentrec.queries.snapshot import Snapshot
+from contentrec.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_same_table, data_folder, rows, run_sql
 
 SMALL_BLOCKS = 300
@@ -91,17 +92,9 @@ def assert_good_lists(listed, statement, folder):
     assert sum(found.values()) >= 0.85 * sum(best.values())
 
 
-@pytest.mark.parametrize(
-    "query, statement",
-    [
-        (related.build_related_lists, related_sql.EXACT_RELATED_LISTS),
-        (related.related_incremental, related_sql.EXACT_FRESH_RELATED_LISTS),
-    ],
-    ids=["full", "incremental"],
-)
-def test_related_lists_are_full_and_close_to_brute_force(spark, folders, query, statement):
+def test_linear_related_lists_are_full_and_close_to_brute_force(spark, folders):
     for folder in (data_folder("sf0.01"), folders["awkward"]):
-        assert_good_lists(query(spark, folder), statement, folder)
+        assert_good_lists(related.related_lists_approx(spark, folder), related_sql.EXACT_RELATED_LISTS, folder)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -147,7 +140,7 @@ def dense(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_vector_search_over_many_cells(dense):
     vectors, cosines = dense
-    found = nearest_by_vector(vectors, "key", "vector", 5, probes=None, vectors_per_cell=30)
+    found = nearest_by_vector(vectors, "key", "vector", 5, exact=True, vectors_per_cell=30)
     best = np.argsort(-cosines.round(6), axis=1, kind="stable")[:, :5]
     expected = [(key, rank, other) for key, others in enumerate(best) for rank, other in enumerate(others, 1)]
     assert sorted(rows(found, "key", "list_rank", "other_id")) == expected
@@ -163,8 +156,12 @@ def test_approximate_vector_search_is_close_and_repeatable(dense):
     assert sum(cosines[pair] for pair in first) >= 0.99 * np.sort(cosines, axis=1)[:, -20:].sum()
 
 
-def test_the_probe_limit_trades_recall_for_work_at_any_size(dense):
-    vectors, cosines = dense
-    best = np.sort(cosines, axis=1)[:, -20:].sum()
-    few, more = (rows(nearest_by_vector(vectors, "key", "vector", probes=probes), "cosine") for probes in (2, 12))
-    assert np.sum(few) < np.sum(more) < best - 1e-6 and np.sum(more) >= 0.97 * best
+@pytest.mark.parametrize("count, recall", [(2000, 0.6), (2000, 0.9), (40_000, 0.9)])
+def test_hashing_reaches_the_asked_recall_on_random_vectors(spark, count, recall):
+    matrix = np.random.default_rng(count).normal(size=(count, 64)).astype(np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = materialize(spark.createDataFrame(pa.table({"key": np.arange(count), "vector": rows_as_lists(matrix)})))
+    asked = np.arange(0, count, count // 500)
+    found = nearest_by_vector(vectors, "key", "vector", recall=recall).where(f"key % {count // 500} = 0")
+    true = {(key, other) for key in asked for other in np.argsort(-matrix @ matrix[key])[1:21]}
+    assert recall <= len(true & set(rows(found, "key", "other_id"))) / len(true) < recall + 0.25
