@@ -22,10 +22,13 @@ from contentrec.session import task_count
 BUNDLES = "block bigint, shard bigint, keys binary, values binary"
 _ANSWERS = "block bigint, shard bigint, values binary"
 
+# Many groups get more tasks than the session asks for, so that no task has to sort much.
+_GROUPS_PER_TASK, _MAX_TASKS = 16, 200_000
+
 
 def dealt_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
     """The rows grouped by a column that numbers ``count`` groups. Tasks get them in turn, never coalesced."""
-    tasks = max(1, min(count, task_count(rows.sparkSession)))
+    tasks = max(1, min(count, task_count(rows.sparkSession)), min(count // _GROUPS_PER_TASK, _MAX_TASKS))
     # Fresh column ids let two groupings of the same rows be cogrouped.
     placed = rows.toDF(*rows.columns).withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
     return placed.repartitionById(tasks, "task").groupBy("task", number)
@@ -72,12 +75,11 @@ class Exchange:
     shards: int
     key_kind: DTypeLike = np.int64
 
-    def bundles(self, block: int, keys: np.ndarray, values: np.ndarray | None = None) -> pa.Table:
+    def bundles(self, block: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """What a block sends for its distinct keys, given in ascending order, each with a row of ``values``."""
         shard, lengths = np.unique(((keys >> 32) + 2**31) * self.shards >> 32, return_counts=True)
-        columns = {"block": np.full(len(shard), block), "shard": shard}
-        sent = pa.nulls(len(shard), pa.binary()) if values is None else as_blobs(values, lengths)
-        return pa.table(columns | {"keys": as_blobs(keys.astype(self.key_kind), lengths), "values": sent})
+        sent = {"keys": as_blobs(keys.astype(self.key_kind), lengths), "values": as_blobs(values, lengths)}
+        return pa.table({"block": np.full(len(shard), block), "shard": shard, **sent})
 
     def by_shard(self, bundles: DataFrame) -> GroupedData:
         """The bundles of each shard."""

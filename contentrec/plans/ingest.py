@@ -70,7 +70,7 @@ def create_store(spark: SparkSession, documents: str, known_urls: str, store: st
 
 
 def rebucket_store(spark: SparkSession, store: str, ledger: str, buckets: int | None = None) -> None:
-    """Rewrite a store and a ledger that have outgrown their buckets, by default into buckets of 128 MB."""
+    """Rewrite a store and a ledger into so many ``buckets``, or into buckets of 128 MB. More suit smaller batches."""
     tables = document_store(spark, store), url_ledger(spark, ledger)
     side_by_side(spark, *(partial(table.rebucket, buckets) for table in tables))
 

@@ -25,7 +25,8 @@ def decode_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_changed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The URLs whose latest usable record is new to the ledger or differs from it, with the hash to store."""
     data = Snapshot(spark, sf_dir)
-    changed = ingest.filter_changed(spark, *data.paths("crawl_records", "url_ledger"), data.output("changed"))
+    ledger = data.working_ledger().location
+    changed = ingest.filter_changed(spark, data.path("crawl_records"), ledger, data.output("changed"))
     return changed.read("records").select("url", "record_id", "content_hash", "status")
 
 
@@ -49,8 +50,8 @@ def convert_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store after merging the crawl into it, with what happened to each document."""
     data = Snapshot(spark, sf_dir)
-    store = data.working_store()
-    written = ingest.upsert_crawl(spark, data.path("crawl_records"), store.location, data.path("url_ledger"))
+    store, ledger = data.working_tables()
+    written = ingest.upsert_crawl(spark, data.path("crawl_records"), store.location, ledger.location)
     merged = _with_outcome(store.read(), written)
     return merged.select("doc_id", "outcome", "url", "title", "body", "created_at", "updated_at")
 

@@ -82,9 +82,9 @@ def story_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each article, up to twenty others to show beside it, with near-copies at the end."""
-    neighbors = related.build_related_lists(spark, *text_job_locations(spark, sf_dir, "related")).read("neighbors")
-    return neighbors.select(*_TERM_LIST)
+    """For each article, exactly the twenty closest others to show beside it, with near-copies at the end."""
+    built = related.build_related_lists(spark, *text_job_locations(spark, sf_dir, "related"), exact=True)
+    return built.read("neighbors").select(*_TERM_LIST)
 
 
 def related_lists_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def search_term_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_related_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both levels of near-copy clusters, from the related lists that the stored text itself gives."""
     store, config, built = text_job_locations(spark, sf_dir, "related")
-    related.build_related_lists(spark, store, config, built)
+    related.build_related_lists(spark, store, config, built, exact=True)
     return related.cluster_duplicates(spark, built, Snapshot(spark, sf_dir).output("duplicates")).read("clusters")
 
 

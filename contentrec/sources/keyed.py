@@ -13,7 +13,7 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,8 @@ from contentrec.sources.versions import Version, latest, publishing, version_nam
 
 BUCKET_BYTES = 128 * 2**20
 
+_MAX_GROWTH = 4
+
 
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
@@ -42,7 +44,8 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
 class KeyedTable:
     """A bucketed table. A plain Parquet table at the ``location`` can be read too, though not updated.
 
-    Rows are bucketed by the first column of the ``key``, into at least ``min_buckets``.
+    Rows are bucketed by the first column of the ``key``, into at least ``min_buckets``. A table whose buckets have
+    grown to several times their intended size is rewritten into more.
     """
 
     spark: SparkSession
@@ -56,13 +59,12 @@ class KeyedTable:
         if self._is_plain() or self.notes():
             raise FileExistsError(f"{self.location} already holds a table")
         rows = read_table(self.spark, files.as_glob(table), self.schema)
-        self._publish_whole(rows, files.total_size(self.spark, table))
+        self._publish_whole(rows, self._buckets_for(table))
         return self
 
     def rebucket(self, buckets: int | None = None) -> None:
         """Rewrite the table into so many buckets, or into as many as its present size calls for."""
-        size = sum(files.total_size(self.spark, f"{self.location}/{folder}") for folder in self._folders())
-        self._publish_whole(self.read(), size, buckets)
+        self._publish_whole(self.read(), buckets or self._buckets_for(*self._folders()))
 
     def notes(self) -> dict:
         """What the last update recorded about itself."""
@@ -71,7 +73,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. They stay the same when the table is updated afterwards."""
-        paths = [self.location] if self._is_plain() else [f"{self.location}/{folder}" for folder in self._folders()]
+        paths = [self.location] if self._is_plain() else self._folders()
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(files.as_glob, paths))
@@ -84,21 +86,25 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert or replace rows, one per key, all or none. Returns them as written, extra columns too."""
-        homes = self._homes()
         with self._publishing(notes) as version:
             written = version.write("changes", rows)
+            homes = self.notes().get("homes") or [None] * self._buckets_for(version.path("changes"))
             changes = written.to(StructType.fromDDL(self.schema))
             touched, dealt = self._buckets_of(changes, len(homes)), changes.repartition(len(homes), self.key[0])
             # Joined bucket by bucket, each is read and written by one task, so its files do not multiply.
             replaced = dealt.select(*self.key).hint("shuffle_hash")
             kept = self._bucketed(homes, touched).join(replaced, list(self.key), "left_anti")
             version.notes["homes"] = self._write(version, kept.unionByName(dealt), homes) if touched else homes
+        # Measuring all buckets takes a while, so it waits until the rewritten ones suggest that it is worth it.
+        if touched and files.total_size(self.spark, version.path("rows")) > _MAX_GROWTH * BUCKET_BYTES * len(touched):
+            if (needed := self._buckets_for(*self._folders())) >= 2 * len(homes):
+                self.rebucket(needed)
         return written
 
     def _is_plain(self) -> bool:
         return not any(version_names(self.spark, self.location)) and files.has_content(self.spark, self.location)
 
-    def _publishing(self, notes: dict):
+    def _publishing(self, notes: dict) -> AbstractContextManager[Version]:
         if self._is_plain():
             raise ValueError(f"{self.location} is a plain table; start a keyed table from it elsewhere")
         return publishing(self.spark, self.location, **notes)
@@ -111,7 +117,7 @@ class KeyedTable:
         return self.notes().get("homes", [None] * self.min_buckets)
 
     def _folders(self) -> list[str]:
-        return [f"{home}/rows/bucket={bucket}" for bucket, home in enumerate(self._homes()) if home]
+        return [f"{self.location}/{home}/rows/bucket={bucket}" for bucket, home in enumerate(self._homes()) if home]
 
     def _bucket(self, count: int) -> Column:
         """The bucket that Spark gives a row."""
@@ -144,9 +150,11 @@ class KeyedTable:
         written = set(files.names_descending(self.spark, version.path("rows"), "bucket=*"))
         return [version.name if f"bucket={bucket}" in written else home for bucket, home in enumerate(homes)]
 
-    def _publish_whole(self, rows: DataFrame, size: int, buckets: int | None = None) -> None:
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        count = buckets or min(max(self.min_buckets, math.ceil(size / BUCKET_BYTES)), most)
+    def _buckets_for(self, *paths: str) -> int:
+        needed = math.ceil(sum(files.total_size(self.spark, path) for path in paths) / BUCKET_BYTES)
+        return min(max(needed, self.min_buckets), int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+    def _publish_whole(self, rows: DataFrame, count: int) -> None:
         with self._publishing(self.notes()) as version:
             version.notes["homes"] = self._write(version, rows.repartition(count, self.key[0]), [None] * count)
 

@@ -63,6 +63,12 @@ def test_rebucketing_keeps_rows_and_notes(spark, keyed):
     assert rows(keyed.rows_for(batch)) == rows(batch) and keyed.notes()["batch_id"] == 7
 
 
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, keyed, monkeypatch):
+    monkeypatch.setattr("contentrec.sources.keyed.BUCKET_BYTES", 20_000)
+    keyed.upsert(spark.range(30_000).select(F.md5(F.col("id").cast("string")).alias("key")))
+    assert len(keyed.notes()["homes"]) > 4 * 8 and keyed.read().count() == 30_400
+
+
 def test_lookups_see_only_earlier_days_even_after_a_stop(spark, tmp_path, monkeypatch):
     requests = [{"url": url, "submitted_at": at(day)} for day in (28, 29, 29) for url in ("a", "")]
     table(spark, schemas.CRAWL_REQUESTS, *requests).write.parquet(f"{tmp_path}/requests")
