@@ -125,7 +125,7 @@ class TermBlocks:
         self.documents, self.words = documents.agg(F.count("*"), F.sum(F.size("words"))).fillna(0).first()
         self.count = max(_MIN_BLOCKS, math.ceil((self.words + _WORDS_PER_DOCUMENT * self.documents) / WORDS_PER_BLOCK))
         self.id_type, self._work = dict(documents.dtypes)["doc_id"], work
-        self._exchange = exchange = Exchange(self.count)
+        self._exchange = exchange = Exchange(self.count, shards=self.count)
 
         def start(rows: pa.Table) -> pa.Table:
             block = Block.of(rows["block"][0].as_py(), rows.drop_columns(["block", "task"]), common)

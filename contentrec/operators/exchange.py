@@ -4,16 +4,21 @@ A block of documents has some hundred thousand distinct words or shingles, each
 Instead of a row for each, it sends one *bundle* to every shard of the key range, and gets one back with the
 answers in the same order. So a key travels once per block however often it occurs there, no table of all keys is
 broadcast or collected, and more data only means more blocks and more shards.
+
+A key that all blocks hold still reaches its shard once from each. So where there are very many blocks, relays
+stand in between, each of which speaks for a bounded number of them.
 """
 
+import math
 import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from contentrec.batches import as_blobs, flattened, from_blobs
@@ -22,6 +27,8 @@ from contentrec.session import task_count
 BUNDLES = "block bigint, shard bigint, keys binary, values binary"
 _ANSWERS = "block bigint, shard bigint, values binary"
 
+BLOCKS_PER_RELAY = 2**16
+
 # Many groups get more tasks than the session asks for, so that no task has to sort much.
 _GROUPS_PER_TASK, _MAX_TASKS = 16, 200_000
 
@@ -64,37 +71,47 @@ def received(answers: pa.Table, kind: DTypeLike) -> np.ndarray:
     return from_blobs(answers.sort_by("shard")["values"], kind)[0]
 
 
+def _answers(bundles: pa.Table, values: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    return bundles.select(["block", "shard"]).append_column("values", as_blobs(values, lengths))
+
+
 @dataclass(frozen=True)
 class Exchange:
-    """The key range cut into equal ``shards``.
+    """About so many ``blocks``, and the key range cut into equal ``shards``.
 
     With ``key_kind`` as ``np.uint32`` only half of each key is sent, and keys of one shard that agree in that
     half count as one.
     """
 
+    blocks: int
     shards: int
     key_kind: DTypeLike = np.int64
 
+    @property
+    def relays(self) -> int:
+        """Into how many parts each shard's bundles are cut."""
+        return max(1, math.ceil(self.blocks / BLOCKS_PER_RELAY))
+
     def bundles(self, block: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """What a block sends for its distinct keys, given in ascending order, each with a row of ``values``."""
         shard, lengths = np.unique(((keys >> 32) + 2**31) * self.shards >> 32, return_counts=True)
         sent = {"keys": as_blobs(keys.astype(self.key_kind), lengths), "values": as_blobs(values, lengths)}
         return pa.table({"block": np.full(len(shard), block), "shard": shard, **sent})
 
-    def by_shard(self, bundles: DataFrame) -> GroupedData:
-        """The bundles of each shard."""
-        return dealt_groups(bundles, "shard", self.shards)
+    def by_relay(self, bundles: DataFrame) -> GroupedData:
+        """The bundles in groups of bounded size, each for one shard."""
+        return self._grouped(bundles, F.pmod(F.xxhash64("block"), F.lit(self.relays)))
 
     def summed(self, bundles: DataFrame, kind: DTypeLike) -> DataFrame:
         """Answer every key with the sum of the values that all blocks sent for it."""
-        key_kind = self.key_kind
 
         def answer(shard: pa.Table) -> pa.Table:
-            keys, lengths = from_blobs(shard["keys"], key_kind)
+            keys, lengths = from_blobs(shard["keys"], self.key_kind)
             _, sums, place = sums_by_key(keys, from_blobs(shard["values"], kind)[0])
-            return shard.select(["block", "shard"]).append_column("values", as_blobs(sums[place], lengths))
+            return _answers(shard, sums[place], lengths)
 
-        return self.by_shard(bundles.select("block", "shard", "keys", "values")).applyInArrow(answer, _ANSWERS)
+        sent = bundles.select("block", "shard", "keys", "values")
+        return self._relayed(sent, kind, lambda shards: shards.applyInArrow(answer, _ANSWERS))
 
     def looked_up(self, bundles: DataFrame, table: DataFrame, kind: DTypeLike) -> DataFrame:
         """Answer every key with its list in a table of ``(key, values)``, or with zeros if it has none.
@@ -103,13 +120,39 @@ class Exchange:
         """
 
         def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-            keys, lengths = from_blobs(asked["keys"], np.int64)
+            keys, lengths = from_blobs(asked["keys"], self.key_kind)
             held, first = np.unique(known["key"].to_numpy(), return_index=True)
             values = np.zeros(len(held) + 1, kind)
             values[:-1] = flattened(known["values"])[0].to_numpy().reshape(len(known), values.shape[1])[first]
-            found = values[pd.Index(held).get_indexer(keys)]
-            return asked.select(["block", "shard"]).append_column("values", as_blobs(found, lengths))
+            return _answers(asked, values[pd.Index(held).get_indexer(keys)], lengths)
 
         shard = F.shiftright((F.shiftright("key", 32) + 2**31) * self.shards, 32)
-        sides = bundles.select("block", "shard", "keys"), table.select(shard.alias("shard"), "key", "values")
-        return self.by_shard(sides[0]).cogroup(self.by_shard(sides[1])).applyInArrow(answer, _ANSWERS)
+        known = dealt_groups(table.select(shard.alias("shard"), "key", "values"), "shard", self.shards)
+        sent = bundles.select("block", "shard", "keys")
+        return self._relayed(sent, kind, lambda shards: shards.cogroup(known).applyInArrow(answer, _ANSWERS))
+
+    def _grouped(self, rows: DataFrame, relay: Column) -> GroupedData:
+        numbered = rows.withColumn("relay", F.col("shard") * self.relays + relay)
+        return dealt_groups(numbered, "relay", self.shards * self.relays)
+
+    def _relayed(self, bundles: DataFrame, kind: DTypeLike, ask: Callable[[GroupedData], DataFrame]) -> DataFrame:
+        """The answers that ``ask`` gives to the bundles of each shard. A relay asks like one large block."""
+        if (relays := self.relays) == 1:
+            return ask(dealt_groups(bundles, "shard", self.shards))
+
+        def combine(own: pa.Table) -> pa.Table:
+            keys, place = np.unique(from_blobs(own["keys"], self.key_kind)[0], return_inverse=True)
+            sent = {"keys": keys}
+            if "values" in own.column_names:
+                places, sums, _ = sums_by_key(place, from_blobs(own["values"], kind)[0])
+                sent["values"] = sums[np.argsort(places)]
+            sender = {"block": [own["relay"][0].as_py() % relays], "shard": own["shard"][:1]}
+            return pa.table(sender | {name: as_blobs(numbers, np.array([len(keys)])) for name, numbers in sent.items()})
+
+        def pass_on(own: pa.Table, answer: pa.Table) -> pa.Table:
+            keys, lengths = from_blobs(own["keys"], self.key_kind)
+            return _answers(own, received(answer, kind)[np.unique(keys, return_inverse=True)[1]], lengths)
+
+        combined = self.by_relay(bundles).applyInArrow(combine, bundles.schema)
+        answers = self._grouped(ask(dealt_groups(combined, "shard", self.shards)), F.col("block"))
+        return self.by_relay(bundles).cogroup(answers).applyInArrow(pass_on, _ANSWERS)

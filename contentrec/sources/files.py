@@ -175,7 +175,9 @@ def by_format(spark: SparkSession, *paths: str) -> dict[str, list[str]]:
         listing = spark.read.load(list(map(as_glob, paths)), "binaryFile", recursiveFileLookup=True)
     except AnalysisException as error:
         raise IncompleteInput(str(error)) from error
-    found, names = defaultdict(list), sorted(map(unquote, listing.inputFiles()))
+    # The names are fetched in one call, since a large table has millions of files.
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", listing._jdf.inputFiles())
+    found, names = defaultdict(list), sorted(map(unquote, filter(None, listed.split("\n"))))
     with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
         for name, its_format in zip(names, pool.map(partial(_format_of, spark), names)):
             found[its_format].append(name)
