@@ -97,7 +97,7 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction, block_bytes: in
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
     count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(count)))
-    exchange = Exchange(math.ceil(count / _BLOCKS_PER_SHARD), key_kind=np.uint32)
+    exchange = Exchange(count, math.ceil(count / _BLOCKS_PER_SHARD), key_kind=np.uint32)
 
     def announce(block: pa.Table) -> pa.Table:
         shingles, holders = np.unique(np.concatenate(_block_sets(block, width)), return_counts=True)
