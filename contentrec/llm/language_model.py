@@ -1,71 +1,67 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-A token's probability is factored into classes (after Goodman, 2001), down to a binary tree in which every word
-seen in training is a leaf of its own. The path to it chooses the word's ending, then its band of counts, and
-then the word within that class. Every choice is a softmax over hashed n-gram and skip features of the very
-words before, however rare they are. Their endings give further features to back off to. Each ending has one more
-leaf, for the words that were never seen.
+A token's probability is factored into classes (after Goodman, 2001), down to a leaf for every word. Each choice
+on the way is a softmax over hashed n-gram and skip features of the very words before, however rare they are.
+Their endings give further features to back off to.
 
-Tokens are the words with A to Z in lower case, and then one end token.
+Tokens are the words with A to Z in lower case, and then one end token; a word is known by its 64-bit hash. Texts
+are tokenised once, into blocks of numbers, and a block asks the table of all words once for each word that it has.
 """
 
-import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import as_lists, flattened, offsets, owners, ranges, rows_as_lists, slices
+from contentrec.batches import from_blobs, offsets, ranges
+from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, Choices, ClassTree, aligned_zeros, class_tree
 from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
-from contentrec.llm.tallies import stripes_over_tasks
-from contentrec.llm.words import Words, scrambled, split_words, string_hashes, text_batches
+from contentrec.llm.tallies import sum_over_tasks
+from contentrec.llm.words import split_words, string_hashes, text_batches
+from contentrec.operators import exchange
 from contentrec.operators.skew import rank_within
 from contentrec.sources.scratch import Workspace, materialize
 
 PSEUDO_COUNT = 0.1
+END = b""
 
 # Each feature reads the tokens this far back: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # These read only the tokens' endings, which say something even after a word that is new.
 BACKOFF_FEATURES = ((1,), (1, 2))
+ENDING_BYTES = 3
+HISTORY_FACTOR = 0x9E3779B1
 
-_N_FEATURES = len(FEATURES) + len(BACKOFF_FEATURES)
-_END = b""
-_ENDINGS = 128
-# A word's band is the number of binary digits of its count, or 0 if unseen. Its class is ``ending * _BANDS + band``.
-_BANDS = 64
-# A leaf is ``place * _CLASSES + class``. The n words of a class have the places n to 2n - 1 of a binary heap.
-_CLASSES = _ENDINGS * _BANDS
-_OTHERS = "others array<struct<word: binary, histories: array<int>>>"
-
-_STEP_SIZE = 0.5
-_DAMPING = 8.0
+_MIN_TABLE_BITS = 14
+_STEP_SIZE = 0.7
+_DAMPING = 5.0
 _WEIGHTS_PER_GRADIENT_TOKEN = 4
 _MAX_TOKENS_PER_GRADIENT = 2**23
-_CHOICES_PER_BATCH = 2**15
-_COUNTS_PER_FLUSH = 2**20
+_BLOCKS_PER_SHARD = 8
+_USES = np.dtype([("ending", np.uint8), ("count", np.uint32)])
+_LEAF_AND_COUNT = np.dtype((np.int64, (2,)))
 
 
-class Lexicon(NamedTuple):
-    """The commonest words, which every task knows. The counts and leaves of the others are joined."""
+class Training(NamedTuple):
+    """How a model is fitted.
 
-    words: pa.Array
-    counts: np.ndarray
-    leaves: np.ndarray
-
-
-class ClassTree(NamedTuple):
-    """For each class its path, as the bits after a leading one, and the counted log odds of each turn on it."""
+    The texts are dealt by hash into ``updates`` parts. The executors add up the gradient of one part, and the
+    weights take a step scaled by the errors seen so far. Features are hashed into ``2 ** table_bits`` weights at
+    every size of corpus, and a task needs 14 bytes for each. ``block_bytes`` of text are tokenised together, which
+    like the partitioning affects only the rounding.
+    """
 
-    codes: np.ndarray
-    odds: np.ndarray
+    updates: int = 4
+    table_bits: int = 23
+    block_bytes: int = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -75,300 +71,213 @@ class LanguageModel:
     counts: DataFrame
     n_tokens: int
     n_distinct: int
-    lexicon: Lexicon
     tree: ClassTree
     weights: np.ndarray
 
 
-def _tokens(texts: pa.Array) -> Words:
-    words = split_words(texts, lower=True)
-    ids = np.insert(words.ids, np.cumsum(words.counts), len(words.vocabulary))
-    return Words(pa.concat_arrays([words.vocabulary, pa.array([_END])]), ids, words.counts + 1)
-
-
-def _endings(words: pa.Array) -> np.ndarray:
-    endings = pc.binary_slice(words, -3).dictionary_encode()
-    return string_hashes(endings.dictionary)[endings.indices.to_numpy()]
-
-
-def _ending_buckets(words: pa.Array) -> np.ndarray:
-    return (_endings(words) % _ENDINGS).astype(np.int64)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        words = sums["word"].combine_chunks()
-        return pa.table({"word": words, "ending": _ending_buckets(words), "count": sums["count_sum"]}).to_batches()
-
-    held = []
-    for batch in text_batches(batches):
-        tokens = _tokens(batch["text"])
-        held.append(pa.table({"word": tokens.vocabulary, "count": np.bincount(tokens.ids)}))
-        if sum(map(len, held)) >= _COUNTS_PER_FLUSH:
-            yield from merged(held)
-            held = []
-    if held:
-        yield from merged(held)
-
-
-def _histories(tokens: Words) -> np.ndarray:
-    """For each feature, a hash of what it reads before each token."""
-    position, histories = ranges(np.zeros_like(tokens.counts), tokens.counts), []
-    for hashes, features in ((tokens.hashes(), FEATURES), (_endings(tokens.vocabulary)[tokens.ids], BACKOFF_FEATURES)):
-        earlier = {back: np.roll(hashes, back) * (position >= back) for back in set().union(*features)}
-        for distances in features:
-            history = np.uint64(len(histories) + 1)
+def _parts_in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """A task's rows in blocks of bounded size, each with a single ``part``."""
+    held = defaultdict(list)
+    for batch in text_batches(batches, block_bytes // 4 + 1):
+        for part in batch["part"].unique():
+            held[part].append(batch.filter(pc.equal(batch["part"], part)))
+            if sum(rows.nbytes for rows in held[part]) >= block_bytes:
+                yield pa.Table.from_batches(held.pop(part))
+    yield from map(pa.Table.from_batches, held.values())
+
+
+def _tokenised(rows: pa.Table, is_training: bool) -> tuple[dict, np.ndarray, np.ndarray]:
+    """A block's state, its distinct words in ascending order, and their uses in training."""
+    words = split_words(rows["text"].combine_chunks(), lower=True)
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END])])
+    keys, first, place = np.unique(string_hashes(vocabulary).view(np.int64), return_index=True, return_inverse=True)
+    places = place.astype(np.uint32)[np.insert(words.ids, np.cumsum(words.counts), len(words.vocabulary))]
+    tails = pc.binary_slice(vocabulary, -ENDING_BYTES).dictionary_encode()
+    endings = string_hashes(tails.dictionary).astype(np.uint16)[tails.indices.to_numpy()[first]]
+    uses = np.zeros(len(keys), _USES)
+    uses["ending"], uses["count"] = endings % ENDINGS, np.bincount(places) * is_training
+    state = {"doc_ids": rows["doc_id"].combine_chunks(), "lengths": words.counts + 1, "words": keys.astype(np.uint32)}
+    # Kept byte by byte, the places' empty high bytes compress to nothing.
+    return state | {"endings": endings, "places": places.view(np.uint8).reshape(-1, 4).T.copy()}, keys, uses
+
+
+class _Block:
+    """A block's tokens inside a task, with the leaf and the count of each of its words."""
+
+    def __init__(self, state: pa.Scalar, answers: pa.Scalar):
+        self._state = exchange.state_in(state)
+        self.doc_ids, self.lengths = self._state["doc_ids"], self._state["lengths"]
+        self.places = np.stack(self._state.pop("places"), axis=1).view(np.uint32).ravel()
+        leaves, self.counts = from_blobs(answers.values, _LEAF_AND_COUNT)[0].T
+        self._leaves = np.where(self.counts > 0, leaves, CLASSES + self._state["endings"] % ENDINGS * BANDS)
+
+    def choices(self, tree: ClassTree) -> Choices:
+        """The tokens' choices. For each feature, a token's history is a hash of what it reads before the token."""
+        reading = [("words", distances) for distances in FEATURES]
+        reading += [("endings", distances) for distances in BACKOFF_FEATURES]
+        histories, starts = np.empty((len(reading), len(self.places)), np.uint32), offsets(self.lengths)[:-1]
+        for number, (history, (reads, distances)) in enumerate(zip(histories, reading), 1):
+            hashes, history[:] = self._state[reads][self.places], number
             for back in distances:
-                history = (history + earlier[back]) * np.uint64(0x9E3779B97F4A7C15)
-            histories.append((history >> 32).astype(np.int32))
-    return np.stack(histories)
-
-
-def _listed_histories(lists: pa.Array) -> np.ndarray:
-    return flattened(lists)[0].to_numpy().reshape(-1, _N_FEATURES).T
-
-
-def _depths(codes: np.ndarray) -> np.ndarray:
-    return np.searchsorted(1 << np.arange(63), codes, side="right") - 1
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], known: pd.Index) -> Iterator[tuple]:
-    """Each batch of texts with its tokens, their ranks in the lexicon or -1, and their histories."""
-    for batch in text_batches(batches):
-        tokens = _tokens(batch["text"])
-        rank = known.get_indexer(tokens.vocabulary.to_numpy(zero_copy_only=False))
-        yield batch, tokens, rank[tokens.ids], _histories(tokens)
-
-
-def _index(lexicon: Lexicon) -> pd.Index:
-    return pd.Index(lexicon.words.to_numpy(zero_copy_only=False))
-
-
-def _others(tokens: Words, rank: np.ndarray, histories: np.ndarray) -> pa.Array:
-    """For each text, its tokens outside the lexicon."""
-    is_other = rank < 0
-    fields = {"word": tokens.vocabulary.take(tokens.ids[is_other]), "histories": rows_as_lists(histories.T[is_other])}
-    lengths = np.add.reduceat(is_other, offsets(tokens.counts)[:-1], dtype=np.int64)
-    return as_lists(pa.record_batch(fields).to_struct_array(), lengths)
-
-
-def _paths(leaves: np.ndarray, tree: ClassTree, table_size: int) -> tuple[np.ndarray, ...]:
-    """The length of each leaf's path, and for all their choices the node's hash, the turn (1 or -1) and its odds."""
-    place, word_class = np.divmod(leaves, _CLASSES)
-    codes = (tree.codes[word_class] - 1 << _depths(place)) + place
-    lengths = _depths(codes)
-    leaf, depth = owners(lengths), ranges(np.zeros_like(lengths), lengths)
-    child = codes[leaf] >> lengths[leaf] - depth - 1
-    # The nodes of four levels get neighbouring weights, which are then fetched from memory together.
-    node, level = child >> 1, depth & 3
-    top = node >> level
-    hashes = (scrambled(top).view(np.int64) ^ node - (top - 1 << level)) & table_size - 1
-    return lengths, hashes, (2 * (child & 1) - 1).astype(np.float32), tree.odds[word_class[leaf], depth]
-
-
-def _choices(leaves: np.ndarray, histories: np.ndarray, tree: ClassTree, weights: np.ndarray) -> Iterator[tuple]:
-    """For each stretch of tokens: how many choices each makes, and the choices' table slots, turns and log odds."""
-    path, distinct = pd.factorize(leaves)
-    lengths, nodes, turns, priors = _paths(distinct, tree, len(weights))
-    starts, lengths = offsets(lengths)[path], lengths[path]
-    for stretch in slices(lengths, _CHOICES_PER_BATCH):
-        choice = ranges(starts[stretch], lengths[stretch])
-        slots = np.repeat(histories[:, stretch].astype(np.intp) & len(weights) - 1, lengths[stretch], axis=1)
-        slots ^= nodes[choice]
-        turn = turns[choice]
-        yield lengths[stretch], slots, turn, priors[choice] + turn * weights.take(slots, mode="wrap").sum(axis=0)
-
-
-def _log_chances(leaves: np.ndarray, histories: np.ndarray, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
-    """The log10 probability of each token."""
-    logs = [np.zeros(0)]
-    for lengths, _, _, odds in _choices(leaves, histories, tree, weights):
-        logs.append(np.bincount(owners(lengths), np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds))), len(lengths)))
-    return np.concatenate(logs) / math.log(10)
-
-
-def _step(rows: DataFrame, shared, weights: np.ndarray, log_evidence: np.ndarray) -> None:
-    """Move the weights along the gradient of the rows, which are texts or single tokens outside the lexicon."""
-    current = rows.sparkSession.sparkContext.broadcast(weights)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        (lexicon, tree), table = shared.value, current.value.astype(np.float32)
-        # A weight's errors are added up with their signs in the real part, and without in the imaginary one.
-        known, errors = _index(lexicon), np.zeros(len(table), np.complex64)
-
-        def add(leaves: np.ndarray, histories: np.ndarray) -> None:
-            for _, slots, turn, odds in _choices(leaves, histories, tree, table):
-                error = (turn + 1j) * ((1 - np.tanh(odds / 2)) / 2)
-                for feature_slots in slots:
-                    np.add.at(errors, feature_slots, error)
-
-        for batch in batches:
-            joined = batch.filter(batch["leaf"].is_valid())
-            add(joined["leaf"].to_numpy(), _listed_histories(joined["histories"]))
-            for _, _, rank, histories in _encoded([batch.filter(batch["leaf"].is_null())], known):
-                add(lexicon.leaves[rank[rank >= 0]], histories[:, rank >= 0])
-        return errors.view(np.float32)
-
-    for start, sums in stripes_over_tasks(rows, tally, 2 * len(weights)):
-        stripe = slice(start // 2, (start + len(sums)) // 2)
-        evidence = np.expm1(log_evidence[stripe], dtype=np.float32) + sums[1::2]
-        weights[stripe] += _STEP_SIZE * sums[::2] / (evidence + _DAMPING)
-        log_evidence[stripe] = np.log1p(evidence)
-    current.destroy()
-
-
-def _huffman_paths(masses: pd.Series) -> dict[int, list[tuple[int, float]]]:
-    """For each key, the bit and the log odds of every turn that leads to it."""
-    paths, heap = {key: [] for key in masses.index}, sorted((mass, [key]) for key, mass in masses.items())
-    while len(heap) > 1:
-        pair = heapq.heappop(heap), heapq.heappop(heap)
-        for bit, (mass, keys) in enumerate(pair):
-            for key in keys:
-                paths[key].insert(0, (bit, math.log(mass / pair[1 - bit][0])))
-        heapq.heappush(heap, (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
-    return paths
-
-
-def _class_tree(summary: pd.DataFrame) -> ClassTree:
-    masses = dict(zip(summary["class"], summary["tokens"] + PSEUDO_COUNT * summary["words"]))
-    masses = pd.Series(masses | dict.fromkeys(range(0, _CLASSES, _BANDS), PSEUDO_COUNT)).sort_index()
-    by_ending = masses.groupby(masses.index // _BANDS)
-    codes, odds = np.ones(_CLASSES, np.int64), np.zeros((_CLASSES, 63), np.float32)
-    for ending, to_ending in _huffman_paths(by_ending.sum()).items():
-        for word_class, to_band in _huffman_paths(by_ending.get_group(ending)).items():
-            for depth, (bit, log_odds) in enumerate(to_ending + to_band):
-                codes[word_class], odds[word_class, depth] = 2 * codes[word_class] + bit, log_odds
-    return ClassTree(codes, odds)
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, count, leaf)`` for every word."""
-    partial = texts.mapInArrow(_count_tokens, "word binary, ending bigint, count bigint")
-    counts = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-    with Workspace(texts.sparkSession) as work:
-        classed = work.table(counts.withColumn("class", F.col("ending") * _BANDS + F.length(F.bin("count"))))
+                earlier = np.roll(hashes, back)
+                earlier[ranges(starts, np.minimum(self.lengths, back))] = 0
+                history += earlier
+                history *= HISTORY_FACTOR
+            history ^= history >> 16
+        return Choices(tree, self._leaves, self.places, histories)
+
+    def per_text(self, of_tokens: np.ndarray) -> np.ndarray:
+        """The sum over each text's tokens."""
+        return np.add.reduceat(of_tokens, offsets(self.lengths)[:-1])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    # A worker may still hold on to the memory in which it tokenised.
+    pa.default_memory_pool().release_unused()
+    for batch in batches:
+        yield from map(_Block, batch["values"], batch["answers"])
+
+
+def _unpacked(shared: Broadcast) -> tuple[ClassTree, np.ndarray]:
+    """A broadcast holds plain arrays, since executors need not have this package to load it."""
+    *tree, weights = shared.value
+    table = aligned_zeros(len(weights), np.float32)
+    table[:] = weights
+    return ClassTree(*tree), table
+
+
+class _Corpus:
+    """Texts as written blocks of tokens. The last of the ``updates + 1`` parts holds those that do not train."""
+
+    def __init__(self, documents: DataFrame, trains: Column, settings: Training, work: Workspace):
+        if settings.updates < 1 or not _MIN_TABLE_BITS <= settings.table_bits < 32:
+            raise ValueError(f"a model needs an update, and from {_MIN_TABLE_BITS} to 31 table bits")
+        prefer_small_arrow_batches(documents.sparkSession)
+        (updates, _, block_bytes), self.context = settings, documents.sparkSession.sparkContext
+        part = F.when(trains, F.pmod(F.xxhash64("text"), F.lit(updates))).otherwise(updates)
+        texts = documents.select("doc_id", "text", part.alias("part"))
+        blocks = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
+        words = exchange.Exchange(blocks, max(self.context.defaultParallelism, math.ceil(blocks / _BLOCKS_PER_SHARD)))
+
+        def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first_number = TaskContext.get().partitionId() << 24
+            for number, rows in enumerate(_parts_in_blocks(batches, block_bytes), first_number):
+                part = rows["part"][0].as_py()
+                block, (state, keys, uses) = number * (updates + 1) + part, _tokenised(rows, part < updates)
+                yield from exchange.state_row(block, state).to_batches()
+                yield from words.bundles(block, keys, uses).to_batches()
+
+        self.settings, self.work, self.words, self.id_type = settings, work, words, texts.dtypes[0][1]
+        written = work.table(texts.mapInArrow(tokenise, exchange.BUNDLES))
+        self.states, self.bundles = exchange.states_and_bundles(written)
+
+    def _word_counts(self) -> DataFrame:
+        """``(word, count, leaf)`` for every word of the training texts."""
+
+        def count(shard: pa.Table) -> pa.Table:
+            keys, uses = from_blobs(shard["keys"], np.int64)[0], from_blobs(shard["values"], _USES)[0]
+            words, counts, place = exchange.sums_by_key(keys, uses["count"].astype(np.int64))
+            endings = np.empty_like(counts)
+            endings[place] = uses["ending"]
+            return pa.table({"word": words, "ending": endings, "count": counts}).filter(counts > 0)
+
+        counts = self.words.by_relay(self.bundles).applyInArrow(count, "word bigint, ending bigint, count bigint")
+        if self.words.relays > 1:
+            counts = counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+        classed = self.work.table(counts.withColumn("class", F.col("ending") * BANDS + F.length(F.bin("count"))))
         ranked = rank_within(classed, ["class"], [F.desc("count"), "word"])
         place = F.col("list_size") + F.col("list_rank") - 1
-        return materialize(ranked.select("word", "count", (place * _CLASSES + F.col("class")).alias("leaf")))
-
-
-def _lexicon(counts: DataFrame, summary: pd.DataFrame, max_words: int) -> Lexicon:
-    """Takes the words above the lowest power of two that leaves at most ``max_words`` of them."""
-    words_from = summary.groupby(summary["class"] % _BANDS)["words"].sum().sort_index(ascending=False).cumsum()
-    too_rare = max(words_from.index[words_from > max_words], default=0)
-    common = counts.where(F.col("count") >= 2 ** int(too_rare)).toArrow()
-    return Lexicon(common["word"].combine_chunks(), common["count"].to_numpy(), common["leaf"].to_numpy())
-
-
-def _table_bits(summary: pd.DataFrame, tree: ClassTree) -> int:
-    """Enough for a weight per feature of every choice in the corpus, even if no n-gram occurs twice."""
-    choices = _depths(tree.codes[summary["class"].to_numpy()]) + np.log2(summary["words"])
-    return int(_N_FEATURES * (choices * summary["tokens"]).sum()).bit_length()
-
+        return materialize(ranked.select("word", "count", (place * CLASSES + F.col("class")).alias("leaf")))
+
+    def blocks(self, counts: DataFrame) -> DataFrame:
+        """Each block with the ``answers`` that a model's counts give for its words."""
+        known = counts.select(F.col("word").alias("key"), F.array("leaf", "count").alias("values"))
+        answers = self.work.table(self.words.looked_up(self.bundles, known, _LEAF_AND_COUNT))
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
+        return self.states.join(answers.repartition("block").groupBy("block").agg(in_order.alias("answers")), "block")
+
+    def fit(self) -> tuple[LanguageModel, DataFrame]:
+        """The model of the training texts, and all :meth:`blocks` under it."""
+        counts, (updates, table_bits, _) = self._word_counts(), self.settings
+        classes = counts.groupBy(F.col("leaf") % CLASSES).agg(F.count("*"), F.sum("count")).collect()
+        n_distinct, n_tokens = (sum(row[column] for row in classes) for column in (1, 2))
+        tree = class_tree({number: tokens + PSEUDO_COUNT * words for number, words, tokens in classes}, PSEUDO_COUNT)
+        blocks, (weights, evidence) = self.blocks(counts), np.zeros((2, 2**table_bits), np.float32)
 
-def train_language_model(
-    documents: DataFrame,
-    updates: int = 4,
-    table_bits: int | None = None,
-    lexicon_words: int = 2**18,
-    max_table_bits: int = 24,
-) -> LanguageModel:
+        # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
+        worthwhile = math.ceil(n_tokens / updates * _WEIGHTS_PER_GRADIENT_TOKEN / len(weights))
+        needed = math.ceil(n_tokens / updates / _MAX_TOKENS_PER_GRADIENT)
+        tasks = max(1, min(worthwhile, self.context.defaultParallelism), needed)
+        for update in range(updates):
+            part = blocks.where(F.col("block") % (updates + 1) == update).coalesce(tasks)
+            gradient, errors = self._errors(part, tree, weights.astype(np.float16))
+            evidence += errors
+            weights += _STEP_SIZE * gradient / (evidence + _DAMPING)
+        return LanguageModel(counts, n_tokens, n_distinct, tree, weights.astype(np.float16)), blocks
+
+    def _errors(self, blocks: DataFrame, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
+        """For each weight, the sum of its errors on the blocks with their signs, and without."""
+        shared = self.context.broadcast((*tree, weights))
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            tree, weights = _unpacked(shared)
+            errors = aligned_zeros(len(weights), np.complex64)
+            for block in _blocks(batches):
+                block.choices(tree).add_errors(weights, errors)
+            return errors.view(np.float32)
+
+        sums = sum_over_tasks(blocks, tally, 2 * len(weights), np.float32)
+        shared.destroy()
+        return sums.reshape(-1, 2).T
+
+    def scores(self, model: LanguageModel, blocks: DataFrame) -> DataFrame:
+        """The written scores of all texts."""
+        shared = self.context.broadcast((*model.tree, model.weights))
+        total = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree, weights = _unpacked(shared)
+            for block in _blocks(batches):
+                yield pa.record_batch(
+                    {
+                        "doc_id": block.doc_ids,
+                        "n_tokens": block.lengths,
+                        "n_known": block.per_text(np.sign(block.counts)[block.places]),
+                        "unigram_score": block.per_text(np.log10((block.counts + PSEUDO_COUNT) / total)[block.places]),
+                        "score": block.per_text(block.choices(tree).log_chances(weights)),
+                    }
+                )
+
+        schema = f"doc_id {self.id_type}, n_tokens bigint, n_known bigint, unigram_score double, score double"
+        return materialize(blocks.mapInArrow(score, schema))
+
+
+def train_language_model(documents: DataFrame, settings: Training = Training()) -> LanguageModel:
     """Count every token of the documents' ``text``, and fit the weights on all of them.
 
-    The texts are dealt by hash into ``updates`` parts. The executors add up the gradient of one part, and the
-    weights take a step scaled by the errors seen so far. Partitioning affects only the rounding, and so does
-    ``lexicon_words``: up to so many common words are broadcast, and all others are joined. A null text counts as
-    empty, and repeated rows count again.
-
-    Features are hashed into ``2 ** table_bits`` weights. By default the table grows with the corpus's n-grams up
-    to ``2 ** max_table_bits``, since a task needs 14 bytes for each weight. No feature is dropped beyond that,
-    but more of them share a weight.
+    A null text counts as empty, and repeated rows count again. An empty table gives a model that knows no word.
     """
-    spark = documents.sparkSession
-    prefer_small_arrow_batches(spark)
-    texts = documents.select("text", F.pmod(F.xxhash64("text"), F.lit(max(updates, 1))).alias("part"))
-    with Workspace(spark) as work, prompt_shuffle_cleanup(spark):
-        counts = _word_counts(texts.select("text"))
-        by_class = counts.groupBy((F.col("leaf") % _CLASSES).alias("class"))
-        summary = by_class.agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).toArrow().to_pandas()
-        lexicon, tree = _lexicon(counts, summary, lexicon_words), _class_tree(summary)
-        n_tokens, shared = int(summary["tokens"].sum()), spark.sparkContext.broadcast((lexicon, tree))
-
-        def list_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, *encoded in _encoded(batches, _index(shared.value[0])):
-                yield pa.record_batch({"part": batch["part"], "others": _others(*encoded)})
-
-        has_others = F.lit(len(lexicon.words) < int(summary["words"].sum()))
-        others = texts.where(has_others).mapInArrow(list_others, f"part bigint, {_OTHERS}")
-        others = others.select("part", F.inline("others")).join(counts, "word").select("part", "leaf", "histories")
-        rows = texts.unionByName(work.table(others), allowMissingColumns=True)
-
-        bits = min(_table_bits(summary, tree), max_table_bits) if table_bits is None else table_bits
-        # Both tables are kept in half precision, which the evidence would outgrow without a logarithm.
-        weights, log_evidence = np.zeros(2**bits, np.float16), np.zeros(2**bits, np.float16)
-        # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
-        part_tokens, cores = n_tokens / max(updates, 1), spark.sparkContext.defaultParallelism
-        tasks = min(cores, math.ceil(part_tokens * _WEIGHTS_PER_GRADIENT_TOKEN / len(weights)))
-        tasks = max(1, tasks, math.ceil(part_tokens / _MAX_TOKENS_PER_GRADIENT))
-        for update in range(updates):
-            _step(rows.where(F.col("part") == update).coalesce(tasks), shared, weights, log_evidence)
-    return LanguageModel(counts, n_tokens, int(summary["words"].sum()), lexicon, tree, weights)
+    with Workspace(documents.sparkSession) as work, prompt_shuffle_cleanup(documents.sparkSession):
+        return _Corpus(documents, F.lit(True), settings, work).fit()[0]
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, n_tokens, n_known, unigram_score, score)`` for every row, null and repeated ids included.
 
-    ``score`` is the log10 probability of the whole text. ``unigram_score`` is that under the smoothed counts
-    alone, and ``n_known`` counts the tokens seen in training. A null or empty text is just the end token.
+    ``score`` is the log10 probability of the whole text, however long. ``unigram_score`` is that under the smoothed
+    counts alone, and ``n_known`` counts the tokens seen in training. A null or empty text is just the end token.
+    Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
-    prefer_small_arrow_batches(documents.sparkSession)
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    shared, table = broadcast((model.lexicon, model.tree)), broadcast(model.weights)
-
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (lexicon, tree), weights = shared.value, table.value.astype(np.float32)
-        for batch, tokens, rank, histories in _encoded(batches, _index(lexicon)):
-            text, common = owners(tokens.counts)[rank >= 0], rank[rank >= 0]
-            chances = _log_chances(lexicon.leaves[common], histories[:, rank >= 0], tree, weights)
-            log_counts = np.log10(lexicon.counts[common] + PSEUDO_COUNT)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": tokens.counts,
-                    "n_common": np.bincount(text, minlength=len(batch)),
-                    "common": np.bincount(text, log_counts, len(batch)).astype(np.float64),
-                    "common_score": np.bincount(text, chances, len(batch)).astype(np.float64),
-                    "others": _others(tokens, rank, histories),
-                }
-            )
-
-    def score_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (_, tree), weights = shared.value, table.value.astype(np.float32)
-        for batch in batches:
-            unseen_leaves = _CLASSES + _ending_buckets(batch["word"]) * _BANDS
-            leaves = pc.coalesce(batch["leaf"], pa.array(unseen_leaves)).to_numpy()
-            chances = _log_chances(leaves, _listed_histories(batch["histories"]), tree, weights)
-            yield pa.record_batch({"row_id": batch["row_id"], "count": batch["count"], "score": chances})
-
-    schema = f"doc_id bigint, n_tokens bigint, n_common bigint, common double, common_score double, {_OTHERS}"
-    partial = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(score_common, schema)
-    partial = materialize(partial.withColumn("row_id", F.monotonically_increasing_id()))
-    rare = partial.select("row_id", F.inline("others")).join(model.counts, "word", "left")
-    rare = rare.mapInArrow(score_rare, "row_id bigint, count bigint, score double")
-    rare = rare.groupBy("row_id").agg(
-        F.count("count").alias("n_rare"),
-        F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("rare"),
-        F.sum("score").alias("rare_score"),
-    )
-
-    n_known = F.col("n_common") + F.zeroifnull("n_rare")
-    log_counts = F.col("common") + F.zeroifnull("rare") + (F.col("n_tokens") - n_known) * math.log10(PSEUDO_COUNT)
-    log_total = math.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1))
-    return partial.join(rare, "row_id", "left").select(
-        "doc_id",
-        "n_tokens",
-        n_known.alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
-        (F.col("common_score") + F.zeroifnull("rare_score")).alias("score"),
-    )
+    with Workspace(documents.sparkSession) as work, prompt_shuffle_cleanup(documents.sparkSession):
+        corpus = _Corpus(documents, F.lit(False), Training(), work)
+        return corpus.scores(model, corpus.blocks(model.counts))
+
+
+def train_and_score(
+    documents: DataFrame, trains: Column, settings: Training = Training()
+) -> tuple[LanguageModel, DataFrame]:
+    """Both steps with the texts tokenised once: train on the rows that ``trains`` picks, and score all."""
+    with Workspace(documents.sparkSession) as work, prompt_shuffle_cleanup(documents.sparkSession):
+        corpus = _Corpus(documents, trains, settings, work)
+        model, blocks = corpus.fit()
+        return model, corpus.scores(model, blocks)

@@ -13,7 +13,7 @@ from contentrec.llm.fill_in_middle import fill_in_middle, frame_documents, resto
 from contentrec.llm.frames import sha256_of
 from contentrec.llm.jaccard import jaccard_components
 from contentrec.llm.language_id import identify_languages, train_language_code
-from contentrec.llm.language_model import score_documents, train_language_model
+from contentrec.llm.language_model import train_and_score
 from contentrec.llm.mixing import Mixture, mix_sources
 from contentrec.llm.neighbours import build_index, neighbours_of
 from contentrec.llm.packing import SourceRules, pack_sequences
@@ -118,9 +118,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of nine tenths of them, and under its word counts alone."""
-    documents, held_out = _texts(spark, sf_dir), _is_held_out(10, 0)
-    model = train_language_model(documents.where(~held_out))
-    return score_documents(documents, model).select(
+    held_out = _is_held_out(10, 0)
+    model, scores = train_and_score(_texts(spark, sf_dir), trains=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

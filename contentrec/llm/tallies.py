@@ -1,4 +1,4 @@
-"""Adding up one fixed-size vector from every task, such as a count sketch or a gradient."""
+"""Adding up one fixed-size vector from every task, such as a gradient."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -7,8 +7,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from contentrec.sources.scratch import Workspace
-
 _STRIPE = 2**16
 _STRIPES = "start bigint, kind string, numbers binary"
 
@@ -42,21 +40,15 @@ def _summed_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]],
     return rows.mapInArrow(tally_task, _STRIPES).repartition("start").mapInArrow(add_stripes, _STRIPES)
 
 
-def sum_over_tasks(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, kind: type = np.float64
+) -> np.ndarray:
     """The sum of the vectors that ``tally`` makes of each task's rows. Integers must not be negative.
 
     The vectors are cut into stripes that are added on the executors, so only the one sum is collected.
     """
-    total = np.zeros(size)
-    for start, numbers in _sums(_summed_stripes(rows, tally, size).toArrow().to_batches()).items():
-        total[start : start + _STRIPE] = numbers
+    total = np.zeros(size, kind)
+    for batch in _summed_stripes(rows, tally, size).toArrow().to_batches(max_chunksize=1):
+        for start, numbers in _sums([batch]).items():
+            total[start : start + _STRIPE] = numbers
     return total
-
-
-def stripes_over_tasks(
-    rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """As :func:`sum_over_tasks`, but one ``(start, stripe)`` at a time, so that a large sum is never held whole."""
-    with Workspace(rows.sparkSession) as work:
-        for start, kind, numbers in work.table(_summed_stripes(rows, tally, size)).toLocalIterator():
-            yield start, np.frombuffer(numbers, kind)

@@ -4,9 +4,15 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from contentrec.llm.language_model import score_documents, train_language_model
+from contentrec.llm import language_model
+from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, LEG, REGION_TURNS
+from contentrec.llm.language_model import Training, score_documents, train_and_score, train_language_model
+from contentrec.llm.words import scrambled, string_hashes
 from tests.llm.support import ascii_lower, document, frame, odd_documents, prose, words
 from tests.support import rows
 
@@ -23,14 +29,50 @@ def chained_text(seed):
     return " ".join(f"w{number}" for number in numbers)
 
 
-@pytest.mark.parametrize("lexicon_words", [0, 300, 2**18])
-def test_counts_are_exact_wherever_the_lexicon_ends(spark, lexicon_words):
+def plain_score(model, leaves, text):
+    """The model's log10 probability of a text, worked out one choice at a time."""
+    spelled = [(token or "").encode() for token in tokens(text)]
+    hashes = string_hashes(pa.array(spelled)).view(np.int64).tolist()
+    endings = (string_hashes(pa.array([word[-language_model.ENDING_BYTES :] for word in spelled])) % 2**16).tolist()
+    features = [(hashes, distances) for distances in language_model.FEATURES]
+    features += [(endings, distances) for distances in language_model.BACKOFF_FEATURES]
+    total = 0.0
+    for at, word in enumerate(hashes):
+        histories = []
+        for history, (read, distances) in enumerate(features, 1):
+            for back in distances:
+                history = (history + (read[at - back] if at >= back else 0)) * language_model.HISTORY_FACTOR % 2**32
+            histories.append(history ^ history >> 16)
+        place, word_class = divmod(leaves.get(word, CLASSES + endings[at] % ENDINGS * BANDS), CLASSES)
+        path = f"{model.tree.codes[word_class]:b}"[1:] + f"{place:b}"[1:]
+        for depth, bit in enumerate(path):
+            top, node = int(f"1{path[: depth // LEG * LEG]}", 2), int(f"1{path[depth // LEG * LEG : depth]}", 2)
+            quarter = min(depth // LEG, 3)
+            region = f"{quarter:02b}{path[: REGION_TURNS[quarter]]}"
+            size, hashed = len(model.weights) >> len(region), int(scrambled(np.array([top]))[0])
+            slots = [int(region, 2) * size + (history ^ hashed ^ node) % size for history in histories]
+            odds = model.tree.odds[word_class, depth] + (2 * int(bit) - 1) * sum(model.weights[slots].tolist())
+            total -= math.log10(1 + math.exp(-odds))
+    return total
+
+
+def test_a_plain_version_of_the_model_gives_the_same_scores(spark):
+    corpus = [document(seed, f"{chained_text(seed)} {prose(seed, 20)}") for seed in range(200)] + odd_documents()[:4]
+    model, scores = train_and_score(frame(spark, corpus), F.col("doc_id") < 190, Training(table_bits=16))
+    leaves, found = dict(rows(model.counts, "word", "leaf")), dict(rows(scores, "doc_id", "score"))
+    for row in corpus[180:]:
+        assert found[row["doc_id"]] == pytest.approx(plain_score(model, leaves, row["text"]), rel=1e-5)
+    assert rows(score_documents(frame(spark, corpus), model)) == [pytest.approx(row) for row in rows(scores)]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 3000, 2**22])
+def test_counts_are_exact_wherever_the_blocks_end(spark, block_bytes):
+    # The smallest size also promises so many blocks that they speak through relays.
     training = [document(seed, prose(seed, 50, 400).upper()) for seed in range(60)] + odd_documents()
     scored = odd_documents() + [document(seed, prose(seed, 80, 9000)) for seed in range(100, 120)]
     counts = Counter(token for row in training for token in tokens(row["text"]))
-    model = train_language_model(frame(spark, training), updates=1, table_bits=10, lexicon_words=lexicon_words)
+    model = train_language_model(frame(spark, training), Training(updates=1, table_bits=14, block_bytes=block_bytes))
     assert (model.n_tokens, model.n_distinct) == (counts.total(), len(counts))
-    assert len(model.lexicon.words) <= lexicon_words
 
     def expected(row):
         seen = [counts[token] for token in tokens(row["text"])]
@@ -60,11 +102,11 @@ def test_word_order_is_learned_among_uncommon_words_with_one_ending(spark):
     training += [document(seed, f"f{seed} a{pair}ing b{pair}ing") for seed in range(80) for pair in range(8)]
     texts = ["f1 a0ing b0ing", "f1 a0ing b7ing", "f1 a7ing b0ing", "f1 b0ing a0ing"]
     scored = frame(spark, [document(*row) for row in enumerate(texts)])
-    models = [train_language_model(frame(spark, training), lexicon_words=size) for size in (2**18, 0)]
-    broadcast, joined = (rows(score_documents(scored, model)) for model in models)
-    natural, *altered = broadcast
+    models = [train_language_model(frame(spark, training), Training(block_bytes=size)) for size in (2**22, 2**15)]
+    in_few_blocks, in_many = (rows(score_documents(scored, model)) for model in models)
+    natural, *altered = in_few_blocks
     assert all(row[3] == pytest.approx(natural[3]) and row[4] < natural[4] - 0.3 for row in altered)
-    assert joined == [pytest.approx(row, rel=1e-4) for row in broadcast]
+    assert in_many == [pytest.approx(row, rel=1e-4) for row in in_few_blocks]
     assert models[0].counts.select("leaf").distinct().count() == models[0].n_distinct
 
 
@@ -77,7 +119,7 @@ def test_probabilities_of_all_texts_add_up_to_no_more_than_one(spark):
 
 
 def test_empty_tables(spark):
-    model = train_language_model(frame(spark, []), updates=1)
+    model = train_language_model(frame(spark, []), Training(updates=1))
     assert rows(score_documents(frame(spark, []), model)) == []
     [(_, n_tokens, n_known, unigram_score, score)] = rows(score_documents(frame(spark, [document(1, "a b")]), model))
     assert (n_tokens, n_known, unigram_score) == (3, 0, 0) and -math.inf < score < 0
