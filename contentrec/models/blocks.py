@@ -19,15 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.batches import flattened, offsets, owners, rows_as_lists, sums_per_list
-from contentrec.operators.exchange import (
-    BUNDLES,
-    Exchange,
-    dealt_groups,
-    received,
-    state_in,
-    state_row,
-    states_and_bundles,
-)
+from contentrec.operators.exchange import BUNDLES, Exchange, dealt_groups, received, state_in, state_row
 from contentrec.sources.scratch import Workspace, materialize
 
 WORDS_PER_BLOCK = 2**20
@@ -136,7 +128,8 @@ class TermBlocks:
 
     def _write(self, rows: DataFrame, sent: np.dtype) -> None:
         self._written, self._sent = self._work.replacing(f"blocks-{id(self)}", rows), sent
-        self._states, self._bundles = states_and_bundles(self._written)
+        self._states = self._written.where(F.isnull("shard")).select("block", "values")
+        self._bundles = self._written.where(F.isnotnull("shard"))
 
     def _answered(self, answers: DataFrame, kind: np.dtype, use: Callable, schema: str) -> DataFrame:
         def resume(state: pa.Table, own: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from contentrec.sources import files
 from contentrec.sources.tables import broadcast_if_small
@@ -92,6 +92,15 @@ class Workspace:
             remove_last()
         return written
 
+    def split(self, rows: DataFrame, is_first: Column) -> tuple[DataFrame, DataFrame, Callable[[], None]]:
+        """Compute the rows once, into two tables. The function that follows them gives the second's space back."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        first, second = f"{folder}/is_first=true", f"{folder}/is_first=false"
+        _, remove_second = (files.create_temporary_folder(rows.sparkSession, part) for part in (first, second))
+        rows.withColumn("is_first", is_first).write.mode("append").partitionBy("is_first").parquet(folder)
+        reader = rows.sparkSession.read.schema(rows.schema)
+        return reader.parquet(first), reader.parquet(second), remove_second
+
     def lookup(self, rows: DataFrame) -> DataFrame:
         """As :func:`lookup_table`."""
         return broadcast_if_small(self.table(rows))
