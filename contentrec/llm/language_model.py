@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -168,8 +169,8 @@ class _Corpus:
                 yield from words.bundles(block, keys, uses).to_batches()
 
         self.settings, self.work, self.words, self.id_type = settings, work, words, texts.dtypes[0][1]
-        written = work.table(texts.mapInArrow(tokenise, exchange.BUNDLES))
-        self.states, self.bundles = exchange.states_and_bundles(written)
+        tokenised = texts.mapInArrow(tokenise, exchange.BUNDLES)
+        self.states, self.bundles, self._drop_bundles = work.split(tokenised, F.isnull("shard"))
 
     def _word_counts(self) -> DataFrame:
         """``(word, count, leaf)`` for every word of the training texts."""
@@ -189,31 +190,33 @@ class _Corpus:
         place = F.col("list_size") + F.col("list_rank") - 1
         return materialize(ranked.select("word", "count", (place * CLASSES + F.col("class")).alias("leaf")))
 
-    def blocks(self, counts: DataFrame) -> DataFrame:
-        """Each block with the ``answers`` that a model's counts give for its words."""
+    def parts(self, counts: DataFrame) -> list[DataFrame]:
+        """Part by part, the blocks with the ``answers`` that a model's counts give. A corpus can ask only once."""
         known = counts.select(F.col("word").alias("key"), F.array("leaf", "count").alias("values"))
         answers = self.work.table(self.words.looked_up(self.bundles, known, _LEAF_AND_COUNT))
+        self._drop_bundles()
         in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
-        return self.states.join(answers.repartition("block").groupBy("block").agg(in_order.alias("answers")), "block")
+        blocks = self.states.join(answers.repartition("block").groupBy("block").agg(in_order.alias("answers")), "block")
+        count = self.settings.updates + 1
+        return [blocks.where(F.col("block") % count == part) for part in range(count)]
 
-    def fit(self) -> tuple[LanguageModel, DataFrame]:
-        """The model of the training texts, and all :meth:`blocks` under it."""
+    def fit(self) -> tuple[LanguageModel, list[DataFrame]]:
+        """The model of the training texts, and all :meth:`parts` under it."""
         counts, (updates, table_bits, _) = self._word_counts(), self.settings
         classes = counts.groupBy(F.col("leaf") % CLASSES).agg(F.count("*"), F.sum("count")).collect()
         n_distinct, n_tokens = (sum(row[column] for row in classes) for column in (1, 2))
         tree = class_tree({number: tokens + PSEUDO_COUNT * words for number, words, tokens in classes}, PSEUDO_COUNT)
-        blocks, (weights, evidence) = self.blocks(counts), np.zeros((2, 2**table_bits), np.float32)
+        parts, (weights, evidence) = self.parts(counts), np.zeros((2, 2**table_bits), np.float32)
 
         # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
         worthwhile = math.ceil(n_tokens / updates * _WEIGHTS_PER_GRADIENT_TOKEN / len(weights))
         needed = math.ceil(n_tokens / updates / _MAX_TOKENS_PER_GRADIENT)
         tasks = max(1, min(worthwhile, self.context.defaultParallelism), needed)
-        for update in range(updates):
-            part = blocks.where(F.col("block") % (updates + 1) == update).coalesce(tasks)
-            gradient, errors = self._errors(part, tree, weights.astype(np.float16))
+        for part in parts[:updates]:
+            gradient, errors = self._errors(part.coalesce(tasks), tree, weights.astype(np.float16))
             evidence += errors
             weights += _STEP_SIZE * gradient / (evidence + _DAMPING)
-        return LanguageModel(counts, n_tokens, n_distinct, tree, weights.astype(np.float16)), blocks
+        return LanguageModel(counts, n_tokens, n_distinct, tree, weights.astype(np.float16)), parts
 
     def _errors(self, blocks: DataFrame, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
         """For each weight, the sum of its errors on the blocks with their signs, and without."""
@@ -230,8 +233,8 @@ class _Corpus:
         shared.destroy()
         return sums.reshape(-1, 2).T
 
-    def scores(self, model: LanguageModel, blocks: DataFrame) -> DataFrame:
-        """The written scores of all texts."""
+    def scores(self, model: LanguageModel, parts: list[DataFrame]) -> DataFrame:
+        """The written scores of all texts. Only one part at a time has shuffle files."""
         shared = self.context.broadcast((*model.tree, model.weights))
         total = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
 
@@ -249,7 +252,7 @@ class _Corpus:
                 )
 
         schema = f"doc_id {self.id_type}, n_tokens bigint, n_known bigint, unigram_score double, score double"
-        return materialize(blocks.mapInArrow(score, schema))
+        return reduce(DataFrame.union, [materialize(part.mapInArrow(score, schema)) for part in parts])
 
 
 def train_language_model(documents: DataFrame, settings: Training = Training()) -> LanguageModel:
@@ -270,7 +273,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     with Workspace(documents.sparkSession) as work, prompt_shuffle_cleanup(documents.sparkSession):
         corpus = _Corpus(documents, F.lit(False), Training(), work)
-        return corpus.scores(model, corpus.blocks(model.counts))
+        return corpus.scores(model, corpus.parts(model.counts)[-1:])
 
 
 def train_and_score(
@@ -279,5 +282,5 @@ def train_and_score(
     """Both steps with the texts tokenised once: train on the rows that ``trains`` picks, and score all."""
     with Workspace(documents.sparkSession) as work, prompt_shuffle_cleanup(documents.sparkSession):
         corpus = _Corpus(documents, trains, settings, work)
-        model, blocks = corpus.fit()
-        return model, corpus.scores(model, blocks)
+        model, parts = corpus.fit()
+        return model, corpus.scores(model, parts)

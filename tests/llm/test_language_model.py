@@ -13,6 +13,7 @@ from contentrec.llm import language_model
 from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, LEG, REGION_TURNS
 from contentrec.llm.language_model import Training, score_documents, train_and_score, train_language_model
 from contentrec.llm.words import scrambled, string_hashes
+from contentrec.operators import exchange
 from tests.llm.support import ascii_lower, document, frame, odd_documents, prose, words
 from tests.support import rows
 
@@ -65,9 +66,9 @@ def test_a_plain_version_of_the_model_gives_the_same_scores(spark):
     assert rows(score_documents(frame(spark, corpus), model)) == [pytest.approx(row) for row in rows(scores)]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 3000, 2**22])
-def test_counts_are_exact_wherever_the_blocks_end(spark, block_bytes):
-    # The smallest size also promises so many blocks that they speak through relays.
+@pytest.mark.parametrize("block_bytes, blocks_per_relay", [(3000, 50), (3000, 1000), (2**22, 1000)])
+def test_counts_are_exact_wherever_the_blocks_end(spark, monkeypatch, block_bytes, blocks_per_relay):
+    monkeypatch.setattr(exchange, "BLOCKS_PER_RELAY", blocks_per_relay)
     training = [document(seed, prose(seed, 50, 400).upper()) for seed in range(60)] + odd_documents()
     scored = odd_documents() + [document(seed, prose(seed, 80, 9000)) for seed in range(100, 120)]
     counts = Counter(token for row in training for token in tokens(row["text"]))
