@@ -61,11 +61,6 @@ def state_in(values: pa.Scalar) -> dict:
     return pickle.loads(values.as_buffer())
 
 
-def states_and_bundles(written: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two kinds of rows that blocks write."""
-    return written.where(F.isnull("shard")).select("block", "values"), written.where(F.isnotnull("shard"))
-
-
 def received(answers: pa.Table, kind: DTypeLike) -> np.ndarray:
     """All answers to one block, in the order of the keys that it sent."""
     return from_blobs(answers.sort_by("shard")["values"], kind)[0]
