@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contentrec.batches import from_blobs, offsets, ranges
+from contentrec.functions.lists import constant_list
 from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, Choices, ClassTree, aligned_zeros, class_tree
 from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
 from contentrec.llm.tallies import sum_over_tasks
@@ -172,8 +173,8 @@ class _Corpus:
         tokenised = texts.mapInArrow(tokenise, exchange.BUNDLES)
         self.states, self.bundles, self._drop_bundles = work.split(tokenised, F.isnull("shard"))
 
-    def _word_counts(self) -> DataFrame:
-        """``(word, count, leaf)`` for every word of the training texts."""
+    def _word_counts(self) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """``(word, count, leaf)`` for every word of the training texts, and each class's words and tokens."""
 
         def count(shard: pa.Table) -> pa.Table:
             keys, uses = from_blobs(shard["keys"], np.int64)[0], from_blobs(shard["values"], _USES)[0]
@@ -186,9 +187,14 @@ class _Corpus:
         if self.words.relays > 1:
             counts = counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
         classed = self.work.table(counts.withColumn("class", F.col("ending") * BANDS + F.length(F.bin("count"))))
-        ranked = rank_within(classed, ["class"], [F.desc("count"), "word"])
-        place = F.col("list_size") + F.col("list_rank") - 1
-        return materialize(ranked.select("word", "count", (place * CLASSES + F.col("class")).alias("leaf")))
+        sizes = np.zeros((2, CLASSES), np.int64)
+        for number, *totals in classed.groupBy("class").agg(F.count("*"), F.sum("count")).collect():
+            sizes[:, number] = totals
+        # With all words ranked class after class, a word's place is its rank plus a number that its class gives.
+        ranked = rank_within(classed, [], ["class", F.desc("count"), "word"])
+        shifts = constant_list((sizes[0] - offsets(sizes[0])[:-1] - 1).tolist(), "bigint")
+        place = F.col("list_rank") + F.get(shifts, F.col("class").cast("int"))
+        return materialize(ranked.select("word", "count", (place * CLASSES + F.col("class")).alias("leaf"))), *sizes
 
     def parts(self, counts: DataFrame) -> list[DataFrame]:
         """Part by part, the blocks with the ``answers`` that a model's counts give. A corpus can ask only once."""
@@ -202,10 +208,9 @@ class _Corpus:
 
     def fit(self) -> tuple[LanguageModel, list[DataFrame]]:
         """The model of the training texts, and all :meth:`parts` under it."""
-        counts, (updates, table_bits, _) = self._word_counts(), self.settings
-        classes = counts.groupBy(F.col("leaf") % CLASSES).agg(F.count("*"), F.sum("count")).collect()
-        n_distinct, n_tokens = (sum(row[column] for row in classes) for column in (1, 2))
-        tree = class_tree({number: tokens + PSEUDO_COUNT * words for number, words, tokens in classes}, PSEUDO_COUNT)
+        (counts, words, tokens), (updates, table_bits, _) = self._word_counts(), self.settings
+        n_distinct, n_tokens, masses = int(words.sum()), int(tokens.sum()), tokens + PSEUDO_COUNT * words
+        tree = class_tree({number: mass for number, mass in enumerate(masses) if mass}, PSEUDO_COUNT)
         parts, (weights, evidence) = self.parts(counts), np.zeros((2, 2**table_bits), np.float32)
 
         # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
