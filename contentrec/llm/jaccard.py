@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, flattened, offsets, owners, slices
 from contentrec.llm.rows import numbered, unpacked, with_components
-from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
+from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.llm.words import split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
 from contentrec.operators.exchange import BUNDLES, Exchange, dealt_groups, received
 from contentrec.operators.skew import ROWS_PER_SALT, join_lookup
+from contentrec.session import prompt_shuffle_cleanup
 from contentrec.sources.scratch import Workspace, lookup_table, materialize
 from contentrec.sources.tables import empty_table
 

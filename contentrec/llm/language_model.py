@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from contentrec.batches import from_blobs, offsets, ranges
 from contentrec.functions.lists import constant_list
 from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, Choices, ClassTree, aligned_zeros, class_tree
-from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
+from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.llm.tallies import sum_over_tasks
 from contentrec.llm.words import split_words, string_hashes, text_batches
 from contentrec.operators import exchange
 from contentrec.operators.skew import rank_within
+from contentrec.session import prompt_shuffle_cleanup
 from contentrec.sources.scratch import Workspace, materialize
 
 PSEUDO_COUNT = 0.1

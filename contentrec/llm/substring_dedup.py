@@ -23,11 +23,11 @@ from contentrec.batches import as_lists, flattened, offsets, owners, ranges
 from contentrec.functions.lists import let
 from contentrec.llm.arrays import gaps, spans_between
 from contentrec.llm.rows import numbered, unpacked
-from contentrec.llm.settings import prefer_small_arrow_batches, prompt_shuffle_cleanup
+from contentrec.llm.settings import prefer_small_arrow_batches
 from contentrec.llm.suffix_automaton import Automaton, build_automaton
 from contentrec.llm.words import split_words, text_batches, window_hashes, words_of
 from contentrec.operators.skew import MAX_HOT_KEYS
-from contentrec.session import task_count
+from contentrec.session import prompt_shuffle_cleanup, task_count
 from contentrec.sources.scratch import Workspace, lookup_table
 from contentrec.sources.tables import is_small
 

@@ -83,3 +83,11 @@ def crawl_record(record_id: int, url: str, time: datetime, title: str) -> dict:
     """A crawl record that was fetched and arrived at the given time."""
     content = payload(global_id=url, title=title, paragraphs=["text"])
     return {"record_id": record_id, "url": url, "fetched_at": time, "arrived_at": time, "payload": content}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(at).totalShuffleWrite() for at in range(executors.size()))
