@@ -19,6 +19,7 @@ from contentrec.batches import offsets, rows_as_lists, sums_per_list
 from contentrec.models.blocks import Block, TermBlocks
 from contentrec.models.descent import passes_over
 from contentrec.models.linear import BIAS
+from contentrec.session import prompt_shuffle_cleanup
 from contentrec.sources.scratch import Workspace, materialize
 
 PENALTY = 0.005
@@ -75,7 +76,7 @@ def _converge(blocks: TermBlocks, labels: Sequence[str], penalty: float, toleran
 
 def _weights(block: Block, _: np.ndarray) -> pa.Table:
     """The weights that the last round began with, which are those that it reported on."""
-    return pa.table({"term": block.terms, "weights": rows_as_lists(block.memory["weights"])})
+    return pa.table({"term": block.terms, "weights": rows_as_lists(block.memory["weights"])}).filter(block.is_first)
 
 
 def fit_margins(
@@ -87,11 +88,11 @@ def fit_margins(
     out, but every label has a bias unless there are no examples.
     """
     words = F.array_append(F.array_distinct("terms"), BIAS).alias("words")
-    with Workspace(examples.sparkSession) as work:
+    with Workspace(examples.sparkSession) as work, prompt_shuffle_cleanup(examples.sparkSession):
         blocks = TermBlocks(work.table(examples.select("doc_id", words, "labels")), work)
         if blocks.documents:
             _converge(blocks, labels, penalty, tolerance)
-        by_term = blocks.results(_weights, "term string, weights array<double>").dropDuplicates(["term"])
+        by_term = blocks.once_per_term(blocks.results(_weights, "term string, weights array<double>"))
         listed = by_term.select("term", F.explode(F.map_from_arrays(F.lit(list(labels)), "weights")))
         weights = listed.select("key", "term", F.rint(F.col("value") / _WEIGHT_STEP) * _WEIGHT_STEP)
         return materialize(weights.toDF("class_label", "term", "weight").where(f"weight <> 0 OR term = '{BIAS}'"))
