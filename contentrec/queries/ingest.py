@@ -62,7 +62,7 @@ def ingest_crawl(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, ledger = data.working_tables()
     written = ingest.ingest_crawl(
         spark,
-        data.path("crawl_records"),
+        data.crawl_delivery(),
         store.location,
         ledger.location,
         *data.paths("config_lines", "model_weights"),

@@ -1,5 +1,7 @@
 """The session and the data folders that the tests share."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,16 @@ def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     return {"shared": data_folder("sf0.001"), "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"))}
 
 
+@pytest.fixture(scope="session")
+def unmarked(folders: dict[str, str], tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The shared tables as folders of part files, without success markers."""
+    root = tmp_path_factory.mktemp("unmarked")
+    for table in Path(folders["shared"]).glob("*.parquet"):
+        (root / table.name).mkdir()
+        (root / table.name / "part-0.parquet").write_bytes(table.read_bytes())
+    return str(root)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession):
     """Plans as for large data: nothing is broadcast or coalesced, and a task gets many Arrow batches."""

@@ -7,6 +7,7 @@ import pytest
 
 from contentrec.functions.times import NO_LIMIT
 from contentrec.plans import ingest
+from contentrec.queries import ingest as ingest_queries
 from contentrec.queries.snapshot import AS_OF, Snapshot
 from contentrec.sources import schemas
 from contentrec.sources.feeds import python_decoder
@@ -119,3 +120,8 @@ def test_the_later_of_two_versions_in_one_text_file_wins(site, tmp_path):
     (tmp_path / "crawl").write_text("".join(lines))
     ingest.upsert_crawl(site.spark, str(tmp_path / "crawl"), site.store.location, site.ledger.location)
     assert rows(site.store.read(), "url", "title") == [(f"u{number}", f"v{45 + number}") for number in range(5)]
+
+
+def test_a_snapshot_is_ingested_from_folders_without_markers(spark, folders, unmarked):
+    ingested = rows(ingest_queries.ingest_crawl(spark, unmarked))
+    assert ingested and ingested == rows(ingest_queries.ingest_crawl(spark, folders["shared"]))
