@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import as_lists, best_per_group, flattened, owners
+from contentrec.batches import as_lists, best_per_group, flattened, owners, slices
 from contentrec.functions.text import document_text, terms
 from contentrec.functions.times import DAY, is_on_days
 from contentrec.operators.skew import join_salted, top_within
@@ -23,10 +23,17 @@ HOT_TOPIC_PRIOR_DAYS = 5
 _BASE_SCORE = 0.15
 _DAMPING = 0.85
 _ITERATIONS = 10
+_WORDS_PER_STEP = 2**16
 
 
 def _textrank(sequences: pa.Array, k: int) -> pa.Array:
-    """The ``k`` best terms of each sequence. The graphs of a whole batch are iterated as one."""
+    """The ``k`` best terms of each sequence, with the graphs of a bounded number of words in memory."""
+    steps = list(slices(flattened(sequences)[1], _WORDS_PER_STEP)) or [slice(0)]
+    return pa.concat_arrays([_central_terms(sequences[step], k) for step in steps])
+
+
+def _central_terms(sequences: pa.Array, k: int) -> pa.Array:
+    """The same for sequences whose graphs are iterated as one."""
     words, lengths = flattened(sequences)
     encoded = words.dictionary_encode()
     alphabetical = pc.sort_indices(encoded.dictionary).to_numpy()
