@@ -3,6 +3,7 @@
 A label's margin for a text is its bias plus its weights of the text's distinct terms.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,17 +15,23 @@ from pyspark.sql import functions as F
 from contentrec.batches import as_lists, flattened, offsets, owners, ranges, slices
 from contentrec.functions.lists import or_empty
 from contentrec.functions.predictions import PREDICTIONS
+from contentrec.operators.exchange import dealt_groups
 from contentrec.operators.skew import join_lookup
+from contentrec.session import prompt_shuffle_cleanup
 from contentrec.sources import schemas
+from contentrec.sources.scratch import materialize
 from contentrec.sources.tables import read_table
 from contentrec.sources.versions import latest
 
 BIAS = "<bias>"
 
-# A model up to this size, some 100 MB, is shipped to the executors. A larger one is joined.
+# A model up to this size, some 100 MB, is shipped to the executors. A larger one is joined to blocks of texts.
 MAX_SHIPPED_WEIGHTS = 5_000_000
 MAX_LABELS = 1_000_000
 
+# A block's texts have about this many terms and predictions in all.
+ENTRIES_PER_BLOCK = 2**20
+
 _NUMBERS_PER_STEP = 1_000_000
 
 
@@ -76,6 +83,13 @@ class _WeightRows(NamedTuple):
         columns = [labels.take(best.ravel()), pa.array(scores.ravel())]
         return as_lists(pa.StructArray.from_arrays(columns, ["class_label", "score"]), np.full(len(picks), k))
 
+    def best_for_terms(self, term_lists: pa.Array, vocabulary: pa.Array, labels: pa.Array, k: int) -> pa.Array:
+        """The same for texts that pick the rows of their terms, which the ``vocabulary`` names in order."""
+        terms, lengths = flattened(term_lists)
+        row = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+        picks = np.bincount(owners(lengths)[row >= 0], minlength=len(lengths))
+        return self.best_labels(row[row >= 0], picks, labels, k)
+
 
 class LinearModel:
     """A multi-class model that ranks its labels by margin, then by name, and scores them by softmax."""
@@ -102,9 +116,11 @@ class LinearModel:
         """Add the ``k`` best ``(class_label, score)`` for each row's ``terms``. Equal keys mean equal terms."""
         if self._shipped is not None:
             return texts.withColumn(result, self._score_in_place(k))
-        summed = margins(texts.dropDuplicates([key]), self._weights, key)
-        gathered = summed.groupBy(key).agg(F.collect_list(F.struct("class_label", "margin")).alias(result))
-        return texts.join(gathered, key, "left").withColumn(result, self._score_margins(result, k))
+        with prompt_shuffle_cleanup(texts.sparkSession):
+            texts = materialize(texts)
+            best = materialize(self._score_in_blocks(texts.select(key, _inputs()).toDF("key", "terms"), k))
+        best = best.toDF("scored_key", result)
+        return texts.join(best, F.col(key).eqNullSafe(F.col("scored_key")), "left").drop("scored_key")
 
     def _score_in_place(self, k: int) -> Column:
         shipped, labels = self._shipped, self._labels
@@ -112,21 +128,30 @@ class LinearModel:
         @F.arrow_udf(PREDICTIONS)
         def best_labels(term_lists: pa.Array) -> pa.Array:
             vocabulary, matrix = shipped.value
-            terms, lengths = flattened(term_lists)
-            row = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-            picks = np.bincount(owners(lengths)[row >= 0], minlength=len(lengths))
-            return _WeightRows(*matrix).best_labels(row[row >= 0], picks, labels.value, k)
+            return _WeightRows(*matrix).best_for_terms(term_lists, vocabulary, labels.value, k)
 
         return best_labels(_inputs())
 
-    def _score_margins(self, column: str, k: int) -> Column:
-        labels = self._labels
-
-        @F.arrow_udf(PREDICTIONS)
-        def best_labels(margin_lists: pa.Array) -> pa.Array:
-            entries, lengths = flattened(margin_lists)
-            label = pc.index_in(entries.field("class_label"), labels.value).to_numpy()
-            matrix = _WeightRows(lengths, label, entries.field("margin").to_numpy())
-            return matrix.best_labels(np.arange(len(lengths)), np.ones_like(lengths), labels.value, k)
-
-        return best_labels(column)
+    def _score_in_blocks(self, texts: DataFrame, k: int) -> DataFrame:
+        """``(key, best)``. A block of texts gets a term's weights once, so no row is made for a text and a label."""
+        labels, entries = self._labels, texts.agg(F.sum(F.size("terms") + k)).first()[0] or 0
+        count = max(1, math.ceil(entries / ENTRIES_PER_BLOCK))
+
+        @F.arrow_udf("int")
+        def numbered(names: pa.Array) -> pa.Array:
+            return pc.index_in(names, labels.value)
+
+        def score(own: pa.Table, known: pa.Table) -> pa.Table:
+            own, known = own.take(pc.index_in(pc.unique(own["key"]), own["key"])), known.sort_by("term")
+            (label, lengths), (weight, _) = flattened(known["label"]), flattened(known["weight"])
+            matrix = _WeightRows(lengths, label.to_numpy(), weight.to_numpy())
+            best = matrix.best_for_terms(own["terms"], known["term"].combine_chunks(), labels.value, k)
+            return pa.table({"key": own["key"], "best": best})
+
+        weights = self._weights.select("term", numbered("class_label").alias("label"), "weight")
+        by_term = weights.groupBy("term").agg(F.collect_list(F.struct("label", "weight")).alias("row"))
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count)))
+        asked = dealt.select("block", F.explode("terms").alias("term")).distinct()
+        needed = asked.join(by_term.select("term", "row.label", "row.weight"), "term")
+        blocks, rows = (dealt_groups(side, "block", count) for side in (dealt, needed))
+        return blocks.cogroup(rows).applyInArrow(score, f"key {dict(texts.dtypes)['key']}, best {PREDICTIONS}")

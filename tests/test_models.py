@@ -30,7 +30,7 @@ from contentrec.queries.snapshot import LAST_DAY, Snapshot
 from contentrec.session import side_by_side
 from contentrec.sources.scratch import materialize
 from contentrec.sources.versions import published
-from tests.support import assert_same_table, at, rows
+from tests.support import assert_same_table, at, rows, shuffled_bytes
 
 DOCUMENT_COUNT = 600
 
@@ -325,3 +325,14 @@ def test_logs_lead_to_a_model_that_predicts_the_next_day(learned):
     scored = rows(learned[training.logs_to_click_model], "label", "click_score")
     assert len(scored) == 1500 and all(0 <= score <= 1 for _, score in scored)
     assert auc(scored) > 0.8
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_joined_model_shuffles_no_row_for_a_text_and_a_label(spark):
+    labels = spark.range(500).selectExpr("string(id) AS class_label", "id / 64D AS weight")
+    weights = labels.select("class_label", F.explode(F.lit([BIAS, "common"])).alias("term"), "weight")
+    texts = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(["common", "unknown"]).alias("terms"))
+    before = shuffled_bytes(spark)
+    scored = LinearModel(weights, max_shipped_weights=0).with_best_labels(texts, "doc_id", 2)
+    assert rows(scored, "predictions.class_label") == [(["499", "498"],)] * 4000
+    assert shuffled_bytes(spark) - before < 500 * 4000
