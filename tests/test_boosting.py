@@ -19,7 +19,7 @@ from contentrec.plans.training import samples_from_logs
 from contentrec.queries.snapshot import LAST_DAY, Snapshot
 from contentrec.sources.scratch import materialize
 from contentrec.sources.versions import published
-from tests.support import data_folder, rows
+from tests.support import data_folder, rows, shuffled_bytes
 
 SAMPLES = "label int, features array<struct<feature_id: bigint, feature_value: double>>"
 
@@ -102,3 +102,14 @@ def test_the_dump_with_users_and_videos_is_published_only_if_it_loads_alike(spar
     with pytest.raises(CheckFailed):
         clicks.train_sparse_click_trees(*arguments, tree_count=1)
     assert published(spark, output).folder == version.folder
+
+
+def test_a_tree_moves_few_bytes_for_a_feature_value(spark):
+    feature = "named_struct('feature_id', bigint(at), 'feature_value', double(pmod(hash(id, at), 4)))"
+    columns = "pmod(hash(id, 1), 2) AS label", f"transform(sequence(1, 50), at -> {feature}) AS features"
+    encoded, shuffled = materialize(spark.range(4000).selectExpr(*columns)), []
+    for tree_count in (1, 3):
+        before = shuffled_bytes(spark)
+        assert all(len(tree) > 3 for tree in boost(encoded, Boosting(tree_count, 3)))
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert (shuffled[1] - shuffled[0]) / 2 < 1.5 * 4000 * 50
