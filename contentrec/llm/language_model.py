@@ -26,12 +26,12 @@ from contentrec.batches import from_blobs, offsets, ranges
 from contentrec.functions.lists import constant_list
 from contentrec.llm.class_tree import BANDS, CLASSES, ENDINGS, Choices, ClassTree, aligned_zeros, class_tree
 from contentrec.llm.settings import prefer_small_arrow_batches
-from contentrec.llm.tallies import sum_over_tasks
+from contentrec.llm.tallies import STRIPES, added_stripes, task_stripes
 from contentrec.llm.words import split_words, string_hashes, text_batches
 from contentrec.operators import exchange
 from contentrec.operators.skew import rank_within
 from contentrec.session import prompt_shuffle_cleanup
-from contentrec.sources.scratch import Workspace, materialize
+from contentrec.sources.scratch import Parts, Workspace, materialize
 
 PSEUDO_COUNT = 0.1
 END = b""
@@ -49,6 +49,8 @@ _DAMPING = 5.0
 _WEIGHTS_PER_GRADIENT_TOKEN = 4
 _MAX_TOKENS_PER_GRADIENT = 2**23
 _BLOCKS_PER_SHARD = 8
+# The two parts of what an update writes.
+_EVIDENCE, _STEP = 0, 1
 _USES = np.dtype([("ending", np.uint8), ("count", np.uint32)])
 _LEAF_AND_COUNT = np.dtype((np.int64, (2,)))
 
@@ -149,6 +151,20 @@ def _unpacked(shared: Broadcast) -> tuple[ClassTree, np.ndarray]:
     return ClassTree(*tree), table
 
 
+def _stepped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stripe's step and its new evidence, from the tasks' errors and the evidence so far.
+
+    A stripe of evidence has the complement of the ``start`` of the others.
+    """
+    sums = added_stripes(batches)
+    start = max(max(sums), ~min(sums))
+    evidence = np.float32(sums.get(~start, 0))
+    gradient, errors = sums[start].astype(np.float32).reshape(-1, 2).T if start in sums else (0 * evidence,) * 2
+    evidence = evidence + errors
+    numbers = [(_STEP_SIZE * gradient / (evidence + _DAMPING)).tobytes(), evidence.tobytes()]
+    yield pa.record_batch({"start": [start, ~start], "kind": [evidence.dtype.str] * 2, "numbers": numbers})
+
+
 class _Corpus:
     """Texts as written blocks of tokens. The last of the ``updates + 1`` parts holds those that do not train."""
 
@@ -212,21 +228,19 @@ class _Corpus:
         (counts, words, tokens), (updates, table_bits, _) = self._word_counts(), self.settings
         n_distinct, n_tokens, masses = int(words.sum()), int(tokens.sum()), tokens + PSEUDO_COUNT * words
         tree = class_tree({number: mass for number, mass in enumerate(masses) if mass}, PSEUDO_COUNT)
-        parts, (weights, evidence) = self.parts(counts), np.zeros((2, 2**table_bits), np.float32)
+        parts, weights, written = self.parts(counts), np.zeros(2**table_bits, np.float32), self.work.parts(STRIPES, 1)
 
         # Each task sends a whole table, so it gets tokens to match, but no more than single precision can add up.
         worthwhile = math.ceil(n_tokens / updates * _WEIGHTS_PER_GRADIENT_TOKEN / len(weights))
         needed = math.ceil(n_tokens / updates / _MAX_TOKENS_PER_GRADIENT)
         tasks = max(1, min(worthwhile, self.context.defaultParallelism), needed)
         for part in parts[:updates]:
-            gradient, errors = self._errors(part.coalesce(tasks), tree, weights.astype(np.float16))
-            evidence += errors
-            weights += _STEP_SIZE * gradient / (evidence + _DAMPING)
+            written = self._update(weights, written, part.coalesce(tasks), tree)
         return LanguageModel(counts, n_tokens, n_distinct, tree, weights.astype(np.float16)), parts
 
-    def _errors(self, blocks: DataFrame, tree: ClassTree, weights: np.ndarray) -> np.ndarray:
-        """For each weight, the sum of its errors on the blocks with their signs, and without."""
-        shared = self.context.broadcast((*tree, weights))
+    def _update(self, weights: np.ndarray, last: Parts, blocks: DataFrame, tree: ClassTree) -> Parts:
+        """Move the weights by a step on the blocks, and write the evidence anew. Only the step is collected."""
+        shared = self.context.broadcast((*tree, weights.astype(np.float16)))
 
         def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             tree, weights = _unpacked(shared)
@@ -235,9 +249,17 @@ class _Corpus:
                 block.choices(tree).add_errors(weights, errors)
             return errors.view(np.float32)
 
-        sums = sum_over_tasks(blocks, tally, 2 * len(weights), np.float32)
+        stripes = task_stripes(blocks, tally, 2 * len(weights)).union(last.read(_EVIDENCE))
+        stripes = stripes.withColumn("stripe", F.greatest("start", F.bitwise_not("start"))).groupBy("stripe")
+        written = self.work.parts(STRIPES, 2)
+        written.append(stripes.applyInArrow(_stepped, STRIPES), F.when(F.col("start") < 0, _EVIDENCE).otherwise(_STEP))
         shared.destroy()
-        return sums.reshape(-1, 2).T
+        last.release(_EVIDENCE)
+        for start, kind, numbers in zip(*written.read(_STEP).toArrow()):
+            step = np.frombuffer(numbers.as_buffer(), kind.as_py())
+            weights[start.as_py() // 2 :][: len(step)] += step
+        written.release(_STEP)
+        return written
 
     def scores(self, model: LanguageModel, parts: list[DataFrame]) -> DataFrame:
         """The written scores of all texts. Only one part at a time has shuffle files."""

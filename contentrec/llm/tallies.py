@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _STRIPE = 2**16
-_STRIPES = "start bigint, kind string, numbers binary"
+STRIPES = "start bigint, kind string, numbers binary"
 
 
 def _stripe(start: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -16,16 +16,19 @@ def _stripe(start: int, numbers: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"start": [start], "kind": [kind.str], "numbers": [numbers.astype(kind).tobytes()]})
 
 
-def _sums(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+def added_stripes(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """The sum of the stripes of each ``start``."""
     sums = {}
     for batch in batches:
-        for start, kind, numbers in zip(*batch.columns):
+        for start, kind, numbers in zip(batch["start"], batch["kind"], batch["numbers"]):
             stripe = np.frombuffer(numbers.as_buffer(), kind.as_py()).astype(np.float64)
             sums[start.as_py()] = sums.get(start.as_py(), 0) + stripe
     return sums
 
 
-def _summed_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> DataFrame:
+def task_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> DataFrame:
+    """``(start, kind, numbers)``: the stripes of the vector that ``tally`` makes of each task's rows."""
+
     def tally_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
@@ -33,11 +36,15 @@ def _summed_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]],
             for start in range(0, size, _STRIPE):
                 yield _stripe(start, vector[start : start + _STRIPE])
 
+    return rows.mapInArrow(tally_task, STRIPES)
+
+
+def _summed_stripes(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> DataFrame:
     def add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, numbers in _sums(batches).items():
+        for start, numbers in added_stripes(batches).items():
             yield _stripe(start, numbers)
 
-    return rows.mapInArrow(tally_task, _STRIPES).repartition("start").mapInArrow(add_stripes, _STRIPES)
+    return task_stripes(rows, tally, size).repartition("start").mapInArrow(add_stripes, STRIPES)
 
 
 def sum_over_tasks(
@@ -49,6 +56,6 @@ def sum_over_tasks(
     """
     total = np.zeros(size, kind)
     for batch in _summed_stripes(rows, tally, size).toArrow().to_batches(max_chunksize=1):
-        for start, numbers in _sums([batch]).items():
+        for start, numbers in added_stripes([batch]).items():
             total[start : start + _STRIPE] = numbers
     return total

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -124,3 +125,14 @@ def test_empty_tables(spark):
     assert rows(score_documents(frame(spark, []), model)) == []
     [(_, n_tokens, n_known, unigram_score, score)] = rows(score_documents(frame(spark, [document(1, "a b")]), model))
     assert (n_tokens, n_known, unigram_score) == (3, 0, 0) and -math.inf < score < 0
+
+
+def test_training_collects_only_the_step_of_the_weights(spark):
+    documents, settings = spark.range(20).selectExpr("id AS doc_id", "concat('a b ', id) AS text"), Training(updates=1)
+    tracemalloc.start()
+    try:
+        model = train_language_model(documents, settings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and peak < 12 * 2**settings.table_bits
