@@ -15,7 +15,7 @@ from contentrec.sources.scratch import materialize
 
 POSTINGS_PER_BLOCK = 1_000
 
-# Up to this many terms, some 100 MB, the vocabulary is broadcast. A larger one is joined with salts.
+# Up to this many of the commonest terms, some 100 MB, are broadcast. The others are joined with salts.
 MAX_BROADCAST_TERMS = 1_000_000
 
 
@@ -69,14 +69,27 @@ def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return known.withColumn("weight", F.col("tf") * F.col("idf"))
 
 
+def rare_frequency(vocabulary: DataFrame, max_common_terms: int) -> int:
+    """A ``df``, at least 1, that no more than so many terms exceed. Terms are counted by its binary digits."""
+    bands, common_terms = vocabulary.groupBy(F.length(F.bin("df"))).count().collect(), 0
+    for digits, size in sorted(bands, reverse=True):
+        common_terms += size
+        if common_terms > max_common_terms:
+            return 2**digits - 1
+    return 1
+
+
 @dataclass(frozen=True)
 class TermIndex:
-    """The written term counts of a set of documents, and its vocabulary ``(term, df, idf)``."""
+    """The written term counts of a set of documents, and its vocabulary ``(term, df, idf)``.
+
+    The terms of more than ``rare_df`` documents are few enough to be broadcast.
+    """
 
     counts: DataFrame
     vocabulary: DataFrame
     document_count: int
-    can_broadcast: bool
+    rare_df: int
 
     @classmethod
     def build(
@@ -87,14 +100,18 @@ class TermIndex:
             documents.sparkSession, lambda: materialize(term_counts(documents, stop_words)), documents.count
         )
         vocabulary = materialize(inverse_document_frequency(counts, document_count))
-        return cls(counts, vocabulary, document_count, vocabulary.where("df > 1").count() <= max_broadcast_terms)
+        return cls(counts, vocabulary, document_count, rare_frequency(vocabulary, max_broadcast_terms))
 
     def weighted(self) -> DataFrame:
-        """The counts as :func:`weigh` gives them."""
-        if not self.can_broadcast:
-            return weigh(self.counts, self.vocabulary)
+        """The counts as :func:`weigh` gives them. Only those of rare terms are shuffled."""
+        df = F.col("df")
+        known = self.counts.join(F.broadcast(self.vocabulary.where(df > self.rare_df)), "term", "left")
+        if self.rare_df > 1:
+            missed = known.where(df.isNull()).drop("df", "idf")
+            rare = self.vocabulary.where(df.between(2, self.rare_df))
+            others = join_salted(missed, rare, ["term"], size="df", salt_by="doc_id")
+            known = known.where(df.isNotNull()).unionByName(others)
         # Most terms occur in one document only. Their frequency needs no looking up.
-        known = self.counts.join(F.broadcast(self.vocabulary.where("df > 1")), "term", "left")
         known = known.fillna({"df": 1, "idf": math.log((self.document_count + 1) / 2)})
         return known.withColumn("weight", F.col("tf") * F.col("idf"))
 
