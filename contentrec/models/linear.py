@@ -4,6 +4,7 @@ A label's margin for a text is its bias plus its weights of the text's distinct
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,7 @@ MAX_LABELS = 1_000_000
 # A block's texts have about this many terms and predictions in all.
 ENTRIES_PER_BLOCK = 2**20
 
-_NUMBERS_PER_STEP = 1_000_000
+_NUMBERS_PER_STEP = 2**18
 
 
 def read_weights(spark: SparkSession, location: str, model_name: str) -> DataFrame:
@@ -58,6 +59,11 @@ def positive_margins(documents: DataFrame, weights: DataFrame) -> DataFrame:
     return margins(documents, weights).where(F.col("margin") > 0)
 
 
+def _predictions(labels: pa.Array, best: np.ndarray, scores: np.ndarray) -> pa.Array:
+    entries = pa.StructArray.from_arrays([labels.take(best.ravel()), scores.ravel()], ["class_label", "score"])
+    return as_lists(entries, np.full(*best.shape))
+
+
 class _WeightRows(NamedTuple):
     """A sparse matrix whose columns are the labels, row after row."""
 
@@ -65,27 +71,27 @@ class _WeightRows(NamedTuple):
     label: np.ndarray
     weight: np.ndarray
 
-    def best_labels(self, picked: np.ndarray, picks: np.ndarray, labels: pa.Array, k: int) -> pa.Array:
-        """For each text, the best labels of the sum of the rows it picked, with their softmax scores."""
+    def best_labels(self, picked: np.ndarray, picks: np.ndarray, labels: pa.Array, k: int) -> Iterator[pa.Array]:
+        """For a few texts at a time, the best labels of the sum of the rows each picked, with their softmax scores."""
         starts, bounds, text_of_pick = offsets(self.lengths), offsets(picks), owners(picks)
         width, k = len(labels), min(k, len(labels))
-        best, scores = np.empty((len(picks), k), np.int64), np.empty((len(picks), k))
+        if not k or not len(picks):
+            yield _predictions(labels, np.empty((len(picks), k), np.int64), np.empty(0))
+            return
         cost = np.bincount(text_of_pick, self.lengths[picked], len(picks)) + width
-        for step in slices(cost, _NUMBERS_PER_STEP) if k else ():
+        for step in slices(cost, _NUMBERS_PER_STEP):
             span = slice(bounds[step.start], bounds[step.stop])
             lengths = self.lengths[picked[span]]
             at = ranges(starts[picked[span]], lengths)
             cell = np.repeat((text_of_pick[span] - step.start) * width, lengths) + self.label[at]
             margin = np.bincount(cell, self.weight[at], (step.stop - step.start) * width).reshape(-1, width)
-            best[step] = np.argsort(-margin, axis=1, kind="stable")[:, :k]
+            best = np.argsort(-margin, axis=1, kind="stable")[:, :k]
             odds = np.exp(margin - margin.max(axis=1, keepdims=True))
-            scores[step] = np.take_along_axis(odds, best[step], axis=1) / odds.sum(axis=1, keepdims=True)
-        columns = [labels.take(best.ravel()), pa.array(scores.ravel())]
-        return as_lists(pa.StructArray.from_arrays(columns, ["class_label", "score"]), np.full(len(picks), k))
+            yield _predictions(labels, best, np.take_along_axis(odds, best, axis=1) / odds.sum(axis=1, keepdims=True))
 
-    def best_for_terms(self, term_lists: pa.Array, vocabulary: pa.Array, labels: pa.Array, k: int) -> pa.Array:
-        """The same for texts that pick the rows of their terms, which the ``vocabulary`` names in order."""
-        terms, lengths = flattened(term_lists)
+    def best_for_terms(self, texts: pa.Array, vocabulary: pa.Array, labels: pa.Array, k: int) -> Iterator[pa.Array]:
+        """The same for lists of terms that pick their rows, which the ``vocabulary`` names in order."""
+        terms, lengths = flattened(texts)
         row = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
         picks = np.bincount(owners(lengths)[row >= 0], minlength=len(lengths))
         return self.best_labels(row[row >= 0], picks, labels, k)
@@ -126,9 +132,10 @@ class LinearModel:
         shipped, labels = self._shipped, self._labels
 
         @F.arrow_udf(PREDICTIONS)
-        def best_labels(term_lists: pa.Array) -> pa.Array:
+        def best_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary, matrix = shipped.value
-            return _WeightRows(*matrix).best_for_terms(term_lists, vocabulary, labels.value, k)
+            for term_lists in batches:
+                yield from _WeightRows(*matrix).best_for_terms(term_lists, vocabulary, labels.value, k)
 
         return best_labels(_inputs())
 
@@ -146,7 +153,7 @@ class LinearModel:
             (label, lengths), (weight, _) = flattened(known["label"]), flattened(known["weight"])
             matrix = _WeightRows(lengths, label.to_numpy(), weight.to_numpy())
             best = matrix.best_for_terms(own["terms"], known["term"].combine_chunks(), labels.value, k)
-            return pa.table({"key": own["key"], "best": best})
+            return pa.table({"key": own["key"], "best": pa.chunked_array(list(best))})
 
         weights = self._weights.select("term", numbered("class_label").alias("label"), "weight")
         by_term = weights.groupBy("term").agg(F.collect_list(F.struct("label", "weight")).alias("row"))
