@@ -187,8 +187,11 @@ class _Corpus:
                 yield from words.bundles(block, keys, uses).to_batches()
 
         self.settings, self.work, self.words, self.id_type = settings, work, words, texts.dtypes[0][1]
-        tokenised = texts.mapInArrow(tokenise, exchange.BUNDLES)
-        self.states, self.bundles, self._drop_bundles = work.split(tokenised, F.isnull("shard"))
+        # The states are written part by part, and after them come all bundles.
+        place = F.when(F.isnull("shard"), F.col("block") % (updates + 1)).otherwise(updates + 1)
+        self._tokenised = work.parts(exchange.BUNDLES, updates + 2)
+        self._tokenised.append(texts.mapInArrow(tokenise, exchange.BUNDLES), place)
+        self.bundles = self._tokenised.read(updates + 1)
 
     def _word_counts(self) -> tuple[DataFrame, np.ndarray, np.ndarray]:
         """``(word, count, leaf)`` for every word of the training texts, and each class's words and tokens."""
@@ -214,14 +217,23 @@ class _Corpus:
         return materialize(ranked.select("word", "count", (place * CLASSES + F.col("class")).alias("leaf"))), *sizes
 
     def parts(self, counts: DataFrame) -> list[DataFrame]:
-        """Part by part, the blocks with the ``answers`` that a model's counts give. A corpus can ask only once."""
+        """Part by part, the blocks with the ``answers`` that a model's counts give. A corpus can ask only once.
+
+        They are joined once, in small tasks, and written. The few long tasks of an update then hold no sorted blocks.
+        """
         known = counts.select(F.col("word").alias("key"), F.array("leaf", "count").alias("values"))
-        answers = self.work.table(self.words.looked_up(self.bundles, known, _LEAF_AND_COUNT))
-        self._drop_bundles()
-        in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
-        blocks = self.states.join(answers.repartition("block").groupBy("block").agg(in_order.alias("answers")), "block")
-        count = self.settings.updates + 1
-        return [blocks.where(F.col("block") % count == part) for part in range(count)]
+        count, parts = self.settings.updates + 1, []
+        answers = self.work.parts(exchange.ANSWERS, count)
+        answers.append(self.words.looked_up(self.bundles, known, _LEAF_AND_COUNT), F.col("block") % count)
+        self._tokenised.release(count)
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"].alias("answers")
+        for part in range(count):
+            gathered = answers.read(part).repartition("block").groupBy("block").agg(in_order)
+            blocks = self._tokenised.read(part).join(gathered, "block")
+            parts.append(self.work.table(blocks.select("values", "answers")))
+            self._tokenised.release(part)
+            answers.release(part)
+        return parts
 
     def fit(self) -> tuple[LanguageModel, list[DataFrame]]:
         """The model of the training texts, and all :meth:`parts` under it."""
