@@ -158,10 +158,13 @@ def pack_in_tiers(
     if not windows or windows[0] < 1 or replicas < 1:
         raise ValueError("there must be a replica, and a window of at least one token")
     prefer_small_arrow_batches(documents.sparkSession)
-    definition = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer)})
 
     def pack(block: Block) -> Iterator[pa.RecordBatch]:
-        ids, sizes = Encoder(definition.value).encode(block.rows["text"])
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        ids, sizes = shared.value["encoder"].encode(block.rows["text"])
         ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
         sequences, doc_ids = pack_tiers(sizes.tolist(), windows, cut_to_fill), block.rows["doc_id"].combine_chunks()
         window = np.take(windows, np.searchsorted(windows, list(map(_filled, sequences))))

@@ -1,27 +1,33 @@
 """Token ids from a file of the ``tokenizers`` library.
 
-A byte-level tokenizer never joins a space to a character before it that is not white space. Texts are therefore
-cut there into words, and only the distinct words are encoded, which gives the same ids in a fifth of the time.
-Any other tokenizer gets the whole texts.
+A byte-level tokenizer never joins a space or a line feed to a character before it that is not white space, nor a
+punctuation mark to a letter before it. Texts are therefore cut there into words, and only the distinct words that an
+encoder has not met before are encoded, which gives the same ids in a fraction of the time. Any other tokenizer gets
+the whole texts.
 """
 
 import json
 import os
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from contentrec.batches import as_blobs, as_lists, flattened, from_blobs, offsets, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED = b" \n"
+_PUNCTUATION = b".,!?"
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _SPACE_ENDINGS = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
 _BYTES_PER_CALL = 2048
+# An encoder remembers words and their ids until they take this much memory.
+_REMEMBERED_BYTES = 32 * 2**20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -33,7 +39,7 @@ def _works_word_by_word(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     added = definition["added_tokens"]
-    spans_words = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+    spans_words = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
     marks = (definition["model"].get(name) for name in ("unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
     return is_byte_level and not (definition["normalizer"] or spans_words or any(marks))
 
@@ -44,8 +50,22 @@ def _is_white_before(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (last <= _SPACE) | np.isin(second_last.astype(np.uint16) << 8 | last, _SPACE_ENDINGS)
 
 
+def _parting_pairs(added: list[dict]) -> np.ndarray:
+    """For each byte, the punctuation marks before which a text may be cut without touching an added token."""
+    parts = np.zeros((256, 256), bool)
+    parts[np.ix_(list(ascii_letters.encode()), list(_PUNCTUATION))] = not any(token["single_word"] for token in added)
+    for token in added:
+        content = list(token["content"].encode())
+        parts[content[:-1], content[1:]] = False
+    return parts
+
+
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == _SPACE) | (data == _LINE_FEED)
+
+
 class Encoder:
-    """A tokenizer inside one task. It adds no special tokens, and neither truncates nor pads."""
+    """A tokenizer inside one worker. It adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -58,19 +78,35 @@ class Encoder:
             sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
             sizes |= {added["id"]: len(added["content"].encode()) for added in parsed["added_tokens"]}
             self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+            self._parts = _parting_pairs(parsed["added_tokens"])
+            self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and how many each has. Null counts as empty."""
         data, sizes = from_blobs(texts, np.uint8)
         if self._token_bytes is None or not len(data):
             return self._each(as_blobs(data, sizes))
-        spaces, is_cut = np.flatnonzero(data == _SPACE), np.zeros(len(data) + 1, bool)
+        spaces, is_cut = np.flatnonzero(_is_gap(data)), np.zeros(len(data) + 1, bool)
+        for mark in _PUNCTUATION:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before + 1] = self._parts[data[before], mark]
         is_cut[spaces[~_is_white_before(data, spaces)]] = is_cut[offsets(sizes)] = True
         cuts = np.flatnonzero(is_cut)
         words = as_blobs(data, np.diff(cuts)).dictionary_encode()
-        ids, counts = flattened(self._word_ids(words.dictionary).take(words.indices))
+        ids, counts = flattened(self._remembered_ids(words.dictionary).take(words.indices))
         return ids.to_numpy(), np.diff(offsets(counts)[np.searchsorted(cuts, offsets(sizes))])
 
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each distinct word. Common words come early, so the first ones met are kept."""
+        place, met = np.full(len(words), -1), pc.index_in(self._known, words).fill_null(-1).to_numpy()
+        place[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._word_ids(new)]) if len(new) else self._known_ids
+        if self._known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(place)
+
     def _each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = (self._tokenizer.encode_batch_fast([text.as_py().decode()], add_special_tokens=False) for text in texts)
         ids = [np.array(encoding.ids, np.uint32) for encoding in chain.from_iterable(calls)]
@@ -80,7 +116,7 @@ class Encoder:
         """A list of ids for each word. Those that may stand in any order are encoded many at a time."""
         data, sizes = from_blobs(words, np.uint8)
         bounds = offsets(sizes)
-        is_free = (data[bounds[:-1]] == _SPACE) & ~_is_white_before(data, bounds[1:])
+        is_free = _is_gap(data[bounds[:-1]]) & ~_is_white_before(data, bounds[1:])
         data, sizes = from_blobs(words.filter(is_free), np.uint8)
         runs = np.array([sizes[run].sum() for run in slices(sizes, _BYTES_PER_CALL)], np.int64)
         ids, _ = self._each(as_blobs(data, runs))
