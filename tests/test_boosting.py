@@ -113,3 +113,17 @@ def test_a_tree_moves_few_bytes_for_a_feature_value(spark):
         assert all(len(tree) > 3 for tree in boost(encoded, Boosting(tree_count, 3)))
         shuffled.append(shuffled_bytes(spark) - before)
     assert (shuffled[1] - shuffled[0]) / 2 < 1.5 * 4000 * 50
+
+
+def test_narrow_levels_are_split_alike_without_a_shuffle(spark, monkeypatch):
+    feature = "named_struct('feature_id', bigint(at), 'feature_value', double(pmod(hash(id, at), 4)))"
+    columns = "pmod(hash(id, 1), 2) AS label", f"transform(sequence(1, 1 + int(id % 9)), at -> {feature}) AS features"
+    encoded, shuffled = materialize(spark.range(2000).selectExpr(*columns)), []
+    for max_depth in (1, 4):
+        before = shuffled_bytes(spark)
+        grown = boost(encoded, Boosting(2, max_depth), subtree_entries=0)
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert all(len(tree) > 3 for tree in grown) and shuffled[1] < 1.05 * shuffled[0]
+    monkeypatch.setattr("contentrec.models.boosting.MAX_COLLECTED_BINS", 0)
+    in_stripes = boost(encoded, Boosting(2, 4), subtree_entries=0)
+    assert [tree.tobytes() for tree in grown] == [tree.tobytes() for tree in in_stripes]
