@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import as_lists, best_per_group, flattened, owners, slices
+from contentrec.batches import as_lists, best_per_group, flattened, offsets, owners, ranges, slices
 from contentrec.functions.text import document_text, terms
 from contentrec.functions.times import DAY, is_on_days
+from contentrec.operators.exchange import group_count, in_groups
 from contentrec.operators.skew import join_salted, top_within
 from contentrec.sources.scratch import materialize
 
@@ -24,6 +26,8 @@ _BASE_SCORE = 0.15
 _DAMPING = 0.85
 _ITERATIONS = 10
 _WORDS_PER_STEP = 2**16
+# A keyword's partners are dealt over one more group for every so many documents that have it.
+_DOCS_PER_GROUP = 2**14
 
 
 def _textrank(sequences: pa.Array, k: int) -> pa.Array:
@@ -72,33 +76,64 @@ def textrank_keywords(documents: DataFrame, stop_words: Collection[str], k: int
     return documents.select("doc_id", textrank(terms(document_text(), stop_words)).alias("keywords"))
 
 
+def _added_up(pairs: pa.Table) -> pa.Table:
+    keys = pairs.drop_columns("shared_docs").column_names
+    sums = pairs.group_by(keys, use_threads=False).aggregate([("shared_docs", "sum")])
+    return sums.select(keys).append_column("shared_docs", sums["shared_docs_sum"])
+
+
+def _pairs(lists: pa.RecordBatch, within: Sequence[str], groups: int) -> pa.Table:
+    """The ordered pairs of different keywords in some documents, counted, each with the group that adds it up."""
+    entries, lengths = flattened(lists["entries"])
+    (word, docs, key, spread), document = entries.flatten(), owners(lengths)
+    one, other = owners(lengths[document]), ranges(offsets(lengths)[document], lengths[document])
+    key, spread = key.to_numpy(), spread.fill_null(1).to_numpy()
+    columns = {name: lists[name].take(document[one]) for name in within}
+    columns |= {"keyword": word.take(one), "docs": docs.take(one)}
+    columns |= {"other_keyword": word.take(other), "other_docs": docs.take(other)}
+    columns |= {"group": (key[one] + key[other] % spread[one]) % groups, "shared_docs": np.ones(len(one), np.int64)}
+    return _added_up(pa.table(columns).filter(pc.not_equal(columns["keyword"], columns["other_keyword"])))
+
+
+def _strongest(pairs: pa.Table, keys: list[str], k: int) -> pa.Table:
+    """Each keyword's ``k`` strongest partners among those in one group."""
+    pairs = _added_up(pairs)
+    either = pc.subtract(pc.add(pairs["docs"], pairs["other_docs"]), pairs["shared_docs"])
+    pairs = pairs.append_column("strength", pc.divide(pairs["shared_docs"].cast(pa.float64()), either))
+    named = pairs.select(keys).to_pandas().groupby(keys, sort=False, dropna=False)
+    pairs = pairs.append_column("list", [named.ngroup().to_numpy()])
+    strongest_first = [("strength", "descending"), ("shared_docs", "descending"), ("other_keyword", "ascending")]
+    order = pc.sort_indices(pairs, [("list", "ascending"), *strongest_first]).to_numpy()
+    lists = pairs["list"].to_numpy()[order]
+    rank = np.arange(1, len(order) + 1) - np.searchsorted(lists, lists)
+    best = pairs.select([*keys, "docs", "other_keyword", "shared_docs", "strength"]).take(order[rank <= k])
+    return best.append_column("list_rank", [rank[rank <= k]])
+
+
 def keyword_relations(documents: DataFrame, within: Sequence[str] = (), k: int = PARTNER_COUNT) -> DataFrame:
     """Each keyword's ``k`` strongest partners, among the documents that share the ``within`` columns.
 
     ``strength`` is the number of documents with both keywords, ``shared_docs``, over that of the
     documents with either. A document has only a few ``keywords``, so it yields a bounded number of pairs.
+    Its keywords get their totals before they are paired, so a pair is shuffled only once.
     """
-    lists = materialize(documents.select(*within, F.col("keywords.keyword").alias("words")))
-    occurrences = lists.withColumn("keyword", F.explode("words"))
-    totals = materialize(occurrences.groupBy(*within, "keyword").agg(F.count("*").alias("docs")))
-    pairs = (
-        occurrences.withColumn("other_keyword", F.explode("words"))
-        .where(F.col("keyword") < F.col("other_keyword"))
-        .groupBy(*within, "keyword", "other_keyword")
-        .agg(F.count("*").alias("shared_docs"))
-    )
-    other_totals = totals.toDF(*within, "other_keyword", "other_docs")
-    pairs = join_salted(pairs, totals, [*within, "keyword"], size="docs", salt_by="other_keyword")
-    pairs = join_salted(pairs, other_totals, [*within, "other_keyword"], size="other_docs", salt_by="keyword")
-
-    shared = F.col("shared_docs")
-    both_ways = pairs.select(
-        *within,
-        F.stack(F.lit(2), "keyword", "other_keyword", "other_keyword", "keyword").alias("keyword", "other_keyword"),
-        shared,
-        (shared / (F.col("docs") + F.col("other_docs") - shared)).alias("strength"),
-    )
-    return top_within(both_ways, [*within, "keyword"], [F.desc("strength"), shared.desc(), "other_keyword"], k)
+    keys, words = [*within, "keyword"], F.col("keywords.keyword").alias("words")
+    lists = materialize(documents.select(*within, words, F.monotonically_increasing_id().alias("list")))
+    occurrences = lists.select(*within, "list", F.explode("words").alias("keyword"))
+    totals = materialize(occurrences.groupBy(*keys).agg(F.count("*").alias("docs")))
+    groups = group_count(lists.sparkSession, lists.agg(F.sum(F.array_size("words") ** 2)).first()[0] or 0)
+
+    counted = join_salted(occurrences, totals, keys, size="docs", salt_by="list").repartition(groups, "list")
+    spread = F.ceil(F.col("docs") / _DOCS_PER_GROUP)
+    entry = F.struct("keyword", "docs", F.xxhash64(*keys).alias("key"), spread.alias("spread"))
+    listed = counted.groupBy(*within, "list").agg(F.collect_list(entry).alias("entries"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in totals.dtypes)
+    schema += ", other_keyword string, shared_docs bigint, strength double, list_rank bigint"
+    strongest, pairs = partial(_strongest, keys=keys, k=k), partial(_pairs, within=within, groups=groups)
+    found = materialize(in_groups(listed, groups, strongest, schema, pairs))
+
+    is_dealt, order = F.coalesce(spread > 1, F.lit(False)), [F.desc("strength"), F.desc("shared_docs"), "other_keyword"]
+    return found.where(~is_dealt).union(top_within(found.where(is_dealt), keys, order, k)).drop("docs")
 
 
 def hot_topics(
