@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import owners
+from contentrec.llm.settings import release_freed_memory
 from contentrec.operators.exchange import dealt_groups
 from contentrec.sources.scratch import lookup_table
 
@@ -37,6 +38,14 @@ def _with_crowds_dealt(rows: DataFrame, crowded: DataFrame, count: int) -> DataF
     return rows.join(crowded, "content", "left_anti").unionByName(turns.withColumns(shares).drop("turn"))
 
 
+def _in_id_order(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """Each row as often as it has ``copies``. The texts are never held more than twice."""
+    held = pa.Table.from_batches(batches).combine_chunks()
+    release_freed_memory()
+    order = pc.sort_indices(held, [("doc_id", "ascending"), ("content", "ascending")]).to_numpy()
+    return held.take(order.repeat(held["copies"].to_numpy()[order]))
+
+
 def for_each_block(
     rows: DataFrame, work: Callable[[Block], Iterator[pa.RecordBatch]], schema: str, max_rows: int, max_bytes: int
 ) -> DataFrame:
@@ -55,8 +64,7 @@ def for_each_block(
         dealt = _with_crowds_dealt(dealt, crowded, count)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        held = held.take(owners(held["copies"].to_numpy()))
+        held = _in_id_order(batches)
         return work(Block(held, held["block"][0].as_py(), count))
 
     return dealt_groups(dealt, "block", count).applyInArrow(run, schema)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import as_lists, flattened, offsets, owners, slices
 from contentrec.llm.rows import numbered, unpacked, with_components
-from contentrec.llm.settings import prefer_small_arrow_batches
+from contentrec.llm.settings import prefer_small_arrow_batches, release_freed_memory
 from contentrec.llm.words import split_words, text_batches, window_hashes
 from contentrec.operators.components import clusters
 from contentrec.operators.exchange import BUNDLES, Exchange, dealt_groups, received
@@ -151,6 +151,7 @@ def _describe_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 "previous": pa.array(shingles[place - 1], mask=place == start),
             }
             yield pa.record_batch(columns | dict(zip(_SUFFIX, whole[row].T ^ flipped[:, start] ^ flipped[:, place])))
+    release_freed_memory()
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -268,6 +269,7 @@ class _PrefixJoin:
             for batch in text_batches(batches):
                 sets = _list_column(_shingle_sets(batch["text"], width))
                 yield pa.record_batch({"node": batch["row_id"], "set": sets})
+            release_freed_memory()
 
         texts = self.texts.join(involved, "row_id", "left_semi")
         sets = self.work.table(texts.mapInArrow(shingle, "node bigint, set array<bigint>"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from contentrec.batches import offsets, slices
 from contentrec.llm.rows import packed, unpacked
-from contentrec.llm.settings import prefer_small_arrow_batches
+from contentrec.llm.settings import prefer_small_arrow_batches, release_freed_memory
 from contentrec.operators.skew import top_within
 from contentrec.session import task_count
 
@@ -131,6 +131,7 @@ def train_language_code(documents: DataFrame, sample_size: int = 3000) -> Langua
         bit = examples["bit"][0].as_py()
         language = np.array([languages.index(name) for name in examples["lang"].to_pylist()])
         weights, reliability = _fit_bit(examples["text"].cast(pa.binary()).to_pylist(), language, code[:, bit])
+        release_freed_memory()
         return pa.table({"bit": [bit], "weights": [weights], "reliability": [reliability]})
 
     sample = _sample(labelled, counts, max(1, sample_size // len(languages)))

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contentrec.batches import as_lists, offsets
+from contentrec.batches import as_lists, offsets, slices
 from contentrec.llm.blocks import Block, for_each_block
 from contentrec.llm.settings import prefer_small_arrow_batches
 
 BLOCK_ROWS = 8192
 
 _BLOCK_BYTES = 16 * 2**20
-_SEQUENCES_PER_BATCH = 256
+_WORDS_PER_BATCH = 2**17
 _MIN_CROWD = 16
 
 
@@ -101,24 +101,24 @@ def best_fit(
         bins.add(chosen)
 
 
-def _pieces(texts: pa.ChunkedArray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """The row, first word, number of words and text of every piece."""
-    for row, stored in enumerate(texts.cast(pa.binary())):
-        text = stored.as_py() or b""
-        words = text.split()
+def _pieces(texts: pa.ChunkedArray, capacity: int) -> Iterator[tuple[int, int, int, bytes | None]]:
+    """The row, first word and number of words of every piece, and its text unless that is the row's own."""
+    for row, stored in enumerate(texts):
+        words = (stored.as_py() or b"").split()
         for first in range(0, len(words), capacity):
-            piece = text if len(words) <= capacity else b" ".join(words[first : first + capacity])
+            piece = None if len(words) <= capacity else b" ".join(words[first : first + capacity])
             yield row, first, min(len(words) - first, capacity), piece
 
 
 def _sequences(block: Block, capacity: int, rules: SourceRules) -> Iterator[pa.RecordBatch]:
-    pieces = list(_pieces(block.rows["text"], capacity))
+    stored = block.rows["text"].cast(pa.binary())
+    pieces = list(_pieces(stored, capacity))
     if not pieces:
         return
     sources, clusters = block.rows["source"].to_pylist(), block.rows["clusters"].to_pylist()
     members = Counter(key for row, *_ in pieces for key in clusters[row])
     is_crowded = [any(members[key] >= _MIN_CROWD for key in own) for own in clusters]
-    rows, first_words, lengths, texts = zip(*sorted(pieces, key=lambda piece: (-is_crowded[piece[0]], -piece[2])))
+    rows, first_words, lengths, cuts = zip(*sorted(pieces, key=lambda piece: (-is_crowded[piece[0]], -piece[2])))
     places = best_fit(lengths, [sources[row] for row in rows], [clusters[row] for row in rows], capacity, rules)
     bins = np.array([number for number, _ in places])
     order, counts = np.argsort(bins, kind="stable"), np.bincount(bins)
@@ -128,12 +128,17 @@ def _sequences(block: Block, capacity: int, rules: SourceRules) -> Iterator[pa.R
         "sources": block.rows["source"].take(rows).combine_chunks(),
         "first_words": first_words,
         "lengths": lengths,
-        "texts": pa.array([texts[piece] for piece in order], pa.binary()).view(pa.string()),
     }
-    n_words = np.add.reduceat(lengths, offsets(counts)[:-1])
+    bounds = offsets(counts)
+    n_words = np.add.reduceat(lengths, bounds[:-1])
     columns = {"sequence_id": block.unique(np.arange(len(counts))), "n_words": n_words}
     columns |= {name: as_lists(entries, counts) for name, entries in lists.items()}
-    yield from pa.table(columns).to_batches(_SEQUENCES_PER_BATCH)
+    sequences = pa.record_batch(columns)
+    # The texts are copied out of the block for only a few sequences at a time.
+    for step in slices(n_words, _WORDS_PER_BATCH):
+        own = slice(bounds[step.start], bounds[step.stop])
+        texts = pa.array([cuts[piece] or stored[row].as_py() for piece, row in zip(order[own], rows[own])], pa.binary())
+        yield sequences[step].append_column("texts", as_lists(texts.view(pa.string()), counts[step]))
 
 
 def pack_sequences(

@@ -1,12 +1,15 @@
 """Conflict-constrained best fit."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contentrec.llm.packing import SourceRules, best_fit, pack_sequences
+from contentrec.llm.blocks import Block
+from contentrec.llm.packing import SourceRules, _sequences, best_fit, pack_sequences
 from tests.llm.support import document, frame, odd_documents, prose, records, words
 from tests.support import rows
 
@@ -71,3 +74,20 @@ def test_a_document_meets_neither_its_excerpt_nor_its_copy(spark):
 @pytest.mark.parametrize("corpus", [[], [document(1, None), document(2, "")]])
 def test_without_words_there_are_no_sequences(spark, corpus):
     assert rows(pack_sequences(frame(spark, corpus))) == []
+
+
+def test_a_block_is_packed_without_a_second_copy_of_its_texts():
+    # Made-up texts of one long word, repeated.
+    texts = [f"{number:015d} " * (700 + number % 600) for number in range(1000)]
+    held = pa.table({"doc_id": range(1000), "source": ["web"] * 1000, "text": texts, "clusters": [[]] * 1000})
+    packed = []
+    tracemalloc.start()
+    try:
+        for batch in _sequences(Block(held, 0, 1), 2048, SourceRules()):
+            pieces = zip(batch["doc_ids"].flatten().to_pylist(), batch["texts"].flatten(), strict=True)
+            packed += [number for number, text in pieces if text.as_py() == texts[number]]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(packed) == list(range(1000))
+    assert peak < held.nbytes / 3
