@@ -127,3 +127,19 @@ def test_narrow_levels_are_split_alike_without_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr("contentrec.models.boosting.MAX_COLLECTED_BINS", 0)
     in_stripes = boost(encoded, Boosting(2, 4), subtree_entries=0)
     assert [tree.tobytes() for tree in grown] == [tree.tobytes() for tree in in_stripes]
+
+
+def test_values_are_lowered_to_their_thresholds_without_moving_the_samples(spark, monkeypatch):
+    odd = "WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN double('-0.0') WHEN 3 THEN double('-inf')"
+    value = f"CASE pmod(hash(at, id), 20) {odd} ELSE double(hash(id, at) % 40) END"
+    feature = f"named_struct('feature_id', IF(at = 1, 100 + id, at), 'feature_value', {value})"
+    features = f"IF(id % 50 = 0, NULL, slice(transform(sequence(1, 3), at -> {feature}), 1, int(id % 4))) AS features"
+    encoded = materialize(spark.range(0, 40_000, 1, 1).selectExpr("int(hash(id, 2) % 40 > id % 7) AS label", features))
+    grown, shuffled = [], []
+    for _ in range(2):
+        before = shuffled_bytes(spark)
+        grown += boost(encoded, Boosting(1, 3), subtree_entries=0)
+        shuffled.append(shuffled_bytes(spark) - before)
+        monkeypatch.setattr("contentrec.models.boosting.MAX_COLLECTED_BINS", 0)
+    assert len(grown[0]) > 7 and grown[0].tobytes() == grown[1].tobytes()
+    assert shuffled[0] < shuffled[1] / 2
